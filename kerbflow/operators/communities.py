@@ -29,10 +29,8 @@ def find_communities(links: DataFrame) -> DataFrame:
             .join(totals.toDF("a", "degree_a"), "a")
             .join(totals.toDF("b", "degree_b"), "b")
             .where(gain > 0)
-            .select(
-                F.explode(F.array("a", "b")).alias("community"),
-                F.struct(gain.alias("gain"), F.xxhash64(pair), pair.alias("pair")).alias("offer"),
-            )
+            .withColumn("offer", F.struct(gain, F.xxhash64(pair), pair.alias("pair")))
+            .withColumn("community", F.explode(F.array("a", "b")))
             .groupBy("community")
             .agg(F.max("offer")["pair"].alias("pair"))
             .groupBy("pair")

@@ -10,7 +10,7 @@ chains, and a ray crosses a chain an odd number of times exactly if one of its t
 of the ray. Each such end belongs to an edge that leaves the column to the east.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,12 +23,23 @@ from kerbflow.storage import materialize
 ZONE_LAYERS = {"inside": "fence", "neghbor": "neighborhoods", "ward": "wards"}
 
 # The grid is as fine as a budget of (edge, cell) pairs allows, which also bounds the index's size.
-_LEAST_BUDGET = 100_000
-_BUDGET_PER_EDGE = 16
+_LEAST_BUDGET = 10_000
+_BUDGET_PER_EDGE = 12
 BROADCAST_BUDGET = 2_000_000
 
 _CELL = ["cell_x", "cell_y"]
 
+# Edges point north, so that two zones agree about the border they share.
+_RINGS_AS_EDGES = """
+    transform(
+        transform(rings, ring -> filter(
+            transform(ring, p -> named_struct('x', get(p, 0), 'y', get(p, 1))),
+            p -> abs(p.x) + abs(p.y) < 1e100D)),
+        corners -> zip_with(corners, slice(corners, 2, size(corners)) || slice(corners, 1, 1),
+            (p, q) -> IF(p.y <= q.y,
+                named_struct('x1', p.x, 'y1', p.y, 'x2', q.x, 'y2', q.y),
+                named_struct('x1', q.x, 'y1', q.y, 'x2', p.x, 'y2', p.y))))
+"""
 # Positive if the point lies west of the edge `e`, which runs northwards from (x1, y1) to (x2, y2).
 _SIDE = "((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
 # A point on an edge turns the count into null, which fails for shells and holes alike.
@@ -62,10 +73,6 @@ class ZoneIndex:
     size_bound: int
     broadcast_limit: int
 
-    def materialized(self) -> "ZoneIndex":
-        """The same index, computed once, for use in many actions."""
-        return replace(self, cells=materialize(self.cells))
-
     def tag(self, points: DataFrame, suffix: str = "") -> DataFrame:
         """Add one column per kind of zone for the point in `lon` and `lat`.
 
@@ -102,29 +109,35 @@ class ZoneIndex:
         return join_side(cells, self.size_bound, self.broadcast_limit)
 
 
-def zone_labels(rings: DataFrame, kind: str) -> Column:
+def zone_labels(polygons: DataFrame, kind: str) -> Column:
     """An array of the distinct labels of one kind of zone."""
-    labelled = rings.where(F.col("layer") == ZONE_LAYERS[kind]).where(F.size("ring") > 0)
-    return labelled.agg(F.sort_array(F.collect_set("label"))).scalar()
+    drawn = polygons.where((F.col("layer") == ZONE_LAYERS[kind]) & (F.size(F.flatten("rings")) > 0))
+    return drawn.agg(F.sort_array(F.collect_set("label"))).scalar()
 
 
 def index_zones(
-    rings: DataFrame, *kinds: str, broadcast_limit: int = BROADCAST_BUDGET
+    polygons: DataFrame, *kinds: str, broadcast_limit: int = BROADCAST_BUDGET
 ) -> ZoneIndex:
     """Index the layers behind the given kinds of zone, which are keys of `ZONE_LAYERS`."""
     layer = F.col("layer")
     counted = (layer != ZONE_LAYERS["inside"]) | (F.col("feature_no") == 0)
-    edges = _ring_edges(rings.where(layer.isin([ZONE_LAYERS[kind] for kind in kinds]) & counted))
-    shape = edges.selectExpr(
-        "count(*) AS edges",
-        "sum((east - west) * (y2 - ring_south)) AS area",
-        "sum((east - west) + (y2 - ring_south)) AS span",
-        "array(min(west), min(y1), max(east), max(y2)) AS extent",
-    ).first()
-    budget = max(_LEAST_BUDGET, _BUDGET_PER_EDGE * shape.edges)
+    outlines = polygons.where(layer.isin([ZONE_LAYERS[kind] for kind in kinds]) & counted)
+    outlines = outlines.withColumn("rings", F.expr(_RINGS_AS_EDGES))
+    shape = (
+        outlines.selectExpr("explode(rings) AS ring")
+        .selectExpr(f"inline(array_append(ring, {_bounds('ring')}))")
+        .selectExpr(
+            "count(*) AS boxes",
+            "sum(abs(x2 - x1) * (y2 - y1)) AS area",
+            "sum(abs(x2 - x1) + (y2 - y1)) AS span",
+            "array(min(x1), min(y1), max(x2), max(y2)) AS extent",
+        )
+        .first()
+    )
+    budget = max(_LEAST_BUDGET, _BUDGET_PER_EDGE * shape.boxes)
     cells_per_degree = _finest_grid(shape, budget)
     return ZoneIndex(
-        cells=_polygons_by_cell(edges, kinds, cells_per_degree),
+        cells=materialize(_polygons_by_cell(outlines, kinds, cells_per_degree)),
         kinds=kinds,
         cells_per_degree=cells_per_degree,
         extent=tuple(limit or 0.0 for limit in shape.extent),
@@ -133,75 +146,55 @@ def index_zones(
     )
 
 
-def _ring_edges(rings: DataFrame) -> DataFrame:
-    """Each ring's edges, pointing north so that two zones agree about the border they share."""
-    ring = ["layer", "feature_no", "polygon_no", "ring_no", "label"]
-    return (
-        rings.selectExpr(
-            *ring,
-            """filter(transform(ring, p -> named_struct('y', get(p, 1), 'x', get(p, 0))),
-                      p -> abs(p.x) + abs(p.y) < double('inf')) AS corners""",
-        )
-        .selectExpr(*ring, "corners", "array_min(corners.y) AS ring_south")
-        .selectExpr(
-            *ring,
-            "ring_south",
-            """explode(transform(corners, (corner, i) ->
-                sort_array(array(corner, corners[(i + 1) % size(corners)])))) AS ends""",
-        )
-        .selectExpr(
-            *ring,
-            "ring_south",
-            "ends[0].x AS x1",
-            "ends[0].y AS y1",
-            "ends[1].x AS x2",
-            "ends[1].y AS y2",
-            "array_min(ends.x) AS west",
-            "array_max(ends.x) AS east",
-        )
-    )
+def _bounds(edges: str) -> str:
+    """The bounding box of an array of edges, as an edge from its south-west to its north-east."""
+    return f"""named_struct(
+        'x1', array_min({edges}.x1 || {edges}.x2), 'y1', array_min({edges}.y1),
+        'x2', array_max({edges}.x1 || {edges}.x2), 'y2', array_max({edges}.y2))"""
 
 
 def _finest_grid(shape: Row, budget: int) -> float:
     """Cells per degree: a power of two, so that a coordinate's cell is free of rounding."""
     scale = 2.0**16
-    while shape.edges and shape.area * scale**2 + 2 * shape.span * scale + 4 * shape.edges > budget:
+    while shape.span and shape.area * scale**2 + 2 * shape.span * scale + 4 * shape.boxes > budget:
         scale /= 2
     return scale
 
 
-def _polygons_by_cell(edges: DataFrame, kinds: tuple[str, ...], scale: float) -> DataFrame:
+def _polygons_by_cell(outlines: DataFrame, kinds: tuple[str, ...], scale: float) -> DataFrame:
     def cell(coordinate: str) -> str:
         return f"floor({coordinate} * {scale}D)"
 
-    is_near = f"cell_y >= {cell('y1')}"
-    leaves_east = f"cell_x < {cell('east')}"
-    polygon = [*_CELL, "layer", "feature_no", "polygon_no", "label"]
-    rings = (
-        edges.withColumn("cell_x", F.expr(f"explode(sequence({cell('west')}, {cell('east')}))"))
-        .repartition("cell_x")
-        .withColumn("cell_y", F.expr(f"explode(sequence({cell('ring_south')}, {cell('y2')}))"))
-        .withColumn("exit_y", F.expr(f"IF({leaves_east}, IF(x1 > x2, y1, y2), NULL)"))
-        .groupBy(*polygon, "ring_no")
-        .agg(
-            F.expr(f"int(count_if({leaves_east} AND NOT {is_near}) % 2) AS far_parity"),
-            F.expr(f"collect_list(IF({is_near}, struct(x1, y1, x2, y2, exit_y), NULL)) AS edges"),
-        )
-        .where("far_parity = 1 OR size(edges) > 0")
-    )
-    polygons = (
-        rings.groupBy(*polygon)
+    west, east = cell("least(e.x1, e.x2)"), cell("greatest(e.x1, e.x2)")
+    # `exit_y` is the height of an edge's end that lies east of the column, if it has one.
+    in_column = f"""transform(rings, ring -> transform(
+        filter(ring, e -> {west} <= cell_x AND cell_x <= {east}),
+        e -> named_struct('x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2,
+                          'exit_y', IF(cell_x < {east}, IF(e.x1 > e.x2, e.y1, e.y2), NULL))))"""
+    in_cell = f"""filter(
+        transform(rings, (ring, ring_no) -> named_struct(
+            'is_hole', ring_no > 0,
+            'far_parity', size(filter(ring, e -> e.exit_y IS NOT NULL AND {cell("e.y1")} > cell_y)) % 2,
+            'edges', filter(ring, e -> {cell("e.y1")} <= cell_y AND cell_y <= {cell("e.y2")}))),
+        ring -> ring.far_parity = 1 OR size(ring.edges) > 0)"""
+    entry = """struct(feature_no, polygon_no, label,
+        size(rings) = 1 AND size(rings[0].edges) = 0 AS fills_cell, rings)"""
+    polygon = ["layer", "feature_no", "polygon_no", "label"]
+    return (
+        outlines.selectExpr("*", f"{_bounds('get(rings, 0)')} AS box")
+        .selectExpr("*", f"explode(sequence({cell('box.x1')}, {cell('box.x2')})) AS cell_x")
+        .selectExpr(*polygon, "box", "cell_x", f"{in_column} AS rings")
+        .selectExpr("*", f"explode(sequence({cell('box.y1')}, {cell('box.y2')})) AS cell_y")
+        .selectExpr(*polygon, *_CELL, f"{in_cell} AS rings")
+        .groupBy(*_CELL)
         .agg(
-            F.expr("collect_list(struct(ring_no > 0 AS is_hole, far_parity, edges)) AS rings"),
-            F.expr("bool_and(ring_no = 0 AND size(edges) = 0) AS fills_cell"),
-            F.expr("bool_or(ring_no = 0) AS has_shell"),
-        )
-        .where("has_shell")
-    )
-    entry = F.struct("feature_no", "polygon_no", "label", "fills_cell", "rings")
-    return polygons.groupBy(*_CELL).agg(
-        *(
-            F.sort_array(F.collect_list(F.when(F.col("layer") == ZONE_LAYERS[k], entry))).alias(k)
-            for k in kinds
+            *(
+                F.expr(
+                    f"""sort_array(collect_list(
+                        IF(layer = '{ZONE_LAYERS[kind]}' AND NOT get(rings, 0).is_hole, {entry}, NULL)
+                    )) AS {kind}"""
+                )
+                for kind in kinds
+            )
         )
     )

@@ -51,7 +51,7 @@ def fleet_size_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_supply_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each provider spreads its rentable vehicles over the wards each day."""
     warehouse = Warehouse(spark, data_dir)
-    labels = zone_labels(warehouse.rings(), "ward")
+    labels = zone_labels(warehouse.polygons(), "ward")
     return fleet.ward_supply(warehouse.observations(), warehouse.zones("ward"), labels)
 
 

@@ -100,7 +100,7 @@ def fill_unrouted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each provider's rows enter and leave each stage from sightings to routed lines."""
     warehouse = Warehouse(spark, data_dir)
-    zones = warehouse.zones("inside", "neghbor", "ward").materialized()
+    zones = warehouse.zones("inside", "neghbor", "ward")
     audit = StageAudit(warehouse.table("sightings"))
     audit.record("observations", warehouse.observations())
     moves = warehouse.moves("battery")

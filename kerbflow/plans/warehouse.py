@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.operators.moves import find_moves, number_moves
 from kerbflow.operators.trips import attach_lines, attach_routes, classify, measure, within_fence
 from kerbflow.operators.zones import ZoneIndex, index_zones
-from kerbflow.sources.layers import layer_rings
+from kerbflow.session import run_together
+from kerbflow.sources.layers import layer_polygons
 from kerbflow.sources.router_replies import current_details, current_tracks
 from kerbflow.sources.sightings import to_observations
 from kerbflow.sources.snapshots import parse_snapshots, snapshot_entries
 from kerbflow.sources.weather import weather_by_day
+from kerbflow.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,13 @@ class Warehouse:
         """The archive's typed sightings."""
         return to_observations(self.table("sightings"))
 
-    def rings(self) -> DataFrame:
-        """The rings of all map layers."""
-        return layer_rings(self.table("map_layers"))
+    def polygons(self) -> DataFrame:
+        """The polygons of all map layers."""
+        return layer_polygons(self.table("map_layers"))
 
     def zones(self, *kinds: str) -> ZoneIndex:
         """An index that labels points with the given kinds of zone."""
-        return index_zones(self.rings(), *kinds)
+        return index_zones(self.polygons(), *kinds)
 
     def weather(self) -> DataFrame:
         """Wind, precipitation and temperature per day."""
@@ -58,14 +60,18 @@ class Warehouse:
         return current_tracks(self.table("route_responses"))
 
     def moves(self, *carry: str, numbered: bool = True) -> DataFrame:
-        """All moves in the archive. Numbering costs a sort; skip it where no id is needed."""
+        """All moves in the archive, computed once. Numbering costs a sort, so it is optional."""
         moves = find_moves(self.observations(), carry)
-        return number_moves(moves) if numbered else moves
+        return number_moves(moves) if numbered else materialize(moves)
 
     def trips(self, *zones: str, numbered: bool = True) -> DataFrame:
         """The classified moves inside the fence, with the given kinds of zone at both ends."""
-        moves = self.moves("battery", numbered=numbered)
-        return classify(within_fence(moves, self.zones("inside", *zones)))
+        moves, index = run_together(
+            self.spark,
+            lambda: self.moves("battery", numbered=numbered),
+            lambda: self.zones("inside", *zones),
+        )
+        return classify(within_fence(moves, index))
 
     def measured_trips(self, *zones: str, numbered: bool = True) -> DataFrame:
         """`trips` with their routed distance, time and speed."""

@@ -29,13 +29,13 @@ def read_layer_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def layer_rings(
+def layer_polygons(
     layers: DataFrame, label_properties: Mapping[str, str] = LABEL_PROPERTIES
 ) -> DataFrame:
-    """One row per ring of every Polygon and MultiPolygon feature.
+    """One row per polygon of every Polygon and MultiPolygon feature, with the feature's `label`.
 
-    `feature_no`, `polygon_no` and `ring_no` count from 0 in file order, and ring 0 is a polygon's
-    shell. `ring` is the array of its [lon, lat] positions.
+    `feature_no` and `polygon_no` count from 0 in file order. `rings` holds the shell and then the
+    holes, each as an array of [lon, lat] positions.
     """
     is_collection = F.try_variant_get("document", "$.type", "string") == "FeatureCollection"
     features = F.when(is_collection, F.try_variant_get("document", "$.features", _FEATURES))
@@ -51,14 +51,14 @@ def layer_rings(
         with_document(layers, "geojson")
         .select("layer", F.posexplode(features).alias("feature_no", "feature"))
         .select(*feature, label.alias("label"), F.posexplode(polygons).alias("polygon_no", "rings"))
-        .select(*feature, "label", "polygon_no", F.posexplode("rings").alias("ring_no", "ring"))
     )
 
 
-def ring_positions(rings: DataFrame) -> DataFrame:
+def ring_positions(polygons: DataFrame) -> DataFrame:
     """One row per position of every ring, the closing one included."""
     ring = ("layer", "feature_no", "polygon_no", "ring_no")
     position = F.col("position")
+    rings = polygons.select("*", F.posexplode("rings").alias("ring_no", "ring"))
     return rings.select(*ring, "label", F.posexplode("ring").alias("pos", "position")).select(
         *ring, "pos", "label", F.get(position, 0).alias("lon"), F.get(position, 1).alias("lat")
     )
