@@ -13,7 +13,7 @@ from kerbflow.functions.clock import (
     timestamp_of,
     week_of,
 )
-from kerbflow.functions.geo import geodesic_metres, grid_cell
+from kerbflow.functions.geo import cell_number, geodesic_metres, grid_cell, numbered_cell
 from kerbflow.operators.communities import find_communities
 from kerbflow.operators.components import connected_components
 from kerbflow.operators.markov import steady_state
@@ -152,10 +152,10 @@ def busiest_corridors(trips: DataFrame, count: int = 10) -> DataFrame:
 
 
 def drop_off_hotspots(trips: DataFrame, one_in: int = 2_000) -> DataFrame:
-    """Spots with at least two and at least one in `one_in` of all ride ends, joined where they touch."""
+    """The spots with two or more ride ends and one in `one_in` of all, joined where they touch."""
     spots = store(
         trips.where(of_type("trip"))
-        .groupBy(grid_cell(SPOTS_PER_DEGREE, "_end").alias("node"))
+        .groupBy(grid_cell(SPOTS_PER_DEGREE, "_end").alias("a"))
         .agg(F.count("*").alias("ends")),
         ends=F.sum("ends"),
     )
@@ -163,19 +163,19 @@ def drop_off_hotspots(trips: DataFrame, one_in: int = 2_000) -> DataFrame:
     dense = spots.rows.where((ends >= 2) & (ends * one_in >= (spots.figures["ends"] or 0)))
     # The spot itself and half of its neighbours; the other half name it in turn.
     touching = [
-        F.expr(f"struct(node.cell_x + {east} AS cell_x, node.cell_y + {north} AS cell_y)")
+        F.expr(f"struct(a.cell_x + {east} AS cell_x, a.cell_y + {north} AS cell_y)")
         for east, north in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
     ]
-    links = dense.select(F.col("node").alias("a"), F.explode(F.array(*touching)).alias("b")).join(
-        dense.select(F.col("node").alias("b")), "b", "left_semi"
+    links = dense.select("a", F.explode(F.array(*touching)).alias("b")).join(
+        dense.select(F.col("a").alias("b")), "b", "left_semi"
     )
     # At most `one_in` spots can be dense, which bounds this window.
     hotspot = Window.partitionBy("label")
     return (
-        dense.join(connected_components(links), "node")
-        .withColumn("corner", F.min("node").over(hotspot))
+        dense.join(connected_components(_as_graph(links)), cell_number(F.col("a")) == F.col("node"))
+        .withColumn("corner", F.min("a").over(hotspot))
         .select(
-            "node.*",
+            "a.*",
             "ends",
             F.col("corner.cell_x").alias("hotspot_x"),
             F.col("corner.cell_y").alias("hotspot_y"),
@@ -184,11 +184,19 @@ def drop_off_hotspots(trips: DataFrame, one_in: int = 2_000) -> DataFrame:
     )
 
 
+def _as_graph(cell_links: DataFrame) -> DataFrame:
+    return cell_links.withColumns({end: cell_number(F.col(end)) for end in ("a", "b")})
+
+
+def _with_node_cell(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("cell", numbered_cell(F.col("node")))
+
+
 def long_run_spread(trips: DataFrame, follow: float = 0.85) -> DataFrame:
     """Where each fleet would settle if it were ridden as before, and else put out at random."""
-    flows = _area_flows(trips.where(of_type("trip")), "provider")
+    flows = _as_graph(_area_flows(trips.where(of_type("trip")), "provider"))
     shares = steady_state(flows.withColumnRenamed("provider", "walk"), follow)
-    return shares.selectExpr("walk AS provider", "node.*", "departures", "share")
+    return _with_node_cell(shares).selectExpr("walk AS provider", "cell.*", "departures", "share")
 
 
 def service_areas(trips: DataFrame, start_block: int = 5) -> DataFrame:
@@ -201,9 +209,8 @@ def service_areas(trips: DataFrame, start_block: int = 5) -> DataFrame:
         for axis in ("cell_x", "cell_y")
     )
     flows = _area_flows(trips.where(of_type("trip", "short_trip"))).where("a != b")
-    members = find_communities(flows.withColumn("together", F.expr(same_block)))
-    number = F.shiftleft("label.cell_x", 32) + F.col("label.cell_y")
-    return members.select("node.*", "degree", number.alias("community"))
+    members = find_communities(_as_graph(flows.withColumn("together", F.expr(same_block))))
+    return _with_node_cell(members).selectExpr("cell.*", "degree", "label AS community")
 
 
 def van_drops(trips: DataFrame) -> DataFrame:

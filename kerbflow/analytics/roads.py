@@ -132,13 +132,16 @@ class RoadNetwork:
 
     def components(self) -> DataFrame:
         """Per profile, every node's group of nodes that can all reach each other."""
-        links = self.edges.rows.selectExpr(
-            "struct(profile, src AS node_id) AS a", "struct(profile, dst AS node_id) AS b"
+        every_node = materialize(
+            self._per_profile(self.nodes).select(
+                "profile", "node_id", F.monotonically_increasing_id().alias("label")
+            )
         )
-        every_node = self._per_profile(self.nodes).selectExpr(
-            "profile", "node_id", "struct(profile, node_id) AS label"
-        )
-        members = materialize(relabel(every_node, "label", strong_components(links)))
+        links = self.edges.rows
+        for end, name in (("src", "a"), ("dst", "b")):
+            links = links.join(every_node.toDF("profile", end, name), ["profile", end])
+        labels = strong_components(materialize(links.select("a", "b")), self._task_limit)
+        members = materialize(relabel(every_node, "label", labels))
         groups = members.groupBy("profile", "label").agg(
             F.min("node_id").alias("component"), F.count("*").alias("nodes")
         )

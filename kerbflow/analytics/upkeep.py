@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import date_of
+from kerbflow.functions.clock import date_of, week_of
 from kerbflow.operators.moves import find_moves
 from kerbflow.operators.ranking import first_per_group
 from kerbflow.sinks.tables import KeyedTable
@@ -51,14 +51,14 @@ def merge_entries(archive: KeyedTable, entries: DataFrame) -> None:
 
 def _move_rows(observations: DataFrame) -> DataFrame:
     return find_moves(observations).select(
-        *_MOVE_KEY, "timestamp_end", *ENDS, date_of("millis_start").alias("date")
+        *_MOVE_KEY, "timestamp_end", *ENDS, week_of("millis_start").alias("week")
     )
 
 
 def create_move_table(observations: DataFrame, path: str) -> KeyedTable:
-    """Store the moves among some observations, by provider and UTC start day."""
+    """Store the moves among some observations, by the UTC week of their start."""
     rows = _move_rows(observations)
-    table = KeyedTable(rows.sparkSession, path, rows.schema, _MOVE_KEY, _BY_PROVIDER_AND_DAY)
+    table = KeyedTable(rows.sparkSession, path, rows.schema, _MOVE_KEY, ["week"])
     table.load(rows)
     return table
 
@@ -66,9 +66,9 @@ def create_move_table(observations: DataFrame, path: str) -> KeyedTable:
 def repair_moves(table: KeyedTable, observations: DataFrame) -> DataFrame:
     """Make the table equal the moves of `observations`, and return what had to change.
 
-    Each `change` is an 'insert', 'update' or 'delete'. Only days with a change are rewritten.
+    Each `change` is an 'insert', 'update' or 'delete'. Only weeks with a change are rewritten.
     """
-    key = [*_MOVE_KEY, "date"]
+    key = [*_MOVE_KEY, "week"]
     content = F.struct("timestamp_end", *ENDS)
     stored = table.read().select(*key, content.alias("old"))
     fresh = _move_rows(observations).select(*key, content.alias("new"))

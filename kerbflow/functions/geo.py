@@ -133,6 +133,17 @@ def grid_cell(cells_per_degree: float, suffix: str = "") -> Column:
     )
 
 
+def cell_number(cell: Column) -> Column:
+    """One number for a grid square, ordered like the squares: by `cell_x`, then `cell_y`."""
+    return F.shiftleft(cell["cell_x"], 32) + cell["cell_y"]
+
+
+def numbered_cell(number: Column) -> Column:
+    """The grid square with a `cell_number`."""
+    cell_x = F.shiftright(number + 2**31, 32)
+    return F.struct(cell_x.alias("cell_x"), (number - F.shiftleft(cell_x, 32)).alias("cell_y"))
+
+
 def line_wkt(line: Column) -> Column:
     """Well-known text for an array of (`lon`, `lat`) vertices."""
     vertices = F.transform(

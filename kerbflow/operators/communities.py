@@ -1,43 +1,112 @@
 """Communities of a weighted, undirected graph, by greedy gains in modularity."""
 
+from collections import Counter, defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.components import both_ways, connected_components, contract, relabel
+from kerbflow.operators.components import (
+    LINKS_PER_TASK,
+    both_ways,
+    connected_components,
+    relabel,
+    union_find,
+)
 from kerbflow.storage import materialize, store
 
 
-def find_communities(links: DataFrame) -> DataFrame:
+def find_communities(links: DataFrame, task_limit: int = LINKS_PER_TASK) -> DataFrame:
     """A `degree` and a community `label`, which is one of its nodes, for each linked `node`.
 
-    Links have `a`, `b`, `weight` and `together`, which marks those whose ends start out in one
-    community. Then all pairs of communities that gain most from each other merge at once, until no
-    merge raises the modularity. So communities stay connected and only improve on the start.
+    Links have numbers `a` and `b`, a whole `weight`, and `together`, which marks those whose ends
+    start out in one community. Every step from there raises the modularity and keeps communities
+    connected, and in the end no merge of two would raise it further.
+
+    A large graph is shrunk by merging, all at once, the pairs that gain most from each other. When
+    it fits a task, the Louvain method (Blondel and others, 2008) takes over.
     """
-    links = store(links, weight=F.sum("weight"))
-    twice_total = 2.0 * (links.figures["weight"] or 1)
-    start = connected_components(links.rows.where("together").select("a", "b"))
-    degrees = both_ways(links.rows).groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = materialize(relabel(degrees.withColumn("label", F.col("node")), "label", start))
-    while True:
-        between = both_ways(contract(links.rows, members)).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-        totals = members.groupBy("label").agg(F.sum("degree").alias("degree"))
-        gain = F.col("weight") - F.col("degree_a") / twice_total * F.col("degree_b")
-        pair = F.struct(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label"))
-        merges = store(
-            between.where("a < b")
-            .join(totals.toDF("a", "degree_a"), "a")
-            .join(totals.toDF("b", "degree_b"), "b")
-            .where(gain > 0)
-            .withColumn("offer", F.struct(gain, F.xxhash64(pair), pair.alias("pair")))
-            .withColumn("community", F.explode(F.array("a", "b")))
-            .groupBy("community")
-            .agg(F.max("offer")["pair"].alias("pair"))
-            .groupBy("pair")
-            .count()
-            .where(F.col("count") == 2)
-            .select("pair.*")
+    graph = store(links, weight=F.sum("weight"))
+    twice_total = 2.0 * (graph.figures["weight"] or 0)
+    members = _degrees(graph.rows).withColumn("label", F.col("node"))
+    started = False
+    while graph.count > task_limit:
+        if started:
+            merges = materialize(_best_pairs(graph.rows, twice_total))
+            if merges.isEmpty():
+                return members
+        else:
+            merges = connected_components(graph.rows.where("together").select("a", "b"), task_limit)
+            started = True
+        members = materialize(relabel(members, "label", merges))
+        graph = store(
+            relabel(relabel(graph.rows, "a", merges), "b", merges)
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.sum("weight").alias("weight"), F.lit(False).alias("together"))
         )
-        if not merges.count:
-            return members
-        members = materialize(relabel(members, "label", merges.rows))
+    labels = graph.rows.groupBy().applyInArrow(_louvain, "node bigint, label bigint")
+    return relabel(members, "label", labels)
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    return both_ways(links).groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+
+
+def _best_pairs(links: DataFrame, twice_total: float) -> DataFrame:
+    """The pairs of nodes that are each other's most gainful merge, as `node` and `label`."""
+    degrees = _degrees(links)
+    gain = F.col("weight") - F.col("degree_a") / twice_total * F.col("degree_b")
+    pair = F.struct(F.col("b").alias("node"), F.col("a").alias("label"))
+    return (
+        links.join(degrees.toDF("a", "degree_a"), "a")
+        .join(degrees.toDF("b", "degree_b"), "b")
+        .where((F.col("a") != F.col("b")) & (gain > 0))
+        .withColumn("offer", F.struct(gain, F.xxhash64(pair), pair.alias("pair")))
+        .withColumn("community", F.explode(F.array("a", "b")))
+        .groupBy("community")
+        .agg(F.max("offer")["pair"].alias("pair"))
+        .groupBy("pair")
+        .count()
+        .where(F.col("count") == 2)
+        .select("pair.*")
+    )
+
+
+def _louvain(table: pa.Table) -> pa.Table:
+    rows = table.to_pylist()
+    links = [(row["a"], row["b"], row["weight"]) for row in rows]
+    start = union_find((row["a"], row["b"]) for row in rows if row["together"])
+    labels = {node: node for link in links for node in link[:2]}
+    while True:
+        moved = _move_nodes(links, start)
+        # Splitting a community into its connected pieces can only raise the modularity.
+        pieces = union_find((a, b) for a, b, _ in links if a != b and moved[a] == moved[b])
+        if not pieces and not start:
+            return pa.table({"node": list(labels), "label": list(labels.values())})
+        labels = {node: pieces.get(label, label) for node, label in labels.items()}
+        links, start = [(pieces.get(a, a), pieces.get(b, b), weight) for a, b, weight in links], {}
+
+
+def _move_nodes(links: list[tuple[int, int, int]], start: dict[int, int]) -> dict[int, int]:
+    """Move single nodes to the neighbouring community where they gain most, until none gains."""
+    neighbours = defaultdict(Counter)
+    for a, b, weight in links:
+        neighbours[a][b] += weight
+        neighbours[b][a] += weight
+    community = {node: start.get(node, node) for node in sorted(neighbours)}
+    totals = Counter()
+    for node, home in community.items():
+        totals[home] += neighbours[node].total()
+    twice_total, moving = totals.total(), True
+    while moving:
+        moving = False
+        for node, home in community.items():
+            degree, ties = neighbours[node].total(), Counter({home: 0})
+            for other in neighbours[node].keys() - {node}:
+                ties[community[other]] += neighbours[node][other]
+            totals[home] -= degree
+            *_, best = max((w * twice_total - degree * totals[c], c == home, c) for c, w in ties.items())
+            totals[best] += degree
+            community[node] = best
+            moving |= best != home
+    return community

@@ -1,12 +1,16 @@
-"""Connected pieces of graphs given as links between nodes `a` and `b` of any orderable type."""
+"""Connected pieces of graphs given as links between nodes `a` and `b`, which are numbers."""
 
-from itertools import count
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.storage import materialize, store
 
+# Once a graph has shrunk to this many links, one task finishes it faster than more passes would.
+LINKS_PER_TASK = 250_000
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Every link, and its reverse."""
@@ -26,29 +30,47 @@ def contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     return relabel(relabel(links, "a", labels), "b", labels).where("a != b")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_limit: int = LINKS_PER_TASK) -> DataFrame:
     """A `label` for each linked `node`: some node of its component, the same for all of them.
 
     Each pass merges every node into a neighbour chosen by hash, which shrinks any graph by a steady
     factor, so even a chain of n nodes takes about log n passes.
     """
-    merges = []
-    for step in count():
-        choices = both_ways(links).selectExpr("a AS node", "explode(array(a, b)) AS choice")
-        priority = F.struct(F.xxhash64("choice", F.lit(step)), "choice")
-        leaders = materialize(choices.groupBy("node").agg(F.min_by("choice", priority).alias("label")))
+    remaining, merges = store(links), []
+    while remaining.count > task_limit:
+        choices = both_ways(remaining.rows).selectExpr("a AS node", "explode(array(a, b)) AS choice")
+        leader = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges))))
+        leaders = materialize(choices.groupBy("node").agg(leader.alias("label")))
         merges.append(relabel(leaders, "label", leaders))
-        remaining = store(contract(links, merges[-1]).distinct())
-        if not remaining.count:
-            break
-        links = remaining.rows
-    labels = merges.pop()
+        remaining = store(contract(remaining.rows, merges[-1]).distinct())
+    labels = remaining.rows.groupBy().applyInArrow(_label_in_task, "node bigint, label bigint")
     while merges:
         labels = relabel(merges.pop(), "label", labels)
     return materialize(labels)
 
 
-def strong_components(links: DataFrame) -> DataFrame:
+def union_find(links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The smallest node connected to each node, for links that fit in memory."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parent[high] = low
+    return {node: root(node) for node in parent}
+
+
+def _label_in_task(links: pa.Table) -> pa.Table:
+    labels = union_find(zip(links["a"].to_pylist(), links["b"].to_pylist(), strict=True))
+    return pa.table({"node": list(labels), "label": list(labels.values())})
+
+
+def strong_components(links: DataFrame, task_limit: int = LINKS_PER_TASK) -> DataFrame:
     """Like `connected_components` for links from `a` to `b`: nodes that can reach each other.
 
     Nodes joined both ways are merged first, which leaves little of a street network. In what is
@@ -58,7 +80,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     pairs = links.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
     two_way = pairs.agg((F.min("a") != F.max("a")).alias("two_way")).where("two_way")
     labels = both_ways(links).selectExpr("a AS node", "a AS label").distinct()
-    merged = connected_components(two_way.selectExpr("low AS a", "high AS b"))
+    merged = connected_components(two_way.selectExpr("low AS a", "high AS b"), task_limit)
     labels = relabel(labels, "label", merged)
     remaining = store(contract(links, merged).distinct())
     while remaining.count:
@@ -76,9 +98,7 @@ def strong_components(links: DataFrame) -> DataFrame:
 
 def _least_connected(links: DataFrame) -> DataFrame:
     """Per `node`, the least node `upstream` and `downstream` of it, itself included, by hash."""
-    steps = links.selectExpr(
-        "inline(array(struct(true AS forward, a AS via, b AS node), struct(false AS forward, b AS via, a AS node)))"
-    )
+    steps = links.selectExpr("stack(2, true, a, b, false, b, a) AS (forward, via, node)")
     ranked = F.struct(F.xxhash64("node").alias("rank"), "node")
     marks = materialize(
         both_ways(links)

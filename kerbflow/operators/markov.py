@@ -12,7 +12,7 @@ from kerbflow.storage import materialize, store
 
 # The most links of all walks together that are still solved inside tasks, one walk per task.
 LINKS_PER_TASK = 2_000_000
-# The walk is followed until its shares change by less than this in total.
+# The walk is followed until its shares are off by less than this in total.
 TOLERANCE = 1e-12
 
 
@@ -21,55 +21,60 @@ def steady_state(
 ) -> DataFrame:
     """The `departures` and long-run `share` of each `node` in each `walk`.
 
-    Links have `walk`, `a`, `b` and a positive `weight`, once per pair. With probability `follow`, a
-    step takes a link from its node by weight. Otherwise, and always from a node without links, it
-    restarts at any node of the walk with equal chance.
+    Links have a text `walk`, numbers `a` and `b`, and a positive whole `weight`. With probability
+    `follow`, a step takes a link from its node by weight. Otherwise, and always from a node without
+    links, it restarts at any node of the walk with equal chance.
+
+    A node's share is proportional to the visits it gets before the next restart, if one walker sets
+    out from every node. Those are added up step by step.
     """
-    links = store(links)
-    nodes = materialize(
-        links.rows.selectExpr("walk", "inline(array(struct(a AS node, weight), struct(b AS node, 0L AS weight)))")
-        .groupBy("walk", "node")
-        .agg(F.sum("weight").alias("departures"))
-        .withColumn("id", F.monotonically_increasing_id())
+    graph = store(links)
+    steps = math.ceil(math.log(tolerance * (1 - follow), follow))
+    if graph.count > task_limit:
+        return _walk_by_joins(graph.rows, follow, steps)
+    return graph.rows.groupBy("walk").applyInArrow(
+        lambda walk: _walk_in_task(walk, follow, steps),
+        "walk string, node bigint, departures bigint, share double",
     )
-    steps = (
-        links.rows.join(nodes.selectExpr("walk", "node AS a", "id AS source", "departures"), ["walk", "a"])
-        .join(nodes.selectExpr("walk", "node AS b", "id AS target"), ["walk", "b"])
-        .select("walk", "source", "target", (follow * F.col("weight") / F.col("departures")).alias("chance"))
-    )
-    step_limit = math.ceil(math.log(tolerance * (1 - follow), follow))
-    if links.count <= task_limit:
-        solve = partial(_visits_in_task, step_limit)
-        visits = steps.groupBy("walk").applyInArrow(lambda table: solve(table), "id bigint, visits double")
-    else:
-        visits = _visits_by_joins(steps, nodes, step_limit)
-    visited = materialize(nodes.join(visits, "id"))
-    totals = visited.groupBy("walk").agg(F.sum("visits").alias("total"))
-    return visited.join(totals, "walk").selectExpr("walk", "node", "departures", "visits / total AS share")
 
 
-def _visits_in_task(step_limit: int, steps: pa.Table) -> pa.Table:
-    """Expected visits per node until the next restart, for one walker starting at every node."""
-    ends = np.concatenate([steps["source"].to_numpy(), steps["target"].to_numpy()])
-    ids, places = np.unique(ends, return_inverse=True)
+def _walk_in_task(links: pa.Table, follow: float, steps: int) -> pa.Table:
+    ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
+    nodes, places = np.unique(ends, return_inverse=True)
     source, target = np.split(places, 2)
-    chance = steps["chance"].to_numpy()
-    visits = np.ones(len(ids))
-    for _ in range(step_limit):
-        visits = 1 + np.bincount(target, visits[source] * chance, len(ids))
-    return pa.table({"id": ids, "visits": visits})
+    weight = links["weight"].to_numpy()
+    departures = np.bincount(source, weight, len(nodes)).astype(np.int64)
+    chance = follow * weight / departures[source]
+    visits = np.ones(len(nodes))
+    for _ in range(steps):
+        visits = 1 + np.bincount(target, visits[source] * chance, len(nodes))
+    walk = pa.repeat(links["walk"][0], len(nodes))
+    shares = visits / visits.sum()
+    return pa.table({"walk": walk, "node": nodes, "departures": departures, "share": shares})
 
 
-def _visits_by_joins(steps: DataFrame, nodes: DataFrame, step_limit: int) -> DataFrame:
-    """The same as `_visits_in_task`, with one join and one aggregation per step."""
-    steps = materialize(steps)
-    starts = nodes.select("id", F.lit(1.0).alias("visits"))
+def _walk_by_joins(links: DataFrame, follow: float, steps: int) -> DataFrame:
+    place = ["walk", "node"]
+    nodes = materialize(
+        links.selectExpr("walk", "stack(2, a, weight, b, 0L) AS (node, weight)")
+        .groupBy(*place)
+        .agg(F.sum("weight").alias("departures"))
+    )
+    chances = materialize(
+        links.withColumnRenamed("a", "node")
+        .join(nodes, place)
+        .select(*place, "b", (follow * F.col("weight") / F.col("departures")).alias("chance"))
+    )
+    starts = nodes.select(*place, F.lit(1.0).alias("visits"))
     visits = store(starts)
-    for _ in range(step_limit):
-        arrivals = steps.join(visits.rows, F.col("source") == F.col("id")).selectExpr(
-            "target AS id", "visits * chance AS visits"
-        )
+    for _ in range(steps):
         earlier = visits
-        visits = store(starts.unionByName(arrivals).groupBy("id").agg(F.sum("visits").alias("visits")))
+        arrivals = chances.join(earlier.rows, place).selectExpr("walk", "b", "visits * chance")
+        visits = store(starts.union(arrivals).groupBy(*place).agg(F.sum("visits").alias("visits")))
         earlier.release()
-    return visits.rows
+    totals = visits.rows.groupBy("walk").agg(F.sum("visits").alias("total"))
+    return (
+        nodes.join(visits.rows, place)
+        .join(totals, "walk")
+        .selectExpr(*place, "departures", "visits / total AS share")
+    )

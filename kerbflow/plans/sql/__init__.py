@@ -8,6 +8,11 @@ import re
 from importlib.resources import files
 
 
+def has_statement(name: str) -> bool:
+    """Whether a job's result is stated here."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The complete SQL for a job, with the statements that it builds on as common tables."""
     folder = files(__name__)
