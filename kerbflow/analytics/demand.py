@@ -13,7 +13,8 @@ from kerbflow.functions.clock import (
     timestamp_of,
     week_of,
 )
-from kerbflow.functions.geo import cell_number, geodesic_metres, grid_cell, numbered_cell
+from kerbflow.functions.geo import cell_number, grid_cell, numbered_cell
+from kerbflow.functions.geodesic import geodesic_metres
 from kerbflow.operators.communities import find_communities
 from kerbflow.operators.components import connected_components
 from kerbflow.operators.markov import steady_state

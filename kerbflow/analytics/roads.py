@@ -16,6 +16,7 @@ from kerbflow.storage import materialize, store
 
 MAX_SNAP_M = 500
 _ROUTE = ["provider", "trip_id", "profile"]
+_PAIR = ["profile", "origin", "destination"]
 
 
 def streets_of(path: Column | str) -> Column:
@@ -83,14 +84,33 @@ class RoadNetwork:
     def route(self, trips: DataFrame, with_nodes: bool = False) -> DataFrame:
         """`time_ms` and `length_m`, and if wanted the `path`, per trip and profile with a route."""
         pairs = self._node_pairs(trips)
-        return pairs.join(self.between(pairs, with_nodes), ["profile", "origin", "destination"])
+        return pairs.join(self.between(pairs, with_nodes), _PAIR)
+
+    def attach_routes(self, trips: DataFrame, with_lines: bool = False) -> DataFrame:
+        """Add `route_m`, `time` and if wanted the `line`, as an outside router's replies would.
+
+        The network must hold one profile. Trips without a route stay, with nulls.
+        """
+        pairs = self._node_pairs(trips)
+        routes = self.between(pairs, with_lines)
+        if with_lines:
+            vertex = F.struct("pos", F.struct("lon", "lat").alias("vertex"))
+            routes = (
+                routes.select("*", F.posexplode("path").alias("pos", "node_id"))
+                .join(self.nodes, "node_id")
+                .groupBy(*_PAIR, "time_ms", "length_m")
+                .agg(F.sort_array(F.collect_list(vertex))["vertex"].alias("line"))
+            )
+        routed = pairs.join(routes, _PAIR).drop(*_PAIR)
+        return trips.join(routed, ["provider", "trip_id"], "left").withColumnsRenamed(
+            {"length_m": "route_m", "time_ms": "time"}
+        )
 
     def street_load(self, trips: DataFrame) -> DataFrame:
         """How many trips use each directed street, and their share of all that use any."""
         pairs = self._node_pairs(trips).where("origin != destination")
-        pair = ["profile", "origin", "destination"]
         used = store(
-            pairs.groupBy(*pair).count().join(self.between(pairs, with_nodes=True), pair),
+            pairs.groupBy(*_PAIR).count().join(self.between(pairs, with_nodes=True), _PAIR),
             trips=F.sum("count"),
         )
         return (

@@ -13,70 +13,6 @@ METRES_PER_DEGREE = math.radians(MEAN_EARTH_RADIUS_M)
 EQUATORIAL_RADIUS_M = 6_378_137.0
 FLATTENING = 1 / 298.257223563
 
-# Vincenty's inverse formula (1975). `transform(array(value), name -> ...)[0]` names a value so that
-# it is evaluated once. The iteration refines `lam`, the longitude difference on the auxiliary
-# sphere; it gains over two digits per step, except between far sides of the globe.
-_VINCENTY = """
-transform(array(named_struct(
-    'u1', atan((1 - {f}) * tan(radians({lat1}))),
-    'u2', atan((1 - {f}) * tan(radians({lat2}))),
-    'gap', radians({lon2} - {lon1}))), angles ->
-transform(array(named_struct(
-    's1', sin(angles.u1), 'c1', cos(angles.u1), 's2', sin(angles.u2), 'c2', cos(angles.u2))), p ->
-aggregate(
-    sequence(1, IF(p.s1 * p.s2 + p.c1 * p.c2 * cos(angles.gap) > 0, 7, 200)),
-    named_struct('lam', angles.gap, 'shift', 1D, 'sigma', 0D, 'cos2_alpha', 0D, 'cos_mid', 0D),
-    (state, step) ->
-        transform(array(named_struct(
-            'sine', hypot(p.c2 * sin(state.lam), p.c1 * p.s2 - p.s1 * p.c2 * cos(state.lam)),
-            'cosine', p.s1 * p.s2 + p.c1 * p.c2 * cos(state.lam))), arc ->
-        transform(array(named_struct(
-            'sigma', atan2(arc.sine, arc.cosine),
-            'sin_alpha', IF(arc.sine = 0, 0D, p.c1 * p.c2 * sin(state.lam) / arc.sine))), line ->
-        transform(array(1 - line.sin_alpha * line.sin_alpha), cos2_alpha ->
-        transform(array(named_struct(
-            'cos_mid', IF(cos2_alpha = 0, 0D, arc.cosine - 2 * p.s1 * p.s2 / cos2_alpha),
-            'c', {f} / 16 * cos2_alpha * (4 + {f} * (4 - 3 * cos2_alpha)))), term ->
-        transform(array(angles.gap + (1 - term.c) * {f} * line.sin_alpha * (
-            line.sigma + term.c * arc.sine * (
-                term.cos_mid + term.c * arc.cosine * (2 * term.cos_mid * term.cos_mid - 1)))), lam ->
-            named_struct('lam', lam, 'shift', abs(lam - state.lam), 'sigma', line.sigma,
-                         'cos2_alpha', cos2_alpha, 'cos_mid', term.cos_mid)
-        )[0])[0])[0])[0])[0],
-    state ->
-        transform(array(state.cos2_alpha * ({a} * {a} / ({b} * {b}) - 1)), u ->
-        transform(array(u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))), k ->
-            IF(state.shift > 1e-11D, NULL,
-               {b} * (1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))) * (
-                   state.sigma - k * sin(state.sigma) * (state.cos_mid + k / 4 * (
-                       cos(state.sigma) * (2 * pow(state.cos_mid, 2) - 1)
-                       - k / 6 * state.cos_mid * (4 * pow(sin(state.sigma), 2) - 3)
-                           * (4 * pow(state.cos_mid, 2) - 3)))))
-        )[0])[0]
-))[0])[0]
-"""
-
-
-def geodesic_metres(
-    lat1: str = "lat_start", lon1: str = "lon_start", lat2: str = "lat_end", lon2: str = "lon_end"
-) -> Column:
-    """The shortest distance on the ellipsoid between the points in four named columns.
-
-    Null for impossible coordinates, and for nearly opposite points, where the formula fails.
-    """
-    metres = _VINCENTY.format(
-        lat1=f"`{lat1}`",
-        lon1=f"`{lon1}`",
-        lat2=f"`{lat2}`",
-        lon2=f"`{lon2}`",
-        a=f"{EQUATORIAL_RADIUS_M}D",
-        b=f"{EQUATORIAL_RADIUS_M * (1 - FLATTENING)}D",
-        f=f"{FLATTENING}D",
-    )
-    limits = {lat1: 90, lon1: 180, lat2: 90, lon2: 180}
-    on_globe = " AND ".join(f"abs(`{name}`) <= {limit}" for name, limit in limits.items())
-    return F.when(F.expr(on_globe), F.expr(metres))
-
 
 def great_circle_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """The haversine distance on a sphere of the Earth's mean radius."""

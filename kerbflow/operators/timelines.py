@@ -6,8 +6,10 @@ handles each block on its own. A second one brings together only the rows at the
 which for one key are two rows per block.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -134,47 +136,55 @@ def collapse_runs(
     same: Sequence[str] = (),
     max_gap_ms: int | None = None,
     opens_run: Column | None = None,
-    totals: Mapping[str, Callable[[str], Column]] | None = None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """Merge each longest run of successive rows into one row.
 
     A row lasts from its time to `until`. It continues the run before it if the `same` columns are
     equal, at most `max_gap_ms` lie between the two, and `opens_run` doesn't hold for it. The merged
-    row has the time and tiebreak of the run's first row, the `until` of its last, and each column
-    in `totals` combined by its function, which must be one like `sum` that can be applied twice.
+    row is the run's first, with the `until` of its last and the totals of the never-null `sums`.
     """
-
-    def merge(pieces: DataFrame, part: Column) -> DataFrame:
-        window = timeline.window("_part")
-        ended = F.lag(until).over(window)
-        breaks = [~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in same]
-        if max_gap_ms is not None:
-            breaks.append(F.col(timeline.time) - ended > max_gap_ms)
-        opens = F.col("_opens")
-        for broken in breaks:
-            opens = opens | (ended.isNotNull() & broken)
-        marked = pieces.withColumn("_part", part).withColumns(
-            {"_opens": opens, "_head": ended.isNull(), "_tail": F.lead(until).over(window).isNull()}
-        )
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        leads = F.col("_opens") | F.col("_head")
-        return (
-            marked.withColumn("_run", F.count_if("_opens").over(so_far))
-            .groupBy(*timeline.keys, "_part", "_run", *same)
-            .agg(
-                *(F.min(F.when(leads, F.col(name))).alias(name) for name in timeline.order),
-                F.max(until).alias(until),
-                *(combine(name).alias(name) for name, combine in (totals or {}).items()),
-                F.min("block").alias("block"),
-                F.max("_opens").alias("_opens"),
-                F.max(F.col("_head") | F.col("_tail")).alias("_at_seam"),
-            )
+    window = timeline.window("_part")
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ended, leads = F.col("_ended"), F.col("_leads")
+    breaks = [~F.col(name).eqNullSafe(F.col(f"_prev_{name}")) for name in same]
+    if max_gap_ms is not None:
+        breaks.append(F.col(timeline.time) - ended > max_gap_ms)
+
+    scan = {
+        "_ended": F.lag(until).over(window),
+        "_is_last": F.lead(until).over(window).isNull(),
+        **{f"_prev_{name}": F.lag(name).over(window) for name in same},
+        **{f"_through_{name}": F.sum(name).over(so_far) for name in sums},
+    }
+    opens = F.col("_opens") | (ended.isNotNull() & reduce(or_, breaks, F.lit(False)))
+    # Only rows that lead a run or end a part go on. Each tells the one before where its run ends.
+    reports = {
+        "_until": F.when(leads, ended).otherwise(F.col(until)),
+        **{f"_upto_{name}": F.expr(f"_through_{name} - IF(_leads, {name}, 0)") for name in sums},
+    }
+    merged = {
+        until: F.coalesce(F.lead("_until").over(window), until),
+        "_at_seam": ended.isNull() | ~F.lead(leads, default=False).over(window),
+    }
+    for name in sums:
+        at_end = F.coalesce(F.lead(f"_upto_{name}").over(window), f"_through_{name}")
+        merged[name] = at_end - F.col(f"_upto_{name}")
+
+    runs = _with_blocks(rows, timeline)
+    columns = runs.columns
+    runs = runs.withColumn("_opens", F.lit(False) if opens_run is None else opens_run)
+    for part in (F.col("block"), F.when(~F.col("_at_seam"), F.col("block"))):
+        runs = (
+            runs.withColumn("_part", part)
+            .withColumns(scan)
+            .withColumns({"_opens": opens, "_leads": opens | ended.isNull()})
+            .where("_leads OR _is_last")
+            .withColumns(reports)
+            .withColumns(merged)
+            .where(leads)
         )
-
-    opens = F.lit(False) if opens_run is None else opens_run.eqNullSafe(True)
-    in_block = merge(_with_blocks(rows, timeline).withColumn("_opens", opens), F.col("block"))
-    whole = merge(in_block, F.when(~F.col("_at_seam"), F.col("block")))
-    return whole.drop("_part", "_run", "_opens", "_at_seam")
+    return runs.select(*columns)
 
 
 def with_running_total(rows: DataFrame, timeline: Timeline, value: str, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, duration_text
-from kerbflow.functions.geo import geodesic_metres
+from kerbflow.functions.geodesic import geodesic_metres
 from kerbflow.functions.text import battery_percent
 from kerbflow.operators.moves import ROLES
 from kerbflow.operators.zones import ZoneIndex

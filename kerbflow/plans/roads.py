@@ -4,34 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.map_matching import listed_rides, match_rides
-from kerbflow.analytics.roads import RoadNetwork
 from kerbflow.operators.trips import measure, of_type, published
 from kerbflow.plans.warehouse import Warehouse
 from kerbflow.sources.router_replies import PROFILES
 from kerbflow.storage import materialize
 
 
-def _network(warehouse: Warehouse, *profiles: str) -> RoadNetwork:
-    return RoadNetwork(warehouse.table("road_nodes"), warehouse.table("road_edges"), profiles)
-
-
 def route_snap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road node nearest to each end of every trip, by car, bike and foot."""
     warehouse = Warehouse(spark, data_dir)
-    return _network(warehouse, *PROFILES).snap_trips(warehouse.trips())
+    return warehouse.roads(*PROFILES).snap_trips(warehouse.trips())
 
 
 def route_shortest_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and length of every trip's best path, by car, bike and foot."""
     warehouse = Warehouse(spark, data_dir)
-    routes = _network(warehouse, *PROFILES).route(warehouse.trips())
+    routes = warehouse.roads(*PROFILES).route(warehouse.trips())
     return routes.select("provider", "trip_id", "profile", "time_ms", "length_m")
 
 
 def route_path_geometry(spark: SparkSession, data_dir: str, profile: str = "car") -> DataFrame:
     """The nodes along every trip's best path, in order."""
     warehouse = Warehouse(spark, data_dir)
-    network = _network(warehouse, profile)
+    network = warehouse.roads(profile)
     return (
         network.route(warehouse.trips(), with_nodes=True)
         .select("provider", "trip_id", F.posexplode("path").alias("pos", "node_id"))
@@ -44,33 +39,28 @@ def road_routed_trips(spark: SparkSession, data_dir: str, profile: str = "car")
     """The clean trips with distance, time and speed from the road graph, not the outside router."""
     warehouse = Warehouse(spark, data_dir)
     trips = materialize(warehouse.trips("neghbor", "ward"))
-    routes = (
-        _network(warehouse, profile)
-        .route(trips)
-        .selectExpr("provider", "trip_id", "length_m AS route_m", "time_ms AS time")
-    )
-    return published(measure(trips.join(routes, ["provider", "trip_id"], "left")))
+    return published(measure(warehouse.roads(profile).attach_routes(trips)))
 
 
 def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of the road graph that can't reach each other, which explain unroutable trips."""
-    return _network(Warehouse(spark, data_dir), *PROFILES).components()
+    return Warehouse(spark, data_dir).roads(*PROFILES).components()
 
 
 def road_edge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rides each street of the bike network would carry, for lane planning."""
     warehouse = Warehouse(spark, data_dir)
-    return _network(warehouse, "bike").street_load(warehouse.trips().where(of_type("trip")))
+    return warehouse.roads("bike").street_load(warehouse.trips().where(of_type("trip")))
 
 
 def walk_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a walk it is from every street corner to a rentable vehicle at noon each day."""
     warehouse = Warehouse(spark, data_dir)
-    times = _network(warehouse, "foot").time_to_vehicles(warehouse.observations())
+    times = warehouse.roads("foot").time_to_vehicles(warehouse.observations())
     return times.select("date", "node_id", F.col("time_ms").alias("walk_ms"))
 
 
 def map_match_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bike network's streets most likely taken by vehicles that stay listed while ridden."""
     warehouse = Warehouse(spark, data_dir)
-    return match_rides(listed_rides(warehouse.observations()), _network(warehouse, "bike"))
+    return match_rides(listed_rides(warehouse.observations()), warehouse.roads("bike"))

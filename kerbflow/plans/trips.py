@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.audit import StageAudit
-from kerbflow.functions.geo import geodesic_metres
+from kerbflow.functions.geodesic import geodesic_metres
 from kerbflow.operators.moves import flag_movements, from_endpoints, to_endpoints
 from kerbflow.operators.trips import attach_lines, attach_routes, classify, measure, within_fence
 from kerbflow.plans.warehouse import Warehouse

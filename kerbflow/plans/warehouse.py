@@ -4,16 +4,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.analytics.roads import RoadNetwork
 from kerbflow.operators.moves import find_moves, number_moves
 from kerbflow.operators.trips import attach_lines, attach_routes, classify, measure, within_fence
 from kerbflow.operators.zones import ZoneIndex, index_zones
 from kerbflow.session import run_together
-from kerbflow.sources.layers import layer_polygons
+from kerbflow.sources.layers import layer_polygons, read_layer_files
 from kerbflow.sources.router_replies import current_details, current_tracks
 from kerbflow.sources.sightings import to_observations
 from kerbflow.sources.snapshots import parse_snapshots, snapshot_entries
-from kerbflow.sources.weather import weather_by_day
-from kerbflow.storage import materialize
+from kerbflow.sources.weather import read_weather_csv, weather_by_day
+from kerbflow.storage import exists, materialize
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,13 @@ class Warehouse:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        """One input table, as stored."""
-        return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
+        """One input table. The map layers and the weather may also lie there as plain files."""
+        path = f"{self.data_dir}/{name}.parquet"
+        if name == "map_layers" and not exists(self.spark, path):
+            return read_layer_files(self.spark, self.data_dir)
+        if name == "daily_weather" and not exists(self.spark, path):
+            return read_weather_csv(self.spark, f"{self.data_dir}/{name}.csv")
+        return self.spark.read.parquet(path)
 
     def snapshots(self) -> DataFrame:
         """The collector's stored files, judged and unpacked."""
@@ -59,6 +65,10 @@ class Warehouse:
         """The router's current track per request."""
         return current_tracks(self.table("route_responses"))
 
+    def roads(self, *profiles: str) -> RoadNetwork:
+        """The usable streets of the given travel profiles."""
+        return RoadNetwork(self.table("road_nodes"), self.table("road_edges"), profiles)
+
     def moves(self, *carry: str, numbered: bool = True) -> DataFrame:
         """All moves in the archive, computed once. Numbering costs a sort, so it is optional."""
         moves = find_moves(self.observations(), carry)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.session import session_settings
 
 _END = "end of document"
@@ -16,8 +17,7 @@ def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     with session_settings(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        # A generator keeps later filters from being pushed down into copies of the parse.
-        parsed = rows.withColumn("_parsed", F.explode(F.array(wrapped)))
+        parsed = rows.withColumn("_parsed", evaluated_once(wrapped))
     is_object = F.regexp_like(text, F.lit(r"\A\s*\{"))
     is_whole = F.try_variant_get("_parsed", "$[1]", "string") == _END
     document = F.when(is_whole & is_object, F.try_variant_get("_parsed", "$[0]", "variant"))

@@ -19,7 +19,7 @@ _POLYGON = "array<array<array<double>>>"
 
 def read_layer_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read each `LAYER.geojson` in a folder as a row of `layer` and `geojson`."""
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.geojson").select(
+    return spark.read.text(f"{folder}/*.geojson", wholetext=True).select(
         F.regexp_replace(
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
             r"\.geojson\z",

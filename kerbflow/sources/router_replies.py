@@ -4,10 +4,10 @@ A request names no trip: it is four coordinates, a `vehicle` profile and a `req_
 'json' for distance and time or 'gpx' for the track.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.text import finite
+from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.operators.ranking import first_per_group
 from kerbflow.sources.documents import json_integer, json_number, with_document
 
@@ -21,6 +21,14 @@ _REPLY_XML = """
     _corrupt_record string
 """
 _XML_PROLOGUE = r"\A\uFEFF?(<\?xml\s[^>]*\?>)?(\s*<!DOCTYPE[^>\[]*>)?"
+# The layout in which routers write nearly all tracks. A document that matches it is well-formed,
+# and its points can be picked out several times faster than the XML parser would find them.
+_PLAIN_TRACK = r"""(?x) \A (?: <\?xml \s+ version="1\.0" (?: \s+ \w+="[\w-]+" )*+ \s* \?> )? \s*
+    <gpx (?: \s+ [a-z]+="[^"<&\p{Cntrl}]*" )*+ > \s*
+    <trk> \s* (?: <name> [\w\x20]* </name> )? \s* <trkseg>
+    (?: \s*+ <trkpt\x20lat="[-0-9.]++"\x20lon="[-0-9.]++"
+        (?: /> | > (?: <ele> [-0-9.]++ </ele> )?+ (?: <time> [-0-9:.TZ]++ </time> )?+ </trkpt> ) )*+
+    \s* </trkseg> \s* </trk> \s* </gpx> \s* \z"""
 
 
 def current_replies(responses: DataFrame, req_type: str) -> DataFrame:
@@ -58,29 +66,34 @@ def current_tracks(responses: DataFrame) -> DataFrame:
 
     It is the first segment of the first track. A broken document or point gives no row.
     """
-    # Inside an element of its own, anything that trails the document is parsed too.
-    wrapped = F.concat(
-        F.lit("<reply>"),
-        F.substr("body", F.length(F.regexp_extract("body", _XML_PROLOGUE, 0)) + 1),
-        F.lit("</reply>"),
-    )
-    reply = F.from_xml(wrapped, _REPLY_XML, {"ignoreNamespace": "true"})
-    well_formed = F.expr(
-        "reply._corrupt_record IS NULL AND reply._VALUE IS NULL AND size(reply.gpx) = 1"
-    )
-    line = F.transform(
-        F.expr("get(get(get(reply.gpx, 0).trk, 0).trkseg, 0).trkpt"),
-        lambda point: F.struct(
-            finite(point["_lon"].try_cast("double")).alias("lon"),
-            finite(point["_lat"].try_cast("double")).alias("lat"),
-        ),
-    )
-    request = ("response_id", *ENDS, "vehicle")
-    # Generators keep the filters from being pushed down into copies of the parse.
+    points = F.when(F.col("body").rlike(_PLAIN_TRACK), _plain_points()).otherwise(_parsed_points())
+    line = points.try_cast("array<struct<lon: double, lat: double>>")
+    is_usable = "size(line) > 0 AND forall(line, p -> abs(p.lon) + abs(p.lat) < double('inf'))"
     return (
         current_replies(responses, "gpx")
-        .select(*request, F.explode(F.array(reply)).alias("reply"))
-        .where(well_formed)
-        .select(*request, F.explode(F.array(line)).alias("line"))
-        .where("size(line) > 0 AND forall(line, p -> p.lon IS NOT NULL AND p.lat IS NOT NULL)")
+        .select("response_id", *ENDS, "vehicle", evaluated_once(line).alias("line"))
+        .where(is_usable)
     )
+
+
+def _plain_points() -> Column:
+    return F.arrays_zip(
+        F.regexp_extract_all("body", F.lit('<trkpt lat="[^"]*" lon="([^"]*)')).alias("lon"),
+        F.regexp_extract_all("body", F.lit('<trkpt lat="([^"]*)')).alias("lat"),
+    )
+
+
+def _parsed_points() -> Column:
+    def points_of(reply: Column) -> Column:
+        segment = reply
+        for element in ("gpx", "trk", "trkseg"):
+            segment = F.get(segment[element], 0)
+        points = F.arrays_zip(*(segment["trkpt"][f"_{c}"].alias(c) for c in ("lon", "lat")))
+        stands_alone = (F.size(reply["gpx"]) == 1) & reply["_VALUE"].isNull()
+        return F.when(stands_alone & reply["_corrupt_record"].isNull(), points)
+
+    # Inside an element of its own, anything that trails the document is parsed too.
+    document = F.substr("body", F.length(F.regexp_extract("body", _XML_PROLOGUE, 0)) + 1)
+    wrapped = F.concat(F.lit("<reply>"), document, F.lit("</reply>"))
+    reply = F.from_xml(wrapped, _REPLY_XML, {"ignoreNamespace": "true"})
+    return F.transform(F.array(reply), points_of)[0]

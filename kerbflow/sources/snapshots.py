@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import epoch_millis, timestamp_of
+from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.functions.text import decimal_number, flag
 from kerbflow.sources.documents import json_integer, json_value, with_document
 
@@ -69,10 +70,11 @@ def parse_snapshots(files: DataFrame, providers: DataFrame) -> DataFrame:
         F.try_variant_get("document", "$.data.bikes", "array<variant>").alias("as_sent"),
         F.try_variant_get("document", "$.data.bikes", f"array<{ENTRY_SCHEMA}>").alias("bikes"),
     )
-    # A generator again, so that filters on the status don't unpack the document a second time.
-    unpacked = documents.select(
-        "file_path", "provider", "is_snapshot", F.inline(F.array(envelope))
-    ).withColumn("millis", epoch_millis(json_integer(F.col("epoch"))))
+    unpacked = (
+        documents.withColumn("envelope", evaluated_once(envelope))
+        .select("file_path", "provider", "is_snapshot", "envelope.*")
+        .withColumn("millis", epoch_millis(json_integer(F.col("epoch"))))
+    )
     status = (
         F.when(~F.col("is_snapshot"), "ignored")
         .when(~F.col("readable"), "unreadable")

@@ -5,13 +5,13 @@ cuts their lineage, lets later steps read only the columns they need and gives t
 true size.
 """
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 _own_folders: set[str] = set()
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def _hadoop_path(spark: SparkSession | SparkContext, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -55,15 +55,23 @@ def _scratch_root(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    private = tempfile.mkdtemp(prefix="kerbflow-")
-    atexit.register(shutil.rmtree, private, ignore_errors=True)
-    context.setCheckpointDir(private)
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
+
+
+@cache
+def _run_folder(context: SparkContext, root: str) -> str:
+    """A new folder of this run's own under `root`, which is removed when the application ends."""
+    folder = f"{root}/kerbflow-{uuid.uuid4().hex}"
+    file_system, location = _hadoop_path(context, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a fresh folder in shared scratch space."""
-    folder = f"{_scratch_root(spark)}/kerbflow-{purpose}-{uuid.uuid4().hex}"
+    """Name a fresh folder in shared scratch space. It lasts until the application ends."""
+    run_folder = _run_folder(spark.sparkContext, _scratch_root(spark))
+    folder = f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
     _own_folders.add(folder)
     return folder
 

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kerbflow.plans.sql import statement
+
 TABLES = (
     "sightings",
     "feed_files",
@@ -28,6 +30,11 @@ def sql_tables(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def stated(name: str, data_dir: str | Path) -> pa.Table:
+    """What the SQL statement of this name gives."""
+    return sql_tables(data_dir).sql(statement(name)).to_arrow_table()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal columns and equal rows in any order, with floats equal to nine digits."""
     assert actual.column_names == expected.column_names
