@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import DAY_MS, period_no
+from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.operators.sizing import estimated_bytes, join_side
 from kerbflow.storage import store
 
@@ -87,7 +88,7 @@ def split_crowded_days(
         guess = F.col("_passed") + 2**bit
         reached = F.get("_cuts", guess - 1) <= position
         ranged = ranged.withColumn("_passed", F.when(reached, guess).otherwise(F.col("_passed")))
-    block = F.shiftleft("block", 32) + F.col("_passed")
+    block = evaluated_once(F.shiftleft("block", 32) + F.col("_passed"))
     return ranged.withColumn("block", block).drop("_cuts", "_passed")
 
 

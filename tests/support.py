@@ -1,12 +1,17 @@
 """Helpers shared by the tests."""
 
+import io
 import math
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from kerbflow.plans.sql import statement
 
@@ -55,9 +60,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """A small DataFrame's rows as tuples, in ascending order with nulls first."""
-    rows = [tuple(row) for row in frame.select(*(columns or ["*"])).collect()]
+    rows = [tuple(row) for row in table.select(*(columns or ["*"])).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -67,3 +72,31 @@ def haversine(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     east = math.sin(math.radians(lon2 - lon1) / 2) ** 2
     spread = math.cos(math.radians(lat1)) * math.cos(math.radians(lat2))
     return 2 * 6_371_008.8 * math.asin(math.sqrt(north + spread * east))
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few rows, handed over through Arrow so that no Python worker is needed."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def observed(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """One provider's observations from (bike_id, seconds, (lat, lon)) and perhaps a battery text."""
+    records = [
+        ("p", bike_id, round(seconds * 1000), seq, *spot, (*battery, None)[0], True)
+        for seq, (bike_id, seconds, spot, *battery) in enumerate(rows)
+    ]
+    return frame(
+        spark,
+        records,
+        "provider string, bike_id string, millis bigint, seq bigint, lat double, lon double,"
+        " battery string, located boolean",
+    )
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it; after an action on `rows`, the one that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
