@@ -14,7 +14,6 @@ from kerbflow.functions.clock import (
     week_of,
 )
 from kerbflow.functions.geo import cell_number, grid_cell, numbered_cell
-from kerbflow.functions.geodesic import geodesic_metres
 from kerbflow.operators.communities import find_communities
 from kerbflow.operators.components import connected_components
 from kerbflow.operators.markov import steady_state
@@ -116,7 +115,7 @@ def detours(measured_trips: DataFrame, shortest_m: float = 200) -> DataFrame:
     rides = materialize(
         measured_trips.where(of_type("trip") & (F.col("route_m") > 0))
         .dropna(subset=pair)
-        .select(F.struct(*pair).alias("group"), "route_m", geodesic_metres().alias("straight_m"))
+        .select(F.struct(*pair).alias("group"), "route_m", "straight_m")
     ).where(F.col("straight_m") >= shortest_m)
     totals = rides.groupBy("group").agg(
         F.count("*").alias("trips"), (F.sum("route_m") / F.sum("straight_m")).alias("circuity")

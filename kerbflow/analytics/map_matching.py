@@ -5,20 +5,19 @@ street near it, the more likely the nearer. A step between two spots is the more
 way by road differs in length from the straight line between the positions.
 """
 
-from itertools import groupby
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.roads import RoadNetwork, streets_of
 from kerbflow.analytics.vehicles import SHORTEST_LEG_M
 from kerbflow.functions.clock import DAY_MS, SECOND_MS, period_no, timestamp_of
-from kerbflow.functions.geo import METRES_PER_DEGREE, crow_flight_metres, grid_cell
+from kerbflow.functions.geo import METRES_PER_DEGREE, great_circle_metres, grid_cell
 from kerbflow.operators.moves import ROLES, find_moves, to_endpoints
 from kerbflow.operators.sizing import join_side
 from kerbflow.operators.timelines import Timeline, with_neighbours
 from kerbflow.operators.trips import SHORTEST_RIDE_MS
+from kerbflow.operators.viterbi import cheapest_chain
+from kerbflow.sources.router_replies import ENDS
 from kerbflow.sources.sightings import VEHICLE
 from kerbflow.storage import materialize, store
 
@@ -44,7 +43,7 @@ def listed_rides(observations: DataFrame) -> DataFrame:
     metres = F.col("hop_m")
     hops = (
         find_moves(observations.where("located"))
-        .withColumn("hop_m", crow_flight_metres())
+        .withColumn("hop_m", great_circle_metres(*map(F.col, ENDS)))
         .where(end - start < SHORTEST_RIDE_MS)
         .where(metres.between(SHORTEST_LEG_M, (end - start) / SECOND_MS * TOP_SPEED_M_PER_S))
     )
@@ -75,12 +74,20 @@ def match_rides(
     first_misfit = F.when(F.col("millis_start") == F.col("ride_millis"), F.col("start.offset_m"))
     misfit = F.pow(F.zeroifnull(first_misfit), 2) + F.pow("end.offset_m", 2)
     cost = misfit / (2 * position_error_m**2) + F.abs(F.col("road_m") - F.col("hop_m")) / detour_m
-    step = F.struct("millis_end", "start", "end", "profile", "stays", cost.alias("cost"))
-    choose = F.arrow_udf(_likeliest_steps, "array<int>")
+    step = F.struct(
+        "millis_end",
+        *(F.xxhash64(f"{role}.src", f"{role}.dst").alias(f"{role}_state") for role in ROLES),
+        *(F.struct(f"{role}.src", f"{role}.dst").alias(role) for role in ROLES),
+        "end.offset_m",
+        "profile",
+        "stays",
+        cost.alias("cost"),
+    )
+    picks = cheapest_chain("steps.millis_end", "steps.start_state", "steps.end_state", "steps.cost")
     chosen = materialize(
         steps.groupBy(*_RIDE)
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .withColumn("picks", choose("steps"))
+        .withColumn("picks", picks)
         .select(*_RIDE, F.inline(F.transform("picks", lambda pick: F.col("steps")[pick])))
         .withColumns({"origin": F.col("start.dst"), "destination": F.col("end.src")})
     )
@@ -147,40 +154,16 @@ def _possible_steps(spots: DataFrame, network: RoadNetwork) -> DataFrame:
     )
 
 
-def _likeliest_steps(rides: pa.Array) -> pa.Array:
-    return pa.array([_viterbi(steps) for steps in rides.to_pylist()], pa.list_(pa.int32()))
-
-
-def _viterbi(steps: list[dict]) -> list[int]:
-    """The places of one step per hop, such that they join up at the least total cost."""
-    best_by_street = {None: (0.0, None)}
-    for _, options in groupby(enumerate(steps), key=lambda option: option[1]["millis_end"]):
-        least_cost, least_trail = min(best_by_street.values(), key=lambda way: way[0])
-        by_jump = (least_cost + _JUMP_COST, least_trail)
-        reached = {}
-        for place, step in options:
-            source, target = ((step[role]["src"], step[role]["dst"]) for role in ROLES)
-            cost, trail = best_by_street.get(source, by_jump)
-            if target not in reached or cost + step["cost"] < reached[target][0]:
-                reached[target] = (cost + step["cost"], (place, trail))
-        best_by_street = reached
-    places, trail = [], min(best_by_street.values(), key=lambda way: way[0])[1]
-    while trail:
-        place, trail = trail
-        places.append(place)
-    return places[::-1]
-
-
 def _as_streets(chosen: DataFrame, network: RoadNetwork) -> DataFrame:
     in_order = Window.partitionBy(*_RIDE).orderBy("millis_end")
-    start, end = (F.struct(f"{role}.src", f"{role}.dst") for role in ROLES)
+    start, end = map(F.col, ROLES)
     # A hop's first street is the last one of the hop before, unless the match begins or jumps here.
     opening = F.when(~F.lag(end).over(in_order).eqNullSafe(start), F.array(start))
     onward = F.when(~F.col("stays"), F.array_append(streets_of("path"), end))
     return (
         chosen.join(network.between(chosen, with_nodes=True), ["profile", "origin", "destination"], "left")
         .withColumn("streets", F.flatten(F.array_compact(F.array(opening, onward))))
-        .select(*_HOP, "end.offset_m", F.posexplode("streets").alias("in_hop", "street"))
+        .select(*_HOP, "offset_m", F.posexplode("streets").alias("in_hop", "street"))
         .select(
             *VEHICLE,
             timestamp_of("ride_millis").alias("ride_start"),

@@ -37,8 +37,11 @@ def segment_load(trips_with_lines: DataFrame) -> DataFrame:
         segments_of("line"),
         lambda s: F.struct(F.least(s["a"], s["b"]).alias("a"), F.greatest(s["a"], s["b"]).alias("b")),
     )
+    # Sorting finds a line's repeats without comparing each of its segments with every other.
+    once_each = F.expr("filter(segments, (s, i) -> i = 0 OR s != segments[i - 1])")
     return (
-        trips_with_lines.select("provider", F.inline(F.array_distinct(undirected)))
+        trips_with_lines.select("provider", F.sort_array(undirected).alias("segments"))
+        .select("provider", F.inline(once_each))
         .where("a != b")
         .selectExpr("provider", "a.lon AS lon_a", "a.lat AS lat_a", "b.lon AS lon_b", "b.lat AS lat_b")
         .groupBy("lon_a", "lat_a", "lon_b", "lat_b")

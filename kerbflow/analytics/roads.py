@@ -16,6 +16,7 @@ from kerbflow.storage import materialize, store
 
 MAX_SNAP_M = 500
 _ROUTE = ["provider", "trip_id", "profile"]
+_END = ["trip_id", "provider", "role"]
 _PAIR = ["profile", "origin", "destination"]
 
 
@@ -69,9 +70,8 @@ class RoadNetwork:
 
     def snap_trips(self, trips: DataFrame) -> DataFrame:
         """`snap` for both ends of every trip, with nulls for ends that are out of reach."""
-        key = ["provider", "trip_id", "role"]
-        ends = materialize(to_endpoints(trips, key[:2], ["lat", "lon"]))
-        snapped = self._per_profile(ends).join(self.snap(ends, key), [*key, "profile"], "left")
+        ends = materialize(to_endpoints(trips, ["provider", "trip_id"], ["lat", "lon"]))
+        snapped = self._per_profile(ends).join(self.snap(ends, _END), [*_END, "profile"], "left")
         return snapped.select(*_ROUTE, "role", "node_id", "snap_m")
 
     def between(self, pairs: DataFrame, with_nodes: bool = False) -> DataFrame:
@@ -177,7 +177,7 @@ class RoadNetwork:
 
     def _node_pairs(self, trips: DataFrame) -> DataFrame:
         ends = to_endpoints(trips, ["provider", "trip_id"], ["lat", "lon"])
-        snapped = self.snap(ends, ["provider", "trip_id", "role"]).drop("snap_m")
+        snapped = self.snap(ends, _END).drop("snap_m")
         pairs = from_endpoints(snapped, _ROUTE).dropna()
         return materialize(
             pairs.withColumnsRenamed({"node_id_start": "origin", "node_id_end": "destination"})

@@ -22,11 +22,6 @@ def great_circle_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column)
     return 2 * MEAN_EARTH_RADIUS_M * F.nanvl(F.asin(half_chord), F.lit(math.pi / 2))
 
 
-def crow_flight_metres() -> Column:
-    """The great-circle distance between a row's `_start` and `_end` coordinates."""
-    return great_circle_metres(*map(F.col, ("lat_start", "lon_start", "lat_end", "lon_end")))
-
-
 def cartesian_metres(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """A point's place in space. Grids over it have no seam at the poles or the date line."""
     from_axis = MEAN_EARTH_RADIUS_M * F.cos(F.radians(lat))

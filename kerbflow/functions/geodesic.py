@@ -4,49 +4,60 @@ The formulas are put together as SQL text, which is far quicker to hand to Spark
 column operations.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import math
+
+from pyspark.sql import DataFrame
 
 from kerbflow.functions.geo import EQUATORIAL_RADIUS_M, FLATTENING
 
 _A = f"{EQUATORIAL_RADIUS_M}D"
 _F = f"{FLATTENING}D"
+_ECCENTRICITY_SQUARED = f"{1 - (1 - FLATTENING) ** 2}D"
 _SECOND_ECCENTRICITY_SQUARED = f"{1 / (1 - FLATTENING) ** 2 - 1}D"
 # Up to this many degrees apart, the formula for short lines is as exact as the iteration.
-_SHORT_DEGREES = 0.25
+_SHORT_DEGREES = 2
+
+# A short line is the chord between its ends, bent to the ellipsoid's curvature in its direction.
+_CHORD = (
+    "height_end - height_start AS rise",
+    """sqrt(pow(from_axis_end - from_axis_start, 2D) + rise * rise + from_axis_start * from_axis_end
+        * pow(2D * sin(radians(lon_end - lon_start) / 2D), 2D)) AS chord""",
+    f"""sqrt(radius_start * radius_end) * 2D
+        / (1D + {_SECOND_ECCENTRICITY_SQUARED} * pow(rise / greatest(chord, 1D), 2D)) AS diameter""",
+)
+_BENT_CHORD = "diameter * asin(chord / diameter)"
 
 
-def geodesic_metres(
-    lat1: str = "lat_start", lon1: str = "lon_start", lat2: str = "lat_end", lon2: str = "lon_end"
-) -> Column:
-    """The distance in metres between the points in four named columns.
+def with_geodesic(moves: DataFrame, widest_degrees: float = math.inf) -> DataFrame:
+    """Add `straight_m`, the metres between each row's `_start` and `_end` coordinates.
 
-    Null for impossible coordinates, and for nearly opposite points, where the iteration fails.
+    It is null for impossible coordinates, and for nearly opposite points, where the iteration fails.
+    A caller who knows that no row spans more than `widest_degrees` of latitude plus longitude can
+    spare Spark the planning of that iteration.
     """
-    angles = (f"radians({lat1})", f"radians({lat2})", f"radians({lon2} - {lon1})")
-    return F.expr(
-        f"""CASE
-            WHEN (abs({lat1}) <= 90 AND abs({lon1}) <= 180
-                AND abs({lat2}) <= 90 AND abs({lon2}) <= 180) IS NOT TRUE THEN NULL
-            WHEN abs({lat2} - {lat1}) + abs({lon2} - {lon1}) < {_SHORT_DEGREES}D
-                THEN {_short_line(*angles)}
-            ELSE {_long_line(*angles)}
-        END"""
+    metres = _BENT_CHORD
+    if widest_degrees > _SHORT_DEGREES:
+        is_short = f"abs(lat_end - lat_start) + abs(lon_end - lon_start) <= {_SHORT_DEGREES}"
+        far = _long_line("radians(lat_start)", "radians(lat_end)", "radians(lon_end - lon_start)")
+        metres = f"IF({is_short}, {metres}, {far})"
+    on_globe = " AND ".join(f"abs(lat_{e}) <= 90 AND abs(lon_{e}) <= 180" for e in ("start", "end"))
+    return (
+        moves.selectExpr("*", *_in_space("start"), *_in_space("end"))
+        .selectExpr("*", *_CHORD)
+        .selectExpr("*", f"IF({on_globe}, {metres}, NULL) AS straight_m")
+        .select(*moves.columns, "straight_m")
     )
 
 
-def _short_line(phi1: str, phi2: str, gap: str) -> str:
-    """Bowring's formula (1981), on the sphere that fits the ellipsoid at the first point."""
-    e2 = _SECOND_ECCENTRICITY_SQUARED
-    a = f"sqrt(1 + {e2} * pow(cos({phi1}), 4))"
-    b2 = f"(1 + {e2} * pow(cos({phi1}), 2))"
-    rise = f"({phi2} - {phi1})"
-    bend = f"3 * {e2} / 4 / {b2} * {rise} * sin(2 * {phi1} + 2 * {rise} / 3)"
-    d = f"{rise} / 2 / sqrt({b2}) * (1 + {bend})"
-    north = f"sin({d}) * cos({a} * {gap} / 2)"
-    width = f"sqrt({b2}) * cos({phi1}) * cos({d}) - sin({phi1}) * sin({d})"
-    east = f"sin({a} * {gap} / 2) / {a} * ({width})"
-    return f"2 * {_A} / (1 - {_F}) / {b2} * asin(sqrt(pow({north}, 2) + pow({east}, 2)))"
+def _in_space(end: str) -> list[str]:
+    """One end's radius of curvature, and its distances from the axis and the equator's plane."""
+    sine, cosine = f"sin(radians(lat_{end}))", f"cos(radians(lat_{end}))"
+    radius = f"{_A} / sqrt(1D - {_ECCENTRICITY_SQUARED} * {sine} * {sine})"
+    return [
+        f"{radius} AS radius_{end}",
+        f"{radius} * {cosine} AS from_axis_{end}",
+        f"{radius} * (1D - {_ECCENTRICITY_SQUARED}) * {sine} AS height_{end}",
+    ]
 
 
 def _long_line(phi1: str, phi2: str, gap: str) -> str:

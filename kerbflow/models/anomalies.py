@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.analytics.vehicles import SHORTEST_LEG_M
 from kerbflow.functions.clock import DAY_MS, SECOND_MS, period_no
-from kerbflow.functions.geo import crow_flight_metres, great_circle_metres
+from kerbflow.functions.geo import great_circle_metres
 from kerbflow.operators.timelines import Timeline, with_neighbours
 from kerbflow.operators.trips import LONGEST_RIDE_MS, of_type, was_charged
 from kerbflow.sources.sightings import VEHICLE
@@ -53,19 +53,17 @@ def score_trips(measured_trips: DataFrame, observations: DataFrame) -> DataFrame
 
     A provider's usual speeds are the quartiles of its own rides, which outliers can't drag along.
     """
-    straight_m = crow_flight_metres()
     trips = materialize(
         measured_trips.withColumns(
             {
-                "straight_m": straight_m,
-                "pace": F.greatest(straight_m, "route_m") / F.col("duration_s"),
+                "pace": F.greatest("straight_m", "route_m") / F.col("duration_s"),
                 "charged": was_charged(),
                 "day": period_no("millis_end", DAY_MS),
             }
         )
     )
     moved = F.col("straight_m") >= SHORTEST_LEG_M
-    norms = (
+    norms = materialize(
         trips.where(of_type("trip", "short_trip") & moved)
         .groupBy("provider")
         .agg(F.count("*").alias("rides"), F.percentile_approx("pace", [0.25, 0.75]).alias("usual"))

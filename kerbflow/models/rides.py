@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.analytics.vehicles import SHORTEST_LEG_M
 from kerbflow.functions.clock import HOUR_MS, SECOND_MS, hour_of_day, period_no
-from kerbflow.functions.geo import crow_flight_metres, grid_cell
+from kerbflow.functions.geo import grid_cell
 from kerbflow.models.fitting import (
     daily_cycle,
     linear_predictor,
@@ -32,7 +32,7 @@ def predict_durations(measured_trips: DataFrame, cutoff_ms: int) -> DataFrame:
     The fit is linear in the logarithm. A second fit gives far-off rides less weight, which moves it
     from the mean towards the median.
     """
-    straight_km, road_m = crow_flight_metres() / 1000, F.col("route_m")
+    straight_km, road_m = F.col("straight_m") / 1000, F.col("route_m")
     road_km = F.when(road_m > 0, road_m / 1000).otherwise(_USUAL_DETOUR * straight_km)
     is_past = F.col("millis_start") < cutoff_ms
     rides = store(
@@ -104,7 +104,7 @@ def predict_destinations(
     )
     for start in (["ward_start"], ["ward_start", "area"]):
         choices = refined(choices.join(arrivals(*start), start, "left"), F.lit(smoothing))
-    return later.join(choices, ["ward_start", "area"]).selectExpr(
+    return later.join(materialize(choices), ["ward_start", "area"]).selectExpr(
         *_TRIP, "ward", "ward = ward_end AS is_actual", "probability"
     )
 
@@ -123,7 +123,7 @@ def score_charging(trips: DataFrame, cutoff_ms: int) -> DataFrame:
     # Coarse steps lose nothing that matters, and let the training rows be counted up beforehand.
     traits = {
         "minutes": F.col("duration_min"),
-        "hectometres": F.ceil(crow_flight_metres() / 100),
+        "hectometres": F.ceil(F.col("straight_m") / 100),
         "hour": hour_of_day("millis_start"),
     }
     cases = materialize(

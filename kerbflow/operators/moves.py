@@ -28,28 +28,32 @@ def has_moved(neighbour: str = "prev") -> Column:
     return other_time.eqNullSafe(True) & ~same_place.eqNullSafe(True)
 
 
-def vehicle_histories(
-    observations: DataFrame, carry: Sequence[str] = (), block_rows: int | None = None
-) -> DataFrame:
+def vehicle_histories(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Times, positions and the `carry` columns of observations, cut into blocks of bounded size."""
-    tracks = observations.select(*VEHICLE, "millis", "seq", "lat", "lon", *carry)
-    return split_crowded_days(tracks, VEHICLE_HISTORY, block_rows)
+    columns = dict.fromkeys([*VEHICLE, "millis", "seq", "lat", "lon", *carry])
+    return split_crowded_days(observations.select(*columns), VEHICLE_HISTORY)
 
 
-def find_moves(
-    observations: DataFrame, carry: Sequence[str] = (), block_rows: int | None = None
-) -> DataFrame:
+def find_moves(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per move, with time, position and each `carry` column as `_start` and `_end`."""
-    attributes = ["lat", "lon", *carry]
-    histories = vehicle_histories(observations, [c for c in carry if c != "seq"], block_rows)
-    arrivals = with_neighbours(histories, VEHICLE_HISTORY, attributes, keep=has_moved())
-    moves = arrivals.select(
+    return as_moves(with_last_sighting(observations, carry, keep=has_moved()), carry)
+
+
+def with_last_sighting(observations: DataFrame, carry: Sequence[str], keep: Column) -> DataFrame:
+    """The observations for which `keep` holds, each with the one before as `prev_` columns."""
+    histories = vehicle_histories(observations, carry)
+    return with_neighbours(histories, VEHICLE_HISTORY, ["lat", "lon", *carry], keep=keep)
+
+
+def as_moves(arrivals: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Turn rows of `with_last_sighting` into the moves that end at them."""
+    attributes = ["millis", "lat", "lon", *carry]
+    return arrivals.select(
         *VEHICLE,
-        *(F.col(f"prev_{name}").alias(f"{name}_start") for name in ["millis", *attributes]),
-        *(F.col(name).alias(f"{name}_end") for name in ["millis", *attributes]),
-    )
-    return moves.withColumns(
-        {f"timestamp_{role}": timestamp_of(f"millis_{role}") for role in ROLES}
+        *(F.col(f"prev_{name}").alias(f"{name}_start") for name in attributes),
+        *(F.col(name).alias(f"{name}_end") for name in attributes),
+        timestamp_of("prev_millis").alias("timestamp_start"),
+        timestamp_of("millis").alias("timestamp_end"),
     )
 
 
@@ -59,10 +63,10 @@ def number_moves(moves: DataFrame) -> DataFrame:
     return number_rows(moves, "provider", order, "trip_id")
 
 
-def flag_movements(observations: DataFrame, block_rows: int | None = None) -> DataFrame:
+def flag_movements(observations: DataFrame) -> DataFrame:
     """Mark each observation with `is_start`, `is_end` and a `role`, in which 'end' prevails."""
     position = ["lat", "lon"]
-    histories = vehicle_histories(observations, block_rows=block_rows)
+    histories = vehicle_histories(observations)
     return (
         with_neighbours(histories, VEHICLE_HISTORY, position, position)
         .withColumns({"is_start": has_moved("next"), "is_end": has_moved("prev")})

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, duration_text
-from kerbflow.functions.geodesic import geodesic_metres
+from kerbflow.functions.geodesic import with_geodesic
 from kerbflow.functions.text import battery_percent
 from kerbflow.operators.moves import ROLES
 from kerbflow.operators.zones import ZoneIndex
-from kerbflow.sources.router_replies import ENDS
+from kerbflow.sources.router_replies import ENDS, current_replies, with_details, with_tracks
 
 # The limits between trip types, and the unit factors of the published figures.
 SHORTEST_RIDE_MS = 10 * MINUTE_MS
@@ -45,8 +45,10 @@ def of_type(*types: str) -> Column:
 
 
 def within_fence(moves: DataFrame, zones: ZoneIndex) -> DataFrame:
-    """Label both ends of each move and keep the moves with both strictly inside the fence."""
-    return zones.tag_ends(moves).where("inside_start AND inside_end").drop("inside_start", "inside_end")
+    """Keep the moves with both ends strictly inside the fence; add their zones and `straight_m`."""
+    west, south, east, north = zones.extent
+    inside = zones.tag_ends(moves).where("inside_start AND inside_end")
+    return with_geodesic(inside.drop("inside_start", "inside_end"), east - west + north - south)
 
 
 def was_charged() -> Column:
@@ -81,18 +83,23 @@ def classify(moves: DataFrame, detect_charging: bool = True) -> DataFrame:
     )
 
 
-def attach_routes(trips: DataFrame, details: DataFrame, profile: str = "car") -> DataFrame:
+def _replies(responses: DataFrame, req_type: str, profile: str) -> DataFrame:
+    """Each route's current `body`. It is parsed after the join, so unused ones cost little."""
+    asked = responses.where(F.col("vehicle") == profile)
+    return current_replies(asked, req_type).select(*ENDS, "body")
+
+
+def attach_routes(trips: DataFrame, responses: DataFrame, profile: str = "car") -> DataFrame:
     """Add `route_m` and `time` from the router's reply for exactly each trip's ends, if any."""
-    routes = details.where(F.col("vehicle") == profile).select(
-        *ENDS, F.col("distance").alias("route_m"), "time"
-    )
-    return trips.join(routes, list(ENDS), "left")
+    answered = trips.join(_replies(responses, "json", profile), list(ENDS), "left")
+    return with_details(answered).withColumnRenamed("distance", "route_m")
 
 
-def attach_lines(trips: DataFrame, tracks: DataFrame, profile: str = "car") -> DataFrame:
+def attach_lines(trips: DataFrame, responses: DataFrame, profile: str = "car") -> DataFrame:
     """Keep the trips whose track has at least two points, and add it as `line`."""
-    lines = tracks.where((F.col("vehicle") == profile) & (F.size("line") >= 2))
-    return trips.join(lines.select(*ENDS, "line"), list(ENDS))
+    # Tracks are many times larger than their files suggest, so they are never broadcast.
+    answered = trips.join(_replies(responses, "gpx", profile).hint("merge"), list(ENDS))
+    return with_tracks(answered).where(F.size("line") >= 2)
 
 
 def measure(routed_trips: DataFrame, fill_unrouted: bool = False) -> DataFrame:
@@ -104,7 +111,7 @@ def measure(routed_trips: DataFrame, fill_unrouted: bool = False) -> DataFrame:
     route = F.col("route_m")
     basis = F.when(route.isNull(), "unrouted").when(route == 0, "zero_route").otherwise("routed")
     as_straight_line = (route == 0) | (route.isNull() & F.lit(fill_unrouted))
-    metres = F.when(as_straight_line, geodesic_metres()).otherwise(route)
+    metres = F.when(as_straight_line, F.col("straight_m")).otherwise(route)
     speed = F.try_divide("distance", "duration_min") / FEET_PER_MINUTE_AT_ONE_MPH
     return routed_trips.withColumns(
         {"basis": basis, "distance": metres * FEET_PER_METRE}

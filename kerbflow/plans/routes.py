@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.analytics.routing_requests import LOCAL_ROUTER, request_urls, unserved_requests
 from kerbflow.functions.geo import line_wkt
 from kerbflow.plans.warehouse import Warehouse
+from kerbflow.sources.router_replies import current_details, current_tracks
 
 
 def route_requests(
@@ -17,12 +18,12 @@ def route_requests(
 
 def route_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road distance in metres and travel time in milliseconds from the current JSON replies."""
-    return Warehouse(spark, data_dir).route_details()
+    return current_details(Warehouse(spark, data_dir).responses())
 
 
 def route_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track points of the current GPX replies, in document order."""
-    tracks = Warehouse(spark, data_dir).route_tracks()
+    tracks = current_tracks(Warehouse(spark, data_dir).responses())
     points = tracks.select("response_id", F.posexplode("line").alias("pos", "point"))
     return points.select("response_id", "pos", "point.lat", "point.lon")
 
@@ -38,4 +39,4 @@ def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct routes still to be fetched, so that no good one is asked for twice."""
     warehouse = Warehouse(spark, data_dir)
-    return unserved_requests(warehouse.trips(numbered=False), warehouse.table("route_responses"))
+    return unserved_requests(warehouse.trips(numbered=False), warehouse.responses())

@@ -1 +1 @@
-SELECT * FROM daily_rides JOIN weather_scan USING (date)
+SELECT * FROM daily_rides JOIN weather_by_day USING (date)

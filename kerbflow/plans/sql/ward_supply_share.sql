@@ -5,7 +5,7 @@ WITH counted AS (
     AND available AND ward IS NOT NULL
 ), grid AS (
   SELECT provider, date, unnest((
-    SELECT list(DISTINCT label) FROM polygon_scan WHERE layer = 'wards' AND label IS NOT NULL
+    SELECT list(DISTINCT label) FROM layer_positions WHERE layer = 'wards' AND label IS NOT NULL
   )) AS ward
   FROM (SELECT DISTINCT provider, date FROM counted)
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.audit import StageAudit
-from kerbflow.functions.geodesic import geodesic_metres
+from kerbflow.functions.geodesic import with_geodesic
 from kerbflow.operators.moves import flag_movements, from_endpoints, to_endpoints
 from kerbflow.operators.trips import attach_lines, attach_routes, classify, measure, within_fence
 from kerbflow.plans.warehouse import Warehouse
@@ -87,13 +87,14 @@ def classify_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geodesic_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight-line length of every move on the ellipsoid, in metres."""
-    return Warehouse(spark, data_dir).moves().select(*TRIP_KEY, geodesic_metres().alias("metres"))
+    moves = with_geodesic(Warehouse(spark, data_dir).moves())
+    return moves.select(*TRIP_KEY, F.col("straight_m").alias("metres"))
 
 
 def fill_unrouted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A distance and speed for every trip, from the straight line where the router gave none."""
     warehouse = Warehouse(spark, data_dir)
-    routed = attach_routes(warehouse.trips(), warehouse.route_details())
+    routed = attach_routes(warehouse.trips(), warehouse.responses())
     return measure(routed, fill_unrouted=True).select(*TRIP_KEY, "basis", "distance", "speed_mph")
 
 
@@ -108,6 +109,6 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     audit.record("zones", zones.tag(endpoints))
     audit.record("moves", moves)
     trips = audit.record("fence", within_fence(moves, zones))
-    audit.record("routes", measure(attach_routes(classify(trips), warehouse.route_details())))
-    audit.record("lines", attach_lines(trips, warehouse.route_tracks()))
+    audit.record("routes", measure(attach_routes(classify(trips), warehouse.responses())))
+    audit.record("lines", attach_lines(trips, warehouse.responses()))
     return audit.table()

@@ -10,7 +10,6 @@ from kerbflow.operators.trips import attach_lines, attach_routes, classify, meas
 from kerbflow.operators.zones import ZoneIndex, index_zones
 from kerbflow.session import run_together
 from kerbflow.sources.layers import layer_polygons, read_layer_files
-from kerbflow.sources.router_replies import current_details, current_tracks
 from kerbflow.sources.sightings import to_observations
 from kerbflow.sources.snapshots import parse_snapshots, snapshot_entries
 from kerbflow.sources.weather import read_weather_csv, weather_by_day
@@ -57,13 +56,9 @@ class Warehouse:
         """Wind, precipitation and temperature per day."""
         return weather_by_day(self.table("daily_weather"))
 
-    def route_details(self) -> DataFrame:
-        """The router's current distance and time per request."""
-        return current_details(self.table("route_responses"))
-
-    def route_tracks(self) -> DataFrame:
-        """The router's current track per request."""
-        return current_tracks(self.table("route_responses"))
+    def responses(self) -> DataFrame:
+        """The log of the outside router's replies."""
+        return self.table("route_responses")
 
     def roads(self, *profiles: str) -> RoadNetwork:
         """The usable streets of the given travel profiles."""
@@ -85,8 +80,8 @@ class Warehouse:
 
     def measured_trips(self, *zones: str, numbered: bool = True) -> DataFrame:
         """`trips` with their routed distance, time and speed."""
-        return measure(attach_routes(self.trips(*zones, numbered=numbered), self.route_details()))
+        return measure(attach_routes(self.trips(*zones, numbered=numbered), self.responses()))
 
     def trips_with_lines(self, numbered: bool = True) -> DataFrame:
         """The `trips` that have a routed path, with that `line`."""
-        return attach_lines(self.trips(numbered=numbered), self.route_tracks())
+        return attach_lines(self.trips(numbered=numbered), self.responses())

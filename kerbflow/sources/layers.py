@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.sources.documents import with_document
+from kerbflow.storage import matching_paths
 
 # The feature property that labels each zone layer.
 LABEL_PROPERTIES = {"neighborhoods": "lname", "wards": "ward"}
@@ -19,13 +20,10 @@ _POLYGON = "array<array<array<double>>>"
 
 def read_layer_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read each `LAYER.geojson` in a folder as a row of `layer` and `geojson`."""
-    return spark.read.text(f"{folder}/*.geojson", wholetext=True).select(
-        F.regexp_replace(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
-            r"\.geojson\z",
-            "",
-        ).alias("layer"),
-        F.col("value").alias("geojson"),
+    files = spark.read.format("binaryFile").load(matching_paths(spark, f"{folder}/*.geojson"))
+    return files.select(
+        F.regexp_extract("path", r"([^/]*)\.geojson\z", 1).alias("layer"),
+        F.col("content").cast("string").alias("geojson"),
     )
 
 

@@ -61,19 +61,20 @@ def current_details(responses: DataFrame) -> DataFrame:
     )
 
 
-def current_tracks(responses: DataFrame) -> DataFrame:
-    """The `line` of (`lon`, `lat`) vertices for each GPX request whose current reply has one.
+def with_tracks(replies: DataFrame) -> DataFrame:
+    """Replace a GPX `body` by the `line` of (`lon`, `lat`) vertices in its first track segment.
 
-    It is the first segment of the first track. A broken document or point gives no row.
+    A reply without such a point, or with a broken document or point, gives no row.
     """
     points = F.when(F.col("body").rlike(_PLAIN_TRACK), _plain_points()).otherwise(_parsed_points())
     line = points.try_cast("array<struct<lon: double, lat: double>>")
     is_usable = "size(line) > 0 AND forall(line, p -> abs(p.lon) + abs(p.lat) < double('inf'))"
-    return (
-        current_replies(responses, "gpx")
-        .select("response_id", *ENDS, "vehicle", evaluated_once(line).alias("line"))
-        .where(is_usable)
-    )
+    return replies.withColumn("line", evaluated_once(line)).drop("body").where(is_usable)
+
+
+def current_tracks(responses: DataFrame) -> DataFrame:
+    """The `line` of each GPX request whose current reply has one."""
+    return with_tracks(current_replies(responses, "gpx"))
 
 
 def _plain_points() -> Column:

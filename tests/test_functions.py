@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.functions import clock, geo, text
-from kerbflow.functions.geodesic import geodesic_metres
+from kerbflow.functions.geodesic import with_geodesic
 from tests.support import frame
 
 ENDS = "lat_start double, lon_start double, lat_end double, lon_end double"
@@ -24,7 +24,7 @@ def apply(spark):
 
 
 def metres(spark, *ends):
-    return [row[0] for row in frame(spark, ends, ENDS).select(geodesic_metres()).collect()]
+    return [row.straight_m for row in with_geodesic(frame(spark, ends, ENDS)).collect()]
 
 
 def test_epochs_in_either_unit_give_utc_even_inside_a_daylight_saving_gap(apply):
@@ -83,7 +83,7 @@ def test_geodesic_is_null_only_for_impossible_and_nearly_opposite_points(spark):
 
 
 def test_geodesic_is_symmetric_and_smooth_where_its_two_formulas_meet(spark):
-    below, above = 0.125 - 1e-13, 0.125 + 1e-13
+    below, above = 1 - 1e-13, 1 + 1e-13
     for lat in (-80, 0, 44.35):
         ends = [(lat, 0, lat + step, step) for step in (below, above)]
         found = metres(spark, *ends, (lat + below, below, lat, 0))

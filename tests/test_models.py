@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import millis_at
+from kerbflow.functions.geodesic import with_geodesic
 from kerbflow.models import anomalies, hubs, ridership, rides
 from kerbflow.operators.moves import find_moves, number_moves
 from kerbflow.operators.trips import classify
@@ -157,7 +158,7 @@ def test_planted_faults_get_their_reason_and_real_rides_none(spark):
     }
     histories |= {name: steps for name, (_, steps) in faults.items()}
     seen = observed(spark, *((name, *step) for name, steps in histories.items() for step in steps))
-    moves = classify(number_moves(find_moves(seen, ["battery"])))
+    moves = classify(with_geodesic(number_moves(find_moves(seen, ["battery"]))))
     scored = anomalies.score_trips(moves.withColumn("route_m", F.lit(None).cast("double")), seen)
     expected = {(name, faults.get(name, [None])[0]) for name in histories}
     assert set(rows_of(scored, "bike_id", "reason")) == expected

@@ -127,7 +127,7 @@ def test_each_sync_leaves_the_outputs_of_a_full_run_over_the_held_files(spark, o
             FROM '{odd_dir}/feed_files.parquet' WHERE stored_at < '{moment}'"""
         )
         files, trips = (database.sql(statement(n)).df() for n in ("validate_snapshots", "provider_run"))
-        weather_days = database.sql(statement("weather_scan")).df().date
+        weather_days = database.sql(statement("weather_by_day")).df().date
         reported = trips[(trips.type == "trip") & trips.timestamp_start.dt.normalize().isin(weather_days)]
         for name in sorted(odd_city.FOLDERS):
             held, ids = (files.provider == name).sum(), trips.trip_id[trips.provider == name]

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from kerbflow.analytics.reports import origin_destination, vehicle_summary
 from kerbflow.analytics.routing_requests import request_urls
+from kerbflow.functions.geodesic import with_geodesic
 from kerbflow.operators.moves import find_moves, from_endpoints, number_moves, to_endpoints
 from kerbflow.operators.trips import attach_routes, classify, measure
 from kerbflow.plans.trips import stage_counts
 from kerbflow.session import session_settings
-from kerbflow.sources.router_replies import current_details
 from kerbflow.storage import materialize
 from tests.support import frame, observed, physical_plan, rows_of
 
@@ -97,7 +97,7 @@ def test_without_charge_detection_batteries_stay_text(spark):
     ],
 )
 def test_distance_and_speed(spark, seconds, route_m, fill, feet, mph):
-    trips = classify(one_move_each(spark, [(seconds,)]))
+    trips = classify(with_geodesic(one_move_each(spark, [(seconds,)])))
     measured = measure(trips.withColumn("route_m", F.lit(route_m).cast("double")), fill)
     expected = tuple(figure and pytest.approx(figure, rel=1e-6) for figure in (feet, mph))
     assert rows_of(measured, "distance", "speed_mph") == [expected]
@@ -121,7 +121,7 @@ def test_a_route_that_most_trips_share_is_joined_in_several_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with session_settings(spark, as_if_huge):
-        routed = attach_routes(trips, current_details(materialize(responses)))
+        routed = attach_routes(trips, materialize(responses))
         assert routed.toArrow().num_rows == 200_000
     assert "skew=true" in physical_plan(routed)
 

@@ -42,7 +42,7 @@ def test_layer_files_give_the_same_positions_as_the_table(spark, odd_dir, tmp_pa
     for name, text in odd_city.LAYERS.items():
         (tmp_path / f"{name}.geojson").write_text(json.dumps(json.loads(text), indent=1))
     positions = ring_positions(Warehouse(spark, str(tmp_path)).polygons())
-    assert_same_rows(positions.toArrow(), stated("polygon_scan", odd_dir))
+    assert_same_rows(positions.toArrow(), stated("layer_positions", odd_dir))
 
 
 @pytest.mark.parametrize(
