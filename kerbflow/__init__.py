@@ -1,4 +1,4 @@
-"""Trips, reports and maps for shared bike and scooter fleets, built from location feeds on Spark."""
+"""Trips, reports and maps for shared bike and scooter fleets, from location feeds, on Spark."""
 
 import sys
 

@@ -88,14 +88,14 @@ def net_flow(trips: DataFrame, zone: str = "neghbor") -> DataFrame:
 
 
 def ridership_trend(trips: DataFrame) -> DataFrame:
-    """Each provider's rides on every day of its span, with weekly mean, change, share and spikes."""
+    """Each provider's rides on every day of its span, with weekly trend, share and spikes."""
     in_order = Window.partitionBy("provider").orderBy("date")
     week_before = in_order.rowsBetween(-7, -1)
     rides = F.col("trips")
     every_day = (
         daily_rides(trips)
         .withColumn("until", F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), "date"))
-        .select("provider", "count", F.posexplode(F.sequence("date", "until")).alias("idle", "date"))
+        .selectExpr("provider", "count", "posexplode(sequence(date, until)) AS (idle, date)")
         .selectExpr("provider", "date", "IF(idle = 0, count, 0) AS trips")
     )
     week_ago = F.lag(rides, 7).over(in_order)
@@ -139,7 +139,8 @@ def busiest_corridors(trips: DataFrame, count: int = 10) -> DataFrame:
     """Each provider's most ridden links between different small areas, week by week."""
     rides = trips.where(of_type("trip")).withColumn("week", week_of("millis_start"))
     corridors = _area_flows(rides, "provider", "week").where("a != b")
-    return top_per_group(corridors, ["provider", "week"], [F.desc("weight"), "a", "b"], count).selectExpr(
+    busiest = top_per_group(corridors, ["provider", "week"], [F.desc("weight"), "a", "b"], count)
+    return busiest.selectExpr(
         "provider",
         "week",
         "rank",

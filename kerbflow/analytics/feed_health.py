@@ -107,7 +107,8 @@ def id_changes(observations: DataFrame, longest_gap_ms: int = LONGEST_POLL_GAP_M
         period_no(millis - longest_gap_ms, slice_ms), period_no(millis + longest_gap_ms, slice_ms)
     )
     in_order = Window.partitionBy(*place, "slice").orderBy("millis")
-    after, before = in_order.rangeBetween(1, longest_gap_ms), in_order.rangeBetween(-longest_gap_ms, -1)
+    after = in_order.rangeBetween(1, longest_gap_ms)
+    before = in_order.rangeBetween(-longest_gap_ms, -1)
     claims = (
         handovers.withColumn("slice", F.explode(in_reach))
         .withColumns(

@@ -16,8 +16,9 @@ _DAY = ["provider", "date"]
 
 
 def daily_size(observations: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per provider and UTC day: its polls' mean and peak size, its vehicles and rides per vehicle."""
+    """Per provider and UTC day: mean and peak poll size, vehicles and rides per vehicle."""
     date = date_of("millis").alias("date")
+    largest_then_earliest = F.struct(-F.col("vehicles"), "millis")
     polls = (
         poll_sizes(observations)
         .groupBy("provider", date)
@@ -25,7 +26,7 @@ def daily_size(observations: DataFrame, trips: DataFrame) -> DataFrame:
             F.count("*").alias("polls"),
             F.avg("vehicles").alias("mean_size"),
             F.max("vehicles").alias("peak_size"),
-            timestamp_of(F.min_by("millis", F.struct(-F.col("vehicles"), "millis"))).alias("peak_at"),
+            timestamp_of(F.min_by("millis", largest_then_earliest)).alias("peak_at"),
         )
     )
     seen = observations.groupBy("provider", date).agg(F.count_distinct("bike_id").alias("vehicles"))

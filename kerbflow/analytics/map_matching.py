@@ -1,14 +1,14 @@
 """The streets most likely taken by vehicles that stay listed while they are ridden.
 
-This is the hidden Markov model of Newson and Krumm (2009). Each position may stand for a spot on any
-street near it, the more likely the nearer. A step between two spots is the more likely the less its
-way by road differs in length from the straight line between the positions.
+This is the hidden Markov model of Newson and Krumm (2009). Each position may stand for a spot on
+any street near it, the more likely the nearer. A step between two spots is the more likely the less
+its way by road differs in length from the straight line between the positions.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.analytics.roads import RoadNetwork, streets_of
+from kerbflow.analytics.roads import NODE_PAIR, RoadNetwork, streets_of
 from kerbflow.analytics.vehicles import SHORTEST_LEG_M
 from kerbflow.functions.clock import DAY_MS, SECOND_MS, period_no, timestamp_of
 from kerbflow.functions.geo import METRES_PER_DEGREE, great_circle_metres, grid_cell
@@ -36,8 +36,8 @@ _HOP = [*_RIDE, "millis_end"]
 def listed_rides(observations: DataFrame) -> DataFrame:
     """The hops of rides seen under way: quick moves at a plausible speed, two or more in a row.
 
-    `ride_millis` is when the ride began. A ride is cut at UTC midnight, which bounds its length even
-    for an id that never seems to rest.
+    `ride_millis` is when the ride began. A ride is cut at UTC midnight, which bounds its length
+    even for an id that never seems to rest.
     """
     start, end = F.col("millis_start"), F.col("millis_end")
     metres = F.col("hop_m")
@@ -100,8 +100,8 @@ def _nearby_spots(fixes: DataFrame, network: RoadNetwork, radius_m: float) -> Da
     streets = network.edges.rows.where("src != dst").groupBy("profile", "src", "dst")
     streets = streets.agg(F.min("length_m").alias("length_m"))
     for end in ("src", "dst"):
-        corners = network.nodes.selectExpr(f"node_id AS {end}", f"lat AS lat_{end}", f"lon AS lon_{end}")
-        streets = streets.join(corners, end)
+        names = {"node_id": end, "lat": f"lat_{end}", "lon": f"lon_{end}"}
+        streets = streets.join(network.nodes.withColumnsRenamed(names), end)
     margins = {"lon": reach / F.greatest(F.cos(F.radians("lat_src")), F.lit(0.05)), "lat": reach}
     for cell, axis in (("cell_x", "lon"), ("cell_y", "lat")):
         low = F.least(f"{axis}_src", f"{axis}_dst") - margins[axis]
@@ -148,7 +148,7 @@ def _possible_steps(spots: DataFrame, network: RoadNetwork) -> DataFrame:
     between = network.between(steps).withColumnRenamed("length_m", "between_m")
     road_m = "IF(stays, 0, start.length_m + between_m) - start.from_src_m + end.from_src_m"
     return (
-        steps.join(between, ["profile", "origin", "destination"], "left")
+        steps.join(between, NODE_PAIR, "left")
         .withColumn("road_m", F.expr(road_m))
         .where(F.col("road_m").isNotNull())
     )
@@ -161,7 +161,7 @@ def _as_streets(chosen: DataFrame, network: RoadNetwork) -> DataFrame:
     opening = F.when(~F.lag(end).over(in_order).eqNullSafe(start), F.array(start))
     onward = F.when(~F.col("stays"), F.array_append(streets_of("path"), end))
     return (
-        chosen.join(network.between(chosen, with_nodes=True), ["profile", "origin", "destination"], "left")
+        chosen.join(network.between(chosen, with_nodes=True), NODE_PAIR, "left")
         .withColumn("streets", F.flatten(F.array_compact(F.array(opening, onward))))
         .select(*_HOP, "offset_m", F.posexplode("streets").alias("in_hop", "street"))
         .select(

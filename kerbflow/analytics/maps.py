@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import millis_at
@@ -33,18 +33,19 @@ class Event:
 
 def segment_load(trips_with_lines: DataFrame) -> DataFrame:
     """The trips and providers that pass along each piece of street, in either direction."""
-    undirected = F.transform(
-        segments_of("line"),
-        lambda s: F.struct(F.least(s["a"], s["b"]).alias("a"), F.greatest(s["a"], s["b"]).alias("b")),
-    )
+
+    def undirected(segment: Column) -> Column:
+        ends = segment["a"], segment["b"]
+        return F.struct(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+
     # Sorting finds a line's repeats without comparing each of its segments with every other.
+    in_order = F.sort_array(F.transform(segments_of("line"), undirected))
     once_each = F.expr("filter(segments, (s, i) -> i = 0 OR s != segments[i - 1])")
     return (
-        trips_with_lines.select("provider", F.sort_array(undirected).alias("segments"))
+        trips_with_lines.select("provider", in_order.alias("segments"))
         .select("provider", F.inline(once_each))
         .where("a != b")
-        .selectExpr("provider", "a.lon AS lon_a", "a.lat AS lat_a", "b.lon AS lon_b", "b.lat AS lat_b")
-        .groupBy("lon_a", "lat_a", "lon_b", "lat_b")
+        .groupBy(*(F.col(end)[c].alias(f"{c}_{end}") for end in "ab" for c in ("lon", "lat")))
         .agg(F.count("*").alias("trips"), F.count_distinct("provider").alias("providers"))
     )
 
@@ -107,7 +108,7 @@ def tile_pyramid(trips: DataFrame, zooms: range = range(10, 19)) -> DataFrame:
 def zone_mileage(trips_with_lines: DataFrame, zones: ZoneIndex, kind: str) -> DataFrame:
     """The `metres` ridden per provider in each zone; null stands for borders and for no zone.
 
-    Each distinct segment is cut where it meets a border, and each piece goes to its midpoint's zone.
+    Each distinct segment is cut where it meets a border, and a piece goes to its midpoint's zone.
     """
     ends = ["x1", "y1", "x2", "y2"]
     length = great_circle_metres(*map(F.col, ("y1", "x1", "y2", "x2")))
@@ -141,7 +142,7 @@ def zone_mileage(trips_with_lines: DataFrame, zones: ZoneIndex, kind: str) -> Da
 
 
 def _border_cuts(segments: DataFrame, zones: ZoneIndex, kind: str) -> DataFrame:
-    """Per segment, as fractions of it: the `cuts` by borders, and the stretches `shared` with one."""
+    """Per segment, as fractions of it: its `cuts` by borders and stretches `shared` with one."""
     scale = zones.cells_per_degree
     a, b = ((F.col(f"x{end}") * scale, F.col(f"y{end}") * scale) for end in "12")
     extent = Box(*(limit * scale for limit in zones.extent))
@@ -176,9 +177,9 @@ def _border_cuts(segments: DataFrame, zones: ZoneIndex, kind: str) -> DataFrame:
 
 def thinned_lines(trips_with_lines: DataFrame, tolerance_m: float = 50) -> DataFrame:
     """The vertices needed to draw each trip's line to within a tolerance, with their places."""
-    kept = F.transform("places", lambda place: F.struct(place.alias("pos"), F.col("line")[place].alias("at")))
+    kept = F.expr("transform(places, place -> struct(place AS pos, line[place] AS vertex))")
     return (
         trips_with_lines.withColumn("places", essential_places("line", tolerance_m))
         .select("provider", "trip_id", F.inline(kept))
-        .select("provider", "trip_id", "pos", "at.lon", "at.lat")
+        .select("provider", "trip_id", "pos", "vertex.*")
     )

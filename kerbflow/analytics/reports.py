@@ -69,7 +69,9 @@ def zone_pairs(trips: DataFrame, zone: str, keys: Sequence[str] = ("provider",))
     return trips.dropna(subset=pair).groupBy(*keys, *pair).count()
 
 
-def with_origin_share(pairs: DataFrame, zone: str, keys: Sequence[str] = ("provider",)) -> DataFrame:
+def with_origin_share(
+    pairs: DataFrame, zone: str, keys: Sequence[str] = ("provider",)
+) -> DataFrame:
     """Add `percent`: each pair's count as a fraction of all trips from its start zone."""
     from_origin = F.sum("count").over(Window.partitionBy(*keys, f"{zone}_start"))
     return pairs.withColumn("percent", F.col("count") / from_origin)

@@ -10,6 +10,7 @@ from kerbflow.operators.components import relabel, strong_components
 from kerbflow.operators.moves import from_endpoints, to_endpoints
 from kerbflow.operators.nearest import nearest_site
 from kerbflow.operators.paths import EDGES_PER_TASK, best_paths
+from kerbflow.operators.polylines import segments_of
 from kerbflow.operators.ranking import first_per_group
 from kerbflow.sources.router_replies import PROFILES
 from kerbflow.storage import materialize, store
@@ -17,17 +18,12 @@ from kerbflow.storage import materialize, store
 MAX_SNAP_M = 500
 _ROUTE = ["provider", "trip_id", "profile"]
 _END = ["trip_id", "provider", "role"]
-_PAIR = ["profile", "origin", "destination"]
+NODE_PAIR = ["profile", "origin", "destination"]
 
 
 def streets_of(path: Column | str) -> Column:
     """The (`src`, `dst`) pairs of successive nodes on a path."""
-    steps = F.size(path) - 1
-    return F.zip_with(
-        F.slice(path, 1, steps),
-        F.slice(path, 2, steps),
-        lambda src, dst: F.struct(src.alias("src"), dst.alias("dst")),
-    )
+    return segments_of(path).cast("array<struct<src: bigint, dst: bigint>>")
 
 
 class RoadNetwork:
@@ -84,7 +80,7 @@ class RoadNetwork:
     def route(self, trips: DataFrame, with_nodes: bool = False) -> DataFrame:
         """`time_ms` and `length_m`, and if wanted the `path`, per trip and profile with a route."""
         pairs = self._node_pairs(trips)
-        return pairs.join(self.between(pairs, with_nodes), _PAIR)
+        return pairs.join(self.between(pairs, with_nodes), NODE_PAIR)
 
     def attach_routes(self, trips: DataFrame, with_lines: bool = False) -> DataFrame:
         """Add `route_m`, `time` and if wanted the `line`, as an outside router's replies would.
@@ -98,10 +94,10 @@ class RoadNetwork:
             routes = (
                 routes.select("*", F.posexplode("path").alias("pos", "node_id"))
                 .join(self.nodes, "node_id")
-                .groupBy(*_PAIR, "time_ms", "length_m")
+                .groupBy(*NODE_PAIR, "time_ms", "length_m")
                 .agg(F.sort_array(F.collect_list(vertex))["vertex"].alias("line"))
             )
-        routed = pairs.join(routes, _PAIR).drop(*_PAIR)
+        routed = pairs.join(routes, NODE_PAIR).drop(*NODE_PAIR)
         return trips.join(routed, ["provider", "trip_id"], "left").withColumnsRenamed(
             {"length_m": "route_m", "time_ms": "time"}
         )
@@ -110,7 +106,7 @@ class RoadNetwork:
         """How many trips use each directed street, and their share of all that use any."""
         pairs = self._node_pairs(trips).where("origin != destination")
         used = store(
-            pairs.groupBy(*_PAIR).count().join(self.between(pairs, with_nodes=True), _PAIR),
+            pairs.groupBy(*NODE_PAIR).count().join(self.between(pairs, with_nodes=True), NODE_PAIR),
             trips=F.sum("count"),
         )
         return (

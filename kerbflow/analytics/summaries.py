@@ -88,6 +88,7 @@ def stratified_sample(trips: DataFrame, size: int = 200, seed: int = 0) -> DataF
     stratum = ["provider", "type"]
     trips = materialize(trips)
     lot = F.xxhash64(F.lit(seed), "provider", "trip_id")
-    weights = trips.groupBy(*stratum).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    weight = F.greatest(F.count("*") / size, F.lit(1.0))
+    weights = trips.groupBy(*stratum).agg(weight.alias("weight"))
     drawn = top_per_group(trips, stratum, [lot, "trip_id"], size)
     return drawn.join(weights, stratum).select(*trips.columns, "weight")

@@ -22,8 +22,8 @@ _CHORD = (
     "height_end - height_start AS rise",
     """sqrt(pow(from_axis_end - from_axis_start, 2D) + rise * rise + from_axis_start * from_axis_end
         * pow(2D * sin(radians(lon_end - lon_start) / 2D), 2D)) AS chord""",
-    f"""sqrt(radius_start * radius_end) * 2D
-        / (1D + {_SECOND_ECCENTRICITY_SQUARED} * pow(rise / greatest(chord, 1D), 2D)) AS diameter""",
+    f"1D + {_SECOND_ECCENTRICITY_SQUARED} * pow(rise / greatest(chord, 1D), 2D) AS tightening",
+    "2D * sqrt(radius_start * radius_end) / tightening AS diameter",
 )
 _BENT_CHORD = "diameter * asin(chord / diameter)"
 
@@ -31,9 +31,9 @@ _BENT_CHORD = "diameter * asin(chord / diameter)"
 def with_geodesic(moves: DataFrame, widest_degrees: float = math.inf) -> DataFrame:
     """Add `straight_m`, the metres between each row's `_start` and `_end` coordinates.
 
-    It is null for impossible coordinates, and for nearly opposite points, where the iteration fails.
-    A caller who knows that no row spans more than `widest_degrees` of latitude plus longitude can
-    spare Spark the planning of that iteration.
+    It is null for impossible coordinates, and for nearly opposite points, where the iteration for
+    long lines fails. A caller who knows that no row spans more than `widest_degrees` of latitude
+    plus longitude can spare Spark the planning of that iteration.
     """
     metres = _BENT_CHORD
     if widest_degrees > _SHORT_DEGREES:

@@ -99,7 +99,7 @@ def score_trips(measured_trips: DataFrame, observations: DataFrame) -> DataFrame
             F.when(moved, 1 - _exceeds(pace, slow / 3)),
         ),
     }
-    strongest = F.greatest(*(F.struct(F.col(n).alias("weight"), F.lit(n).alias("name")) for n in evidence))
+    strongest = F.greatest(*(F.expr(f"struct({n} AS weight, '{n}' AS name)") for n in evidence))
     return (
         chained.join(norms, "provider", "left")
         .join(_id_conflicts(observations), [*VEHICLE, "day"], "left")

@@ -36,7 +36,9 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(value.cast("double") for value in features))).alias("features")
 
 
-def linear_predictor(estimator: Estimator, training: DataFrame, features: Sequence[Column]) -> Column:
+def linear_predictor(
+    estimator: Estimator, training: DataFrame, features: Sequence[Column]
+) -> Column:
     """Fit a linear model and return its weighted sum as a plain column, which scores any table."""
     model = estimator.fit(training.select("*", feature_vector(features)))
     weights = model.coefficients.toArray().tolist()
@@ -50,7 +52,7 @@ def probability(training: DataFrame, features: Sequence[Column]) -> Column:
     Unless both outcomes occur there is nothing to learn, and it is the smoothed base rate.
     """
     training = training.withColumn("label", F.col("label").cast("double"))
-    seen, hits = training.selectExpr("ifnull(sum(count), 0)", "ifnull(sum(label * count), 0)").first()
+    seen, hits = (n or 0 for n in training.selectExpr("sum(count)", "sum(label * count)").first())
     if not 0 < hits < seen:
         return F.lit((hits + 1) / (seen + 2))
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)

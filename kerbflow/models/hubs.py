@@ -29,12 +29,15 @@ def place_hubs(trips: DataFrame, count: int = 20, tolerance: float = 0.005) -> D
         served = materialize(_serve(ends, sorted(hubs)))
         groups = served.orderBy(F.desc("cost"), "hub").collect()
         # Hubs that nobody is nearest to are put where the costliest groups' farthest ends are.
-        spare = [(g.farthest.end_x, g.farthest.end_y) for g in groups if g.cost][: count - len(groups)]
+        farthest = [tuple(group.farthest) for group in groups if group.cost]
+        spare = farthest[: count - len(groups)]
+        moved = {(g.x + g.pull_x, g.y + g.pull_y) for g in groups}.union(spare)
         saving = sum(g.trips * (g.pull_x**2 + g.pull_y**2) for g in groups)
-        settled = saving <= tolerance * sum(g.cost for g in groups)
-        if settled and not spare and len(groups) in (0, len(hubs)):
+        all_in_use = len(groups) == len(hubs) and not spare
+        settled = moved == hubs or saving <= tolerance * sum(g.cost for g in groups)
+        if not groups or (all_in_use and settled):
             return served.select("hub", "x", "y", "trips", "cost")
-        hubs = {(g.x + g.pull_x, g.y + g.pull_y) for g in groups}.union(spare)
+        hubs = moved
 
 
 def _rough_hubs(ends: DataFrame, count: int) -> set[tuple[float, float]]:

@@ -88,13 +88,12 @@ def forecast_pickups(
     share of them. Only rides that were over by the cutoff are learnt from.
     """
     cutoff = cutoff_ms // HOUR_MS
-    hour, known = F.col("hour"), F.col("known")
+    hour, known, was_over = F.col("hour"), F.col("known"), F.col("millis_end") < cutoff_ms
     counts = store(
         trips.where(of_type("trip") & F.col("neghbor_start").isNotNull())
-        .groupBy(
-            F.col("neghbor_start").alias("neghbor"), period_no("millis_start", HOUR_MS).alias("hour")
-        )
-        .agg(F.count("*").alias("actual"), F.count_if(F.col("millis_end") < cutoff_ms).alias("known")),
+        .withColumnRenamed("neghbor_start", "neghbor")
+        .groupBy("neghbor", period_no("millis_start", HOUR_MS).alias("hour"))
+        .agg(F.count("*").alias("actual"), F.count_if(was_over).alias("known")),
         first_hour=F.least(F.min(hour), F.lit(cutoff - 1)),
         known=F.zeroifnull(F.sum(known)),
     )

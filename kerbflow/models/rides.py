@@ -128,7 +128,8 @@ def score_charging(trips: DataFrame, cutoff_ms: int) -> DataFrame:
     }
     cases = materialize(
         trips.where(of_type("trip", "charge"))
-        .withColumns({"is_charge": F.when(has_batteries, of_type("charge")), "split": split, **traits})
+        .withColumns({"is_charge": F.when(has_batteries, of_type("charge")), "split": split})
+        .withColumns(traits)
         .select(*_TRIP, "is_charge", "split", *traits)
     )
     label = F.col("is_charge").alias("label")
@@ -143,7 +144,7 @@ def score_charging(trips: DataFrame, cutoff_ms: int) -> DataFrame:
 
 
 def pickup_examples(observations: DataFrame, fence: ZoneIndex, trips: DataFrame) -> DataFrame:
-    """Each vehicle's first rentable observation per hour, and whether a ride began within an hour."""
+    """Each vehicle's first rentable observation per hour, and whether a ride soon followed."""
     slot = [*VEHICLE, "hour"]
     standing = (
         fence.tag(observations.where("available"))
@@ -188,5 +189,5 @@ def predict_pickups(zoned_examples: DataFrame, cutoff_ms: int) -> DataFrame:
         F.col("low_battery"),
         *one_hot(training, *categories),
     ]
-    chance = probability(training, features)
-    return cases.where("NOT is_past").select("sighting_id", "picked_up", chance.alias("probability"))
+    chance = probability(training, features).alias("probability")
+    return cases.where("NOT is_past").select("sighting_id", "picked_up", chance)

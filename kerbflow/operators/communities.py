@@ -101,11 +101,13 @@ def _move_nodes(links: list[tuple[int, int, int]], start: dict[int, int]) -> dic
     while moving:
         moving = False
         for node, home in community.items():
+            # The node's own community comes first, so that it stays there on a tie.
             degree, ties = neighbours[node].total(), Counter({home: 0})
-            for other in neighbours[node].keys() - {node}:
+            for other in sorted(neighbours[node].keys() - {node}):
                 ties[community[other]] += neighbours[node][other]
             totals[home] -= degree
-            *_, best = max((w * twice_total - degree * totals[c], c == home, c) for c, w in ties.items())
+            gains = {c: weight * twice_total - degree * totals[c] for c, weight in ties.items()}
+            best = max(gains, key=gains.get)
             totals[best] += degree
             community[node] = best
             moving |= best != home

@@ -38,8 +38,8 @@ def connected_components(links: DataFrame, task_limit: int = LINKS_PER_TASK) ->
     """
     remaining, merges = store(links), []
     while remaining.count > task_limit:
-        choices = both_ways(remaining.rows).selectExpr("a AS node", "explode(array(a, b)) AS choice")
-        leader = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges))))
+        choices = both_ways(remaining.rows).selectExpr("a AS node", "explode(array(a, b)) AS pick")
+        leader = F.min_by("pick", F.xxhash64("pick", F.lit(len(merges))))
         leaders = materialize(choices.groupBy("node").agg(leader.alias("label")))
         merges.append(relabel(leaders, "label", leaders))
         remaining = store(contract(remaining.rows, merges[-1]).distinct())

@@ -1,7 +1,6 @@
 """Long-run shares of a random walk over weighted links."""
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -17,8 +17,8 @@ def _bucket(value: Column) -> Column:
 def _around_the_middle(counts: DataFrame, order: str) -> DataFrame:
     """The rows whose `count` values hold one of the group's middle ranks.
 
-    `below` is the number of smaller values, on the way in for the first row and on the way out for
-    each.
+    `below` comes in as the number of the group's values that are smaller than all these rows, and
+    goes out as the number smaller than each row.
     """
     through = F.col("below") + F.sum("count").over(Window.partitionBy("group").orderBy(order))
     return counts.withColumn("below", through - F.col("count")).where(
@@ -32,16 +32,15 @@ def exact_medians(values: DataFrame) -> DataFrame:
     Spark's own median gathers a whole group in one task. Here a histogram finds the narrow bucket
     that holds the middle, and only that bucket's distinct values are sorted.
     """
-    bucketed = values.where(F.col("value").isNotNull()).withColumn("bucket", _bucket(F.col("value")))
+    bucketed = values.dropna(subset="value").withColumn("bucket", _bucket(F.col("value")))
     histogram = (
         bucketed.groupBy("group", "bucket")
         .count()
         .withColumns({"total": F.sum("count").over(Window.partitionBy("group")), "below": F.lit(0)})
     )
+    below_both = F.min("below").over(Window.partitionBy("group")).alias("below")
     middles = store(
-        _around_the_middle(histogram, "bucket").select(
-            "group", "bucket", "total", F.min("below").over(Window.partitionBy("group")).alias("below")
-        )
+        _around_the_middle(histogram, "bucket").select("group", "bucket", "total", below_both)
     )
     candidates = (
         bucketed.join(join_side(middles.rows, middles.count), ["group", "bucket"])

@@ -20,9 +20,9 @@ _REQUESTS_PER_TASK = 100_000
 
 _SEARCH = ["profile", "search"]
 _VISIT = [*_SEARCH, "node"]
-_RESULT = (
-    "profile string, search bigint, node bigint, time_ms bigint, length_m double, path array<bigint>"
-)
+_RESULT = """
+    profile string, search bigint, node bigint, time_ms bigint, length_m double, path array<bigint>
+"""
 _ARROW_RESULT = pa.schema(
     {
         "profile": pa.string(),
@@ -67,7 +67,9 @@ def _search_in_tasks(edges: DataFrame, requests: Stored, with_nodes: bool) -> Da
     dealt = requests.rows.withColumn("shard", F.pmod(F.hash("search"), F.lit(shards)))
     copied = edges.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     dealt, copied = (
-        rows.repartitionById(shards, "shard").groupBy("shard", "profile") for rows in (dealt, copied)
+        rows.repartitionById(shards, "shard").groupBy(
+            "shard", "profile"
+        ) for rows in (dealt, copied)
     )
     return dealt.cogroup(copied).applyInArrow(
         lambda own_requests, graph: _run_searches(own_requests, graph, with_nodes), _RESULT

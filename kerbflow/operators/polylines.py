@@ -52,7 +52,9 @@ def touches_box(line: Column | str, box: Box) -> Column:
 
 
 def with_cells_crossed(
-    segments: DataFrame, a: tuple[Column, Column], b: tuple[Column, Column], within: Box | None = None
+    segments: DataFrame, a: tuple[
+        Column, Column
+    ], b: tuple[Column, Column], within: Box | None = None
 ) -> DataFrame:
     """Repeat each row for every unit square (`cell_x`, `cell_y`) that its segment has a point in.
 

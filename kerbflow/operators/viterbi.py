@@ -11,7 +11,7 @@ JUMP_COST = 1_000
 def cheapest_chain(stages: str, sources: str, targets: str, costs: str) -> Column:
     """The places of one step per stage, such that the steps join up at the least total cost.
 
-    The arguments name equally long arrays that list the possible steps in the order of their stages.
+    The arguments name equally long arrays that list the possible steps, stage by stage.
     """
 
     def choose(*arrays: pa.Array) -> pa.Array:

@@ -25,6 +25,7 @@ ZONE_LAYERS = {"inside": "fence", "neghbor": "neighborhoods", "ward": "wards"}
 # The grid is as fine as a budget of (edge, cell) pairs allows, which also bounds the index's size.
 _LEAST_BUDGET = 10_000
 _BUDGET_PER_EDGE = 12
+_BUDGET_PER_TASK = 100_000
 BROADCAST_BUDGET = 2_000_000
 
 _CELL = ["cell_x", "cell_y"]
@@ -97,7 +98,7 @@ class ZoneIndex:
         return self.tag(self.tag(moves, "_start"), "_end")
 
     def with_borders(self, rows: DataFrame, kind: str) -> DataFrame:
-        """Pair rows that have a `cell_x` and `cell_y` with each `edge` and its `label` near there."""
+        """Pair rows that have a `cell_x` and `cell_y` with each `edge` there and its `label`."""
         borders = F.expr(
             f"""flatten(transform({kind}, polygon -> transform(
                 flatten(polygon.rings.edges), edge -> struct(edge, polygon.label AS label))))"""
@@ -136,6 +137,8 @@ def index_zones(
     )
     budget = max(_LEAST_BUDGET, _BUDGET_PER_EDGE * shape.boxes)
     cells_per_degree = _finest_grid(shape, budget)
+    if budget > _BUDGET_PER_TASK:
+        outlines = outlines.repartition(budget // _BUDGET_PER_TASK + 1)
     return ZoneIndex(
         cells=materialize(_polygons_by_cell(outlines, kinds, cells_per_degree)),
         kinds=kinds,
@@ -166,6 +169,7 @@ def _polygons_by_cell(outlines: DataFrame, kinds: tuple[str, ...], scale: float)
         return f"floor({coordinate} * {scale}D)"
 
     west, east = cell("least(e.x1, e.x2)"), cell("greatest(e.x1, e.x2)")
+    south, north = cell("e.y1"), cell("e.y2")
     # `exit_y` is the height of an edge's end that lies east of the column, if it has one.
     in_column = f"""transform(rings, ring -> transform(
         filter(ring, e -> {west} <= cell_x AND cell_x <= {east}),
@@ -174,11 +178,16 @@ def _polygons_by_cell(outlines: DataFrame, kinds: tuple[str, ...], scale: float)
     in_cell = f"""filter(
         transform(rings, (ring, ring_no) -> named_struct(
             'is_hole', ring_no > 0,
-            'far_parity', size(filter(ring, e -> e.exit_y IS NOT NULL AND {cell("e.y1")} > cell_y)) % 2,
-            'edges', filter(ring, e -> {cell("e.y1")} <= cell_y AND cell_y <= {cell("e.y2")}))),
+            'far_parity', size(filter(ring, e -> e.exit_y IS NOT NULL AND {south} > cell_y)) % 2,
+            'edges', filter(ring, e -> {south} <= cell_y AND cell_y <= {north}))),
         ring -> ring.far_parity = 1 OR size(ring.edges) > 0)"""
-    entry = """struct(feature_no, polygon_no, label,
-        size(rings) = 1 AND size(rings[0].edges) = 0 AS fills_cell, rings)"""
+
+    def candidates(layer: str) -> Column:
+        fills_cell = F.expr("size(rings) = 1 AND size(rings[0].edges) = 0").alias("fills_cell")
+        entry = F.struct("feature_no", "polygon_no", "label", fills_cell, "rings")
+        reaches_cell = (F.col("layer") == layer) & F.expr("NOT get(rings, 0).is_hole")
+        return F.sort_array(F.collect_list(F.when(reaches_cell, entry)))
+
     polygon = ["layer", "feature_no", "polygon_no", "label"]
     return (
         outlines.selectExpr("*", f"{_bounds('get(rings, 0)')} AS box")
@@ -187,14 +196,5 @@ def _polygons_by_cell(outlines: DataFrame, kinds: tuple[str, ...], scale: float)
         .selectExpr("*", f"explode(sequence({cell('box.y1')}, {cell('box.y2')})) AS cell_y")
         .selectExpr(*polygon, *_CELL, f"{in_cell} AS rings")
         .groupBy(*_CELL)
-        .agg(
-            *(
-                F.expr(
-                    f"""sort_array(collect_list(
-                        IF(layer = '{ZONE_LAYERS[kind]}' AND NOT get(rings, 0).is_hole, {entry}, NULL)
-                    )) AS {kind}"""
-                )
-                for kind in kinds
-            )
-        )
+        .agg(*(candidates(ZONE_LAYERS[kind]).alias(kind) for kind in kinds))
     )

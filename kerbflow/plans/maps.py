@@ -35,9 +35,12 @@ def street_segment_load(
 
 
 def event_routes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, event: maps.Event = SPRING_FAIR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    event: maps.Event = SPRING_FAIR,
 ) -> DataFrame:
-    """The routed trips that touched an event's grounds while it ran. Writes their lines as GeoJSON."""
+    """The routed trips that touched an event's grounds while it ran. Writes GeoJSON."""
     chosen = maps.event_trips(Warehouse(spark, data_dir).trips_with_lines(), event).select(
         "provider",
         "trip_id",

@@ -1,4 +1,4 @@
-"""Jobs that fit a model. Those that predict learn from before `cutoff` and score what came after."""
+"""Jobs that fit a model. Those that predict learn up to `cutoff` and score what came after."""
 
 from datetime import datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.analytics.reports import daily_rides, with_weather
 from kerbflow.functions.clock import millis_at
 from kerbflow.models import anomalies, hubs, ridership, rides
+from kerbflow.operators.trips import classify, within_fence
 from kerbflow.operators.zones import zone_labels
 from kerbflow.plans.warehouse import Warehouse
 
@@ -20,7 +21,9 @@ def weather_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridership.weather_effects(with_weather(daily, warehouse.weather()))
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Hourly pick-ups per neighbourhood, forecast two weeks ahead."""
     warehouse = Warehouse(spark, data_dir)
     trips = warehouse.trips("neghbor", numbered=False)
@@ -48,7 +51,8 @@ def pickup_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF)
     """The chance that a standing vehicle is ridden within the hour, to tell which ones to move."""
     warehouse = Warehouse(spark, data_dir)
     zones = warehouse.zones("inside", "neghbor")
-    examples = rides.pickup_examples(warehouse.observations(), zones, warehouse.trips(numbered=False))
+    trips = classify(within_fence(warehouse.moves("battery", numbered=False), zones))
+    examples = rides.pickup_examples(warehouse.observations(), zones, trips)
     return rides.predict_pickups(examples, millis_at(cutoff))
 
 

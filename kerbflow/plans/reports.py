@@ -106,7 +106,7 @@ def report_trip_lines_straight(
 
 
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """All five reports from one set of trips; returns each one's records and the trips it covers."""
+    """All five reports from one set of trips; returns their record and trip counts."""
     warehouse = Warehouse(spark, data_dir)
     trips = store(
         warehouse.measured_trips("neghbor", "ward").select(*TRIP_COLUMNS, "millis_start"),

@@ -32,7 +32,9 @@ def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's routed path as well-known text, for loading into a spatial database."""
     lines = Warehouse(spark, data_dir).trips_with_lines()
     return lines.select(
-        "provider", "trip_id", F.size("line").alias("vertices"), line_wkt(F.col("line")).alias("wkt")
+        "provider", "trip_id", F.size("line").alias("vertices"), line_wkt(
+            F.col("line")
+        ).alias("wkt")
     )
 
 

@@ -28,5 +28,6 @@ def statement(name: str) -> str:
                 common[used] = source.read_text()
 
     gather(main)
-    tables = [f"{used} AS MATERIALIZED (\n{text})" for used, text in {**common, "result": main}.items()]
+    common["result"] = main
+    tables = [f"{used} AS MATERIALIZED (\n{text})" for used, text in common.items()]
     return "WITH " + ",\n".join(tables) + "\nSELECT * FROM result"

@@ -17,7 +17,7 @@ _BATTERIES = ("battery_start", "battery_end")
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings that name a vehicle, with one time unit, a numeric battery and quality marks."""
+    """The sightings that name a vehicle, with one time unit, numeric battery and quality marks."""
     observations = Warehouse(spark, data_dir).observations()
     return observations.select(
         "sighting_id", *VEHICLE, "timestamp", "lat", "lon", "battery_pct", "available", "located"
@@ -99,7 +99,7 @@ def fill_unrouted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each provider's rows enter and leave each stage from sightings to routed lines."""
+    """Each provider's rows going into and out of every stage from sightings to routed lines."""
     warehouse = Warehouse(spark, data_dir)
     zones = warehouse.zones("inside", "neghbor", "ward")
     audit = StageAudit(warehouse.table("sightings"))

@@ -45,7 +45,7 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a short `with` block and put the caller's values back afterwards."""
+    """Apply SQL settings inside a short `with` block, then put the caller's values back."""
     with _settings_lock:
         before = {name: spark.conf.get(name, None) for name in settings}
         try:

@@ -25,9 +25,8 @@ def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
 
 
 def json_value(document: Column | str, path: str) -> Column:
-    """The variant at a path; SQL null if it is absent or a JSON null."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(~F.is_variant_null(value), value)
+    """The variant at a path, or null if there is none."""
+    return F.try_variant_get(document, path, "variant")
 
 
 def json_integer(value: Column) -> Column:

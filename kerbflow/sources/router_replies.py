@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.operators.ranking import first_per_group
-from kerbflow.sources.documents import json_integer, json_number, with_document
+from kerbflow.sources.documents import json_integer, json_number, json_value, with_document
 
 ENDS = ("lat_start", "lon_start", "lat_end", "lon_end")
 PROFILES = ("car", "bike", "foot")
@@ -44,8 +44,8 @@ def with_details(replies: DataFrame) -> DataFrame:
     """Replace a JSON `body` by its first path's `distance` (m) and `time` (ms), or two nulls."""
     path = with_document(replies, "body").withColumns(
         {
-            "distance": json_number(F.try_variant_get("document", "$.paths[0].distance", "variant")),
-            "time": json_integer(F.try_variant_get("document", "$.paths[0].time", "variant")),
+            "distance": json_number(json_value("document", "$.paths[0].distance")),
+            "time": json_integer(json_value("document", "$.paths[0].time")),
         }
     )
     complete = F.col("distance").isNotNull() & F.col("time").isNotNull()

@@ -14,7 +14,8 @@ from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.functions.text import decimal_number, flag
 from kerbflow.sources.documents import json_integer, json_value, with_document
 
-# Each column of an entry, with the names it has in the feeds' dialects, in order of precedence.
+# The names that the epoch and each column of an entry have in the feeds' dialects, by precedence.
+EPOCH_FIELDS = ("last_updated", "lastUpdated")
 ENTRY_FIELDS = {
     "bike_id": ("bike_id", "bikeId"),
     "lat": ("lat",),
@@ -61,9 +62,8 @@ def parse_snapshots(files: DataFrame, providers: DataFrame) -> DataFrame:
     documents = with_document(
         assign_providers(files, providers), F.when(F.col("is_snapshot"), F.col("body"))
     )
-    epoch = F.coalesce(
-        json_value("document", "$.last_updated"), json_value("document", "$.lastUpdated")
-    )
+    usual, other = (json_value("document", f"$.{name}") for name in EPOCH_FIELDS)
+    epoch = F.when(usual.isNull() | F.is_variant_null(usual), other).otherwise(usual)
     envelope = F.struct(
         F.col("document").isNotNull().alias("readable"),
         epoch.alias("epoch"),

@@ -28,7 +28,9 @@ def weather_by_day(records: DataFrame) -> DataFrame:
     Records without a real month/day/year date are dropped.
     """
     text = F.col("obs_date")
-    iso_text = F.when(text.rlike(_MONTH_DAY_YEAR), F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2"))
+    iso_text = F.when(
+        text.rlike(_MONTH_DAY_YEAR), F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
+    )
     return (
         records.withColumn("date", iso_text.try_cast("date"))
         .where(F.col("date").isNotNull())

@@ -41,7 +41,7 @@ def _watermarked(sightings: Feed) -> DataFrame:
 
 
 def _append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
-    return rows.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/result")
+    return rows.writeStream.outputMode("append").format("parquet").options(path=f"{folder}/result")
 
 
 class FleetStateJob(StreamJob):

@@ -23,7 +23,9 @@ def zone_of(point: tuple, geojson: str, label: str) -> str | None:
         shape = feature["geometry"] or {"type": "MultiPolygon", "coordinates": []}
         polygons = [shape["coordinates"]] if shape["type"] == "Polygon" else shape["coordinates"]
         for shell, *holes in filter(None, polygons):
-            if _ring_side(point, shell) == "in" and all(_ring_side(point, h) == "out" for h in holes):
+            if _ring_side(point, shell) == "in" and all(
+                _ring_side(point, h) == "out" for h in holes
+            ):
                 value = feature["properties"][label]
                 return None if value is None else str(value)
     return None

@@ -131,7 +131,9 @@ def _sightings(chance: random.Random) -> list[dict]:
         spot = place(1 + half_hours // 60, 0)
         see("dovvle", "idler", day + timedelta(minutes=30 * half_hours), spot)
     handovers = [("71", 0, 1), ("new-a", 900, 1), ("72", 0, 2), ("new-b", 901, 2)]
-    handovers += [("73", 0, 3), ("74", 100, 3), ("new-c", 300, 3), ("75", 3500, 4), ("new-d", 3700, 4)]
+    handovers += [
+        ("73", 0, 3), ("74", 100, 3), ("new-c", 300, 3), ("75", 3500, 4), ("new-d", 3700, 4)
+    ]
     for bike_id, seconds, column in handovers:
         see("plimsy", bike_id, day + timedelta(seconds=seconds), place(column, 0.5))
     for epoch in (-1, -(2**63), 253_402_300_800_000):
@@ -192,7 +194,9 @@ def _feed_files(chance: random.Random, tracks: dict) -> list[dict]:
     ]
     files |= {f"{folder}/odd_{number}.json": body for number, body in enumerate(odd_bodies)}
     misplaced = [f"{folder}/a.json.tmp", f"{folder}/old/a.json", "met-brisko-bikes/scooters/a.json"]
-    files |= dict.fromkeys([*misplaced, f"{folder}/a.JSON", "met-trial/bikes/a.json", "a.json"], good)
+    files |= dict.fromkeys(
+        [*misplaced, f"{folder}/a.JSON", "met-trial/bikes/a.json", "a.json"], good
+    )
     return [
         {"file_path": path, "stored_at": datetime(2023, 5, chance.randint(15, 18)), "body": body}
         for path, body in files.items()
@@ -234,7 +238,9 @@ def _route_responses(chance: random.Random, tracks: dict) -> list[dict]:
 def _roads(chance: random.Random) -> tuple[list[dict], list[dict]]:
     corners = {100 * x + y: place(x + 0.25, y + 0.125) for x in range(8) for y in range(7)}
     corners |= {9000: corners[0], 9001: place(8, 8), 9002: place(8, 8.5), 9003: place(3, 3)}
-    streets = [(a, a + step) for a in corners for step in (1, 100) if a + step in corners and a < 9000]
+    streets = [
+        (a, a + step) for a in corners for step in (1, 100) if a + step in corners and a < 9000
+    ]
     streets += [(0, 0), (1, 12345), (9000, 1), (9001, 9002)]
     edges = []
     for profile, (a, b) in product(("car", "bike", "foot", "boat"), streets):
@@ -264,7 +270,11 @@ def _weather() -> list[dict]:
         ("4/23/23", 1.0, 1.0, 1.0),
         (None, None, None, None),
     ]
-    return [dict(zip(("obs_date", "awnd", "prcp", "tmax"), day)) for day in days + days[:1]]
+    others = {"station": "X1", "station_name": 'FIELD, "ZZ"'}
+    others |= dict.fromkeys(("latitude", "longitude", "elevation", "snow", "snwd"), 0.0)
+    others |= {f"wt0{kind}": 1 for kind in (1, 2, 3, 4, 6, 8)}
+    names = ("obs_date", "awnd", "prcp", "tmax")
+    return [dict(zip(names, day)) | others for day in days + days[:1]]
 
 
 def write_tables(folder: Path, seed: int = 7) -> None:

@@ -82,7 +82,7 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 
 def observed(spark: SparkSession, *rows: tuple) -> DataFrame:
-    """One provider's observations from (bike_id, seconds, (lat, lon)) and perhaps a battery text."""
+    """One provider's observations from (bike_id, seconds, (lat, lon)) and perhaps a battery."""
     records = [
         ("p", bike_id, round(seconds * 1000), seq, *spot, (*battery, None)[0], True)
         for seq, (bike_id, seconds, spot, *battery) in enumerate(rows)

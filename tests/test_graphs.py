@@ -35,7 +35,9 @@ def modularity(weights: Counter, community: dict) -> tuple[float, float]:
         degree[community[a]] += weight / total / 2
         degree[community[b]] += weight / total / 2
     value = sum(between[frozenset([c])] - share**2 for c, share in degree.items())
-    gains = [w - 2 * np.prod([degree[c] for c in pair]) for pair, w in between.items() if len(pair) > 1]
+    gains = [
+        w - 2 * np.prod([degree[c] for c in pair]) for pair, w in between.items() if len(pair) > 1
+    ]
     return value, max(gains, default=0)
 
 
@@ -90,12 +92,18 @@ def test_communities_are_the_cliques_of_a_ring(spark, task_limit):
     rows = [(a, b, weight, a // 2 == b // 2) for (a, b), weight in weights.items()]
     links = frame(spark, rows, "a bigint, b bigint, weight bigint, together boolean")
     members = rows_of(find_communities(links, task_limit), "node", "label", "degree")
-    assert groups({node: label for node, label, _ in members}) == groups({n: n // 4 for n in range(20)})
+    assert groups({node: label for node, label, _ in members}) == groups(
+        {n: n // 4 for n in range(20)}
+    )
     assert sum(degree for *_, degree in members) == 2 * weights.total()
 
 
 def test_service_areas_are_connected_and_cannot_gain_by_merging(spark, city_dir):
-    trips = [t for t in stated("typed_trips", city_dir).to_pylist() if t["type"] in ("trip", "short_trip")]
+    trips = [
+        t
+        for t in stated("typed_trips", city_dir).to_pylist()
+        if t["type"] in ("trip", "short_trip")
+    ]
     weights = Counter({link: n for link, n in cell_links(trips).items() if link[0] != link[1]})
     rows = rows_of(demand.flow_communities(spark, city_dir))
     degrees = Counter(cell for link in weights.elements() for cell in link)
@@ -110,7 +118,9 @@ def test_a_walk_too_large_for_a_task_gives_the_same_shares(spark):
     links = frame(spark, rows, "walk string, a bigint, b bigint, weight bigint")
     found = rows_of(steady_state(links, 0.2, 1e-6, task_limit=0), "node", "departures", "share")
     assert [row[:2] for row in found] == [(1, 4), (2, 3), (3, 0), (4, 5)]
-    assert {node: share for node, _, share in found} == pytest.approx(long_run_shares(weights, 0.2), abs=1e-6)
+    assert {node: share for node, _, share in found} == pytest.approx(
+        long_run_shares(weights, 0.2), abs=1e-6
+    )
 
 
 def test_fleet_steady_state_matches_the_transition_matrix(spark, city_dir):

@@ -29,7 +29,14 @@ def test_segments_through_grid_corners_get_exactly_their_own_cells(spark):
     ends = [-2, -0.5, 0, 2]
     segments = list(product(ends, repeat=4))
     expected = {
-        (x1, y1, x2, y2, math.floor(Fraction(x1) + t * Fraction(x2 - x1)), math.floor(Fraction(y1) + t * Fraction(y2 - y1)))
+        (
+            x1,
+            y1,
+            x2,
+            y2,
+            math.floor(Fraction(x1) + t * Fraction(x2 - x1)),
+            math.floor(Fraction(y1) + t * Fraction(y2 - y1)),
+        )
         for x1, y1, x2, y2 in segments
         for t in (Fraction(step, 240) for step in range(241))
     }
@@ -41,7 +48,10 @@ def test_segments_through_grid_corners_get_exactly_their_own_cells(spark):
 def test_ward_mileage_matches_exact_cuts(spark, odd_dir):
     edges = [e for e in stated("ring_edges", odd_dir).to_pylist() if e["layer"] == "wards"]
     borders = [[Fraction(edge[name]) for name in ("x1", "y1", "x2", "y2")] for edge in edges]
-    types = {(t["provider"], t["trip_id"]): t["type"] for t in stated("classify_trips", odd_dir).to_pylist()}
+    types = {
+        (t["provider"], t["trip_id"]): t["type"]
+        for t in stated("classify_trips", odd_dir).to_pylist()
+    }
     expected = Counter()
     for (provider, trip_id), line in routed_lines(odd_dir).items():
         for a, b in pairwise(line if types[provider, trip_id] == "trip" else []):
@@ -55,7 +65,9 @@ def test_ward_mileage_matches_exact_cuts(spark, odd_dir):
                 middle = (x + dx * (first + last) / 2, y + dy * (first + last) / 2)
                 ward = zone_of(middle, odd_city.LAYERS["wards"], "ward")
                 expected[provider, ward] += haversine(*a[::-1], *b[::-1]) * float(last - first)
-    found = {(p, ward): metres for p, ward, metres in rows_of(maps.route_ward_mileage(spark, odd_dir))}
+    found = {
+        (p, ward): metres for p, ward, metres in rows_of(maps.route_ward_mileage(spark, odd_dir))
+    }
     assert {ward for _, ward in found} == {"1", "10", None}
     assert found == pytest.approx(+expected)
 
@@ -76,5 +88,7 @@ def test_any_event_can_be_extracted_as_a_layer(spark, odd_dir, tmp_path):
     chosen = maps.event_routes(spark, odd_dir, str(tmp_path), parade)
     (part,) = (tmp_path / "event_routes").glob("part-*")
     features = [feature["properties"] for feature in json.loads(part.read_text())["features"]]
-    assert [(f["provider"], f["trip_id"]) for f in features] == rows_of(chosen, "provider", "trip_id")
+    assert [(f["provider"], f["trip_id"]) for f in features] == rows_of(
+        chosen, "provider", "trip_id"
+    )
     assert {feature["relation"] for feature in features} == {"through"}

@@ -42,10 +42,14 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 
 def test_weather_effects_are_the_least_squares_fit(spark, city_dir):
     expected = []
-    for provider, days in stated("report_daily_trips", city_dir).to_pandas().dropna().groupby("provider"):
+    for provider, days in stated(
+        "report_daily_trips", city_dir
+    ).to_pandas().dropna().groupby("provider"):
         design = np.c_[np.ones(len(days)), days[["avg_wind", "precipitation", "max_temp"]]]
         effects, (squares,), *_ = np.linalg.lstsq(design, days["count"])
-        expected.append(pytest.approx((provider, len(days), *effects, np.sqrt(squares / len(days)))))
+        expected.append(
+            pytest.approx((provider, len(days), *effects, np.sqrt(squares / len(days))))
+        )
     assert rows_of(models.weather_demand_regression(spark, city_dir)) == expected
 
 
@@ -53,7 +57,11 @@ def test_weather_effects_are_null_without_a_unique_fit(spark):
     days = [("few", n, n, n % 2, n % 3) for n in range(9)]
     days += [("dry", n, n, 0.1, n % 3) for n in range(20)]
     days += [("tied", n, 0.1 * n, n % 2, 0.3 * n + n % 2) for n in range(20)]
-    report = frame(spark, days, "provider string, count int, avg_wind double, precipitation double, max_temp double")
+    report = frame(
+        spark,
+        days,
+        "provider string, count int, avg_wind double, precipitation double, max_temp double",
+    )
     assert {row[2:] for row in rows_of(ridership.weather_effects(report))} == {(None,) * 5}
 
 
@@ -64,8 +72,13 @@ def test_the_forecast_beats_each_neighbourhood_s_mean(spark, city_dir, past_and_
     means = past.neghbor_start.value_counts() / hours
     actual = later.groupby(["neghbor_start", later.timestamp_start.dt.floor("h")]).size()
     assert len(forecast) == 336 * len(means) and (forecast.predicted >= 0).all()
-    assert list(forecast.actual) == [actual.get(key, 0) for key in zip(forecast.neghbor, forecast.hour)]
-    error, naive = (((forecast.actual - p) ** 2).mean() for p in (forecast.predicted, forecast.neghbor.map(means)))
+    assert list(forecast.actual) == [
+        actual.get(key, 0) for key in zip(forecast.neghbor, forecast.hour)
+    ]
+    error, naive = (
+        ((forecast.actual - p) ** 2).mean()
+        for p in (forecast.predicted, forecast.neghbor.map(means))
+    )
     assert error <= 0.95 * naive
 
 
@@ -110,7 +123,9 @@ def test_pickups_are_labelled_right_and_ranked_above_chance(spark, city_dir, tri
     )
     ridden = examples.timestamp_start - examples.timestamp < pd.Timedelta(hours=1)
     scored = models.pickup_model(spark, city_dir).toPandas()
-    assert sorted(zip(scored.sighting_id, scored.picked_up)) == sorted(zip(examples.sighting_id, ridden))
+    assert sorted(zip(scored.sighting_id, scored.picked_up)) == sorted(
+        zip(examples.sighting_id, ridden)
+    )
     assert area_under_curve(scored.picked_up, scored.probability) >= 0.62
 
 
@@ -120,7 +135,9 @@ def test_hubs_sit_at_the_middle_of_the_ends_they_serve(spark, city_dir, trips):
     placed = models.parking_hub_placement(spark, city_dir).toPandas().sort_values(["x", "y"])
     costs = np.abs(ends[:, None] - (placed.x + 1j * placed.y).to_numpy()) ** 2
     nearest = costs.argmin(axis=1)
-    assert list(placed.hub) == list(range(1, 21)) and list(placed.trips) == list(np.bincount(nearest))
+    assert list(placed.hub) == list(range(1, 21)) and list(placed.trips) == list(
+        np.bincount(nearest)
+    )
     assert np.allclose(placed.cost, np.bincount(nearest, costs.min(axis=1)))
     recentred = sum(ends[nearest == hub].var() * n for hub, n in enumerate(placed.trips))
     assert 0.99 * placed.cost.sum() <= recentred <= 0.12 * ends.var() * len(ends)
@@ -129,7 +146,9 @@ def test_hubs_sit_at_the_middle_of_the_ends_they_serve(spark, city_dir, trips):
 @pytest.mark.parametrize("spots", [1, 3, 6])
 def test_few_distinct_ends_get_a_hub_each(spark, spots):
     ends = [("trip", 44.35 + n * 1e-6, -38.6) for n in range(spots)] * 3
-    placed = hubs.place_hubs(frame(spark, ends, "type string, lat_end double, lon_end double"), count=6)
+    placed = hubs.place_hubs(
+        frame(spark, ends, "type string, lat_end double, lon_end double"), count=6
+    )
     assert rows_of(placed, "hub", "trips", "cost") == [(n + 1, 3, 0) for n in range(spots)]
 
 
@@ -139,8 +158,12 @@ def test_models_without_a_past_still_score_every_ride(spark, odd_dir):
     long_ago = millis_at(datetime(2000, 1, 1))
     ridden = measured.where("type = 'trip'").count()
     assert rides.predict_durations(measured, long_ago).where("predicted_s > 0").count() == ridden
-    assert rows_of(rides.score_charging(measured, long_ago).select("probability").distinct()) == [(0.5,)]
-    wards = rides.predict_destinations(measured, zone_labels(warehouse.polygons(), "ward"), long_ago)
+    assert rows_of(
+        rides.score_charging(measured, long_ago).select("probability").distinct()
+    ) == [(0.5,)]
+    wards = rides.predict_destinations(
+        measured, zone_labels(warehouse.polygons(), "ward"), long_ago
+    )
     assert rows_of(wards.select("probability").distinct()) == [(pytest.approx(1 / 3),)]
     assert ridership.forecast_pickups(measured, warehouse.weather(), long_ago).isEmpty()
 

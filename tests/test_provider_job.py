@@ -33,7 +33,18 @@ def contents(folder: Path) -> dict[str, str]:
 @pytest.fixture
 def run(spark, odd_dir, tmp_path):
     def command(*options: str) -> None:
-        cli.main(["run", "--data", odd_dir, "--raw", f"{tmp_path}/raw", "--out", f"{tmp_path}/out", *options])
+        cli.main(
+            [
+                "run",
+                "--data",
+                odd_dir,
+                "--raw",
+                f"{tmp_path}/raw",
+                "--out",
+                f"{tmp_path}/out",
+                *options,
+            ]
+        )
 
     return command
 
@@ -126,9 +137,13 @@ def test_each_sync_leaves_the_outputs_of_a_full_run_over_the_held_files(spark, o
             f"""CREATE OR REPLACE VIEW feed_files AS
             FROM '{odd_dir}/feed_files.parquet' WHERE stored_at < '{moment}'"""
         )
-        files, trips = (database.sql(statement(n)).df() for n in ("validate_snapshots", "provider_run"))
+        files, trips = (
+            database.sql(statement(n)).df() for n in ("validate_snapshots", "provider_run")
+        )
         weather_days = database.sql(statement("weather_by_day")).df().date
-        reported = trips[(trips.type == "trip") & trips.timestamp_start.dt.normalize().isin(weather_days)]
+        reported = trips[
+            (trips.type == "trip") & trips.timestamp_start.dt.normalize().isin(weather_days)
+        ]
         for name in sorted(odd_city.FOLDERS):
             held, ids = (files.provider == name).sum(), trips.trip_id[trips.provider == name]
             totals = (len(ids), max(ids, default=None), (reported.provider == name).sum())

@@ -27,11 +27,17 @@ def csv_rows(path: Path) -> list[list[str]]:
 
 
 def test_awkward_text_survives_in_csv(spark, tmp_path):
-    texts = ['a, "b"', " padded ", "Île \U0001f6b2", "", None, "two\nlines", "cr\r\nlf", "back\\", "#"]
+    texts = [
+        'a, "b"', " padded ", "Île \U0001f6b2", "", None, "two\nlines", "cr\r\nlf", "back\\", "#"
+    ]
     moment, day = datetime(2023, 3, 12, 2, 30, 0, 250_000), date(2023, 3, 6)
     rows = frame(
         spark,
-        [(owner, text, n, moment, day) for n, text in enumerate(texts) for owner in ("007", "a/b", "")],
+        [
+            (owner, text, n, moment, day)
+            for n, text in enumerate(texts)
+            for owner in ("007", "a/b", "")
+        ],
         "provider string, text string, n int, moment timestamp_ntz, day date",
     )
     folder = OutputFolder(spark, str(tmp_path))
@@ -40,7 +46,10 @@ def test_awkward_text_survives_in_csv(spark, tmp_path):
     (part,) = parts(tmp_path / "provider=007")
     assert csv_rows(part) == [
         ["text", "n", "moment", "day"],
-        *([text or "", str(n), "2023-03-12 02:30:00.25", "3/6/2023"] for n, text in enumerate(texts)),
+        *(
+            [text or "", str(n), "2023-03-12 02:30:00.25", "3/6/2023"]
+            for n, text in enumerate(texts)
+        ),
     ]
 
 
@@ -73,9 +82,13 @@ def test_line_layers_are_bounded_feature_collections(spark, tmp_path):
     )
     folder = OutputFolder(spark, str(tmp_path), ["a", "idle"])
     folder.write_lines("lines", lines, WEB_MERCATOR)
-    layers = sorted((json.loads(p.read_text()) for p in parts(tmp_path)), key=lambda c: len(c["features"]))
+    layers = sorted(
+        (json.loads(p.read_text()) for p in parts(tmp_path)), key=lambda c: len(c["features"])
+    )
     assert [len(layer["features"]) for layer in layers] == [0, 5, FEATURES_PER_FILE]
-    assert {(c["type"], c["crs"]["properties"]["name"]) for c in layers} == {("FeatureCollection", WEB_MERCATOR)}
+    assert {(c["type"], c["crs"]["properties"]["name"]) for c in layers} == {
+        ("FeatureCollection", WEB_MERCATOR)
+    }
     assert layers[-1]["features"][0] == {
         "type": "Feature",
         "properties": {"provider": "a", "trip_id": 0, "note": None},
@@ -91,7 +104,9 @@ def test_line_layers_are_bounded_feature_collections(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    rows = frame(spark, [(1, "x", "a"), (2, "x", "a"), (3, "x", "")], "k int, v string, part string")
+    rows = frame(
+        spark, [(1, "x", "a"), (2, "x", "a"), (3, "x", "")], "k int, v string, part string"
+    )
     stored = tables.KeyedTable(spark, str(tmp_path), rows.schema, ["k"], ["part"])
     stored.load(rows)
     return stored
@@ -125,7 +140,9 @@ def test_files_merge_in_any_order_and_leave_other_days_alone(spark, odd_dir, tmp
     archive = upkeep.create_archive(warehouse.observations(), str(tmp_path))
     march = [part for part in parts(tmp_path) if "date=2023-03" in str(part)]
     upkeep.merge_entries(archive, warehouse.entries())
-    upkeep.merge_entries(archive, warehouse.entries().where(F.col("file_path").endswith("copy.json")))
+    upkeep.merge_entries(
+        archive, warehouse.entries().where(F.col("file_path").endswith("copy.json"))
+    )
     expected = stated("merge_new_snapshots", odd_dir)
     assert_same_rows(archive.read().select(expected.column_names).toArrow(), expected)
     assert march and all(part.exists() for part in march)

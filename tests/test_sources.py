@@ -42,7 +42,9 @@ def test_only_a_complete_first_path_gives_details(spark):
         '{"paths": [{"distance": 500}]}',
         None,
     ]
-    found = rows_of(current_details(replies(spark, "json", good + bad)), "response_id", "distance", "time")
+    found = rows_of(
+        current_details(replies(spark, "json", good + bad)), "response_id", "distance", "time"
+    )
     assert [row[1:] for row in found] == [(500, 7)] * len(good) + [(None, None)] * len(bad)
 
 
@@ -51,7 +53,9 @@ def test_the_newest_reply_counts_even_if_it_failed(spark):
     good = '{"paths": [{"distance": 1, "time": 1}]}'
     rows = [(9, *request, NOON.replace(hour=1), good), (1, *request, NOON, good)]
     rows += [(2, *request, NOON, "busy")] * 2
-    assert rows_of(current_details(frame(spark, rows, RESPONSES)), "response_id", "distance") == [(2, None)]
+    assert rows_of(
+        current_details(frame(spark, rows, RESPONSES)), "response_id", "distance"
+    ) == [(2, None)]
 
 
 def test_only_the_first_segment_of_a_well_formed_track_counts(spark):
@@ -96,7 +100,9 @@ def test_entries_keep_every_digit_and_take_the_first_field_given(spark):
         frame(spark, [("f/bikes/a.json", body)], "file_path string, body string"),
         frame(spark, [("p", "f")], "provider string, folder string"),
     )
-    found = rows_of(snapshot_entries(snapshots), "bike_id", "lat", "lon", "is_reserved", "is_disabled", "name")
+    found = rows_of(
+        snapshot_entries(snapshots), "bike_id", "lat", "lon", "is_reserved", "is_disabled", "name"
+    )
     assert found == [("123456789012345678901", 44.34921833333333, None, None, 1, " x ")]
 
 

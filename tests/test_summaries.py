@@ -61,7 +61,9 @@ def test_the_sample_mirrors_every_stratum(spark, city_dir):
         assert drawn.trip_id.nunique() == len(drawn) == min(len(stratum), 200)
         assert drawn.weight.sum() == pytest.approx(len(stratum))
         for column in ("trip_id", "timestamp_start"):
-            in_sample = stratum.sort_values(column).trip_id.isin(drawn.trip_id).cumsum() / len(drawn)
+            in_sample = stratum.sort_values(column).trip_id.isin(
+                drawn.trip_id
+            ).cumsum() / len(drawn)
             assert abs(in_sample - np.arange(1, len(stratum) + 1) / len(stratum)).max() <= 0.2
 
 

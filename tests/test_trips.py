@@ -44,7 +44,9 @@ def test_what_counts_as_a_move(spark):
 
 def test_trip_ids_go_by_descending_number_and_then_by_descending_text(spark):
     in_order = ["11", "10", "010", "9", "z", "a", "1234567890123456789", ""]
-    rows = [(name, seconds, spot) for name in sorted(in_order) for seconds, spot in ((0, A), (9, B))]
+    rows = [
+        (name, seconds, spot) for name in sorted(in_order) for seconds, spot in ((0, A), (9, B))
+    ]
     numbered = number_moves(find_moves(observed(spark, *rows)))
     assert rows_of(numbered, "trip_id", "bike_id") == list(enumerate(in_order, start=1))
 
@@ -58,7 +60,9 @@ def test_endpoints_put_side_by_side_give_the_moves_back(spark):
 def one_move_each(spark, cases):
     rows = []
     for number, (seconds, *batteries) in enumerate(cases):
-        rows += [(f"{number:02}", 0, A, *batteries[:1]), (f"{number:02}", seconds, B, *batteries[1:])]
+        rows += [
+            (f"{number:02}", 0, A, *batteries[:1]), (f"{number:02}", seconds, B, *batteries[1:])
+        ]
     return find_moves(observed(spark, *rows), ["battery"])
 
 
@@ -78,7 +82,9 @@ def test_types_and_minutes(spark):
         (7200.001, "20%", "90%"): ("long_trip", 120),
     }
     trips = classify(one_move_each(spark, cases))
-    assert [row[1:] for row in rows_of(trips, "bike_id", "type", "duration_min")] == [*cases.values()]
+    assert [
+        row[1:] for row in rows_of(trips, "bike_id", "type", "duration_min")
+    ] == [*cases.values()]
 
 
 def test_without_charge_detection_batteries_stay_text(spark):
@@ -105,7 +111,9 @@ def test_distance_and_speed(spark, seconds, route_m, fill, feet, mph):
 
 def test_a_route_that_most_trips_share_is_joined_in_several_tasks(spark):
     ends = ["0D AS lon_start", "0D AS lat_end", "0D AS lon_end"]
-    trips = spark.range(0, 200_000, 1, 8).selectExpr("id", "IF(id % 3 > 0, 1D, id) AS lat_start", *ends)
+    trips = spark.range(0, 200_000, 1, 8).selectExpr(
+        "id", "IF(id % 3 > 0, 1D, id) AS lat_start", *ends
+    )
     responses = spark.range(5_000).selectExpr(
         "id AS response_id",
         "double(id) AS lat_start",
@@ -129,7 +137,9 @@ def test_a_route_that_most_trips_share_is_joined_in_several_tasks(spark):
 def test_shares_leave_out_unlabelled_ends(spark):
     pairs = [("p", "X", "X"), *[("p", "X", "Y")] * 3, ("p", "X", None)]
     trips = frame(spark, pairs, "provider string, ward_start string, ward_end string")
-    assert rows_of(origin_destination(trips, "ward"), "ward_end", "percent") == [("X", 0.25), ("Y", 0.75)]
+    assert rows_of(origin_destination(trips, "ward"), "ward_end", "percent") == [
+        ("X", 0.25), ("Y", 0.75)
+    ]
 
 
 def test_a_vehicle_s_span_counts_calendar_days(spark):
@@ -142,7 +152,9 @@ def test_a_vehicle_s_span_counts_calendar_days(spark):
 
 def test_requests_take_the_router_s_address_and_a_known_profile(spark):
     trips = one_move_each(spark, [(600,)]).withColumn("trip_id", F.lit(1))
-    url = request_urls(trips, "http://router.example/50%", "foot").where("req_type = 'gpx'").first().url
+    url = request_urls(
+        trips, "http://router.example/50%", "foot"
+    ).where("req_type = 'gpx'").first().url
     query = "point=41.8%2C-71.4&point=41.81%2C-71.4&type=gpx&instructions=false&vehicle=foot"
     assert url == f"http://router.example/50%?{query}"
     with pytest.raises(ValueError, match="boat"):

@@ -73,7 +73,9 @@ def test_only_the_first_feature_of_the_fence_counts(spark):
 
 def test_without_a_layer_nothing_is_inside(spark):
     index = index_zones(polygons(spark, fence="not json"), "inside", "ward")
-    assert rows_of(index.tag(frame(spark, [(0, 0)], "lat double, lon double"))) == [(0, 0, False, None)]
+    assert rows_of(
+        index.tag(frame(spark, [(0, 0)], "lat double, lon double"))
+    ) == [(0, 0, False, None)]
 
 
 @pytest.mark.parametrize("sites_per_cell", [1000, 1], ids=["one search", "widening searches"])
