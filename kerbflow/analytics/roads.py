@@ -26,6 +26,10 @@ def streets_of(path: Column | str) -> Column:
     return segments_of(path).cast("array<struct<src: bigint, dst: bigint>>")
 
 
+def _ends_of(trips: DataFrame) -> DataFrame:
+    return materialize(to_endpoints(trips, ["provider", "trip_id"], ["lat", "lon"]))
+
+
 class RoadNetwork:
     """The usable streets of some travel profiles.
 
@@ -66,7 +70,7 @@ class RoadNetwork:
 
     def snap_trips(self, trips: DataFrame) -> DataFrame:
         """`snap` for both ends of every trip, with nulls for ends that are out of reach."""
-        ends = materialize(to_endpoints(trips, ["provider", "trip_id"], ["lat", "lon"]))
+        ends = _ends_of(trips)
         snapped = self._per_profile(ends).join(self.snap(ends, _END), [*_END, "profile"], "left")
         return snapped.select(*_ROUTE, "role", "node_id", "snap_m")
 
@@ -172,8 +176,7 @@ class RoadNetwork:
         return rows.withColumn("profile", F.explode(F.lit(self.profiles)))
 
     def _node_pairs(self, trips: DataFrame) -> DataFrame:
-        ends = to_endpoints(trips, ["provider", "trip_id"], ["lat", "lon"])
-        snapped = self.snap(ends, _END).drop("snap_m")
+        snapped = self.snap(_ends_of(trips), _END).drop("snap_m")
         pairs = from_endpoints(snapped, _ROUTE).dropna()
         return materialize(
             pairs.withColumnsRenamed({"node_id_start": "origin", "node_id_end": "destination"})

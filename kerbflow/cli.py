@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME")
 
     run = commands.add_parser("run", parents=[shared], help="turn snapshots into trips and reports")
-    run.add_argument("--raw", required=True, help="the folder of raw snapshot files")
+    run.add_argument("--raw", help="the folder of snapshot files; default: read the store itself")
     run.add_argument("-p", "--provider", action="append", help="may be repeated; default: all")
     run.add_argument("-s", "--sync", action="store_true", help="first fetch new files")
     run.add_argument("-t", "--test", action="store_true", help=f"read {TEST_FILES:,} files at most")

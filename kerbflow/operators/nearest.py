@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import cartesian_metres, great_circle_metres
-from kerbflow.operators.sizing import join_side
+from kerbflow.operators.sizing import join_side, on_all_cores
 from kerbflow.storage import materialize
 
 # The search starts with a radius at which a cell holds about this many sites.
@@ -53,7 +53,7 @@ def nearest_site(
     )
     narrowings = math.ceil(math.log(max(crowding / sites_per_cell, 1), _WIDENING**2))
 
-    open_points = points.withColumns(_place("_", F.col("lat"), F.col("lon")))
+    open_points = on_all_cores(points).withColumns(_place("_", F.col("lat"), F.col("lon")))
     found = []
     for step in reversed(range(narrowings + 1)):
         radius = max_metres / _WIDENING**step

@@ -5,7 +5,6 @@ always takes the smallest previous node.
 """
 
 import heapq
-import math
 from collections import defaultdict
 
 import pyarrow as pa
@@ -16,7 +15,9 @@ from kerbflow.storage import Stored, store
 
 # The largest graph that is copied to tasks. Larger ones are searched by joins.
 EDGES_PER_TASK = 1_000_000
-_REQUESTS_PER_TASK = 100_000
+# A task's share of the requests, and of the streets that all searches may have to visit.
+_REQUESTS_PER_TASK = 500_000
+_VISITS_PER_TASK = 200_000_000
 
 _SEARCH = ["profile", "search"]
 _VISIT = [*_SEARCH, "node"]
@@ -51,21 +52,26 @@ def best_paths(
     requests = store(
         origins.select(*_VISIT, F.lit(False).alias("is_goal"))
         .unionByName(goals.select(*_VISIT, F.lit(True).alias("is_goal")))
-        .distinct()
+        .distinct(),
+        searches=F.approx_count_distinct("search"),
     )
     if edges.count <= task_limit:
-        found = _search_in_tasks(edges.rows, requests, with_nodes)
+        found = _search_in_tasks(edges, requests, with_nodes)
     else:
         found = _search_by_joins(edges.rows, requests.rows, with_nodes)
     return found if with_nodes else found.drop("path")
 
 
-def _search_in_tasks(edges: DataFrame, requests: Stored, with_nodes: bool) -> DataFrame:
+def _search_in_tasks(edges: Stored, requests: Stored, with_nodes: bool) -> DataFrame:
     """Deal the searches out to tasks, each of which gets its own copy of the graph."""
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    shards = max(min(cores, requests.count), math.ceil(requests.count / _REQUESTS_PER_TASK), 1)
+    searches = requests.figures["searches"]
+    shards = max(
+        min(searches, edges.rows.sparkSession.sparkContext.defaultParallelism),
+        requests.count // _REQUESTS_PER_TASK + 1,
+        searches * edges.count // _VISITS_PER_TASK,
+    )
     dealt = requests.rows.withColumn("shard", F.pmod(F.hash("search"), F.lit(shards)))
-    copied = edges.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    copied = edges.rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     dealt, copied = (
         rows.repartitionById(shards, "shard").groupBy(
             "shard", "profile"

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # The most narrow rows that are sent to every executor.
 BROADCAST_ROWS = 250_000
+# Files below this size are read by very few tasks, and any key of theirs fits one task.
+SMALL_INPUT_BYTES = 16 * 2**20
 
 
 def join_side(rows: DataFrame, at_most: int, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -15,6 +17,14 @@ def join_side(rows: DataFrame, at_most: int, limit: int = BROADCAST_ROWS) -> Dat
     return F.broadcast(rows) if at_most <= limit else rows.hint("merge")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a scan follows the files' size. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate, which follows the size of the files read, is small."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) < SMALL_INPUT_BYTES
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input out evenly before costly work on each row. A large one is left alone."""
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

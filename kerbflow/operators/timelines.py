@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import DAY_MS, period_no
 from kerbflow.functions.evaluation import evaluated_once
-from kerbflow.operators.sizing import estimated_bytes, join_side
+from kerbflow.operators.sizing import is_small, join_side
 from kerbflow.storage import store
 
 # The rows that a block should hold at most, give or take sampling error.
 BLOCK_ROWS = 1_000_000
-# An input below this size fits one task whole, so it isn't searched for crowded days.
-_SMALL_INPUT_BYTES = 16 * 2**20
 _SAMPLES_PER_BLOCK = 32
 _BROADCAST_CUTS = 4_000_000
 
@@ -64,7 +62,7 @@ def split_crowded_days(
     They only spread the work: any cuts give the same results. Without this step, blocks are days.
     """
     by_day = _with_blocks(rows, timeline)
-    if block_rows is None and estimated_bytes(rows) < _SMALL_INPUT_BYTES:
+    if block_rows is None and is_small(rows):
         return by_day
     block_rows = block_rows or BLOCK_ROWS
     stride = max(block_rows // _SAMPLES_PER_BLOCK, 1)

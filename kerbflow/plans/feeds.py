@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from kerbflow.analytics import feed_contents, feed_health, upkeep
 from kerbflow.functions.clock import date_of
 from kerbflow.plans.warehouse import Warehouse
+from kerbflow.session import session_settings
 from kerbflow.sinks.tables import read_table, replace_partitions
 from kerbflow.sources.provider_files import ProviderFiles
+from kerbflow.sources.raw_files import RawFolder
 from kerbflow.sources.sightings import VEHICLE, is_on_time, type_sightings
 from kerbflow.sources.snapshots import ENTRY_COLUMNS, rejected_files, snapshot_entries
 from kerbflow.storage import materialize, scratch_folder
@@ -28,10 +30,11 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None =
     `rejects` the bad files with their reasons. A rerun replaces both tables.
     """
     warehouse, work_dir = Warehouse(spark, data_dir), work_dir or scratch_folder(spark, "ingest")
-    files = ProviderFiles(warehouse.table("providers"), f"{work_dir}/raw")
-    files.sync(warehouse.table("feed_files"))
-    snapshots = materialize(files.snapshots().drop("as_sent"))
-    rejected_files(snapshots).write.mode("overwrite").parquet(f"{work_dir}/rejects")
+    files, raw = ProviderFiles(warehouse.table("providers")), RawFolder(spark, f"{work_dir}/raw")
+    files.sync(warehouse.table("feed_files"), raw)
+    with session_settings(spark, raw.reading_settings()):
+        snapshots = materialize(files.from_folder(raw).drop("as_sent"))
+    replace_partitions(rejected_files(snapshots), f"{work_dir}/rejects", ["provider"])
     entries = snapshot_entries(snapshots).select(*ENTRY_COLUMNS, date_of("millis").alias("date"))
     replace_partitions(entries, f"{work_dir}/entries", ["provider", "date"])
     return read_table(spark, f"{work_dir}/entries", entries.schema).select(*ENTRY_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.analytics.roads import RoadNetwork
 from kerbflow.operators.moves import find_moves, number_moves
+from kerbflow.operators.sizing import on_all_cores
 from kerbflow.operators.trips import attach_lines, attach_routes, classify, measure, within_fence
 from kerbflow.operators.zones import ZoneIndex, index_zones
 from kerbflow.session import run_together
@@ -34,7 +35,7 @@ class Warehouse:
 
     def snapshots(self) -> DataFrame:
         """The collector's stored files, judged and unpacked."""
-        return parse_snapshots(self.table("feed_files"), self.table("providers"))
+        return parse_snapshots(on_all_cores(self.table("feed_files")), self.table("providers"))
 
     def entries(self) -> DataFrame:
         """The vehicles listed in the collector's good files."""

@@ -13,14 +13,14 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Snapshot files are tiny, so a task should take many of them.
-    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# On one machine with little data, time goes into fresh memory pages and compiled code.
+# On one machine with little data, time goes into idle cores, fresh memory and compiling code.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.driver.extraJavaOptions": (
@@ -28,7 +28,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
-_settings_lock = threading.RLock()
+# Per session and overridden setting: its original value and the number of open blocks.
+_overrides: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+_overrides_lock = threading.Lock()
 
 
 def build_session(
@@ -45,19 +47,27 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a short `with` block, then put the caller's values back."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
+    """Apply SQL settings inside a `with` block, then put the caller's values back.
+
+    Blocks in several threads may overlap; the last to end restores what the first one found.
+    """
+    with _overrides_lock:
+        for name, value in settings.items():
+            original, blocks = _overrides.get((spark, name), (spark.conf.get(name, None), 0))
+            _overrides[spark, name] = (original, blocks + 1)
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for name in settings:
+                original, blocks = _overrides.pop((spark, name))
+                if blocks > 1:
+                    _overrides[spark, name] = (original, blocks - 1)
+                elif original is None:
                     spark.conf.unset(name)
                 else:
-                    spark.conf.set(name, value)
+                    spark.conf.set(name, original)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

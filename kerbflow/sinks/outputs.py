@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from kerbflow import storage
+from kerbflow.sinks.tables import partition_replacer
 
 # A FeatureCollection is a single document, so the features in one are bounded.
 FEATURES_PER_FILE = 10_000
@@ -68,8 +69,8 @@ def positions(line: Column | str) -> Column:
     )
 
 
-def write_line_layer(lines: DataFrame, count: int, folder: str, name: str) -> None:
-    """Replace `folder/name` by a layer of `count` lines that belongs to no single provider.
+def write_line_layer(lines: DataFrame, count: int, root: str, name: str) -> None:
+    """Write a layer of `count` lines that belongs to no single provider to `ROOT/output=NAME/`.
 
     `coordinates` is the geometry, and every other column a property.
     """
@@ -78,7 +79,8 @@ def write_line_layer(lines: DataFrame, count: int, folder: str, name: str) -> No
         collections = _feature_collections(lines, [], file_no, None)
     else:
         collections = _empty_collections(lines.sparkSession.range(1, numPartitions=1).drop("id"))
-    collections.write.mode("overwrite").options(**_ONE_DOCUMENT_PER_FILE).json(f"{folder}/{name}")
+    writer = partition_replacer(_addressed(collections, name), "output")
+    writer.options(**_ONE_DOCUMENT_PER_FILE).json(root)
 
 
 def _empty_collections(owners: DataFrame, crs: str | None = None) -> DataFrame:
@@ -101,21 +103,23 @@ class OutputFolder:
     def write_csv(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Write each provider's rows in the given order."""
         meter = Observation()
-        ordered = self._addressed(_times_as_text(rows), name).orderBy("provider", "output", *order)
-        self._writer(_noting_providers(ordered, meter)).csv(self.root, header=True, **_CSV_DIALECT)
+        ordered = _addressed(_times_as_text(rows), name).orderBy("provider", "output", *order)
+        _provider_writer(_noting_providers(ordered, meter)).csv(
+            self.root, header=True, **_CSV_DIALECT
+        )
         if (others := self._without_rows(name, meter)) is not None:
             header = others.withColumns({c: F.lit(c) for c in rows.drop("provider").columns})
-            self._writer(header).csv(self.root, **_CSV_DIALECT)
+            _provider_writer(header).csv(self.root, **_CSV_DIALECT)
 
     def write_lines(self, name: str, lines: DataFrame, crs: str | None = None) -> None:
         """Write one LineString per trip, from `coordinates`; the other columns are properties."""
         meter = Observation()
         file_no = F.floor(F.col("trip_id") / FEATURES_PER_FILE)
-        collections = self._addressed(_feature_collections(lines, ["provider"], file_no, crs), name)
-        writer = self._writer(_noting_providers(collections, meter))
+        collections = _addressed(_feature_collections(lines, ["provider"], file_no, crs), name)
+        writer = _provider_writer(_noting_providers(collections, meter))
         writer.options(**_ONE_DOCUMENT_PER_FILE).json(self.root)
         if (others := self._without_rows(name, meter)) is not None:
-            self._writer(_empty_collections(others, crs)).json(self.root)
+            _provider_writer(_empty_collections(others, crs)).json(self.root)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """Read back the rows given to `write_csv`, which had this schema."""
@@ -145,15 +149,6 @@ class OutputFolder:
     def _pattern(self, name: str) -> str:
         return f"{self.root}/provider=*/output={name}"
 
-    @staticmethod
-    def _addressed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn("output", F.lit(name))
-
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        return writer.partitionBy("provider", "output")
-
     def _without_rows(self, name: str, meter: Observation) -> DataFrame | None:
         """One addressed row for each provider that is owed this output and didn't get any."""
         owed = self.providers
@@ -164,7 +159,15 @@ class OutputFolder:
         if not others:
             return None
         names = self.spark.range(1).select(F.explode(F.lit(others)).alias("provider"))
-        return self._addressed(names, name)
+        return _addressed(names, name)
+
+
+def _addressed(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn("output", F.lit(name))
+
+
+def _provider_writer(rows: DataFrame) -> DataFrameWriter:
+    return partition_replacer(rows, "provider", "output")
 
 
 def _noting_providers(rows: DataFrame, meter: Observation) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,13 +11,18 @@ from kerbflow import storage
 from kerbflow.operators.ranking import first_per_group
 
 
+def partition_replacer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that replaces the partitions that `rows` fall in and leaves all else alone."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*partition_by)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write `rows` over the partitions that they fall in and leave all others alone.
+    """Write `rows` as Parquet over the partitions that they fall in.
 
     Rebalancing gives small partitions one file each and spreads large ones over many tasks.
     """
-    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    partition_replacer(rows.hint("rebalance", *partition_by), *partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -45,8 +50,7 @@ class KeyedTable:
         if storage.exists(self.spark, f"{self.path}/rows/_SUCCESS"):
             return
         first_rows = rows.withColumn("deleted", F.lit(False)).hint("rebalance", *self.partition_by)
-        writer = first_rows.write.mode("overwrite").partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/rows")
+        first_rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/rows")
 
     def read(self) -> DataFrame:
         """The table's current rows."""

@@ -3,9 +3,6 @@
 Each combines rows before the shuffle, so an id with a flood of rows burdens no single task.
 """
 
-from collections.abc import Mapping
-from typing import ClassVar
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -103,14 +100,14 @@ class ZoneSupplyJob(StreamJob):
 class DeploymentsJob(StreamJob):
     """Appends each unbroken spell of a vehicle in the feed once it has ended."""
 
-    settings: ClassVar[Mapping[str, str]] = {
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-    }
-
     def __init__(self, sightings: Feed, folder: str, longest_gap_ms: int = 2 * HOUR_MS) -> None:
         super().__init__(sightings.spark, folder)
         self._sightings, self._longest_gap_ms = sightings, longest_gap_ms
 
+    def settings(self) -> dict[str, str]:
+        before_shuffle = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+        return {**super().settings(), before_shuffle: "true"}
+
     def writer(self) -> DataStreamWriter:
         spell = F.session_window("event_time", f"{self._longest_gap_ms} milliseconds")
         spells = (

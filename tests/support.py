@@ -1,9 +1,7 @@
 """Helpers shared by the tests."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -96,7 +94,5 @@ def observed(spark: SparkSession, *rows: tuple) -> DataFrame:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """The plan as `explain` prints it; after an action on `rows`, the one that ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    """The plan as text; after an action on `rows`, the one that ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()

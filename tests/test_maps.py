@@ -86,7 +86,7 @@ def test_any_event_can_be_extracted_as_a_layer(spark, odd_dir, tmp_path):
     north, east = odd_city.place(2.75, 8.5)
     parade = Event(datetime(2023, 3, 12), datetime(2023, 3, 13), Box(west, south, east, north))
     chosen = maps.event_routes(spark, odd_dir, str(tmp_path), parade)
-    (part,) = (tmp_path / "event_routes").glob("part-*")
+    (part,) = (tmp_path / "output=event_routes").glob("part-*")
     features = [feature["properties"] for feature in json.loads(part.read_text())["features"]]
     assert [(f["provider"], f["trip_id"]) for f in features] == rows_of(
         chosen, "provider", "trip_id"

@@ -95,9 +95,10 @@ def test_any_job_can_be_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys)
 
 def test_files_beyond_the_limit_are_never_opened(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, odd_dir)
-    files = ProviderFiles(warehouse.table("providers"), str(tmp_path), ["brisko", "dovvle"])
-    files.sync(warehouse.table("feed_files"))
-    snapshots = files.snapshots(limit=4)
+    files = ProviderFiles(warehouse.table("providers"), ["brisko", "dovvle"])
+    store, raw = warehouse.table("feed_files"), RawFolder(spark, str(tmp_path))
+    files.sync(store, raw)
+    snapshots = files.from_folder(raw, limit=4)
     expected = []
     for folder in ("met-brisko-bikes/bikes", "met-dovvle-scooters/scooters"):
         held = sorted((tmp_path / folder).glob("*.json"))
@@ -105,7 +106,9 @@ def test_files_beyond_the_limit_are_never_opened(spark, odd_dir, tmp_path):
         for path in held[4:]:
             path.unlink()
     assert ("met-brisko-bikes/bikes/odd_0.json",) in expected
-    assert [row[:1] for row in rows_of(snapshots, "file_path", "status")] == expected
+    verdicts = rows_of(snapshots, "file_path", "status")
+    assert [row[:1] for row in verdicts] == expected
+    assert rows_of(files.from_store(store, limit=4), "file_path", "status") == verdicts
 
 
 def test_a_sync_copies_what_is_missing_and_nothing_outside_its_folders(spark, tmp_path):

@@ -98,7 +98,7 @@ def test_line_layers_are_bounded_feature_collections(spark, tmp_path):
 
     for count in (3, 0):
         write_line_layer(lines.limit(count), count, str(tmp_path), "shared")
-        (part,) = parts(tmp_path / "shared")
+        (part,) = parts(tmp_path / "output=shared")
         assert len(json.loads(part.read_text())["features"]) == count
 
 
