@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import HOUR_MS, MINUTE_MS, date_of, period_no, timestamp_of
 from kerbflow.functions.text import is_numeric_id
 from kerbflow.operators.moves import to_endpoints
-from kerbflow.operators.timelines import Timeline, with_neighbours, with_running_total
+from kerbflow.operators.timelines import (
+    Timeline,
+    split_crowded_days,
+    with_neighbours,
+    with_running_total,
+)
 from kerbflow.sources.sightings import VEHICLE, is_late
 from kerbflow.storage import materialize
 
@@ -36,7 +41,8 @@ def outages(
         .agg(F.sum(under_way).alias("change"))
     )
     polls = poll_sizes(observations).join(changes, ["provider", "millis"], "left")
-    polls = with_running_total(materialize(polls.fillna(0)), _POLLS, "change", "moves_across")
+    polls = split_crowded_days(materialize(polls.fillna(0)), _POLLS)
+    polls = with_running_total(polls, _POLLS, "change", "moves_across")
     gap = F.col("next_millis") - F.col("millis")
     return with_neighbours(polls, _POLLS, keep=gap > longest_gap_ms).select(
         "provider",

@@ -103,32 +103,44 @@ def nearest_rivals(
     max_metres: float = 500,
     max_age_ms: int = 5 * MINUTE_MS,
 ) -> DataFrame:
-    """For each ride, the closest rentable vehicle of another provider seen just before it began."""
-    key = ["provider", "trip_id"]
+    """For each ride, the closest rentable vehicle of another provider seen just before it began.
+
+    Time is cut into slots as long as a ride looks back, so a ride sees the end of one slot and the
+    start of the next. Of all sightings at one spot, only a slot's first and last can then matter.
+    """
+    departure = ["millis_start", "provider", "lat", "lon"]
     rides = materialize(
-        trips.where(of_type("trip")).selectExpr(
-            *key, "millis_start", "lat_start AS lat", "lon_start AS lon"
-        )
+        trips.where(of_type("trip"))
+        .withColumnsRenamed({"lat_start": "lat", "lon_start": "lon"})
+        .select(*departure, "trip_id")
     )
     start = F.col("millis_start")
-    slots = F.sequence(period_no(start - max_age_ms, max_age_ms), period_no(start, max_age_ms))
-    on_offer = observations.where("located AND available").select(
-        F.col("sighting_id").alias("site_id"),
-        F.col("lat").alias("site_lat"),
-        F.col("lon").alias("site_lon"),
-        F.col("provider").alias("rival"),
-        "millis",
-        period_no("millis", max_age_ms).alias("slot"),
+    slot = period_no(start, max_age_ms)
+    first_and_last = [
+        F.min_by(F.struct("sighting_id", "millis"), F.struct(sign * F.col("millis"), "sighting_id"))
+        for sign in (1, -1)
+    ]
+    on_offer = (
+        observations.where("located AND available")
+        .groupBy(
+            F.col("lat").alias("site_lat"),
+            F.col("lon").alias("site_lon"),
+            F.col("provider").alias("rival"),
+            period_no("millis", max_age_ms).alias("slot"),
+        )
+        .agg(F.array_distinct(F.array(*first_and_last)).alias("seen"))
+        .select("*", F.inline("seen").alias("site_id", "millis"))
+        .drop("seen")
     )
     in_time = F.col("millis").between(start - max_age_ms, start)
     rivals = nearest_site(
-        rides.withColumn("slot", F.explode(slots)),
+        rides.select(*departure).distinct().withColumn("slot", F.explode(F.array(slot - 1, slot))),
         on_offer,
-        key,
+        departure,
         max_metres,
         on=["slot"],
         eligible=in_time & (F.col("rival") != F.col("provider")),
     )
-    return rides.join(rivals, key, "left").selectExpr(
-        *key, "metres AS rival_m", "site_id AS rival_sighting_id"
+    return rides.join(materialize(rivals), departure, "left").selectExpr(
+        "provider", "trip_id", "metres AS rival_m", "site_id AS rival_sighting_id"
     )

@@ -22,13 +22,12 @@ from kerbflow.sources.sightings import VEHICLE
 from kerbflow.storage import materialize, store
 
 TOP_SPEED_M_PER_S = 12
-# The usual distance of a position from its street; streets are considered up to five times that.
-POSITION_ERROR_M = 40
+# The usual distance of a position from its street; streets are considered up to three times that.
+POSITION_ERROR_M = 70
 # The usual difference between a hop's length by road and in a straight line.
 DETOUR_M = 150
-# The cost of letting the match jump where no road connects two positions.
-_JUMP_COST = 1_000
 
+_FIX = ("millis", "lat", "lon")
 _RIDE = [*VEHICLE, "ride_millis"]
 _HOP = [*_RIDE, "millis_end"]
 
@@ -47,14 +46,18 @@ def listed_rides(observations: DataFrame) -> DataFrame:
         .where(end - start < SHORTEST_RIDE_MS)
         .where(metres.between(SHORTEST_LEG_M, (end - start) / SECOND_MS * TOP_SPEED_M_PER_S))
     )
-    continues = F.col("prev_millis_end").eqNullSafe(start)
+    # Place and time must both carry over, which an id shared by many units rarely manages.
+    hops = hops.withColumns(
+        {role: F.struct(*(F.col(f"{c}_{role}").alias(c) for c in _FIX)) for role in ROLES}
+    )
+    continues = F.expr("prev_end <=> start")
     timeline = Timeline(VEHICLE, "millis_start")
     chained = with_neighbours(
-        hops, timeline, ["millis_end"], keep=continues | (F.col("next_millis_start") == end)
+        hops, timeline, ["end"], ["start"], keep=continues | F.expr("end = next_start")
     )
     same_day = timeline.window(period_no(start, DAY_MS))
     began = F.coalesce(F.max(F.when(~continues, start)).over(same_day), F.min(start).over(same_day))
-    return chained.withColumn("ride_millis", began)
+    return chained.withColumn("ride_millis", began).select(*_HOP, "millis_start", "hop_m", *ENDS)
 
 
 def match_rides(
@@ -66,10 +69,12 @@ def match_rides(
     """One row per ride and street (`src`, `dst`) on its likeliest way, in the order of `pos`.
 
     `network` holds one profile. `reached_by` is the first sighting on or after the street, and
-    `offset_m` the distance of that sighting from the street it was matched to.
+    `offset_m` the distance of that sighting from the street it was matched to. A hop that can't be
+    matched, because no street is near or none leads on, gives one row without a street.
     """
+    hops = materialize(hops)
     fixes = to_endpoints(hops, [*_HOP, "millis_start", "hop_m"], ["lat", "lon"])
-    spots = materialize(_nearby_spots(fixes, network, 5 * position_error_m))
+    spots = materialize(_nearby_spots(fixes, network, 3 * position_error_m))
     steps = _possible_steps(spots, network)
     first_misfit = F.when(F.col("millis_start") == F.col("ride_millis"), F.col("start.offset_m"))
     misfit = F.pow(F.zeroifnull(first_misfit), 2) + F.pow("end.offset_m", 2)
@@ -91,7 +96,20 @@ def match_rides(
         .select(*_RIDE, F.inline(F.transform("picks", lambda pick: F.col("steps")[pick])))
         .withColumns({"origin": F.col("start.dst"), "destination": F.col("end.src")})
     )
-    return _as_streets(chosen, network)
+    in_order = Window.partitionBy(*_RIDE).orderBy("millis_end", "in_hop")
+    unmatched = hops.select(*_HOP).join(chosen, _HOP, "left_anti")
+    return (
+        _streets_taken(chosen, network)
+        .unionByName(unmatched, allowMissingColumns=True)
+        .select(
+            *VEHICLE,
+            timestamp_of("ride_millis").alias("ride_start"),
+            (F.row_number().over(in_order) - 1).alias("pos"),
+            "street.*",
+            timestamp_of("millis_end").alias("reached_by"),
+            "offset_m",
+        )
+    )
 
 
 def _nearby_spots(fixes: DataFrame, network: RoadNetwork, radius_m: float) -> DataFrame:
@@ -154,7 +172,7 @@ def _possible_steps(spots: DataFrame, network: RoadNetwork) -> DataFrame:
     )
 
 
-def _as_streets(chosen: DataFrame, network: RoadNetwork) -> DataFrame:
+def _streets_taken(chosen: DataFrame, network: RoadNetwork) -> DataFrame:
     in_order = Window.partitionBy(*_RIDE).orderBy("millis_end")
     start, end = map(F.col, ROLES)
     # A hop's first street is the last one of the hop before, unless the match begins or jumps here.
@@ -164,12 +182,4 @@ def _as_streets(chosen: DataFrame, network: RoadNetwork) -> DataFrame:
         chosen.join(network.between(chosen, with_nodes=True), NODE_PAIR, "left")
         .withColumn("streets", F.flatten(F.array_compact(F.array(opening, onward))))
         .select(*_HOP, "offset_m", F.posexplode("streets").alias("in_hop", "street"))
-        .select(
-            *VEHICLE,
-            timestamp_of("ride_millis").alias("ride_start"),
-            (F.row_number().over(in_order.orderBy("millis_end", "in_hop")) - 1).alias("pos"),
-            "street.*",
-            timestamp_of("millis_end").alias("reached_by"),
-            "offset_m",
-        )
     )

@@ -61,9 +61,8 @@ class RoadNetwork:
 
     def snap(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """Per point and profile, the nearest `node_id` and its distance `snap_m`, if in reach."""
-        sites = self.corners().selectExpr(
-            "profile", "node_id AS site_id", "lat AS site_lat", "lon AS site_lon"
-        )
+        spots = self.corners().groupBy("profile", "lat", "lon").agg(F.min("node_id"))
+        sites = spots.toDF("profile", "site_lat", "site_lon", "site_id")
         key = [*key, "profile"]
         nearest = nearest_site(self._per_profile(points), sites, key, self._max_snap_m, ["profile"])
         return nearest.selectExpr(*key, "site_id AS node_id", "metres AS snap_m")

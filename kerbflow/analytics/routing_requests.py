@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.errors import UsageError
 from kerbflow.functions.text import coordinate_text
 from kerbflow.sources.router_replies import ENDS, PROFILES, current_details, current_tracks
 
@@ -15,7 +16,7 @@ REQUEST_TYPES = ["json", "gpx"]
 def request_urls(trips: DataFrame, base_url: str = LOCAL_ROUTER, profile: str = "car") -> DataFrame:
     """Two addresses per trip: one for its distance and time, and one for its track."""
     if profile not in PROFILES:
-        raise ValueError(f"Unknown profile {profile!r}; choose from {', '.join(PROFILES)}.")
+        raise UsageError(f"Unknown profile {profile!r}; choose from {', '.join(PROFILES)}.")
     ends = [coordinate_text(F.col(name)) for name in ENDS]
     query = F.format_string(_QUERY, *ends, "req_type", F.lit(profile))
     return trips.withColumn("req_type", F.explode(F.lit(REQUEST_TYPES))).select(

@@ -5,12 +5,13 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from kerbflow.errors import UsageError
 from kerbflow.plans.catalog import JOBS
 from kerbflow.plans.provider_job import TEST_FILES, JobOptions, run_providers
 from kerbflow.plans.warehouse import Warehouse
 from kerbflow.session import build_session
-from kerbflow.sources.provider_files import UnknownProviderError
 from kerbflow.sources.router_replies import PROFILES
+from kerbflow.storage import exists
 
 _SWITCHES = {
     "detect_charging": "label trips over which the battery rose as charges",
@@ -25,6 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--data", required=True, help="the folder of input tables")
     shared.add_argument("--out", required=True, help="the folder for the results")
     shared.add_argument("--master", help="a Spark master, if spark-submit doesn't give one")
+    shared.add_argument("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
 
     parser = argparse.ArgumentParser(prog="kerbflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -45,6 +47,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(arguments: argparse.Namespace) -> None:
+    if arguments.command == "run" and arguments.sync and not arguments.raw:
+        raise UsageError("--sync needs --raw, the folder to copy the files to.")
+    settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
+    spark = build_session(arguments.master, settings)
+    if arguments.command == "job":
+        target = f"{arguments.out}/{arguments.name}"
+        if exists(spark, target):
+            raise UsageError(f"{target} exists already.")
+        JOBS[arguments.name](spark, arguments.data).write.parquet(target)
+    else:
+        options = JobOptions(
+            extra_fields=tuple(arguments.extra_field),
+            **{name: getattr(arguments, name) for name in ("sync", "test", "profile", *_SWITCHES)},
+        )
+        warehouse = Warehouse(spark, arguments.data)
+        run_providers(warehouse, arguments.raw, arguments.out, arguments.provider, options)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
@@ -53,21 +74,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
-
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerbflow").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
-    if arguments.command == "job":
-        result = JOBS[arguments.name](spark, arguments.data)
-        result.write.parquet(f"{arguments.out}/{arguments.name}")
-        return
-
-    options = JobOptions(
-        extra_fields=tuple(arguments.extra_field),
-        **{name: getattr(arguments, name) for name in ("sync", "test", "profile", *_SWITCHES)},
-    )
-    warehouse = Warehouse(spark, arguments.data)
     try:
-        run_providers(warehouse, arguments.raw, arguments.out, arguments.provider, options)
-    except UnknownProviderError as error:
+        _run(arguments)
+    except UsageError as error:
         parser.error(str(error))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kerbflow.analytics.vehicles import SHORTEST_LEG_M
 from kerbflow.functions.clock import DAY_MS, SECOND_MS, period_no
 from kerbflow.functions.geo import great_circle_metres
-from kerbflow.operators.timelines import Timeline, with_neighbours
+from kerbflow.operators.moves import TRIP_HISTORY, trip_histories
+from kerbflow.operators.timelines import with_neighbours
 from kerbflow.operators.trips import LONGEST_RIDE_MS, of_type, was_charged
 from kerbflow.sources.sightings import VEHICLE
 from kerbflow.storage import materialize
@@ -70,8 +71,8 @@ def score_trips(measured_trips: DataFrame, observations: DataFrame) -> DataFrame
         .where(F.col("rides") >= _LEAST_RIDES_FOR_NORM)
     )
     chained = with_neighbours(
-        trips,
-        Timeline(VEHICLE, "millis_start"),
+        trip_histories(trips),
+        TRIP_HISTORY,
         previous=["millis_end", "lat_start", "lon_start", "type"],
         following=["lat_end", "lon_end", "type"],
     )

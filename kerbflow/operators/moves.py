@@ -16,7 +16,9 @@ from kerbflow.operators.timelines import Timeline, split_crowded_days, with_neig
 from kerbflow.sources.sightings import VEHICLE
 
 VEHICLE_HISTORY = Timeline(VEHICLE, "millis", "seq")
+TRIP_HISTORY = Timeline(VEHICLE, "millis_start")
 ROLES = ("start", "end")
+TRIPS_PER_BLOCK = 50_000
 
 
 def has_moved(neighbour: str = "prev") -> Column:
@@ -63,6 +65,11 @@ def number_moves(moves: DataFrame) -> DataFrame:
     return number_rows(moves, "provider", order, "trip_id")
 
 
+def trip_histories(numbered_moves: DataFrame) -> DataFrame:
+    """Cut numbered moves into blocks. Their ids follow each vehicle's time, so ranges of ids do."""
+    return numbered_moves.withColumn("block", F.floor(F.col("trip_id") / TRIPS_PER_BLOCK))
+
+
 def flag_movements(observations: DataFrame) -> DataFrame:
     """Mark each observation with `is_start`, `is_end` and a `role`, in which 'end' prevails."""
     position = ["lat", "lon"]

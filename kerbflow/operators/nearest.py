@@ -37,13 +37,9 @@ def nearest_site(
 
     Where sites are dense, a wide search would pair each point with thousands of them. So the search
     starts narrow and widens only for the points that found nothing, which keeps it exact.
+    No radius parts sites at the very same spot, so the caller should have thinned those out.
     """
-    distinct_by = [name for name in sites.columns if name != "site_id"]
-    sites = materialize(
-        sites.groupBy(*distinct_by)
-        .agg(F.min("site_id").alias("site_id"))
-        .withColumns(_place("_site_", F.col("site_lat"), F.col("site_lon")))
-    )
+    sites = materialize(sites.withColumns(_place("_site_", F.col("site_lat"), F.col("site_lon"))))
     crowding, site_count = (
         _in_cells(sites, max_metres)
         .groupBy(*on, *_CELL)

@@ -17,10 +17,15 @@ def join_side(rows: DataFrame, at_most: int, limit: int = BROADCAST_ROWS) -> Dat
     return F.broadcast(rows) if at_most <= limit else rows.hint("merge")
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and tables that `rows` are computed from. Runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate, which follows the size of the files read, is small."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) < SMALL_INPUT_BYTES
+    """Whether everything that `rows` are computed from is small."""
+    return input_bytes(rows) < SMALL_INPUT_BYTES
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

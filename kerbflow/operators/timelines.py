@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import DAY_MS, period_no
 from kerbflow.functions.evaluation import evaluated_once
-from kerbflow.operators.sizing import is_small, join_side
+from kerbflow.operators.sizing import input_bytes, is_small, join_side
 from kerbflow.storage import store
 
-# The rows that a block should hold at most, give or take sampling error.
-BLOCK_ROWS = 1_000_000
+# The rows that a block should hold at most: one per kilobyte of input, within these limits.
+BLOCK_ROWS = (100_000, 4_000_000)
 _SAMPLES_PER_BLOCK = 32
 _BROADCAST_CUTS = 4_000_000
 
@@ -64,7 +64,7 @@ def split_crowded_days(
     by_day = _with_blocks(rows, timeline)
     if block_rows is None and is_small(rows):
         return by_day
-    block_rows = block_rows or BLOCK_ROWS
+    block_rows = block_rows or min(max(input_bytes(rows) // 1000, BLOCK_ROWS[0]), BLOCK_ROWS[1])
     stride = max(block_rows // _SAMPLES_PER_BLOCK, 1)
     day = [*timeline.keys, "block"]
     position = F.struct(*timeline.order)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, duration_text
 from kerbflow.functions.geodesic import with_geodesic
 from kerbflow.functions.text import battery_percent
+from kerbflow.operators.lookup import look_up
 from kerbflow.operators.moves import ROLES
 from kerbflow.operators.zones import ZoneIndex
 from kerbflow.sources.router_replies import ENDS, current_replies, with_details, with_tracks
@@ -37,6 +38,7 @@ TRIP_COLUMNS = (
     "time",
     "speed_mph",
 )
+_TRIP_IDENTITY = ("bike_id", "millis_start")
 
 
 def of_type(*types: str) -> Column:
@@ -91,15 +93,15 @@ def _replies(responses: DataFrame, req_type: str, profile: str) -> DataFrame:
 
 def attach_routes(trips: DataFrame, responses: DataFrame, profile: str = "car") -> DataFrame:
     """Add `route_m` and `time` from the router's reply for exactly each trip's ends, if any."""
-    answered = trips.join(_replies(responses, "json", profile), list(ENDS), "left")
+    answered = look_up(trips, _replies(responses, "json", profile), ENDS, _TRIP_IDENTITY, "left")
     return with_details(answered).withColumnRenamed("distance", "route_m")
 
 
 def attach_lines(trips: DataFrame, responses: DataFrame, profile: str = "car") -> DataFrame:
     """Keep the trips whose track has at least two points, and add it as `line`."""
     # Tracks are many times larger than their files suggest, so they are never broadcast.
-    answered = trips.join(_replies(responses, "gpx", profile).hint("merge"), list(ENDS))
-    return with_tracks(answered).where(F.size("line") >= 2)
+    tracks = _replies(responses, "gpx", profile).hint("merge")
+    return with_tracks(look_up(trips, tracks, ENDS, _TRIP_IDENTITY)).where(F.size("line") >= 2)
 
 
 def measure(routed_trips: DataFrame, fill_unrouted: bool = False) -> DataFrame:

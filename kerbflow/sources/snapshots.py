@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.errors import UsageError
 from kerbflow.functions.clock import epoch_millis, timestamp_of
 from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.functions.text import decimal_number, flag
@@ -122,13 +123,13 @@ def entry_observations(entries: DataFrame, extra_fields: Sequence[str] = ()) ->
 
     A nested field like `rental_uris.web` becomes the column `rental_uris_web`.
     """
-    extras = {
-        extra_column(name): F.try_variant_get("as_sent", f"$.{name}", "string")
-        for name in extra_fields
-    }
-    return entries.where(F.col("bike_id").isNotNull()).withColumns(
-        {"seq": F.struct("file_path", "pos"), **extras}
-    )
+    observations = entries.dropna(subset="bike_id").withColumn("seq", F.struct("file_path", "pos"))
+    for field in extra_fields:
+        if extra_column(field) in observations.columns:
+            raise UsageError(f"The field {field!r} is read already and can't be an extra one.")
+        value = F.try_variant_get("as_sent", f"$.{field}", "string")
+        observations = observations.withColumn(extra_column(field), value)
+    return observations
 
 
 def extra_column(field: str) -> str:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from kerbflow.operators import sizing, timelines
+from kerbflow.operators import lookup, moves, sizing, timelines
 from kerbflow.plans.catalog import JOBS
 from tests.support import assert_same_rows, physical_plan, stated
 
@@ -46,8 +46,12 @@ def test_clean_trips_scan_the_needed_sightings_once_and_stay_in_the_jvm(plans_of
     assert not FORBIDDEN.search(plans) and "Python" not in plans and "Arrow" not in plans
 
 
-@pytest.mark.parametrize("name", ["infer_trips", "movement_flags", "geofence_excursions"])
-def test_results_stay_the_same_when_days_count_as_crowded(spark, odd_dir, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name", ["movement_flags", "geofence_excursions", "feed_outages", "charge_cycles"]
+)
+def test_results_stay_the_same_when_most_keys_count_as_crowded(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(timelines, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(timelines, "BLOCK_ROWS", (5, 5))
+    monkeypatch.setattr(moves, "TRIPS_PER_BLOCK", 3)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 1)
     assert_same_rows(JOBS[name](spark, odd_dir).toArrow(), stated(name, odd_dir))

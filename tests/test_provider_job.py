@@ -49,11 +49,22 @@ def run(spark, odd_dir, tmp_path):
     return command
 
 
-def test_an_unknown_provider_is_refused_before_anything_is_written(run, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [
+        (["-p", "nobody", "--sync"], "Unknown provider 'nobody'"),
+        (["-p", "brisko"], "no raw folder"),
+        (["--sync", "--raw", ""], "--sync needs --raw"),
+        (["--sync", "--extra-field", "lat"], "'lat' is read already"),
+    ],
+)
+def test_mistakes_are_refused_before_anything_is_published(
+    run, tmp_path, capsys, options, complaint
+):
     with pytest.raises(SystemExit):
-        run("-p", "nobody", "--sync")
-    assert "Unknown provider 'nobody'" in capsys.readouterr().err
-    assert not list(tmp_path.iterdir())
+        run(*options)
+    assert complaint in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
 
 
 def test_each_provider_gets_all_outputs_and_a_rerun_touches_no_other(run, tmp_path):

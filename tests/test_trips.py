@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.analytics.reports import origin_destination, vehicle_summary
 from kerbflow.analytics.routing_requests import request_urls
 from kerbflow.functions.geodesic import with_geodesic
+from kerbflow.operators.lookup import look_up
 from kerbflow.operators.moves import find_moves, from_endpoints, number_moves, to_endpoints
 from kerbflow.operators.trips import attach_routes, classify, measure
 from kerbflow.plans.trips import stage_counts
@@ -112,7 +113,7 @@ def test_distance_and_speed(spark, seconds, route_m, fill, feet, mph):
 def test_a_route_that_most_trips_share_is_joined_in_several_tasks(spark):
     ends = ["0D AS lon_start", "0D AS lat_end", "0D AS lon_end"]
     trips = spark.range(0, 200_000, 1, 8).selectExpr(
-        "id", "IF(id % 3 > 0, 1D, id) AS lat_start", *ends
+        "'v' AS bike_id", "id AS millis_start", "IF(id % 3 > 0, 1D, id) AS lat_start", *ends
     )
     responses = spark.range(5_000).selectExpr(
         "id AS response_id",
@@ -134,6 +135,17 @@ def test_a_route_that_most_trips_share_is_joined_in_several_tasks(spark):
     assert "skew=true" in physical_plan(routed)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_a_crowded_key_and_changes_no_row(spark, how):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 > 0, -(id % 3), id) AS key")
+    table = spark.range(-1, 900).selectExpr("id AS key", "id * 2 AS value")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = look_up(rows, table, ["key"], ["id"], how, rows_per_salt=500)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1))
+        assert max(crowded for _, crowded in tasks.collect()) < 4_000
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
 def test_shares_leave_out_unlabelled_ends(spark):
     pairs = [("p", "X", "X"), *[("p", "X", "Y")] * 3, ("p", "X", None)]
     trips = frame(spark, pairs, "provider string, ward_start string, ward_end string")
