@@ -2,12 +2,20 @@
 
 from itertools import combinations_with_replacement
 
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import HOUR_MS, date_of, period_no, timestamp_of
-from kerbflow.models.fitting import linear_predictor, weekly_cycle
+from kerbflow.functions.clock import (
+    DAY_MS,
+    HOUR_MS,
+    date_of,
+    day_of_week,
+    hour_of_day,
+    period_no,
+    timestamp_of,
+)
+from kerbflow.models.fitting import linear_predictor
 from kerbflow.operators.trips import of_type
 from kerbflow.sources.weather import MEASURES
 from kerbflow.storage import store
@@ -15,8 +23,10 @@ from kerbflow.storage import store
 _EFFECTS = {"wind_effect": "avg_wind", "rain_effect": "precipitation", "temp_effect": "max_temp"}
 # Measures whose correlation matrix has a smaller determinant are collinear but for rounding.
 _COLLINEAR = 1e-11
-# With fewer rides, a fitted course of the day would be noise.
-_LEAST_RIDES_TO_FIT = 100
+# A neighbourhood's hour counts with at most this many times the rides of a busy one.
+_SURGE_FACTOR = 3
+# The rides that the course of any day weighs, against those seen on one kind of day.
+_SMOOTHING_RIDES = 500
 
 
 def _determinant(m: list[list[str]]) -> str:
@@ -84,56 +94,86 @@ def forecast_pickups(
 ) -> DataFrame:
     """The `predicted` and `actual` rides from each neighbourhood in the hours from a cutoff on.
 
-    A Poisson regression gives the whole city's rides per hour, and each neighbourhood gets its past
-    share of them. Only rides that were over by the cutoff are learnt from.
+    A forecast is the day's total for the city, times the hour's past share of such a day, times the
+    neighbourhood's past share. Only rides that were over by the cutoff are learnt from, and one-off
+    surges count only up to a limit.
     """
     cutoff = cutoff_ms // HOUR_MS
-    hour, known, was_over = F.col("hour"), F.col("known"), F.col("millis_end") < cutoff_ms
+    hour, was_over = F.col("hour"), F.col("millis_end") < cutoff_ms
     counts = store(
         trips.where(of_type("trip") & F.col("neghbor_start").isNotNull())
         .withColumnRenamed("neghbor_start", "neghbor")
         .groupBy("neghbor", period_no("millis_start", HOUR_MS).alias("hour"))
         .agg(F.count("*").alias("actual"), F.count_if(was_over).alias("known")),
-        first_hour=F.least(F.min(hour), F.lit(cutoff - 1)),
-        known=F.zeroifnull(F.sum(known)),
+        first_hour=F.least(F.min(hour), F.lit(cutoff - 24)),
+        busy=F.expr("ifnull(percentile_approx(IF(known > 0, known, NULL), 0.99), 0)"),
     )
-    first_hour, rides = counts.figures["first_hour"] // 24 * 24, counts.figures["known"]
-    calendar = trips.sparkSession.range(first_hour, cutoff + hours).toDF("hour")
-    if rides < _LEAST_RIDES_TO_FIT:
-        city = calendar.withColumn("prediction", F.lit(rides / (cutoff - first_hour)))
-    else:
-        hourly = counts.rows.groupBy("hour").agg(F.sum(known).alias("label"))
-        city = _fit_city(calendar.join(hourly, "hour", "left").fillna(0), weather, cutoff)
+    rides = F.least("known", F.lit(_SURGE_FACTOR * counts.figures["busy"]))
+    past = store(counts.rows.where(hour < cutoff).withColumn("rides", rides), rides=F.sum("rides"))
+    total = past.figures["rides"] or 1
+    days = trips.sparkSession.range(counts.figures["first_hour"] // 24, (cutoff + hours) // 24 + 1)
+    predicted = F.col("day_total") * F.col("hour_share") * F.col("zone_share")
     return (
-        counts.rows.where(hour < cutoff)
-        .groupBy("neghbor")
-        .agg((F.sum(known) / max(rides, 1)).alias("share"))
-        .withColumn("hour", F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + hours - 1))))
-        .join(city, "hour")
+        past.rows.groupBy("neghbor")
+        .agg((F.sum("rides") / total).alias("zone_share"))
+        .withColumn("hour", F.expr(f"explode(sequence({cutoff}L, {cutoff + hours - 1}L))"))
+        .withColumns(_calendar())
+        .join(_day_totals(past.rows, days.toDF("day"), weather, cutoff // 24), "day")
+        .join(_hour_shares(past.rows, total), ["weekend", "hour_of_day"], "left")
         .join(counts.rows, ["neghbor", "hour"], "left")
         .select(
             "neghbor",
-            timestamp_of(hour.cast("bigint") * HOUR_MS).alias("hour"),
+            timestamp_of(hour * HOUR_MS).alias("hour"),
             F.zeroifnull("actual").alias("actual"),
-            (F.col("share") * F.col("prediction")).alias("predicted"),
+            F.zeroifnull(predicted).alias("predicted"),
         )
     )
 
 
-def _fit_city(hourly: DataFrame, weather: DataFrame, cutoff: int) -> DataFrame:
-    millis, is_past = F.col("hour") * HOUR_MS, F.col("hour") < cutoff
-    past = {name: F.when(is_past, F.col(name)) for name in MEASURES}
-    hours = store(
-        hourly.join(weather, date_of(millis) == F.col("date"), "left").hint("rebalance"),
-        **{name: F.array(F.min(v), F.avg(v), F.max(v)) for name, v in past.items()},
+def _calendar() -> dict[str, Column]:
+    millis = F.col("hour") * HOUR_MS
+    return {
+        "day": period_no(millis, DAY_MS),
+        "weekend": day_of_week(millis) > 5,
+        "hour_of_day": hour_of_day(millis),
+    }
+
+
+def _hour_shares(past: DataFrame, total: int) -> DataFrame:
+    """Each hour's share of a weekday and of a weekend day, drawn towards its share of any day."""
+    of_kind = F.sum("rides").over(Window.partitionBy("weekend"))
+    of_any_day = F.sum("rides").over(Window.partitionBy("hour_of_day")) / total
+    share = (F.col("rides") + _SMOOTHING_RIDES * of_any_day) / (of_kind + _SMOOTHING_RIDES)
+    return (
+        past.withColumns(_calendar())
+        .groupBy("weekend", "hour_of_day")
+        .agg(F.sum("rides").alias("rides"))
+        .select("weekend", "hour_of_day", share.alias("hour_share"))
+    )
+
+
+def _day_totals(past: DataFrame, days: DataFrame, weather: DataFrame, cutoff_day: int) -> DataFrame:
+    """The rides to expect on each day, by regressing their logarithm on weather and weekend."""
+    millis, is_past = F.col("day") * DAY_MS, F.col("day") < cutoff_day
+    daily = past.withColumns(_calendar()).groupBy("day").agg(F.log1p(F.sum("rides")).alias("label"))
+    seen = {name: F.when(is_past, F.col(name)) for name in MEASURES}
+    examples = store(
+        days.join(daily, "day", "left")
+        .fillna(0)
+        .join(weather, date_of(millis) == F.col("date"), "left"),
+        **{name: F.array(F.min(v), F.avg(v), F.max(v)) for name, v in seen.items()},
     )
     # Missing weather counts as usual, and unheard-of weather as the most extreme seen so far.
     conditions = {}
     for name in MEASURES:
-        low, usual, high = (F.lit(figure or 0.0) for figure in hours.figures[name])
+        low, usual, high = (F.lit(figure or 0.0) for figure in examples.figures[name])
         conditions[name] = F.least(F.greatest(F.coalesce(name, usual), low), high)
     conditions["precipitation"] = F.sqrt(F.abs(conditions["precipitation"]))
-    features = [*weekly_cycle(millis, 3), *conditions.values()]
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, maxIter=10, tol=1e-3)
-    log_rides = linear_predictor(regression, hours.rows.where(is_past), features)
-    return hours.rows.select("hour", F.exp(log_rides).alias("prediction"))
+    log_rides = linear_predictor(
+        LinearRegression(solver="normal", regParam=0.01),
+        examples.rows.where(is_past),
+        [day_of_week(millis) > 5, *conditions.values()],
+    )
+    return examples.rows.select(
+        "day", F.greatest(F.expm1(log_rides), F.lit(0.0)).alias("day_total")
+    )

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import millis_at
+from kerbflow.functions.clock import HOUR_MS, millis_at
 from kerbflow.functions.geodesic import with_geodesic
 from kerbflow.models import anomalies, hubs, ridership, rides
 from kerbflow.operators.moves import find_moves, number_moves
@@ -82,6 +82,27 @@ def test_the_forecast_beats_each_neighbourhood_s_mean(spark, city_dir, past_and_
     assert error <= 0.95 * naive
 
 
+def test_a_surge_and_the_future_leave_the_forecast_alone(spark):
+    cutoff_ms = 500 * HOUR_MS
+    weather = frame(spark, [], "date date, avg_wind double, precipitation double, max_temp double")
+
+    def mean_forecast(*surge_hours: int) -> float:
+        hours = spark.range(600)
+        for hour in surge_hours:
+            hours = hours.union(spark.range(100_000).select(F.lit(hour)))
+        rides = hours.selectExpr(
+            "'trip' AS type",
+            "'z' AS neghbor_start",
+            f"id * {HOUR_MS} AS millis_start",
+            "millis_start + 900000 AS millis_end",
+        )
+        forecast = ridership.forecast_pickups(rides, weather, cutoff_ms)
+        return forecast.agg(F.avg("predicted")).first()[0]
+
+    assert mean_forecast(550) == pytest.approx(mean_forecast())
+    assert mean_forecast(100) == pytest.approx(1, abs=0.02)
+
+
 def test_durations_beat_the_median(spark, city_dir, past_and_later):
     past, later = past_and_later
     scored = models.trip_duration_model(spark, city_dir).toPandas()
