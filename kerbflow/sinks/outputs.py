@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from kerbflow import storage
+from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.sinks.tables import partition_replacer
 
 # A FeatureCollection is a single document, so the features in one are bounded.
@@ -104,9 +105,8 @@ class OutputFolder:
         """Write each provider's rows in the given order."""
         meter = Observation()
         ordered = _addressed(_times_as_text(rows), name).orderBy("provider", "output", *order)
-        _provider_writer(_noting_providers(ordered, meter)).csv(
-            self.root, header=True, **_CSV_DIALECT
-        )
+        writer = _provider_writer(_noting_providers(ordered, meter))
+        writer.csv(self.root, header=True, **_CSV_DIALECT)
         if (others := self._without_rows(name, meter)) is not None:
             header = others.withColumns({c: F.lit(c) for c in rows.drop("provider").columns})
             _provider_writer(header).csv(self.root, **_CSV_DIALECT)
@@ -163,7 +163,9 @@ class OutputFolder:
 
 
 def _addressed(rows: DataFrame, name: str) -> DataFrame:
-    return rows.withColumn("output", F.lit(name))
+    # A plain constant would be dropped from a sort. The writer would then sort by folder once more,
+    # and that loses the rows' order as soon as it spills.
+    return rows.withColumn("output", evaluated_once(F.lit(name)))
 
 
 def _provider_writer(rows: DataFrame) -> DataFrameWriter:

@@ -17,6 +17,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # Sorts spill early, as they would on large data.
+            "spark.shuffle.spill.numElementsForceSpillThreshold": "5000",
             # A zone whose clocks jump within the data, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -53,8 +53,10 @@ def test_awkward_text_survives_in_csv(spark, tmp_path):
     ]
 
 
-def test_csv_parts_follow_each_other_in_order(spark, tmp_path):
-    rows = spark.range(90_000).selectExpr("IF(id % 9 = 0, 'a', 'b') AS provider", "hash(id) AS n")
+def test_csv_parts_follow_each_other_in_order_even_when_sorts_spill(spark, tmp_path):
+    rows = spark.range(90_000).selectExpr(
+        "get(array('a', 'b'), int(id % 9 > 0)) AS provider", "hash(id) AS n"
+    )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         OutputFolder(spark, str(tmp_path)).write_csv("numbers", rows, ["n"])
     files = parts(tmp_path / "provider=b")
