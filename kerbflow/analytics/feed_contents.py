@@ -6,19 +6,31 @@ from pyspark.sql import functions as F
 from kerbflow.operators.moves import find_moves, from_endpoints, number_moves, to_endpoints
 from kerbflow.sources.feed_fields import leaf_fields
 from kerbflow.sources.snapshots import KNOWN_FIELDS, entry_observations
+from kerbflow.storage import materialize
 
 
 def field_census(entries: DataFrame) -> DataFrame:
-    """Per provider and field: how often it is sent, null or quoted, and from when to when."""
+    """Per provider and field: how often it is sent, null or quoted, and from when to when.
+
+    Feeds send entries in few shapes, so entries are counted by shape and one of each is unfolded.
+    """
+    shapes = materialize(
+        entries.groupBy("provider", F.schema_of_variant("as_sent").alias("shape")).agg(
+            F.any_value("as_sent").alias("as_sent"),
+            F.count("*").alias("count"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )
     return (
-        leaf_fields(entries.select("provider", "timestamp", "as_sent"))
+        leaf_fields(shapes)
         .groupBy("provider", "field")
         .agg(
-            F.count("*").alias("entries"),
-            F.count_if(F.col("value").isNull()).alias("nulls"),
-            F.count_if("quoted").alias("quoted"),
-            F.min("timestamp").alias("first_seen"),
-            F.max("timestamp").alias("last_seen"),
+            F.sum("count").alias("entries"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS nulls"),
+            F.expr("sum(IF(quoted, count, 0)) AS quoted"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

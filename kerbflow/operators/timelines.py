@@ -143,47 +143,58 @@ def collapse_runs(
     equal, at most `max_gap_ms` lie between the two, and `opens_run` doesn't hold for it. The merged
     row is the run's first, with the `until` of its last and the totals of the never-null `sums`.
     """
-    window = timeline.window("_part")
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ended, leads = F.col("_ended"), F.col("_leads")
     breaks = [~F.col(name).eqNullSafe(F.col(f"_prev_{name}")) for name in same]
     if max_gap_ms is not None:
-        breaks.append(F.col(timeline.time) - ended > max_gap_ms)
-
-    scan = {
-        "_ended": F.lag(until).over(window),
+        breaks.append(F.col(timeline.time) - F.col(f"_prev_{until}") > max_gap_ms)
+    is_first = F.col(f"_prev_{until}").isNull()
+    # `_opens` marks rows known to begin a run. A part's first row leads one for the time being.
+    opens = F.col("_opens") | (~is_first & reduce(or_, breaks, F.lit(False)))
+    window = timeline.window("_part")
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    surroundings = {
         "_is_last": F.lead(until).over(window).isNull(),
-        **{f"_prev_{name}": F.lag(name).over(window) for name in same},
+        **{f"_prev_{name}": F.lag(name).over(window) for name in (until, *same)},
         **{f"_through_{name}": F.sum(name).over(so_far) for name in sums},
     }
-    opens = F.col("_opens") | (ended.isNotNull() & reduce(or_, breaks, F.lit(False)))
-    # Only rows that lead a run or end a part go on. Each tells the one before where its run ends.
-    reports = {
-        "_until": F.when(leads, ended).otherwise(F.col(until)),
+
+    blocked = _with_blocks(rows, timeline)
+    runs = blocked.withColumn("_opens", F.lit(False) if opens_run is None else opens_run)
+    # First every block is a part. Then each key's runs at the seams form one more part.
+    for part in (F.col("block"), F.when(~F.col("_at_seam"), F.col("block"))):
+        marked = (
+            runs.withColumn("_part", part)
+            .withColumns(surroundings)
+            .withColumns({"_opens": opens, "_is_first": is_first, "_leads": opens | is_first})
+        )
+        runs = _fold_into_leaders(marked, window, until, sums)
+    return runs.select(*blocked.columns)
+
+
+def _fold_into_leaders(
+    marked: DataFrame, window: WindowSpec, until: str, sums: Sequence[str]
+) -> DataFrame:
+    """Keep the row that leads each run, and give it the run's end and totals.
+
+    It learns them from the next leader or else from its part's last row, so no other row is needed.
+    """
+    leads = F.col("_leads")
+    for_run_before = {
+        "_until": F.when(leads, F.col(f"_prev_{until}")).otherwise(F.col(until)),
         **{f"_upto_{name}": F.expr(f"_through_{name} - IF(_leads, {name}, 0)") for name in sums},
     }
-    merged = {
+    whole_run = {
         until: F.coalesce(F.lead("_until").over(window), until),
-        "_at_seam": ended.isNull() | ~F.lead(leads, default=False).over(window),
+        "_at_seam": F.col("_is_first") | ~F.lead(leads, default=False).over(window),
     }
     for name in sums:
         at_end = F.coalesce(F.lead(f"_upto_{name}").over(window), f"_through_{name}")
-        merged[name] = at_end - F.col(f"_upto_{name}")
-
-    runs = _with_blocks(rows, timeline)
-    columns = runs.columns
-    runs = runs.withColumn("_opens", F.lit(False) if opens_run is None else opens_run)
-    for part in (F.col("block"), F.when(~F.col("_at_seam"), F.col("block"))):
-        runs = (
-            runs.withColumn("_part", part)
-            .withColumns(scan)
-            .withColumns({"_opens": opens, "_leads": opens | ended.isNull()})
-            .where("_leads OR _is_last")
-            .withColumns(reports)
-            .withColumns(merged)
-            .where(leads)
-        )
-    return runs.select(*columns)
+        whole_run[name] = at_end - F.col(f"_upto_{name}")
+    return (
+        marked.where(leads | F.col("_is_last"))
+        .withColumns(for_run_before)
+        .withColumns(whole_run)
+        .where(leads)
+    )
 
 
 def with_running_total(rows: DataFrame, timeline: Timeline, value: str, name: str) -> DataFrame:

@@ -50,8 +50,8 @@ def charge_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = CUT
 def pickup_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The chance that a standing vehicle is ridden within the hour, to tell which ones to move."""
     warehouse = Warehouse(spark, data_dir)
-    zones = warehouse.zones("inside", "neghbor")
-    trips = classify(within_fence(warehouse.moves("battery", numbered=False), zones))
+    moves, zones = warehouse.moves_and_zones("neghbor", numbered=False)
+    trips = classify(within_fence(moves, zones))
     examples = rides.pickup_examples(warehouse.observations(), zones, trips)
     return rides.predict_pickups(examples, millis_at(cutoff))
 

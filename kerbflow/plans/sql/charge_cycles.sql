@@ -11,5 +11,6 @@ SELECT c.provider, c.trip_id, c.bike_id, began, ended, count(t.trip_id) AS trips
   coalesce(sum(feet), 0) / 5280 AS miles, points_used,
   CASE WHEN points_used > 0 THEN miles / points_used END AS miles_per_point
 FROM cycles c LEFT JOIN routed_trips t
-  ON (t.provider, t.bike_id) = (c.provider, c.bike_id) AND t.trip_id > c.trip_id AND t.trip_id < next_id
+  ON (t.provider, t.bike_id) = (c.provider, c.bike_id)
+  AND t.trip_id > c.trip_id AND t.trip_id < next_id
 GROUP BY c.provider, c.trip_id, c.bike_id, began, ended, points_used

@@ -4,7 +4,8 @@ WITH RECURSIVE ends AS (
     atan((1 - f) * tan(radians(lat_start))) AS u1, atan((1 - f) * tan(radians(lat_end))) AS u2,
     radians(lon_end - lon_start) AS gap
   FROM numbered_moves
-  WHERE abs(lat_start) <= 90 AND abs(lat_end) <= 90 AND abs(lon_start) <= 180 AND abs(lon_end) <= 180
+  WHERE abs(lat_start) <= 90 AND abs(lat_end) <= 90
+    AND abs(lon_start) <= 180 AND abs(lon_end) <= 180
 ), steps (provider, trip_id, f, u1, u2, gap, step, sigma, sin_alpha, cos_mid, c, lam) AS (
   SELECT *, 0, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, gap FROM ends
   UNION ALL

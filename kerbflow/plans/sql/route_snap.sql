@@ -10,7 +10,8 @@ WITH ends AS (
       sin(radians(c.lat - e.lat) / 2) ** 2
       + cos(radians(e.lat)) * cos(radians(c.lat)) * sin(radians(c.lon - e.lon) / 2) ** 2
     )) AS metres
-  FROM ends e JOIN corners c ON c.profile = e.profile AND c.lat BETWEEN e.lat - 0.005 AND e.lat + 0.005
+  FROM ends e JOIN corners c
+    ON c.profile = e.profile AND c.lat BETWEEN e.lat - 0.005 AND e.lat + 0.005
   WHERE metres <= 500
 )
 SELECT provider, trip_id, profile, role,

@@ -2,9 +2,11 @@
 WITH cut AS (
   SELECT *, list_sort([0, 0, 1, 1]
       || [(250 * x - x_start) / (x_end - x_start) FOR x IN range(
-        floor(least(x_start, x_end) / 250)::BIGINT + 1, ceil(greatest(x_start, x_end) / 250)::BIGINT)]
+        floor(least(x_start, x_end) / 250)::BIGINT + 1,
+        ceil(greatest(x_start, x_end) / 250)::BIGINT)]
       || [(250 * y - y_start) / (y_end - y_start) FOR y IN range(
-        floor(least(y_start, y_end) / 250)::BIGINT + 1, ceil(greatest(y_start, y_end) / 250)::BIGINT)]
+        floor(least(y_start, y_end) / 250)::BIGINT + 1,
+        ceil(greatest(y_start, y_end) / 250)::BIGINT)]
     ) AS cuts
   FROM projected_trips
 ), middles AS (

@@ -1,4 +1,5 @@
-SELECT *, elapsed_ms / 1000 AS duration_s, round_even(elapsed_ms / 60000, 0)::BIGINT AS duration_min,
+SELECT *, elapsed_ms / 1000 AS duration_s,
+  round_even(elapsed_ms / 60000, 0)::BIGINT AS duration_min,
   CASE
     WHEN duration_s > 7200 THEN 'long_trip'
     WHEN duration_s < 600 THEN 'short_trip'

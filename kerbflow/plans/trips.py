@@ -66,16 +66,12 @@ def pivot_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geofence_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every move, which of its ends lie in the service region, and so whether it is a trip."""
-    warehouse = Warehouse(spark, data_dir)
-    return (
-        warehouse.zones("inside")
-        .tag_ends(warehouse.moves())
-        .selectExpr(
-            *TRIP_KEY,
-            "inside_start AS start_inside",
-            "inside_end AS end_inside",
-            "inside_start AND inside_end AS kept",
-        )
+    moves, fence = Warehouse(spark, data_dir).moves_and_zones()
+    return fence.tag_ends(moves).selectExpr(
+        *TRIP_KEY,
+        "inside_start AS start_inside",
+        "inside_end AS end_inside",
+        "inside_start AND inside_end AS kept",
     )
 
 
@@ -101,10 +97,9 @@ def fill_unrouted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's rows going into and out of every stage from sightings to routed lines."""
     warehouse = Warehouse(spark, data_dir)
-    zones = warehouse.zones("inside", "neghbor", "ward")
     audit = StageAudit(warehouse.table("sightings"))
     audit.record("observations", warehouse.observations())
-    moves = warehouse.moves("battery")
+    moves, zones = warehouse.moves_and_zones("neghbor", "ward")
     endpoints = audit.record("endpoints", to_endpoints(moves, TRIP_KEY, ["lat", "lon"]))
     audit.record("zones", zones.tag(endpoints))
     audit.record("moves", moves)

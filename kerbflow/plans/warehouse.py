@@ -70,14 +70,18 @@ class Warehouse:
         moves = find_moves(self.observations(), carry)
         return number_moves(moves) if numbered else materialize(moves)
 
-    def trips(self, *zones: str, numbered: bool = True) -> DataFrame:
-        """The classified moves inside the fence, with the given kinds of zone at both ends."""
+    def moves_and_zones(self, *zones: str, numbered: bool = True) -> tuple[DataFrame, ZoneIndex]:
+        """The moves with their batteries, and an index of fence and zones, built side by side."""
         moves, index = run_together(
             self.spark,
             lambda: self.moves("battery", numbered=numbered),
             lambda: self.zones("inside", *zones),
         )
-        return classify(within_fence(moves, index))
+        return moves, index
+
+    def trips(self, *zones: str, numbered: bool = True) -> DataFrame:
+        """The classified moves inside the fence, with the given kinds of zone at both ends."""
+        return classify(within_fence(*self.moves_and_zones(*zones, numbered=numbered)))
 
     def measured_trips(self, *zones: str, numbered: bool = True) -> DataFrame:
         """`trips` with their routed distance, time and speed."""
