@@ -6,18 +6,21 @@ always takes the smallest previous node.
 
 import heapq
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.storage import Stored, store
+from kerbflow.storage import Stored, materialize, store
 
 # The largest graph that is copied to tasks. Larger ones are searched by joins.
 EDGES_PER_TASK = 1_000_000
 # A task's share of the requests, and of the streets that all searches may have to visit.
 _REQUESTS_PER_TASK = 500_000
 _VISITS_PER_TASK = 200_000_000
+# Searches by joins run in waves, so that the table of visited nodes stays below this many rows.
+VISITS_PER_WAVE = 100_000_000_000
 
 _SEARCH = ["profile", "search"]
 _VISIT = [*_SEARCH, "node"]
@@ -58,7 +61,15 @@ def best_paths(
     if edges.count <= task_limit:
         found = _search_in_tasks(edges, requests, with_nodes)
     else:
-        found = _search_by_joins(edges.rows, requests.rows, with_nodes)
+        waves = requests.figures["searches"] * edges.count // VISITS_PER_WAVE + 1
+        wave = F.pmod(F.hash("search"), F.lit(waves))
+        found = reduce(
+            DataFrame.unionByName,
+            (
+                _search_by_joins(edges.rows, requests.rows.where(wave == number), with_nodes)
+                for number in range(waves)
+            ),
+        )
     return found if with_nodes else found.drop("path")
 
 
@@ -171,7 +182,9 @@ def _search_by_joins(edges: DataFrame, requests: DataFrame, with_nodes: bool) ->
         )
         earlier.release()
     found = visits.rows.join(goals, _VISIT).select(*_VISIT, "time_ms", "length_m")
-    return _trace_back(found, visits.rows) if with_nodes else found
+    found = _trace_back(found, visits.rows) if with_nodes else materialize(found)
+    visits.release()
+    return found
 
 
 def _trace_back(found: DataFrame, visits: DataFrame) -> DataFrame:
