@@ -159,7 +159,7 @@ class RoadNetwork:
         links = self.edges.rows
         for end, name in (("src", "a"), ("dst", "b")):
             links = links.join(every_node.toDF("profile", end, name), ["profile", end])
-        labels = strong_components(materialize(links.select("a", "b")), self._task_limit)
+        labels = strong_components(materialize(links.select("a", "b")))
         members = materialize(relabel(every_node, "label", labels))
         groups = members.groupBy("profile", "label").agg(
             F.min("node_id").alias("component"), F.count("*").alias("nodes")

@@ -36,7 +36,7 @@ def find_communities(links: DataFrame, task_limit: int = LINKS_PER_TASK) -> Data
             if merges.isEmpty():
                 return members
         else:
-            merges = connected_components(graph.rows.where("together").select("a", "b"), task_limit)
+            merges = connected_components(graph.rows.where("together").select("a", "b"))
             started = True
         members = materialize(relabel(members, "label", merges))
         graph = store(

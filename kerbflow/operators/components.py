@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +29,21 @@ def contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     return relabel(relabel(links, "a", labels), "b", labels).where("a != b")
 
 
-def connected_components(links: DataFrame, task_limit: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """A `label` for each linked `node`: some node of its component, the same for all of them.
 
     Each pass merges every node into a neighbour chosen by hash, which shrinks any graph by a steady
     factor, so even a chain of n nodes takes about log n passes.
     """
     remaining, merges = store(links), []
-    while remaining.count > task_limit:
+    while remaining.count or not merges:
         choices = both_ways(remaining.rows).selectExpr("a AS node", "explode(array(a, b)) AS pick")
         leader = F.min_by("pick", F.xxhash64("pick", F.lit(len(merges))))
         leaders = materialize(choices.groupBy("node").agg(leader.alias("label")))
         merges.append(relabel(leaders, "label", leaders))
-        remaining = store(contract(remaining.rows, merges[-1]).distinct())
-    labels = remaining.rows.groupBy().applyInArrow(_label_in_task, "node bigint, label bigint")
+        earlier, remaining = remaining, store(contract(remaining.rows, merges[-1]).distinct())
+        earlier.release()
+    labels = merges.pop()
     while merges:
         labels = relabel(merges.pop(), "label", labels)
     return materialize(labels)
@@ -65,12 +65,7 @@ def union_find(links: Iterable[tuple[int, int]]) -> dict[int, int]:
     return {node: root(node) for node in parent}
 
 
-def _label_in_task(links: pa.Table) -> pa.Table:
-    labels = union_find(zip(links["a"].to_pylist(), links["b"].to_pylist(), strict=True))
-    return pa.table({"node": list(labels), "label": list(labels.values())})
-
-
-def strong_components(links: DataFrame, task_limit: int = LINKS_PER_TASK) -> DataFrame:
+def strong_components(links: DataFrame) -> DataFrame:
     """Like `connected_components` for links from `a` to `b`: nodes that can reach each other.
 
     Nodes joined both ways are merged first, which leaves little of a street network. In what is
@@ -80,7 +75,7 @@ def strong_components(links: DataFrame, task_limit: int = LINKS_PER_TASK) -> Dat
     pairs = links.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
     two_way = pairs.agg((F.min("a") != F.max("a")).alias("two_way")).where("two_way")
     labels = both_ways(links).selectExpr("a AS node", "a AS label").distinct()
-    merged = connected_components(two_way.selectExpr("low AS a", "high AS b"), task_limit)
+    merged = connected_components(two_way.selectExpr("low AS a", "high AS b"))
     labels = relabel(labels, "label", merged)
     remaining = store(contract(links, merged).distinct())
     while remaining.count:

@@ -64,12 +64,11 @@ def cell_links(trips: list[dict]) -> Counter:
     return Counter((cell(trip, "start"), cell(trip, "end")) for trip in trips)
 
 
-@pytest.mark.parametrize("task_limit", [1000, 10])
-def test_connected_components(spark, task_limit):
+def test_connected_components(spark):
     chance = random.Random(5)
     links = [*pairwise(range(150)), (500, 500)]
     links += [(chance.randrange(200, 300), chance.randrange(200, 300)) for _ in range(60)]
-    labels = connected_components(frame(spark, links, "a bigint, b bigint"), task_limit)
+    labels = connected_components(frame(spark, links, "a bigint, b bigint"))
     both = undirected(links)
     expected = {frozenset(reachable(a, both)) for a, _ in links[148:]}
     assert groups(dict(rows_of(labels, "node", "label"))) == expected
