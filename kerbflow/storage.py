@@ -15,6 +15,10 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.session import session_settings
+
+# Once a table is written, nothing reads the shuffles behind it again, so Spark may drop them.
+_SCRATCH_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Scratch folders that this process has made. Nothing else is ever removed.
 _own_folders: set[str] = set()
 
@@ -109,7 +113,8 @@ class Stored:
 
 
 def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    with session_settings(rows.sparkSession, _SCRATCH_SETTINGS):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
