@@ -1,4 +1,6 @@
-"""Control over how often a costly expression is evaluated."""
+"""Expressions that save a job from doing its work twice."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,9 @@ def evaluated_once(value: Column) -> Column:
     so a parse or a long formula would run twice. It doesn't do that with a generated column.
     """
     return F.explode_outer(F.array(value))
+
+
+def tally(providers: Sequence[str], amount: Column) -> Column:
+    """An aggregate of each provider's total, in order. It can be observed during another job."""
+    own_amounts = (F.when(F.col("provider") == name, amount.cast("bigint")) for name in providers)
+    return F.array(*(F.coalesce(F.sum(own), F.lit(0)) for own in own_amounts)).cast("array<bigint>")

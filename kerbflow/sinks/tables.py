@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that are replaced or updated one partition at a time."""
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,16 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     partition_replacer(rows.hint("rebalance", *partition_by), *partition_by).parquet(path)
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Like `replace_partitions`, and leave the table's other partitions without rows."""
+    files = "/".join([path, *(f"{name}=*" for name in partition_by), "part-*"])
+    before = set(storage.matching_paths(rows.sparkSession, files))
+    replace_partitions(rows, path, partition_by)
+    survivors = before and before.intersection(storage.matching_paths(rows.sparkSession, files))
+    for partition in {posixpath.dirname(file) for file in survivors}:
+        rows.drop(*partition_by).limit(0).write.parquet(partition, "overwrite")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table by its known schema; one that was never written is empty."""
     paths = [path] if storage.exists(spark, path) else []

@@ -35,9 +35,14 @@ def type_sightings(sightings: DataFrame) -> DataFrame:
     ).withColumn("timestamp", timestamp_of("millis"))
 
 
+def is_observation() -> Column:
+    """Whether a typed sighting names a vehicle and has a valid time."""
+    return F.expr("bike_id IS NOT NULL AND millis IS NOT NULL")
+
+
 def to_observations(sightings: DataFrame) -> DataFrame:
-    """The typed sightings that name a vehicle and have a valid time. Repeats stay."""
-    return type_sightings(sightings).where("bike_id IS NOT NULL AND millis IS NOT NULL")
+    """The typed sightings that are observations. Repeats stay."""
+    return type_sightings(sightings).where(is_observation())
 
 
 def _delay_micros() -> Column:

@@ -7,6 +7,9 @@ true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -21,6 +24,7 @@ from kerbflow.session import session_settings
 _SCRATCH_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Scratch folders that this process has made. Nothing else is ever removed.
 _own_folders: set[str] = set()
+_scope: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
 
 
 def _hadoop_path(spark: SparkSession | SparkContext, path: str):
@@ -34,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, with its scheme and from the root of its file system."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _hadoop_path(spark, path)
@@ -84,6 +94,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     run_folder = _run_folder(spark.sparkContext, _scratch_root(spark))
     folder = f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
     _own_folders.add(folder)
+    _scope.get([]).append(folder)
     return folder
 
 
@@ -98,6 +109,19 @@ def release_scratch(spark: SparkSession, *folders: str) -> None:
         _own_folders.discard(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch folders that are made inside a `with` block when it ends."""
+    folders: list[str] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            release_scratch(spark, folder)
+
+
 @dataclass(frozen=True)
 class Stored:
     """A scratch table, with its row count and the figures measured while it was written."""

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow import storage
+from kerbflow.session import run_together
 
 
 def session_with(spark, checkpoint_dir, context=None):
@@ -35,3 +36,10 @@ def test_a_stored_table_knows_its_figures_and_can_be_released(spark):
 def test_other_folders_are_never_released(spark, tmp_path):
     storage.release_scratch(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_a_scope_releases_what_was_made_in_it_by_any_thread(spark):
+    outside = storage.store(spark.range(1))
+    with storage.scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: storage.store(spark.range(1)))
+    assert storage.exists(spark, outside.folder) and not storage.exists(spark, inside.folder)
