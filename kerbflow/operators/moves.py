@@ -41,8 +41,10 @@ def find_moves(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return as_moves(with_last_sighting(observations, carry, keep=has_moved()), carry)
 
 
-def with_last_sighting(observations: DataFrame, carry: Sequence[str], keep: Column) -> DataFrame:
-    """The observations for which `keep` holds, each with the one before as `prev_` columns."""
+def with_last_sighting(
+    observations: DataFrame, carry: Sequence[str] = (), keep: Column | None = None
+) -> DataFrame:
+    """The observations, or those to `keep`, each with the one before as `prev_` columns."""
     histories = vehicle_histories(observations, carry)
     return with_neighbours(histories, VEHICLE_HISTORY, ["lat", "lon", *carry], keep=keep)
 

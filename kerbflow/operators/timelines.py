@@ -9,7 +9,7 @@ which for one key are two rows per block.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -99,11 +99,12 @@ def with_neighbours(
 ) -> DataFrame:
     """Add `prev_X` and `next_X` from the rows before and after, for the time and the named columns.
 
-    They are null at the ends of a history. `keep` filters the result; given here, it also spares
-    the second shuffle most rows.
+    They are null at the ends of a history. `keep` filters the result, and should be given here if
+    it keeps few rows: those then simply ride along with the seam rows.
     """
-    keep = F.lit(True) if keep is None else keep
     previous, following = [timeline.time, *previous], [timeline.time, *following]
+    if keep is None:
+        return _with_all_neighbours(_with_blocks(rows, timeline), timeline, previous, following)
     opens = F.col(f"prev_{timeline.time}").isNull()
     closes = F.col(f"next_{timeline.time}").isNull()
     block = timeline.window("block")
@@ -127,6 +128,33 @@ def with_neighbours(
     )
 
 
+def _with_all_neighbours(
+    rows: DataFrame, timeline: Timeline, previous: Sequence[str], following: Sequence[str]
+) -> DataFrame:
+    """Shuffle the rows once. Each block's outer neighbours are found apart and joined to it."""
+    block = [*reversed(timeline.keys), "block"]
+    # The join would add this filter to one side only, and the sides could not share their shuffle.
+    blocks = rows.where(reduce(and_, map(F.isnotnull, timeline.keys))).repartition(*block)
+
+    def whole_row(names: Sequence[str]) -> Column:
+        return F.struct(*dict.fromkeys([*timeline.order, *names]))
+
+    by_block, inside = Window.partitionBy(*timeline.keys).orderBy("block"), timeline.window("block")
+    outer = blocks.groupBy(*block).agg(
+        F.lag(F.max(whole_row(previous))).over(by_block).alias("_prev"),
+        F.lead(F.min(whole_row(following))).over(by_block).alias("_next"),
+    )
+    in_block, across = {}, {}
+    for prefix, names, look in (("prev", previous, F.lag), ("next", following, F.lead)):
+        at_seam = F.isnull(f"{prefix}_{timeline.time}")
+        for name in names:
+            column = f"{prefix}_{name}"
+            in_block[column] = look(name).over(inside)
+            across[column] = F.when(at_seam, F.col(f"_{prefix}.{name}")).otherwise(F.col(column))
+    joined = blocks.withColumns(in_block).join(outer, block, "left")
+    return joined.withColumns(across).select(*rows.columns, *across)
+
+
 def collapse_runs(
     rows: DataFrame,
     timeline: Timeline,
