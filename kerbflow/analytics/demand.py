@@ -15,7 +15,7 @@ from kerbflow.functions.clock import (
 )
 from kerbflow.functions.geo import cell_number, grid_cell, numbered_cell
 from kerbflow.operators.communities import find_communities
-from kerbflow.operators.components import connected_components
+from kerbflow.operators.components import both_ways, connected_components
 from kerbflow.operators.markov import steady_state
 from kerbflow.operators.medians import exact_medians
 from kerbflow.operators.moves import to_endpoints
@@ -205,12 +205,13 @@ def service_areas(trips: DataFrame, start_block: int = 5) -> DataFrame:
 
     The search starts from squares of `start_block` areas a side.
     """
-    same_block = " AND ".join(
-        f"floor(a.{axis} / {start_block}) = floor(b.{axis} / {start_block})"
-        for axis in ("cell_x", "cell_y")
-    )
     flows = _area_flows(trips.where(of_type("trip", "short_trip"))).where("a != b")
-    members = find_communities(_as_graph(flows.withColumn("together", F.expr(same_block))))
+    flows = materialize(flows)
+    block = [F.floor(F.col(f"a.{axis}") / start_block).alias(axis) for axis in ("cell_x", "cell_y")]
+    start = both_ways(flows).select(
+        cell_number(F.col("a")).alias("node"), cell_number(F.struct(*block)).alias("label")
+    )
+    members = find_communities(_as_graph(flows), start.distinct())
     return _with_node_cell(members).selectExpr("cell.*", "degree", "label AS community")
 
 

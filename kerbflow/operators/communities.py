@@ -1,66 +1,111 @@
-"""Communities of a weighted, undirected graph, by greedy gains in modularity."""
+"""Communities of a weighted, undirected graph, by greedy gains in modularity.
 
-from collections import Counter, defaultdict
+As in the Louvain method (Blondel and others, 2008), single nodes move to a better community, and
+then whole communities merge. Here every such step is a join and an aggregation over all nodes at
+once, so a graph of any size gets the same treatment and the same answer.
+"""
+
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.components import (
-    LINKS_PER_TASK,
-    both_ways,
-    connected_components,
-    relabel,
-    union_find,
-)
+from kerbflow.operators.components import both_ways, connected_components, relabel
 from kerbflow.storage import materialize, store
 
+# Nodes stop moving once a pass adds less modularity than this.
+LEAST_GAIN = 0.001
+# One node in so many may move in a pass. Fewer get the chance when their moves undo each other.
+_ONE_IN = (2, 4)
 
-def find_communities(links: DataFrame, task_limit: int = LINKS_PER_TASK) -> DataFrame:
-    """A `degree` and a community `label`, which is one of its nodes, for each linked `node`.
 
-    Links have numbers `a` and `b`, a whole `weight`, and `together`, which marks those whose ends
-    start out in one community. Every step from there raises the modularity and keeps communities
-    connected, and in the end no merge of two would raise it further.
+def find_communities(links: DataFrame, start: DataFrame) -> DataFrame:
+    """A `degree` and a community `label`, which is one of its nodes, for each linked `node`.
 
-    A large graph is shrunk by merging, all at once, the pairs that gain most from each other. When
-    it fits a task, the Louvain method (Blondel and others, 2008) takes over.
+    Links have different numbers `a` and `b` and a positive `weight`. `start` gives every node a
+    first `label`. The result's modularity is no lower than that grouping's, each community is
+    connected, and no merge of two would raise the modularity further.
     """
-    graph = store(links, weight=F.sum("weight"))
-    twice_total = 2.0 * (graph.figures["weight"] or 0)
-    members = _degrees(graph.rows).withColumn("label", F.col("node"))
-    started = False
-    while graph.count > task_limit:
-        if started:
-            merges = materialize(_best_pairs(graph.rows, twice_total))
-            if merges.isEmpty():
-                return members
-        else:
-            merges = connected_components(graph.rows.where("together").select("a", "b"))
-            started = True
-        members = materialize(relabel(members, "label", merges))
-        graph = store(
-            relabel(relabel(graph.rows, "a", merges), "b", merges)
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.sum("weight").alias("weight"), F.lit(False).alias("together"))
+    graph = store(
+        both_ways(links).groupBy("a", "b").agg(F.sum("weight").alias("weight")),
+        weight=F.sum("weight"),
+    )
+    ties, total = graph.rows, float(graph.figures["weight"] or 1)
+    members = materialize(_degrees(ties).join(start, "node"))
+    members = _merge_communities(ties, _move_nodes(ties, members, total), total)
+    members = _move_nodes(ties, members, total)
+    # Splitting a community into its connected pieces can only raise the modularity.
+    ends = ties.selectExpr("a", "b", "a AS home_a", "b AS home_b").where("a < b")
+    inner = relabel(relabel(ends, "home_a", members), "home_b", members).where("home_a = home_b")
+    pieces = connected_components(inner.select("a", "b"))
+    members = materialize(relabel(members.withColumn("label", F.col("node")), "label", pieces))
+    return _merge_communities(ties, members, total)
+
+
+def _degrees(ties: DataFrame) -> DataFrame:
+    return ties.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+
+
+def _preferences(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Add the community that each node would gain most in, and its `part` of the modularity."""
+    towards = relabel(ties, "b", members).selectExpr("a AS node", "b AS target", "weight")
+    sizes = members.groupBy(F.col("label").alias("target")).agg(F.sum("degree").alias("size"))
+    weight, degree, at_home = F.col("weight"), F.col("degree"), F.col("target") == F.col("label")
+    gain = weight - degree / total * (F.col("size") - F.when(at_home, degree).otherwise(0))
+    part = (weight - degree / total * F.col("size")) / total
+    return (
+        towards.union(members.selectExpr("node", "label", "0L"))
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("weight"))
+        .join(sizes, "target")
+        .join(members, "node")
+        .groupBy("node", "degree", "label")
+        .agg(
+            F.max(F.struct(gain, at_home, "target"))["target"].alias("preferred"),
+            F.sum(F.when(at_home, part)).alias("part"),
         )
-    labels = graph.rows.groupBy().applyInArrow(_louvain, "node bigint, label bigint")
-    return relabel(members, "label", labels)
+    )
+
+
+def _move_nodes(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Let some nodes at a time follow their preference. A pass counts only if it gained."""
+    best, passes = store(_preferences(ties, members, total), value=F.sum("part")), count()
+    for one_in in _ONE_IN:
+        gain = LEAST_GAIN
+        while best.count and gain >= LEAST_GAIN:
+            # Each draw gives all nodes their turn before the next is made.
+            draw, turn = divmod(next(passes), one_in)
+            moves = F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(one_in)) == turn
+            label = F.when(moves, F.col("preferred")).otherwise(F.col("label")).alias("label")
+            moved = best.rows.select("node", "degree", label)
+            tried = store(_preferences(ties, moved, total), value=F.sum("part"))
+            gain = round(tried.figures["value"] - best.figures["value"], 12)
+            best, worse = (tried, best) if gain > 0 else (best, tried)
+            worse.release()
+    return best.rows.select("node", "degree", "label")
 
 
-def _degrees(links: DataFrame) -> DataFrame:
-    return both_ways(links).groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+def _merge_communities(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Merge, all at once, the pairs that gain most from each other, until no pair gains."""
+    merges = members
+    while True:
+        between = relabel(relabel(ties, "a", merges), "b", merges).groupBy("a", "b")
+        ties = materialize(between.agg(F.sum("weight").alias("weight")))
+        pairs = store(_best_pairs(ties, total))
+        if not pairs.count:
+            return materialize(members)
+        members, merges = relabel(members, "label", pairs.rows), pairs.rows
 
 
-def _best_pairs(links: DataFrame, twice_total: float) -> DataFrame:
+def _best_pairs(ties: DataFrame, total: float) -> DataFrame:
     """The pairs of nodes that are each other's most gainful merge, as `node` and `label`."""
-    degrees = _degrees(links)
-    gain = F.col("weight") - F.col("degree_a") / twice_total * F.col("degree_b")
+    degrees = _degrees(ties)
+    gain = F.col("weight") - F.col("degree_a") / total * F.col("degree_b")
     pair = F.struct(F.col("b").alias("node"), F.col("a").alias("label"))
     return (
-        links.join(degrees.toDF("a", "degree_a"), "a")
+        ties.join(degrees.toDF("a", "degree_a"), "a")
         .join(degrees.toDF("b", "degree_b"), "b")
-        .where((F.col("a") != F.col("b")) & (gain > 0))
+        .where((F.col("a") < F.col("b")) & (gain > 0))
         .withColumn("offer", F.struct(gain, F.xxhash64(pair), pair.alias("pair")))
         .withColumn("community", F.explode(F.array("a", "b")))
         .groupBy("community")
@@ -70,45 +115,3 @@ def _best_pairs(links: DataFrame, twice_total: float) -> DataFrame:
         .where(F.col("count") == 2)
         .select("pair.*")
     )
-
-
-def _louvain(table: pa.Table) -> pa.Table:
-    rows = table.to_pylist()
-    links = [(row["a"], row["b"], row["weight"]) for row in rows]
-    start = union_find((row["a"], row["b"]) for row in rows if row["together"])
-    labels = {node: node for link in links for node in link[:2]}
-    while True:
-        moved = _move_nodes(links, start)
-        # Splitting a community into its connected pieces can only raise the modularity.
-        pieces = union_find((a, b) for a, b, _ in links if a != b and moved[a] == moved[b])
-        if not pieces and not start:
-            return pa.table({"node": list(labels), "label": list(labels.values())})
-        labels = {node: pieces.get(label, label) for node, label in labels.items()}
-        links, start = [(pieces.get(a, a), pieces.get(b, b), weight) for a, b, weight in links], {}
-
-
-def _move_nodes(links: list[tuple[int, int, int]], start: dict[int, int]) -> dict[int, int]:
-    """Move single nodes to the neighbouring community where they gain most, until none gains."""
-    neighbours = defaultdict(Counter)
-    for a, b, weight in links:
-        neighbours[a][b] += weight
-        neighbours[b][a] += weight
-    community = {node: start.get(node, node) for node in sorted(neighbours)}
-    totals = Counter()
-    for node, home in community.items():
-        totals[home] += neighbours[node].total()
-    twice_total, moving = totals.total(), True
-    while moving:
-        moving = False
-        for node, home in community.items():
-            # The node's own community comes first, so that it stays there on a tie.
-            degree, ties = neighbours[node].total(), Counter({home: 0})
-            for other in sorted(neighbours[node].keys() - {node}):
-                ties[community[other]] += neighbours[node][other]
-            totals[home] -= degree
-            gains = {c: weight * twice_total - degree * totals[c] for c, weight in ties.items()}
-            best = max(gains, key=gains.get)
-            totals[best] += degree
-            community[node] = best
-            moving |= best != home
-    return community

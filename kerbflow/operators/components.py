@@ -1,15 +1,10 @@
 """Connected pieces of graphs given as links between nodes `a` and `b`, which are numbers."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.storage import materialize, store
 
-# Once a graph has shrunk to this many links, one task finishes it faster than more passes would.
-LINKS_PER_TASK = 250_000
-
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Every link, and its reverse."""
@@ -49,22 +44,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
-def union_find(links: Iterable[tuple[int, int]]) -> dict[int, int]:
-    """The smallest node connected to each node, for links that fit in memory."""
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for link in links:
-        low, high = sorted(map(root, link))
-        parent[high] = low
-    return {node: root(node) for node in parent}
-
-
 def strong_components(links: DataFrame) -> DataFrame:
     """Like `connected_components` for links from `a` to `b`: nodes that can reach each other.
 

@@ -2,22 +2,19 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.sizing import join_side
 from kerbflow.storage import materialize, store
 
-# The most links of all walks together that are still solved inside tasks, one walk per task.
-LINKS_PER_TASK = 2_000_000
 # The walk is followed until its shares are off by less than this in total.
 TOLERANCE = 1e-12
+# This many steps make one query, after which the visits are written and their growth is checked.
+_STEPS_PER_TABLE = 8
 
 
-def steady_state(
-    links: DataFrame, follow: float, tolerance: float = TOLERANCE, task_limit: int = LINKS_PER_TASK
-) -> DataFrame:
+def steady_state(links: DataFrame, follow: float, tolerance: float = TOLERANCE) -> DataFrame:
     """The `departures` and long-run `share` of each `node` in each `walk`.
 
     Links have a text `walk`, numbers `a` and `b`, and a positive whole `weight`. With probability
@@ -25,52 +22,35 @@ def steady_state(
     links, it restarts at any node of the walk with equal chance.
 
     A node's share is proportional to the visits it gets before the next restart, if one walker sets
-    out from every node. Those are added up step by step.
+    out from every node. Those are added up step by step, each step one aggregation by node, so a
+    large walk is spread over all tasks.
     """
-    graph = store(links)
-    steps = math.ceil(math.log(tolerance * (1 - follow), follow))
-    if graph.count > task_limit:
-        return _walk_by_joins(graph.rows, follow, steps)
-    return graph.rows.groupBy("walk").applyInArrow(
-        lambda walk: _walk_in_task(walk, follow, steps),
-        "walk string, node bigint, departures bigint, share double",
-    )
-
-
-def _walk_in_task(links: pa.Table, follow: float, steps: int) -> pa.Table:
-    ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
-    nodes, places = np.unique(ends, return_inverse=True)
-    source, target = np.split(places, 2)
-    weight = links["weight"].to_numpy()
-    departures = np.bincount(source, weight, len(nodes)).astype(np.int64)
-    chance = follow * weight / departures[source]
-    visits = np.ones(len(nodes))
-    for _ in range(steps):
-        visits = 1 + np.bincount(target, visits[source] * chance, len(nodes))
-    walk = pa.repeat(links["walk"][0], len(nodes))
-    shares = visits / visits.sum()
-    return pa.table({"walk": walk, "node": nodes, "departures": departures, "share": shares})
-
-
-def _walk_by_joins(links: DataFrame, follow: float, steps: int) -> DataFrame:
-    place = ["walk", "node"]
+    place, links = ["walk", "node"], materialize(links)
     nodes = materialize(
         links.selectExpr("walk", "stack(2, a, weight, b, 0L) AS (node, weight)")
         .groupBy(*place)
         .agg(F.sum("weight").alias("departures"))
     )
-    chances = materialize(
+    moves = (
         links.withColumnRenamed("a", "node")
         .join(nodes, place)
         .select(*place, "b", (follow * F.col("weight") / F.col("departures")).alias("chance"))
     )
-    starts = nodes.select(*place, F.lit(1.0).alias("visits"))
-    visits = store(starts)
-    for _ in range(steps):
-        earlier = visits
-        arrivals = chances.join(earlier.rows, place).selectExpr("walk", "b", "visits * chance")
-        visits = store(starts.union(arrivals).groupBy(*place).agg(F.sum("visits").alias("visits")))
+    # A link without a chance stands for the walker that sets out from a node.
+    steps = store(moves.unionByName(nodes.selectExpr(*place, "node AS b"), True))
+    arriving = F.coalesce(F.col("visits") * F.col("chance"), F.lit(1.0))
+    visits = store(nodes.select(*place, F.lit(1.0).alias("visits")), total=F.sum("visits"))
+    for _ in range(0, math.ceil(math.log(tolerance * (1 - follow), follow)), _STEPS_PER_TABLE):
+        earlier, walked = visits, visits.rows
+        for _ in range(_STEPS_PER_TABLE):
+            stepped = walked.join(join_side(steps.rows, steps.count), place)
+            by_target = stepped.groupBy("walk", F.col("b").alias("node"))
+            walked = by_target.agg(F.sum(arriving).alias("visits"))
+        visits = store(walked, total=F.sum("visits"))
         earlier.release()
+        growth = (visits.figures["total"] or 0) - (earlier.figures["total"] or 0)
+        if growth <= tolerance * visits.count * (1 - follow**_STEPS_PER_TABLE):
+            break
     totals = visits.rows.groupBy("walk").agg(F.sum("visits").alias("total"))
     return (
         nodes.join(visits.rows, place)

@@ -1,4 +1,4 @@
-"""Components, communities and random walks, both within a task's limit and beyond it."""
+"""Components, communities and random walks, against brute force and their stated laws."""
 
 import random
 from collections import Counter, defaultdict
@@ -84,13 +84,14 @@ def test_strong_components_of_one_way_streets(spark):
     assert groups(dict(rows_of(labels, "node", "label"))) == expected
 
 
-@pytest.mark.parametrize("task_limit", [1000, 12])
-def test_communities_are_the_cliques_of_a_ring(spark, task_limit):
+@pytest.mark.parametrize("start_size", [2, 3], ids=["start within cliques", "start across them"])
+def test_communities_are_the_cliques_of_a_ring(spark, start_size):
     weights = Counter({(a, b): 3 for a in range(20) for b in range(a) if a // 4 == b // 4})
     weights.update((a, (a + 5) % 20) for a in range(0, 20, 4))
-    rows = [(a, b, weight, a // 2 == b // 2) for (a, b), weight in weights.items()]
-    links = frame(spark, rows, "a bigint, b bigint, weight bigint, together boolean")
-    members = rows_of(find_communities(links, task_limit), "node", "label", "degree")
+    rows = [(a, b, weight) for (a, b), weight in weights.items()]
+    links = frame(spark, rows, "a bigint, b bigint, weight bigint")
+    start = frame(spark, [(n, n // start_size) for n in range(20)], "node bigint, label bigint")
+    members = rows_of(find_communities(links, start), "node", "label", "degree")
     assert groups({node: label for node, label, _ in members}) == groups(
         {n: n // 4 for n in range(20)}
     )
@@ -108,14 +109,16 @@ def test_service_areas_are_connected_and_cannot_gain_by_merging(spark, city_dir)
     degrees = Counter(cell for link in weights.elements() for cell in link)
     assert {(x, y): degree for x, y, degree, _ in rows} == degrees
     blocks = {(x, y): (x // 5, y // 5) for x, y in degrees}
-    assert_sound_communities(weights, {(x, y): area for x, y, _, area in rows}, blocks)
+    areas = {(x, y): area for x, y, _, area in rows}
+    assert_sound_communities(weights, areas, blocks)
+    assert modularity(weights, areas)[0] > 0.33
 
 
-def test_a_walk_too_large_for_a_task_gives_the_same_shares(spark):
+def test_a_walk_with_a_loop_and_a_dead_end(spark):
     weights = Counter({(1, 2): 3, (1, 3): 1, (2, 2): 1, (2, 1): 2, (4, 3): 5})
     rows = [("w", *link, weight) for link, weight in weights.items()]
     links = frame(spark, rows, "walk string, a bigint, b bigint, weight bigint")
-    found = rows_of(steady_state(links, 0.2, 1e-6, task_limit=0), "node", "departures", "share")
+    found = rows_of(steady_state(links, 0.2, 1e-6), "node", "departures", "share")
     assert [row[:2] for row in found] == [(1, 4), (2, 3), (3, 0), (4, 5)]
     assert {node: share for node, _, share in found} == pytest.approx(
         long_run_shares(weights, 0.2), abs=1e-6
