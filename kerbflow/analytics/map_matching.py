@@ -5,18 +5,19 @@ any street near it, the more likely the nearer. A step between two spots is the
 its way by road differs in length from the straight line between the positions.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.roads import NODE_PAIR, RoadNetwork, streets_of
 from kerbflow.analytics.vehicles import SHORTEST_LEG_M
-from kerbflow.functions.clock import DAY_MS, SECOND_MS, period_no, timestamp_of
+from kerbflow.functions.clock import SECOND_MS, timestamp_of
 from kerbflow.functions.geo import METRES_PER_DEGREE, great_circle_metres, grid_cell
+from kerbflow.operators.lookup import look_up
 from kerbflow.operators.moves import ROLES, find_moves, to_endpoints
 from kerbflow.operators.sizing import join_side
-from kerbflow.operators.timelines import Timeline, with_neighbours
+from kerbflow.operators.timelines import Timeline, with_neighbours, with_running_total
 from kerbflow.operators.trips import SHORTEST_RIDE_MS
-from kerbflow.operators.viterbi import cheapest_chain
+from kerbflow.operators.viterbi import cheapest_chains
 from kerbflow.sources.router_replies import ENDS
 from kerbflow.sources.sightings import VEHICLE
 from kerbflow.storage import materialize, store
@@ -29,14 +30,19 @@ DETOUR_M = 150
 
 _FIX = ("millis", "lat", "lon")
 _RIDE = [*VEHICLE, "ride_millis"]
-_HOP = [*_RIDE, "millis_end"]
+_HOP = [*_RIDE, "hop_no", "millis_end"]
+_HOPS_PER_BLOCK = 4096
+
+
+def _in_blocks(hops: DataFrame) -> DataFrame:
+    return hops.withColumn("block", F.expr(f"hop_no div {_HOPS_PER_BLOCK}"))
 
 
 def listed_rides(observations: DataFrame) -> DataFrame:
     """The hops of rides seen under way: quick moves at a plausible speed, two or more in a row.
 
-    `ride_millis` is when the ride began. A ride is cut at UTC midnight, which bounds its length
-    even for an id that never seems to rest.
+    `ride_millis` is when the ride began, and `hop_no` counts its hops from 0. A ride stays whole
+    however long it lasts, even for an id that never seems to rest.
     """
     start, end = F.col("millis_start"), F.col("millis_end")
     metres = F.col("hop_m")
@@ -55,9 +61,17 @@ def listed_rides(observations: DataFrame) -> DataFrame:
     chained = with_neighbours(
         hops, timeline, ["end"], ["start"], keep=continues | F.expr("end = next_start")
     )
-    same_day = timeline.window(period_no(start, DAY_MS))
-    began = F.coalesce(F.max(F.when(~continues, start)).over(same_day), F.min(start).over(same_day))
-    return chained.withColumn("ride_millis", began).select(*_HOP, "millis_start", "hop_m", *ENDS)
+    counted = materialize(chained.withColumns({"opens": (~continues).cast("int"), "one": F.lit(1)}))
+    counted = with_running_total(counted, timeline, "opens", "ride_no")
+    counted = materialize(with_running_total(materialize(counted), timeline, "one", "hop_no"))
+    rides = counted.where("opens = 1").selectExpr(
+        *VEHICLE, "ride_no", "millis_start AS ride_millis", "hop_no AS first_hop"
+    )
+    return (
+        look_up(counted, rides, [*VEHICLE, "ride_no"], ["hop_no"])
+        .withColumn("hop_no", F.col("hop_no") - F.col("first_hop"))
+        .select(*_HOP, "hop_m", *ENDS)
+    )
 
 
 def match_rides(
@@ -73,42 +87,35 @@ def match_rides(
     matched, because no street is near or none leads on, gives one row without a street.
     """
     hops = materialize(hops)
-    fixes = to_endpoints(hops, [*_HOP, "millis_start", "hop_m"], ["lat", "lon"])
+    fixes = to_endpoints(hops, [*_HOP, "hop_m"], ["lat", "lon"])
     spots = materialize(_nearby_spots(fixes, network, 3 * position_error_m))
     steps = _possible_steps(spots, network)
-    first_misfit = F.when(F.col("millis_start") == F.col("ride_millis"), F.col("start.offset_m"))
+    first_misfit = F.when(F.col("hop_no") == 0, F.col("start.offset_m"))
     misfit = F.pow(F.zeroifnull(first_misfit), 2) + F.pow("end.offset_m", 2)
     cost = misfit / (2 * position_error_m**2) + F.abs(F.col("road_m") - F.col("hop_m")) / detour_m
-    step = F.struct(
-        "millis_end",
-        *(F.xxhash64(f"{role}.src", f"{role}.dst").alias(f"{role}_state") for role in ROLES),
+    lattice = steps.select(
+        *_HOP,
+        F.col("hop_no").alias("stage"),
+        F.xxhash64("start.src", "start.dst").alias("source"),
+        F.xxhash64("end.src", "end.dst").alias("target"),
+        cost.alias("cost"),
         *(F.struct(f"{role}.src", f"{role}.dst").alias(role) for role in ROLES),
         "end.offset_m",
-        "profile",
         "stays",
-        cost.alias("cost"),
-    )
-    picks = cheapest_chain("steps.millis_end", "steps.start_state", "steps.end_state", "steps.cost")
-    chosen = materialize(
-        steps.groupBy(*_RIDE)
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .withColumn("picks", picks)
-        .select(*_RIDE, F.inline(F.transform("picks", lambda pick: F.col("steps")[pick])))
-        .withColumns({"origin": F.col("start.dst"), "destination": F.col("end.src")})
+        *NODE_PAIR,
     )
-    in_order = Window.partitionBy(*_RIDE).orderBy("millis_end", "in_hop")
+    chosen = materialize(cheapest_chains(lattice, _RIDE))
     unmatched = hops.select(*_HOP).join(chosen, _HOP, "left_anti")
-    return (
-        _streets_taken(chosen, network)
-        .unionByName(unmatched, allowMissingColumns=True)
-        .select(
-            *VEHICLE,
-            timestamp_of("ride_millis").alias("ride_start"),
-            (F.row_number().over(in_order) - 1).alias("pos"),
-            "street.*",
-            timestamp_of("millis_end").alias("reached_by"),
-            "offset_m",
-        )
+    taken = _streets_taken(chosen, network).unionByName(unmatched, allowMissingColumns=True)
+    taken = materialize(_in_blocks(taken).withColumn("one", F.lit(1)))
+    in_order = Timeline(tuple(_RIDE), "millis_end", "in_hop")
+    return with_running_total(taken, in_order, "one", "place").select(
+        *VEHICLE,
+        timestamp_of("ride_millis").alias("ride_start"),
+        (F.col("place") - 1).cast("int").alias("pos"),
+        "street.*",
+        timestamp_of("millis_end").alias("reached_by"),
+        "offset_m",
     )
 
 
@@ -145,7 +152,7 @@ def _nearby_spots(fixes: DataFrame, network: RoadNetwork, radius_m: float) -> Da
             "hypot(x + along * dx, y + along * dy) AS offset_m",
         )
         .where(F.col("offset_m") <= radius_m)
-        .groupBy(*_HOP, "millis_start", "hop_m", "profile")
+        .groupBy(*_HOP, "hop_m", "profile")
         .agg(*(F.collect_list(F.when(F.col("role") == role, spot)).alias(role) for role in ROLES))
     )
 
@@ -166,20 +173,20 @@ def _possible_steps(spots: DataFrame, network: RoadNetwork) -> DataFrame:
     between = network.between(steps).withColumnRenamed("length_m", "between_m")
     road_m = "IF(stays, 0, start.length_m + between_m) - start.from_src_m + end.from_src_m"
     return (
-        steps.join(between, NODE_PAIR, "left")
+        look_up(steps, between, NODE_PAIR, _HOP, "left")
         .withColumn("road_m", F.expr(road_m))
         .where(F.col("road_m").isNotNull())
     )
 
 
 def _streets_taken(chosen: DataFrame, network: RoadNetwork) -> DataFrame:
-    in_order = Window.partitionBy(*_RIDE).orderBy("millis_end")
     start, end = map(F.col, ROLES)
     # A hop's first street is the last one of the hop before, unless the match begins or jumps here.
-    opening = F.when(~F.lag(end).over(in_order).eqNullSafe(start), F.array(start))
+    opening = F.when(~F.col("prev_end").eqNullSafe(start), F.array(start))
     onward = F.when(~F.col("stays"), F.array_append(streets_of("path"), end))
     return (
-        chosen.join(network.between(chosen, with_nodes=True), NODE_PAIR, "left")
+        with_neighbours(_in_blocks(chosen), Timeline(tuple(_RIDE), "millis_end"), ["end"])
+        .join(network.between(chosen, with_nodes=True), NODE_PAIR, "left")
         .withColumn("streets", F.flatten(F.array_compact(F.array(opening, onward))))
         .select(*_HOP, "offset_m", F.posexplode("streets").alias("in_hop", "street"))
     )

@@ -1,22 +1,26 @@
 """Routing on a road graph, in place of an outside router."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import DAY_MS, date_of, hour_of_day, period_no
 from kerbflow.operators.components import relabel, strong_components
+from kerbflow.operators.lookup import look_up
 from kerbflow.operators.moves import from_endpoints, to_endpoints
 from kerbflow.operators.nearest import nearest_site
-from kerbflow.operators.paths import EDGES_PER_TASK, best_paths
+from kerbflow.operators.paths import CELL_NODES, CellGraph, best_paths
 from kerbflow.operators.polylines import segments_of
 from kerbflow.operators.ranking import first_per_group
+from kerbflow.session import run_together
 from kerbflow.sources.router_replies import PROFILES
 from kerbflow.storage import materialize, store
 
 MAX_SNAP_M = 500
-_ROUTE = ["provider", "trip_id", "profile"]
+_TRIP = ["provider", "trip_id"]
+_ROUTE = [*_TRIP, "profile"]
 _END = ["trip_id", "provider", "role"]
 NODE_PAIR = ["profile", "origin", "destination"]
 
@@ -27,7 +31,7 @@ def streets_of(path: Column | str) -> Column:
 
 
 def _ends_of(trips: DataFrame) -> DataFrame:
-    return materialize(to_endpoints(trips, ["provider", "trip_id"], ["lat", "lon"]))
+    return materialize(to_endpoints(trips, _TRIP, ["lat", "lon"]))
 
 
 class RoadNetwork:
@@ -43,10 +47,10 @@ class RoadNetwork:
         edges: DataFrame,
         profiles: Sequence[str] = PROFILES,
         max_snap_m: float = MAX_SNAP_M,
-        task_limit: int = EDGES_PER_TASK,
+        cell_nodes: int = CELL_NODES,
     ) -> None:
         self.nodes, self.profiles = nodes, list(profiles)
-        self._max_snap_m, self._task_limit = max_snap_m, task_limit
+        self._max_snap_m, self._cell_nodes = max_snap_m, cell_nodes
         usable = edges.where(F.col("profile").isin(self.profiles)).where(
             "time_ms > 0 AND length_m >= 0 AND length_m < double('inf')"
         )
@@ -54,6 +58,11 @@ class RoadNetwork:
             usable = usable.join(nodes.select(F.col("node_id").alias(end)), end, "left_semi")
         self.edges = store(usable)
 
+    @cached_property
+    def graph(self) -> CellGraph:
+        """The streets cut into cells for routing, which is done when first needed."""
+        return CellGraph.of(self.nodes, self.edges.rows, self._cell_nodes)
+
     def corners(self) -> DataFrame:
         """Each `profile` with the `node_id`, `lat` and `lon` of its nodes."""
         used = self.edges.rows.selectExpr("profile", "explode(array(src, dst)) AS node_id")
@@ -77,13 +86,13 @@ class RoadNetwork:
         """The best path for each distinct `profile`, `origin` and `destination` that has one."""
         goals = pairs.selectExpr("profile", "origin AS search", "destination AS node")
         origins = goals.withColumn("node", F.col("search"))
-        found = best_paths(self.edges, origins, goals, with_nodes, self._task_limit)
+        found = best_paths(self.graph, origins, goals, with_nodes)
         return found.withColumnsRenamed({"search": "origin", "node": "destination"})
 
     def route(self, trips: DataFrame, with_nodes: bool = False) -> DataFrame:
         """`time_ms` and `length_m`, and if wanted the `path`, per trip and profile with a route."""
         pairs = self._node_pairs(trips)
-        return pairs.join(self.between(pairs, with_nodes), NODE_PAIR)
+        return look_up(pairs, self.between(pairs, with_nodes), NODE_PAIR, _TRIP)
 
     def attach_routes(self, trips: DataFrame, with_lines: bool = False) -> DataFrame:
         """Add `route_m`, `time` and if wanted the `line`, as an outside router's replies would.
@@ -100,8 +109,8 @@ class RoadNetwork:
                 .groupBy(*NODE_PAIR, "time_ms", "length_m")
                 .agg(F.sort_array(F.collect_list(vertex))["vertex"].alias("line"))
             )
-        routed = pairs.join(routes, NODE_PAIR).drop(*NODE_PAIR)
-        return trips.join(routed, ["provider", "trip_id"], "left").withColumnsRenamed(
+        routed = look_up(pairs, routes, NODE_PAIR, _TRIP).drop(*NODE_PAIR)
+        return trips.join(routed, _TRIP, "left").withColumnsRenamed(
             {"length_m": "route_m", "time_ms": "time"}
         )
 
@@ -138,10 +147,7 @@ class RoadNetwork:
             .selectExpr("profile", "explode(days) AS search", "node_id AS node")
         )
         # One search per day, backwards from all its vehicles at once.
-        backwards = store(
-            self.edges.rows.selectExpr("profile", "dst AS src", "src AS dst", "time_ms", "length_m")
-        )
-        times = best_paths(backwards, stocked, everywhere, task_limit=self._task_limit)
+        times = best_paths(self.graph.reversed(), stocked, everywhere)
         return everywhere.join(times, everywhere.columns, "left").select(
             "profile",
             date_of(F.col("search") * DAY_MS).alias("date"),
@@ -175,8 +181,11 @@ class RoadNetwork:
         return rows.withColumn("profile", F.explode(F.lit(self.profiles)))
 
     def _node_pairs(self, trips: DataFrame) -> DataFrame:
-        snapped = self.snap(_ends_of(trips), _END).drop("snap_m")
-        pairs = from_endpoints(snapped, _ROUTE).dropna()
-        return materialize(
-            pairs.withColumnsRenamed({"node_id_start": "origin", "node_id_end": "destination"})
-        )
+        """Each trip's `origin` and `destination`. The graph is cut into cells meanwhile."""
+
+        def snap_ends() -> DataFrame:
+            snapped = self.snap(_ends_of(trips), _END).drop("snap_m")
+            names = {"node_id_start": "origin", "node_id_end": "destination"}
+            return materialize(from_endpoints(snapped, _ROUTE).dropna().withColumnsRenamed(names))
+
+        return run_together(trips.sparkSession, snap_ends, lambda: self.graph)[0]

@@ -1,204 +1,209 @@
-"""Best paths over a road graph, for many searches at once.
+"""Best paths over a road graph of any size, for many searches at once.
 
 The best path has the least time, then the least length. Among equals, walking back from its end, it
 always takes the smallest previous node.
+
+The graph is cut into cells of nearby nodes. In each pass, tasks carry the searches across the cells
+that they have just entered, so there are about as many passes as a path crosses cells. Only labels
+at goals and cell borders leave a task, only improved ones travel on, and a finished search is set
+aside. A cell is sent only to the tasks that have searches in it.
 """
 
-import heapq
-from collections import defaultdict
+from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kerbflow.storage import Stored, materialize, store
+from kerbflow.operators.cell_search import LABEL_SCHEMA, search_cell
+from kerbflow.operators.ranking import first_per_group, number_rows
+from kerbflow.storage import materialize, store
 
-# The largest graph that is copied to tasks. Larger ones are searched by joins.
-EDGES_PER_TASK = 1_000_000
-# A task's share of the requests, and of the streets that all searches may have to visit.
-_REQUESTS_PER_TASK = 500_000
-_VISITS_PER_TASK = 200_000_000
-# Searches by joins run in waves, so that the table of visited nodes stays below this many rows.
-VISITS_PER_WAVE = 100_000_000_000
+CELL_NODES = 4096
+SEARCHES_PER_TASK = 256
 
 _SEARCH = ["profile", "search"]
 _VISIT = [*_SEARCH, "node"]
-_RESULT = """
-    profile string, search bigint, node bigint, time_ms bigint, length_m double, path array<bigint>
-"""
-_ARROW_RESULT = pa.schema(
-    {
-        "profile": pa.string(),
-        "search": pa.int64(),
-        "node": pa.int64(),
-        "time_ms": pa.int64(),
-        "length_m": pa.float64(),
-        "path": pa.list_(pa.int64()),
-    }
-)
+_CELL = ["profile", "cell"]
+_COORDINATE_BITS = 22
+
+
+def _along_z_curve() -> Column:
+    """A number that is close for close places: the bits of `_x` and `_y`, interleaved."""
+    bits = [
+        f"shiftleft({axis} & {2**bit}, {bit + shift})"
+        for bit in range(_COORDINATE_BITS)
+        for shift, axis in enumerate(("_x", "_y"))
+    ]
+    return F.expr(" | ".join(bits))
+
+
+@dataclass(frozen=True)
+class CellGraph:
+    """Each `node` with its `cell`, and the edges with their `cell` and `next_cell`."""
+
+    nodes: DataFrame
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, nodes: DataFrame, edges: DataFrame, cell_nodes: int = CELL_NODES) -> "CellGraph":
+        """Cut nodes (`node_id`, `lat`, `lon`) into cells of `cell_nodes`, along a curve in space.
+
+        Edges have `profile`, `src`, `dst`, a positive `time_ms` and `length_m`.
+        """
+        grid = {
+            axis: F.pmod(F.floor(F.col(name) / 360 * 2**_COORDINATE_BITS), 2**_COORDINATE_BITS)
+            for axis, name in (("_x", "lon"), ("_y", "lat"))
+        }
+        placed = nodes.withColumns(grid).select(
+            F.lit(0).alias("map"), F.col("node_id").alias("node"), _along_z_curve().alias("z")
+        )
+        numbered = number_rows(placed, "map", ["z", "node"], "place")
+        cells = materialize(numbered.selectExpr("node", f"(place - 1) div {cell_nodes:d} AS cell"))
+        located = edges.join(cells.toDF("src", "cell"), "src")
+        return cls(cells, materialize(located.join(cells.toDF("dst", "next_cell"), "dst")))
+
+    def reversed(self) -> "CellGraph":
+        """The same graph with every edge turned round."""
+        swapped = ("dst AS src", "src AS dst", "next_cell AS cell", "cell AS next_cell")
+        edges = self.edges.selectExpr("profile", *swapped, "time_ms", "length_m")
+        return CellGraph(self.nodes, edges)
 
 
 def best_paths(
-    edges: Stored,
-    origins: DataFrame,
-    goals: DataFrame,
-    with_nodes: bool = False,
-    task_limit: int = EDGES_PER_TASK,
+    graph: CellGraph, origins: DataFrame, goals: DataFrame, with_nodes: bool = False
 ) -> DataFrame:
     """`time_ms` and `length_m` of the best path to each goal from any origin of its search.
 
-    Edges have `profile`, `src`, `dst`, a positive `time_ms` and `length_m`. Origins and goals have
-    `profile`, a number `search` and a `node`. `with_nodes` adds the nodes on the way as `path`.
-    Unreachable goals give no row, and a search always runs to its end, however long the paths are.
+    Origins and goals have `profile`, a number `search` and a `node`. `with_nodes` adds the nodes on
+    the way as `path`. Unreachable goals give no row, and a search always runs to its end, however
+    long the paths are.
     """
-    requests = store(
+    requests = materialize(
         origins.select(*_VISIT, F.lit(False).alias("is_goal"))
         .unionByName(goals.select(*_VISIT, F.lit(True).alias("is_goal")))
-        .distinct(),
-        searches=F.approx_count_distinct("search"),
+        .distinct()
+        .join(graph.nodes, "node")
     )
-    if edges.count <= task_limit:
-        found = _search_in_tasks(edges, requests, with_nodes)
-    else:
-        waves = requests.figures["searches"] * edges.count // VISITS_PER_WAVE + 1
-        wave = F.pmod(F.hash("search"), F.lit(waves))
-        found = reduce(
-            DataFrame.unionByName,
-            (
-                _search_by_joins(edges.rows, requests.rows.where(wave == number), with_nodes)
-                for number in range(waves)
-            ),
-        )
-    return found if with_nodes else found.drop("path")
+    origins, goals = (requests.where(side).drop("is_goal") for side in ("NOT is_goal", "is_goal"))
+    labels = _search(graph, origins, goals, with_nodes, scout=True)
+    found = labels.join(goals, _VISIT, "left_semi").select(*_VISIT, "time_ms", "length_m", "leg")
+    return _join_legs(found, labels) if with_nodes else found.drop("leg")
 
 
-def _search_in_tasks(edges: Stored, requests: Stored, with_nodes: bool) -> DataFrame:
-    """Deal the searches out to tasks, each of which gets its own copy of the graph."""
-    searches = requests.figures["searches"]
-    shards = max(
-        min(searches, edges.rows.sparkSession.sparkContext.defaultParallelism),
-        requests.count // _REQUESTS_PER_TASK + 1,
-        searches * edges.count // _VISITS_PER_TASK,
+def _search(
+    graph: CellGraph, origins: DataFrame, goals: DataFrame, with_legs: bool, scout: bool
+) -> DataFrame:
+    """The final labels of all goals, and `with_legs` also those of the borders on the way."""
+    seeds = origins.selectExpr("*", "0L AS time_ms", "0D AS length_m", "array(node) AS leg")
+    labels = store(_best(_cross_cells(graph, seeds, goals, with_legs)), fresh=F.count_if("fresh"))
+    if scout and labels.figures["fresh"]:
+        goals = _reachable_goals(graph, origins, goals)
+    finished = []
+    while labels.figures["fresh"]:
+        frontier = store(_worth_following(labels.rows, goals))
+        open_searches = frontier.rows.select(*_SEARCH).distinct()
+        done = labels.rows.join(open_searches, _SEARCH, "left_anti")
+        finished.append(materialize(done if with_legs else done.join(goals, _VISIT, "left_semi")))
+        known = labels.rows.join(open_searches, _SEARCH, "left_semi")
+        offers = _cross_cells(graph, frontier.rows, goals, with_legs)
+        offers = offers.join(origins, _VISIT, "left_anti")
+        merged = _best(known.withColumn("fresh", F.lit(False)).unionByName(offers))
+        spent = (labels, frontier)
+        labels = store(merged, fresh=F.count_if("fresh"))
+        for table in spent:
+            table.release()
+    return reduce(DataFrame.unionByName, finished, labels.rows)
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    """Each node's best label. A known one wins a tie, so that only improvements stay `fresh`."""
+    return first_per_group(labels, _VISIT, ["time_ms", "length_m", "leg", "fresh"])
+
+
+def _cross_cells(
+    graph: CellGraph, seeds: DataFrame, goals: DataFrame, with_legs: bool
+) -> DataFrame:
+    """The labels that the seeds lead to in their cells. A busy cell is shared among tasks."""
+    entered = seeds.select(*_CELL, "search").distinct()
+    lanes = entered.groupBy(*_CELL).agg(F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("lanes"))
+    requests = (
+        seeds.select(*_VISIT, "cell", "time_ms", "length_m", F.get("leg", 1).alias("previous"))
+        .unionByName(goals.join(entered, entered.columns, "left_semi"), allowMissingColumns=True)
+        .join(lanes, _CELL)
+        .withColumn("lane", F.pmod(F.xxhash64("search"), F.col("lanes")))
     )
-    dealt = requests.rows.withColumn("shard", F.pmod(F.hash("search"), F.lit(shards)))
-    copied = edges.rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    dealt, copied = (
-        rows.repartitionById(shards, "shard").groupBy(
-            "shard", "profile"
-        ) for rows in (dealt, copied)
+    streets = graph.edges.join(lanes, _CELL)
+    streets = streets.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    # A task's work is far more than its bytes suggest, so Spark must not merge small ones.
+    tasks = int(goals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_lane(rows: DataFrame) -> GroupedData:
+        # Both sides descend from `lanes`. Renaming gives them columns that Spark can tell apart.
+        own = rows.toDF(*rows.columns).drop("lanes")
+        return own.repartition(tasks, *_CELL, "lane").groupBy(*_CELL, "lane")
+
+    return by_lane(requests).cogroup(by_lane(streets)).applyInArrow(
+        lambda asked, edges: search_cell(asked, edges, with_legs), LABEL_SCHEMA
     )
-    return dealt.cogroup(copied).applyInArrow(
-        lambda own_requests, graph: _run_searches(own_requests, graph, with_nodes), _RESULT
+
+
+def _worth_following(labels: DataFrame, goals: DataFrame) -> DataFrame:
+    """The fresh labels that could still help. Once all goals are reached, only earlier ones can."""
+    horizons = (
+        goals.select(*_VISIT)
+        .join(labels, _VISIT, "left")
+        .groupBy(*_SEARCH)
+        .agg(F.expr("IF(count(time_ms) = count(*), max(time_ms), NULL) AS horizon"))
     )
+    hopeful = labels.where("fresh").join(horizons, _SEARCH)
+    return hopeful.where("horizon IS NULL OR time_ms < horizon").drop("horizon")
+
 
+def _reachable_goals(graph: CellGraph, origins: DataFrame, goals: DataFrame) -> DataFrame:
+    """Drop goals that can't be reached, for which a search would otherwise cover the whole graph.
 
-def _rows(table: pa.Table, *columns: str):
-    return zip(*(table[name].to_pylist() for name in columns), strict=True)
-
-
-def _run_searches(requests: pa.Table, edges: pa.Table, with_nodes: bool) -> pa.Table:
-    exits = defaultdict(list)
-    for src, *street in _rows(edges, "src", "dst", "time_ms", "length_m"):
-        exits[src].append(street)
-    origins, goals = defaultdict(set), defaultdict(set)
-    for profile, search, node, is_goal in _rows(requests, *_VISIT, "is_goal"):
-        (goals if is_goal else origins)[profile, search].add(node)
-
-    found = []
-    for search, wanted in goals.items():
-        settled = _dijkstra(exits, origins[search], wanted)
-        for goal in wanted & settled.keys():
-            path = [goal]
-            while with_nodes and path[-1] not in origins[search]:
-                path.append(settled[path[-1]][2])
-            found.append((*search, goal, *settled[goal][:2], path[::-1]))
-    columns = list(zip(*found, strict=True)) or [[]] * len(_ARROW_RESULT)
-    return pa.table(columns, schema=_ARROW_RESULT)
-
-
-def _dijkstra(exits: dict, origins: set, goals: set) -> dict:
-    """(time, length, previous, node) of each node settled by the time that all goals are."""
-    best = {node: (0, 0.0, node, node) for node in origins}
-    queue = sorted(best.values())
-    settled = {}
-    missing = len(goals)
-    while queue and missing:
-        time_ms, length_m, _, node = label = heapq.heappop(queue)
-        if node in settled:
-            continue
-        settled[node] = label
-        missing -= node in goals
-        for target, step_ms, step_m in exits[node]:
-            if target not in settled:
-                offer = (time_ms + step_ms, length_m + step_m, node, target)
-                if target not in best or offer < best[target]:
-                    best[target] = offer
-                    heapq.heappush(queue, offer)
-    return settled
-
-
-def _search_by_joins(edges: DataFrame, requests: DataFrame, with_nodes: bool) -> DataFrame:
-    """Extend all searches by one street per pass, from the nodes whose label last improved."""
-    goals = requests.where("is_goal").select(*_VISIT)
-    visits = store(
-        requests.where("NOT is_goal").selectExpr(
-            *_VISIT, "0L AS time_ms", "0D AS length_m", "node AS previous", "true AS improved"
-        ),
-        improved=F.count("*"),
+    One scout per profile does that instead, from the origin with the most goals. Whatever it can't
+    reach is also out of reach of every origin that it can.
+    """
+    demand = origins.join(goals.groupBy(*_SEARCH).count(), _SEARCH)
+    hubs = first_per_group(demand, ["profile"], [F.desc("count"), "node"]).drop("count")
+    hubs, places = (
+        materialize(rows.withColumn("search", F.lit(0).cast("bigint")).distinct())
+        for rows in (hubs, origins.unionByName(goals))
     )
-    streets = edges.selectExpr(
-        "profile", "src AS node", "dst", "time_ms AS step_ms", "length_m AS step_m"
+    reached = _search(graph, hubs, places, with_legs=False, scout=False).select("profile", "node")
+    reached = materialize(reached.withColumn("reached", F.lit(True)))
+    remote = origins.join(reached, ["profile", "node"], "left_anti").select(*_SEARCH).distinct()
+    return materialize(
+        goals.join(reached, ["profile", "node"], "left")
+        .join(remote.withColumn("remote", F.lit(True)), _SEARCH, "left")
+        .where("reached OR remote")
+        .select(*goals.columns)
     )
-    while visits.figures["improved"]:
-        # Once a search has reached all its goals, nothing slower than the slowest can help it.
-        horizons = (
-            goals.join(visits.rows, _VISIT, "left")
-            .groupBy(*_SEARCH)
-            .agg(F.expr("IF(count(time_ms) = count(*), max(time_ms), NULL) AS horizon"))
-        )
-        offers = (
-            visits.rows.where("improved")
-            .join(horizons, _SEARCH)
-            .where("horizon IS NULL OR time_ms < horizon")
-            .join(streets, ["profile", "node"])
-            .selectExpr(
-                *_SEARCH,
-                "dst AS node",
-                "time_ms + step_ms AS time_ms",
-                "length_m + step_m AS length_m",
-                "node AS previous",
-                "improved",
-            )
-        )
-        earlier = visits
-        visits = store(
-            earlier.rows.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy(*_VISIT)
-            .agg(F.min(F.struct("time_ms", "length_m", "previous", "improved")).alias("best"))
-            .select(*_VISIT, "best.*"),
-            improved=F.count_if("improved"),
-        )
-        earlier.release()
-    found = visits.rows.join(goals, _VISIT).select(*_VISIT, "time_ms", "length_m")
-    found = _trace_back(found, visits.rows) if with_nodes else materialize(found)
-    visits.release()
-    return found
 
 
-def _trace_back(found: DataFrame, visits: DataFrame) -> DataFrame:
-    steps = visits.where("time_ms > 0").selectExpr(*_SEARCH, "node AS head", "previous")
-    paths, earlier = found.withColumn("path", F.array("node")), None
+def _join_legs(found: DataFrame, labels: DataFrame) -> DataFrame:
+    """Extend each goal's `leg` backwards, cell by cell, into its whole `path`.
+
+    A leg ends with the node by which it entered its cell and the one before, unless it ends at an
+    origin. The leg of that entry starts with the same two nodes, and carries on from there.
+    """
+    onward = labels.selectExpr(*_SEARCH, "node AS entry", "get(leg, 1) AS before", "leg AS onward")
+    paths, whole = found.withColumn("whole", F.lit(False)), []
     while True:
+        ends = {"entry": F.try_element_at("leg", F.lit(-2)), "before": F.element_at("leg", -1)}
+        rest = F.slice("onward", F.lit(3), F.size("onward"))
         longer = store(
-            paths.withColumn("head", F.col("path")[0])
-            .join(steps, [*_SEARCH, "head"], "left")
-            .withColumn("path", F.array_compact(F.array_prepend("path", F.col("previous")))),
-            extended=F.count("previous"),
+            paths.withColumns(ends)
+            .join(onward.where(F.size("onward") > 2), [*_SEARCH, "entry", "before"], "left")
+            .withColumn("whole", F.isnull("onward"))
+            .withColumn("leg", F.coalesce(F.concat("leg", rest), "leg"))
+            .select(*paths.columns),
+            open=F.count_if(~F.col("whole")),
         )
-        if earlier:
-            earlier.release()
-        paths, earlier = longer.rows.select(*found.columns, "path"), longer
-        if not longer.figures["extended"]:
-            return paths
+        whole.append(longer.rows.where("whole"))
+        if not longer.figures["open"]:
+            joined = reduce(DataFrame.unionByName, whole)
+            return joined.withColumn("path", F.reverse("leg")).drop("leg", "whole")
+        paths = longer.rows.where("NOT whole")

@@ -1,41 +1,81 @@
-"""The cheapest chain through the stages of a hidden Markov model."""
+"""The cheapest chain through the stages of hidden Markov models of any length."""
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# What it costs to carry on from a state that no step of the stage before has reached.
+from kerbflow.operators.ranking import first_per_group
+from kerbflow.storage import store
+
+# What it costs to carry on from another state than the one just reached.
 JUMP_COST = 1_000
+BLOCK_STAGES = 128
 
+_STEP = ("stage", "source", "target", "cost", "_step")
+_CHAIN = pa.struct(
+    {"source": "int64", "target": "int64", "cost": "float64", "picks": pa.list_(pa.int64())}
+)
+_CHAINS = "array<struct<source: bigint, target: bigint, cost: double, picks: array<bigint>>>"
 
-def cheapest_chain(stages: str, sources: str, targets: str, costs: str) -> Column:
-    """The places of one step per stage, such that the steps join up at the least total cost.
 
-    The arguments name equally long arrays that list the possible steps, stage by stage.
+def cheapest_chains(
+    steps: DataFrame, model: Sequence[str], block_stages: int = BLOCK_STAGES
+) -> DataFrame:
+    """Per `model`, one of its steps for each `stage`, such that they join up at the least `cost`.
+
+    A step leads from the state `source` to `target`, and stages count from 0. Each block of stages
+    finds its best chain from every state to every other. Those chains are the steps of a shorter
+    model, which is solved in the same way, so no task ever holds more than a block.
     """
+    table = store(steps.withColumn("_step", F.monotonically_increasing_id()), last=F.max("stage"))
+    solve = F.arrow_udf(_block_chains, _CHAINS)
+    chains = (
+        table.rows.groupBy(*model, F.expr(f"stage div {block_stages:d}").alias("stage"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps"))
+        .select(*model, "stage", F.inline_outer(solve("stage", *(f"steps.{n}" for n in _STEP))))
+    )
+    if (table.figures["last"] or 0) < block_stages:
+        best = first_per_group(chains, model, ["cost", "target"])
+    else:
+        best = cheapest_chains(chains, model, block_stages)
+    picks = best.select(F.explode("picks").alias("_step"))
+    return table.rows.join(picks, "_step", "left_semi").drop("_step")
+
+
+def _block_chains(numbers: pa.Array, *fields: pa.Array) -> pa.Array:
+    blocks = zip(*(field.to_numpy(zero_copy_only=False) for field in fields), strict=True)
+    found = []
+    for number, block in zip(numbers.to_pylist(), blocks, strict=True):
+        steps = list(zip(*(values.tolist() for values in block), strict=True))
+        # Nothing comes before the first block, so there any state is as good a start as another.
+        starts = sorted({step[1] for step in steps if step[0] == steps[0][0]}) if number else [None]
+        found.append([chain for start in starts for chain in _viterbi(steps, start)])
+    return pa.array(found, pa.list_(_CHAIN))
+
+
+def _viterbi(steps: list[tuple], start: int | None) -> Iterator[tuple]:
+    """The cheapest chain from a state, or from any, to each state of the last stage."""
+    # Per state: the least cost of reaching it, and the steps that do so as a linked list.
+    reached, by_jump = {start: (0.0, ())}, (0.0 if start is None else math.inf, ())
+    for _, stage in groupby(steps, key=lambda step: step[0]):
+        before, reached = reached, {}
+        for _, source, target, cost, step in stage:
+            so_far, taken = min(before.get(source, by_jump), by_jump, key=_cost)
+            if so_far + cost < _cost(reached.get(target, (math.inf,))):
+                reached[target] = (so_far + cost, (step, taken))
+        least, taken = min(reached.values(), key=_cost)
+        by_jump = (least + JUMP_COST, taken)
+    for target, (cost, taken) in reached.items():
+        picks = []
+        while taken:
+            step, taken = taken
+            picks.append(step)
+        yield start, target, cost, picks
+
 
-    def choose(*arrays: pa.Array) -> pa.Array:
-        rows = zip(*(array.to_numpy(zero_copy_only=False) for array in arrays), strict=True)
-        chains = [_viterbi(*(values.tolist() for values in row)) for row in rows]
-        return pa.array(chains, pa.list_(pa.int32()))
-
-    return F.arrow_udf(choose, "array<int>")(stages, sources, targets, costs)
-
-
-def _viterbi(*steps: list) -> list[int]:
-    # Per state: the least cost of reaching it, and the place of the step that does so.
-    reached, current_stage = {None: (0.0, -1)}, None
-    comes_after = []
-    for place, (stage, source, target, cost) in enumerate(zip(*steps, strict=True)):
-        if stage != current_stage:
-            before, reached, current_stage = reached, {}, stage
-            least, cheapest_place = min(before.values())
-            by_jump = (least + JUMP_COST, cheapest_place)
-        so_far, last_place = before.get(source, by_jump)
-        comes_after.append(last_place)
-        if target not in reached or so_far + cost < reached[target][0]:
-            reached[target] = (so_far + cost, place)
-    chain = [min(reached.values())[1]]
-    while chain[-1] >= 0:
-        chain.append(comes_after[chain[-1]])
-    return chain[-2::-1]
+def _cost(chain: tuple) -> float:
+    return chain[0]
