@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.analytics.feed_health import poll_sizes
 from kerbflow.analytics.reports import daily_rides
 from kerbflow.functions.clock import MINUTE_MS, date_of, period_no, timestamp_of, week_of
-from kerbflow.operators.nearest import nearest_site
+from kerbflow.operators.nearest import near_any, nearest_site
 from kerbflow.operators.trips import of_type
 from kerbflow.operators.zones import ZoneIndex
 from kerbflow.sources.sightings import VEHICLE
@@ -120,21 +120,26 @@ def nearest_rivals(
         F.min_by(F.struct("sighting_id", "millis"), F.struct(sign * F.col("millis"), "sighting_id"))
         for sign in (1, -1)
     ]
+    starts = rides.select(*departure).distinct()
+    starts = starts.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    rentable = observations.where("located AND available").select(
+        F.col("lat").alias("site_lat"),
+        F.col("lon").alias("site_lon"),
+        F.col("provider").alias("rival"),
+        period_no("millis", max_age_ms).alias("slot"),
+        "sighting_id",
+        "millis",
+    )
     on_offer = (
-        observations.where("located AND available")
-        .groupBy(
-            F.col("lat").alias("site_lat"),
-            F.col("lon").alias("site_lon"),
-            F.col("provider").alias("rival"),
-            period_no("millis", max_age_ms).alias("slot"),
-        )
+        near_any(rentable, starts, max_metres, on=["slot"])
+        .groupBy("site_lat", "site_lon", "rival", "slot")
         .agg(F.array_distinct(F.array(*first_and_last)).alias("seen"))
         .select("*", F.inline("seen").alias("site_id", "millis"))
         .drop("seen")
     )
     in_time = F.col("millis").between(start - max_age_ms, start)
     rivals = nearest_site(
-        rides.select(*departure).distinct().withColumn("slot", F.explode(F.array(slot - 1, slot))),
+        starts,
         on_offer,
         departure,
         max_metres,

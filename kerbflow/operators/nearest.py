@@ -1,19 +1,18 @@
 """The nearest site to each point, by great-circle distance, as equi-joins on grid cells."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import cartesian_metres, great_circle_metres
 from kerbflow.operators.sizing import join_side, on_all_cores
-from kerbflow.storage import materialize
+from kerbflow.storage import materialize, store
 
-# The search starts with a radius at which a cell holds about this many sites.
+# A cell with more sites than this is cut into smaller ones, each this many times narrower.
 SITES_PER_CELL = 64
-_WIDENING = 4
+_NARROWING = 4
 _AXES = ("x", "y", "z")
 _CELL = [f"_cell_{axis}" for axis in _AXES]
 # Covers rounding in the straight-line test that spares most pairs the exact distance.
@@ -32,41 +31,67 @@ def nearest_site(
     """For each `point_key`, the `site_id` and `metres` of the nearest site within `max_metres`.
 
     Points have `lat` and `lon`; sites have `site_id`, `site_lat` and `site_lon`. A site counts only
-    if it shares the `on` columns and meets `eligible`. Ties go to the smallest id, and points
-    without a site give no row.
+    if it shares the `on` columns and meets `eligible`, which may use the sites' further columns.
+    Ties go to the smallest id, and points without a site give no row.
 
-    Where sites are dense, a wide search would pair each point with thousands of them. So the search
-    starts narrow and widens only for the points that found nothing, which keeps it exact.
-    No radius parts sites at the very same spot, so the caller should have thinned those out.
+    A crowded cell isn't paired with points. It is cut up, and a point follows only into the parts
+    that could hold its nearest site, so a depot costs those near it little and the others nothing.
+    No cell parts sites at the very same spot, so the caller should have thinned those out.
     """
-    sites = materialize(sites.withColumns(_place("_site_", F.col("site_lat"), F.col("site_lon"))))
-    crowding, site_count = (
-        _in_cells(sites, max_metres)
-        .groupBy(*on, *_CELL)
-        .count()
-        .agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count")))
-        .first()
+    kind = sites.drop("site_id", "site_lat", "site_lon", *on).columns
+    eligible = F.lit(True) if eligible is None else eligible
+    cell, meeting, radius = [*on, *_CELL, *kind], [*on, *_CELL], max_metres
+    held = store(_in_cells(_placed(sites, "site_"), radius))
+    visits, pairs = _reaching_cells(_placed(on_all_cores(points)), radius), []
+    while True:
+        counts = held.rows.groupBy(*cell).count()
+        crowded = store(counts.where((F.col("count") > sites_per_cell) & (radius > _SLACK_M)))
+        crowds = join_side(crowded.rows, crowded.count)
+        sparse = held.rows.join(crowds, cell, "left_anti") if crowded.count else held.rows
+        pairs.append(visits.join(join_side(sparse, held.count), meeting).where(eligible))
+        if not crowded.count:
+            return _closest(reduce(DataFrame.unionByName, pairs), point_key, max_metres)
+        radius /= _NARROWING
+        dense = held.rows.join(crowds, cell, "left_semi")
+        parts = visits.join(_parts(dense, cell, radius), meeting).where(eligible)
+        visits, meeting = materialize(_promising(parts, point_key, max_metres)), cell
+        held = store(_in_cells(dense, radius))
+
+
+def near_any(
+    sites: DataFrame, points: DataFrame, max_metres: float, on: Sequence[str] = ()
+) -> DataFrame:
+    """The sites in the cells that some point's search would look at. No other can be nearest."""
+    cell = [*on, *_CELL]
+    wanted = store(_reaching_cells(_placed(points), max_metres).select(*cell).distinct())
+    placed = _in_cells(_placed(sites, "site_"), max_metres)
+    near = placed.join(join_side(wanted.rows, wanted.count), cell, "left_semi")
+    return near.select(*sites.columns)
+
+
+def _parts(sites: DataFrame, cell: Sequence[str], radius: float) -> DataFrame:
+    """The smaller cells in each cell, each with the box around its sites."""
+    part = [F.floor(F.col(f"_site_{a}") / (2 * radius)).alias(f"_part_{a}") for a in _AXES]
+    box = (F.expr(f"{end}(_site_{a}) AS _{end}_{a}") for a in _AXES for end in ("min", "max"))
+    return sites.groupBy(*cell, *part).agg(*box)
+
+
+def _promising(parts: DataFrame, point_key: Sequence[str], max_metres: float) -> DataFrame:
+    """Keep a point's parts that begin before any of them ends, and make those its cells."""
+    near = " + ".join(f"pow(greatest(_min_{a} - _{a}, _{a} - _max_{a}, 0), 2)" for a in _AXES)
+    far = " + ".join(f"pow(greatest(_max_{a} - _{a}, _{a} - _min_{a}), 2)" for a in _AXES)
+    sure_within = F.min(F.sqrt(F.expr(far))).over(Window.partitionBy(*point_key))
+    return (
+        parts.withColumn("_bound", F.least(sure_within, F.lit(max_metres)))
+        .where(F.sqrt(F.expr(near)) <= F.col("_bound") + _SLACK_M)
+        .drop("_bound", *_CELL, *(f"_{end}_{a}" for a in _AXES for end in ("min", "max")))
+        .withColumnsRenamed({f"_part_{a}": f"_cell_{a}" for a in _AXES})
     )
-    narrowings = math.ceil(math.log(max(crowding / sites_per_cell, 1), _WIDENING**2))
-
-    open_points = on_all_cores(points).withColumns(_place("_", F.col("lat"), F.col("lon")))
-    found = []
-    for step in reversed(range(narrowings + 1)):
-        radius = max_metres / _WIDENING**step
-        pairs = _reaching_cells(open_points, radius).join(
-            join_side(_in_cells(sites, radius), site_count), [*on, *_CELL]
-        )
-        nearest = _closest(pairs if eligible is None else pairs.where(eligible), point_key, radius)
-        if step:
-            nearest = materialize(nearest)
-            open_points = materialize(open_points.join(nearest, list(point_key), "left_anti"))
-        found.append(nearest)
-    return reduce(DataFrame.unionByName, found)
-
-
-def _place(prefix: str, lat: Column, lon: Column) -> dict[str, Column]:
-    coordinates = cartesian_metres(lat, lon)
-    return {f"{prefix}{axis}": value for axis, value in zip(_AXES, coordinates, strict=True)}
+
+
+def _placed(rows: DataFrame, prefix: str = "") -> DataFrame:
+    coordinates = cartesian_metres(F.col(f"{prefix}lat"), F.col(f"{prefix}lon"))
+    return rows.withColumns(dict(zip((f"_{prefix}{a}" for a in _AXES), coordinates, strict=True)))
 
 
 def _in_cells(sites: DataFrame, radius: float) -> DataFrame:

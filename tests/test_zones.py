@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.operators import nearest
 from kerbflow.operators.nearest import nearest_site
 from kerbflow.operators.zones import index_zones
 from kerbflow.plans.warehouse import Warehouse
@@ -78,7 +79,7 @@ def test_without_a_layer_nothing_is_inside(spark):
     ) == [(0, 0, False, None)]
 
 
-@pytest.mark.parametrize("sites_per_cell", [1000, 1], ids=["one search", "widening searches"])
+@pytest.mark.parametrize("sites_per_cell", [1000, 1], ids=["one search", "narrowing cells"])
 def test_nearest_sites_match_brute_force_even_at_the_date_line_and_the_pole(spark, sites_per_cell):
     chance = random.Random(4)
 
@@ -95,13 +96,37 @@ def test_nearest_sites_match_brute_force_even_at_the_date_line_and_the_pole(spar
         metres, site = min((haversine(lat, lon, y, x), n) for n, y, x in sites if y > 44.349)
         if metres <= 500:
             expected.append((number, site, pytest.approx(metres)))
+    site_rows = frame(spark, sites, "site_id int, site_lat double, site_lon double")
     found = nearest_site(
         frame(spark, points, "point int, lat double, lon double"),
-        frame(spark, sites, "site_id int, site_lat double, site_lon double"),
+        site_rows.withColumn("northern", F.col("site_lat") > 44.349),
         ["point"],
         500,
-        eligible=F.col("site_lat") > 44.349,
+        eligible=F.col("northern"),
         sites_per_cell=sites_per_cell,
     )
     assert 0 < len(expected) < len(points)
     assert rows_of(found, "point", "site_id", "metres") == expected
+
+
+def test_points_around_a_depot_meet_few_of_its_sites(spark, monkeypatch):
+    chance, closest, pairs = random.Random(5), nearest._closest, []
+
+    def scatter(count: int, spread: float) -> list[tuple]:
+        return [(n, 44 + chance.gauss(0, spread), chance.gauss(0, spread)) for n in range(count)]
+
+    def note_pairs(rows, *others):
+        pairs.append(rows.count())
+        return closest(rows, *others)
+
+    monkeypatch.setattr(nearest, "_closest", note_pairs)
+    sites, points = scatter(10_000, 0.0001), scatter(100, 0.001)
+    found = nearest_site(
+        frame(spark, points, "point int, lat double, lon double"),
+        frame(spark, sites, "site_id int, site_lat double, site_lon double"),
+        ["point"],
+        500,
+    )
+    expected = [(p[0], min(sites, key=lambda s: haversine(*p[1:], *s[1:]))[0]) for p in points]
+    assert rows_of(found, "point", "site_id") == expected
+    assert pairs[0] < 0.03 * len(sites) * len(points)
