@@ -10,11 +10,12 @@ from kerbflow.operators.moves import TRIP_HISTORY, trip_histories
 from kerbflow.operators.timelines import with_neighbours
 from kerbflow.operators.trips import LONGEST_RIDE_MS, of_type, was_charged
 from kerbflow.sources.sightings import VEHICLE
-from kerbflow.storage import materialize
+from kerbflow.storage import materialize, store
 
 # No ride averages more than this in a straight line, whatever a provider's trips suggest.
 _TOP_SPEED_M_PER_S = 9.0
-_LEAST_RIDES_FOR_NORM = 30
+# The quartiles of all providers weigh as much as this many of a provider's own rides.
+_COMMON_NORM_RIDES = 30
 
 
 def _exceeds(value: Column, limit: Column | float) -> Column:
@@ -53,23 +54,27 @@ def score_trips(measured_trips: DataFrame, observations: DataFrame) -> DataFrame
     - `van_move`: it was gone for hours, came back charged, or took far too long for its way.
 
     A provider's usual speeds are the quartiles of its own rides, which outliers can't drag along.
+    The fewer rides it has, the closer they are drawn to the quartiles of all providers.
     """
-    trips = materialize(
+    moved = F.col("straight_m") >= SHORTEST_LEG_M
+    ride_pace = F.when(of_type("trip", "short_trip") & moved, F.col("pace"))
+    quartiles = F.percentile_approx(ride_pace, [0.25, 0.75])
+    paced = store(
         measured_trips.withColumns(
             {
                 "pace": F.greatest("straight_m", "route_m") / F.col("duration_s"),
                 "charged": was_charged(),
                 "day": period_no("millis_end", DAY_MS),
             }
-        )
-    )
-    moved = F.col("straight_m") >= SHORTEST_LEG_M
-    norms = materialize(
-        trips.where(of_type("trip", "short_trip") & moved)
-        .groupBy("provider")
-        .agg(F.count("*").alias("rides"), F.percentile_approx("pace", [0.25, 0.75]).alias("usual"))
-        .where(F.col("rides") >= _LEAST_RIDES_FOR_NORM)
+        ),
+        quartiles=quartiles,
     )
+    trips, own_weight = paced.rows, F.count(ride_pace) / (F.count(ride_pace) + _COMMON_NORM_RIDES)
+    usual = [
+        own_weight * F.zeroifnull(F.get(quartiles, place)) + (1 - own_weight) * F.lit(common)
+        for place, common in enumerate(paced.figures["quartiles"] or [None, None])
+    ]
+    norms = materialize(trips.groupBy("provider").agg(F.array(*usual).alias("usual")))
     chained = with_neighbours(
         trip_histories(trips),
         TRIP_HISTORY,

@@ -23,8 +23,11 @@ from kerbflow.storage import store
 _EFFECTS = {"wind_effect": "avg_wind", "rain_effect": "precipitation", "temp_effect": "max_temp"}
 # Measures whose correlation matrix has a smaller determinant are collinear but for rounding.
 _COLLINEAR = 1e-11
-# A neighbourhood's hour counts with at most this many times the rides of a busy one.
-_SURGE_FACTOR = 3
+# Cauchy's loss halves a day's weight at this many median errors. It is found by reweighting.
+_HALF_WEIGHT_AT = 3.5
+_REWEIGHTINGS = 3
+# The least median error of a day's log total that is assumed, so that even days weigh alike.
+_LEAST_ERROR = 0.03
 # The rides that the course of any day weighs, against those seen on one kind of day.
 _SMOOTHING_RIDES = 500
 
@@ -95,8 +98,9 @@ def forecast_pickups(
     """The `predicted` and `actual` rides from each neighbourhood in the hours from a cutoff on.
 
     A forecast is the day's total for the city, times the hour's past share of such a day, times the
-    neighbourhood's past share. Only rides that were over by the cutoff are learnt from, and one-off
-    surges count only up to a limit.
+    neighbourhood's past share. All rides that were over by the cutoff are learnt from. A one-off
+    surge can't take over: shares are averaged over the days, each weighing the logarithm of its
+    rides, and the totals are fitted with a robust loss.
     """
     cutoff = cutoff_ms // HOUR_MS
     hour, was_over = F.col("hour"), F.col("millis_end") < cutoff_ms
@@ -106,20 +110,30 @@ def forecast_pickups(
         .groupBy("neghbor", period_no("millis_start", HOUR_MS).alias("hour"))
         .agg(F.count("*").alias("actual"), F.count_if(was_over).alias("known")),
         first_hour=F.least(F.min(hour), F.lit(cutoff - 24)),
-        busy=F.expr("ifnull(percentile_approx(IF(known > 0, known, NULL), 0.99), 0)"),
     )
-    rides = F.least("known", F.lit(_SURGE_FACTOR * counts.figures["busy"]))
-    past = store(counts.rows.where(hour < cutoff).withColumn("rides", rides), rides=F.sum("rides"))
-    total = past.figures["rides"] or 1
+    seen = counts.rows.where((hour < cutoff) & (F.col("known") > 0)).withColumns(_calendar())
+    daily = store(
+        seen.groupBy("day").agg(F.log1p(F.sum("known")).alias("label")),
+        weight=F.sum("label"),
+        rides=F.count("*") * F.expm1(F.avg("label")),
+    )
+    total = daily.figures["rides"] or 1.0
+    day_weight = F.col("label") / (daily.figures["weight"] or 1.0)
+    past = (
+        counts.rows.where(hour < cutoff)
+        .withColumns(_calendar())
+        .join(daily.rows, "day", "left")
+        .withColumn("rides", F.zeroifnull(total * day_weight * F.col("known") / F.expm1("label")))
+    )
     days = trips.sparkSession.range(counts.figures["first_hour"] // 24, (cutoff + hours) // 24 + 1)
     predicted = F.col("day_total") * F.col("hour_share") * F.col("zone_share")
     return (
-        past.rows.groupBy("neghbor")
+        past.groupBy("neghbor")
         .agg((F.sum("rides") / total).alias("zone_share"))
         .withColumn("hour", F.expr(f"explode(sequence({cutoff}L, {cutoff + hours - 1}L))"))
         .withColumns(_calendar())
-        .join(_day_totals(past.rows, days.toDF("day"), weather, cutoff // 24), "day")
-        .join(_hour_shares(past.rows, total), ["weekend", "hour_of_day"], "left")
+        .join(_day_totals(daily.rows, days.toDF("day"), weather, cutoff // 24), "day")
+        .join(_hour_shares(past, total), ["weekend", "hour_of_day"], "left")
         .join(counts.rows, ["neghbor", "hour"], "left")
         .select(
             "neghbor",
@@ -139,23 +153,23 @@ def _calendar() -> dict[str, Column]:
     }
 
 
-def _hour_shares(past: DataFrame, total: int) -> DataFrame:
+def _hour_shares(past: DataFrame, total: float) -> DataFrame:
     """Each hour's share of a weekday and of a weekend day, drawn towards its share of any day."""
     of_kind = F.sum("rides").over(Window.partitionBy("weekend"))
     of_any_day = F.sum("rides").over(Window.partitionBy("hour_of_day")) / total
     share = (F.col("rides") + _SMOOTHING_RIDES * of_any_day) / (of_kind + _SMOOTHING_RIDES)
     return (
-        past.withColumns(_calendar())
-        .groupBy("weekend", "hour_of_day")
+        past.groupBy("weekend", "hour_of_day")
         .agg(F.sum("rides").alias("rides"))
         .select("weekend", "hour_of_day", share.alias("hour_share"))
     )
 
 
-def _day_totals(past: DataFrame, days: DataFrame, weather: DataFrame, cutoff_day: int) -> DataFrame:
+def _day_totals(
+    daily: DataFrame, days: DataFrame, weather: DataFrame, cutoff_day: int
+) -> DataFrame:
     """The rides to expect on each day, by regressing their logarithm on weather and weekend."""
     millis, is_past = F.col("day") * DAY_MS, F.col("day") < cutoff_day
-    daily = past.withColumns(_calendar()).groupBy("day").agg(F.log1p(F.sum("rides")).alias("label"))
     seen = {name: F.when(is_past, F.col(name)) for name in MEASURES}
     examples = store(
         days.join(daily, "day", "left")
@@ -169,11 +183,15 @@ def _day_totals(past: DataFrame, days: DataFrame, weather: DataFrame, cutoff_day
         low, usual, high = (F.lit(figure or 0.0) for figure in examples.figures[name])
         conditions[name] = F.least(F.greatest(F.coalesce(name, usual), low), high)
     conditions["precipitation"] = F.sqrt(F.abs(conditions["precipitation"]))
-    log_rides = linear_predictor(
-        LinearRegression(solver="normal", regParam=0.01),
-        examples.rows.where(is_past),
-        [day_of_week(millis) > 5, *conditions.values()],
-    )
+    regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+    features = [day_of_week(millis) > 5, *conditions.values()]
+    training = examples.rows.where(is_past)
+    log_rides = linear_predictor(regression, training.withColumn("weight", F.lit(1.0)), features)
+    for _ in range(_REWEIGHTINGS):
+        error = F.abs(F.col("label") - log_rides)
+        usual_error = max(training.agg(F.median(error)).first()[0], _LEAST_ERROR)
+        weight = 1 / (1 + F.pow(error / (_HALF_WEIGHT_AT * usual_error), 2))
+        log_rides = linear_predictor(regression, training.withColumn("weight", weight), features)
     return examples.rows.select(
         "day", F.greatest(F.expm1(log_rides), F.lit(0.0)).alias("day_total")
     )

@@ -208,6 +208,17 @@ def test_planted_faults_get_their_reason_and_real_rides_none(spark):
     assert set(rows_of(scored, "bike_id", "reason")) == expected
 
 
+def test_a_provider_with_few_rides_is_measured_against_the_others(spark):
+    durations = {f"ride {n}": 700 + 10 * n for n in range(44)} | {"ride 44": 4_500}
+    steps = [(0, place(0, 0)), (1, place(5, 0))]
+    seen = observed(spark, *((name, n * s, at) for name, s in durations.items() for n, at in steps))
+    seen = seen.withColumn("provider", F.col("bike_id").rlike("4[0-9]").cast("string"))
+    moves = classify(with_geodesic(number_moves(find_moves(seen, ["battery"]))))
+    scored = anomalies.score_trips(moves.withColumn("route_m", F.lit(None).cast("double")), seen)
+    reasons = rows_of(scored.where("provider = 'true'"), "bike_id", "reason")
+    assert [reason for _, reason in reasons] == [None, None, None, None, "van_move"]
+
+
 def test_the_id_of_unregistered_units_stands_out(spark, city_dir, trips):
     scored = models.trip_anomaly_scores(spark, city_dir).toPandas()
     shared = scored.bike_id.str.startswith("00000000-")
