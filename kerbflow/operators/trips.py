@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, duration_text
 from kerbflow.functions.geodesic import with_geodesic
-from kerbflow.functions.text import battery_percent
+from kerbflow.functions.text import battery_percent, quoted
 from kerbflow.operators.lookup import look_up
 from kerbflow.operators.moves import ROLES
 from kerbflow.operators.zones import ZoneIndex
@@ -48,8 +48,13 @@ def of_type(*types: str) -> Column:
 
 def within_fence(moves: DataFrame, zones: ZoneIndex) -> DataFrame:
     """Keep the moves with both ends strictly inside the fence; add their zones and `straight_m`."""
+    return fenced(zones.tag_ends(moves), zones)
+
+
+def fenced(tagged_moves: DataFrame, zones: ZoneIndex) -> DataFrame:
+    """`within_fence` for moves whose ends the index has tagged already."""
     west, south, east, north = zones.extent
-    inside = zones.tag_ends(moves).where("inside_start AND inside_end")
+    inside = tagged_moves.where("inside_start AND inside_end")
     return with_geodesic(inside.drop("inside_start", "inside_end"), east - west + north - south)
 
 
@@ -85,23 +90,23 @@ def classify(moves: DataFrame, detect_charging: bool = True) -> DataFrame:
     )
 
 
-def _replies(responses: DataFrame, req_type: str, profile: str) -> DataFrame:
-    """Each route's current `body`. It is parsed after the join, so unused ones cost little."""
-    asked = responses.where(F.col("vehicle") == profile)
-    return current_replies(asked, req_type).select(*ENDS, "body")
-
-
 def attach_routes(trips: DataFrame, responses: DataFrame, profile: str = "car") -> DataFrame:
     """Add `route_m` and `time` from the router's reply for exactly each trip's ends, if any."""
-    answered = look_up(trips, _replies(responses, "json", profile), ENDS, _TRIP_IDENTITY, "left")
-    return with_details(answered).withColumnRenamed("distance", "route_m")
+    routes = with_details(current_replies(responses, "json", profile).select(*ENDS, "body"))
+    routes = routes.withColumnRenamed("distance", "route_m")
+    return look_up(trips, routes, ENDS, _TRIP_IDENTITY, "left")
 
 
 def attach_lines(trips: DataFrame, responses: DataFrame, profile: str = "car") -> DataFrame:
-    """Keep the trips whose track has at least two points, and add it as `line`."""
+    """Keep the trips whose track has at least two points, and add it as `line`.
+
+    A track is parsed once, however many trips take it, and not at all if none does.
+    """
+    replies = current_replies(responses, "gpx", profile).select(*ENDS, "body")
+    needed = replies.join(trips.select(*ENDS).distinct(), list(ENDS), "left_semi")
     # Tracks are many times larger than their files suggest, so they are never broadcast.
-    tracks = _replies(responses, "gpx", profile).hint("merge")
-    return with_tracks(look_up(trips, tracks, ENDS, _TRIP_IDENTITY)).where(F.size("line") >= 2)
+    tracks = with_tracks(needed).where(F.size("line") >= 2).hint("merge")
+    return look_up(trips, tracks, ENDS, _TRIP_IDENTITY)
 
 
 def measure(routed_trips: DataFrame, fill_unrouted: bool = False) -> DataFrame:
@@ -122,5 +127,5 @@ def measure(routed_trips: DataFrame, fill_unrouted: bool = False) -> DataFrame:
 
 def published(trips: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The columns of the clean trip file, followed by both ends of each extra column."""
-    extras = [f"{name}_{role}" for name in extra_columns for role in ("end", "start")]
+    extras = [quoted(f"{name}_{role}") for name in extra_columns for role in ("end", "start")]
     return trips.select(*TRIP_COLUMNS, *extras)

@@ -1,12 +1,15 @@
 """Strict parsing of columns that hold whole JSON documents."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.session import session_settings
 
-_END = "end of document"
+# Drawn afresh in every run, so that no document can contain it.
+_END = uuid.uuid4().hex
 
 
 def with_document(rows: DataFrame, text: Column | str) -> DataFrame:

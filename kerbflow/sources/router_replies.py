@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.evaluation import evaluated_once
+from kerbflow.functions.text import decimal_number
 from kerbflow.operators.ranking import first_per_group
 from kerbflow.sources.documents import json_integer, json_number, json_value, with_document
 
@@ -20,24 +21,31 @@ _REPLY_XML = """
     _VALUE string,
     _corrupt_record string
 """
-_XML_PROLOGUE = r"\A\uFEFF?(<\?xml\s[^>]*\?>)?(\s*<!DOCTYPE[^>\[]*>)?"
+_XML_PROLOGUE = r"""(?x) \A \uFEFF?
+    (?: <\?xml \s+ version \s*=\s* (["']) 1\.[0-9]+ \1
+        (?: \s+ encoding \s*=\s* (["']) [A-Za-z][\w.-]* \2 )?
+        (?: \s+ standalone \s*=\s* (["']) (?:yes|no) \3 )? \s* \?> )?
+    (?: \s* <!DOCTYPE [^>\[]* > )?"""
 # The layout in which routers write nearly all tracks. A document that matches it is well-formed,
 # and its points can be picked out several times faster than the XML parser would find them.
-_PLAIN_TRACK = r"""(?x) \A (?: <\?xml \s+ version="1\.0" (?: \s+ \w+="[\w-]+" )*+ \s* \?> )? \s*
-    <gpx (?: \s+ [a-z]+="[^"<&\p{Cntrl}]*" )*+ > \s*
+_PLAIN_TRACK = r"""(?x) \A (?: <\?xml \x20 version="1\.0" (?: \x20 encoding="(?i:UTF-8)" )?
+        (?: \x20 standalone="(?:yes|no)" )? \x20* \?> )? [\x20\t\r\n]*
+    <gpx (?: [\x20\t\r\n]+ ([a-z]+) = "[\x20-\x7E&&[^"<&]]*" (?! [^<]* \s \1 = ) )*+ > \s*
     <trk> \s* (?: <name> [\w\x20]* </name> )? \s* <trkseg>
     (?: \s*+ <trkpt\x20lat="[-0-9.]++"\x20lon="[-0-9.]++"
         (?: /> | > (?: <ele> [-0-9.]++ </ele> )?+ (?: <time> [-0-9:.TZ]++ </time> )?+ </trkpt> ) )*+
     \s* </trkseg> \s* </trk> \s* </gpx> \s* \z"""
 
 
-def current_replies(responses: DataFrame, req_type: str) -> DataFrame:
-    """The newest reply to each request of one type, even if it failed and an older one didn't."""
-    return first_per_group(
-        responses.where(F.col("req_type") == req_type),
-        [*ENDS, "vehicle"],
-        [F.desc("fetched_at"), F.desc("response_id")],
-    )
+def current_replies(responses: DataFrame, req_type: str, profile: str | None = None) -> DataFrame:
+    """The newest reply to each request of one type, even if it failed and an older one didn't.
+
+    Those of a single `profile` come partitioned by their ends alone, ready for a join on these.
+    """
+    asked, request = responses.where(F.col("req_type") == req_type), [*ENDS, "vehicle"]
+    if profile is not None:
+        asked, request = asked.where(F.col("vehicle") == profile), ENDS
+    return first_per_group(asked, request, [F.desc("fetched_at"), F.desc("response_id")])
 
 
 def with_details(replies: DataFrame) -> DataFrame:
@@ -66,8 +74,7 @@ def with_tracks(replies: DataFrame) -> DataFrame:
 
     A reply without such a point, or with a broken document or point, gives no row.
     """
-    points = F.when(F.col("body").rlike(_PLAIN_TRACK), _plain_points()).otherwise(_parsed_points())
-    line = points.try_cast("array<struct<lon: double, lat: double>>")
+    line = F.when(F.col("body").rlike(_PLAIN_TRACK), _plain_points()).otherwise(_parsed_points())
     is_usable = "size(line) > 0 AND forall(line, p -> abs(p.lon) + abs(p.lat) < double('inf'))"
     return replies.withColumn("line", evaluated_once(line)).drop("body").where(is_usable)
 
@@ -81,7 +88,11 @@ def _plain_points() -> Column:
     return F.arrays_zip(
         F.regexp_extract_all("body", F.lit('<trkpt lat="[^"]*" lon="([^"]*)')).alias("lon"),
         F.regexp_extract_all("body", F.lit('<trkpt lat="([^"]*)')).alias("lat"),
-    )
+    ).try_cast("array<struct<lon: double, lat: double>>")
+
+
+def _vertex(point: Column) -> Column:
+    return F.struct(*(decimal_number(F.trim(point[f"_{c}"])).alias(c) for c in ("lon", "lat")))
 
 
 def _parsed_points() -> Column:
@@ -89,7 +100,7 @@ def _parsed_points() -> Column:
         segment = reply
         for element in ("gpx", "trk", "trkseg"):
             segment = F.get(segment[element], 0)
-        points = F.arrays_zip(*(segment["trkpt"][f"_{c}"].alias(c) for c in ("lon", "lat")))
+        points = F.transform(segment["trkpt"], _vertex)
         stands_alone = (F.size(reply["gpx"]) == 1) & reply["_VALUE"].isNull()
         return F.when(stands_alone & reply["_corrupt_record"].isNull(), points)
 

@@ -3,10 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from kerbflow.operators import lookup, moves, sizing, timelines
 from kerbflow.plans.catalog import JOBS
+from kerbflow.session import session_settings
 from tests.support import assert_same_rows, physical_plan, stated
 
 FORBIDDEN = re.compile(
@@ -46,6 +47,29 @@ def test_clean_trips_scan_the_needed_sightings_once_and_stay_in_the_jvm(plans_of
     assert not FORBIDDEN.search(plans) and "Python" not in plans and "Arrow" not in plans
 
 
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """Plan a query as for large tables, and count the shuffles that carry a column's own values."""
+    plan = rows._jdf.queryExecution()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(rows.sparkSession, settings):
+        text = rows.sparkSession._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    return len(re.findall(rf"\) Exchange\nInput.*[\[ ]{column}#", text))
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("route_lines", "body"),
+        ("fill_unrouted_trips", "body"),
+        ("movement_flags", "lat"),
+        ("vehicle_utilization", "lat"),
+    ],
+)
+def test_bulky_rows_are_shuffled_once(spark, odd_dir, name, column):
+    rows = JOBS[name](spark, odd_dir)
+    assert shuffles_of(rows, column) == 1 and shuffles_of(rows, "line") == 0
+
+
 @pytest.mark.parametrize(
     "name", ["movement_flags", "geofence_excursions", "feed_outages", "charge_cycles"]
 )

@@ -31,6 +31,7 @@ def test_only_a_complete_first_path_gives_details(spark):
     ]
     bad = [
         f'{{"paths": [{path}]}} and more',
+        f'{{"paths": [{path}]}}, "end of document"] and more',
         f'{{"paths": [{path}]',
         f'[{{"paths": [{path}]}}]',
         f'{{"paths": [{{}}, {path}]}}',
@@ -75,6 +76,10 @@ def test_only_the_first_segment_of_a_well_formed_track_counts(spark):
         track(POINT + '<trkpt lat="1"/>'),
         track(POINT + '<trkpt lat="NaN" lon="1"/>'),
         track(POINT + '<trkpt lat="1.2.3" lon="1"/>'),
+        track('<trkpt lat="1d" lon="2"/>'),
+        track('<trkpt lat="0x1p3" lon="2"/>'),
+        track(POINT).replace("<gpx", '<gpx a="1" b="3" a="2"'),
+        '<?xml version="1.0" version="1.0"?>' + track(POINT),
         track(POINT)[:-1],
         track(POINT) + "trailing",
         track(POINT) * 2,
