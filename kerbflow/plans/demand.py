@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.analytics import demand
+from kerbflow.analytics import demand, rebalancing
 from kerbflow.plans.warehouse import Warehouse
 
 
@@ -16,6 +16,11 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.net_flow(Warehouse(spark, data_dir).trips("neghbor", numbered=False))
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's vehicle moves that undo the day's drift of a fleet over the least distance."""
+    return rebalancing.nightly_moves(Warehouse(spark, data_dir).trips(numbered=False))
+
+
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's ridership, weekly change and market share day by day, with spikes marked."""
     return demand.ridership_trend(Warehouse(spark, data_dir).trips(numbered=False))
