@@ -1,62 +1,83 @@
-"""A record of how many rows pass each stage of a job."""
+"""A log of the rows, columns and time of each stage of a job, counted while the job runs."""
 
 import logging
 import time
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.evaluation import tally
 from kerbflow.storage import store
 
 logger = logging.getLogger(__name__)
 
+_LOG_SCHEMA = pa.schema(
+    {
+        "provider": pa.string(),
+        "stage_no": pa.int32(),
+        "stage": pa.string(),
+        "rows_in": pa.int64(),
+        "rows_out": pa.int64(),
+        "columns_in": pa.int32(),
+        "columns_out": pa.int32(),
+        "seconds": pa.float64(),
+    }
+)
 
-class StageAudit:
-    """Counts rows per provider at successive stages, and logs each stage's shape and time."""
 
-    def __init__(self, source: DataFrame) -> None:
-        self._stages: list[str] = []
-        self._counts: list[DataFrame] = []
-        self._shape = self._measure(source)
+@dataclass(frozen=True)
+class _Stage:
+    rows: Sequence[int]
+    columns: int
+    seconds: float
+    source: "_Stage | None"
+
+
+class StageLog:
+    """Stages in order, each with its rows per provider. The first is just the job's input."""
+
+    def __init__(self, providers: Sequence[str]) -> None:
+        self.providers = list(providers)
+        self._stages: dict[str, _Stage] = {}
         self._clock = time.monotonic()
 
-    def record(self, stage: str, rows: DataFrame) -> DataFrame:
-        """Note `rows` as the output of the next stage, and hand them back."""
-        self._stages.append(stage)
-        shape = self._measure(rows)
-        now = time.monotonic()
-        logger.info(
-            "%s: %d rows of %d columns became %d rows of %d columns in %.1f s",
-            stage,
-            *self._shape,
-            *shape,
-            now - self._clock,
-        )
-        self._shape, self._clock = shape, now
-        return rows
-
-    def table(self) -> DataFrame:
-        """`rows_in` and `rows_out` of every stage, for every provider in the source."""
-        totals = [
-            F.sum(F.when(F.col("stage_no") == number, F.col("count")).otherwise(0))
-            for number in range(len(self._counts))
+    def lap(self) -> float:
+        """The seconds since the last call, or since the log began."""
+        began, self._clock = self._clock, time.monotonic()
+        return self._clock - began
+
+    def record(
+        self, name: str, rows: Sequence[int], columns: int, seconds: float, after: str | None = None
+    ) -> None:
+        """Note a stage's output. Its input is that of the stage `after`, or else of the last."""
+        source = self._stages.get(after or next(reversed(self._stages), ""))
+        self._stages[name] = _Stage(rows, columns, seconds, source)
+        if source:
+            message = "%s: %d rows of %d columns became %d rows of %d columns in %.1f s"
+            shapes = (sum(source.rows), source.columns, sum(rows), columns)
+            logger.info(message, name, *shapes, seconds)
+
+    def run(self, rows: DataFrame, stages: Mapping[str, tuple[Column | int, int]]) -> DataFrame:
+        """Compute `rows` once, and note the stages that this pass covers. They share its time.
+
+        Each stage comes with the rows that one of `rows` stands for there, and its column count.
+        """
+        counts = {name: tally(self.providers, F.lit(each)) for name, (each, _) in stages.items()}
+        table, seconds = store(rows, **counts), self.lap()
+        for name, (_, columns) in stages.items():
+            self.record(name, table.figures[name], columns, seconds)
+        return table.rows
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per provider and stage, with the rows and columns that went in and came out."""
+        lines = [
+            (provider, number, name, before, after, source.columns, stage.columns, stage.seconds)
+            for number, (name, stage) in enumerate(self._stages.items())
+            if (source := stage.source)
+            for provider, before, after in zip(self.providers, source.rows, stage.rows, strict=True)
         ]
-        return (
-            reduce(DataFrame.unionByName, self._counts)
-            .groupBy("provider")
-            .agg(F.array(*totals).alias("totals"))
-            .select("*", F.posexplode(F.lit(self._stages)).alias("done", "stage"))
-            .selectExpr(
-                "provider",
-                "done + 1 AS stage_no",
-                "stage",
-                "totals[done] AS rows_in",
-                "totals[done + 1] AS rows_out",
-            )
-        )
-
-    def _measure(self, rows: DataFrame) -> tuple[int, int]:
-        counts = store(rows.groupBy("provider").count(), total=F.sum("count"))
-        self._counts.append(counts.rows.withColumn("stage_no", F.lit(len(self._counts))))
-        return counts.figures["total"] or 0, len(rows.columns)
+        records = [dict(zip(_LOG_SCHEMA.names, line, strict=True)) for line in lines]
+        return spark.createDataFrame(pa.Table.from_pylist(records, _LOG_SCHEMA))

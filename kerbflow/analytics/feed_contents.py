@@ -1,13 +1,20 @@
 """What the feeds send beyond the fields that the jobs know."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.moves import find_moves, from_endpoints, number_moves, to_endpoints
+from kerbflow.errors import UsageError
+from kerbflow.operators.moves import ROLES, find_moves, from_endpoints, number_moves, to_endpoints
+from kerbflow.operators.trips import TRIP_COLUMNS
 from kerbflow.sources.feed_fields import leaf_fields
 from kerbflow.sources.snapshots import KNOWN_FIELDS, entry_observations
 from kerbflow.storage import materialize
 
+# More unknown fields than this are refused as columns, rather than some being left out.
+MOST_EXTRA_FIELDS = 5_000
+
 
 def field_census(entries: DataFrame) -> DataFrame:
     """Per provider and field: how often it is sent, null or quoted, and from when to when.
@@ -37,9 +44,38 @@ def field_census(entries: DataFrame) -> DataFrame:
 
 def extra_field_values(entries: DataFrame) -> DataFrame:
     """Per numbered move and unknown field: its text at the start and at the end."""
-    move = ["provider", "trip_id", "bike_id"]
-    moves = number_moves(find_moves(entry_observations(entries), ["as_sent"]))
-    extras = leaf_fields(to_endpoints(moves, move, ["as_sent"])).where(
-        ~F.col("field").isin(KNOWN_FIELDS) & F.col("value").isNotNull()
-    )
+    return _values_at_ends(number_moves(find_moves(entry_observations(entries), ["as_sent"])))
+
+
+def _values_at_ends(moves: DataFrame) -> DataFrame:
+    extras = leaf_fields(to_endpoints(moves, ["provider", "trip_id", "bike_id"], ["as_sent"]))
+    extras = extras.where(~F.col("field").isin(KNOWN_FIELDS) & F.col("value").isNotNull())
     return from_endpoints(extras.drop("quoted"), ["provider", "trip_id", "field", "bike_id"])
+
+
+def with_extra_fields(trips: DataFrame) -> DataFrame:
+    """Replace the entries `as_sent` at both ends by `extras`, a map from unknown field to texts."""
+    ends = F.struct(*(F.col(f"value_{role}").alias(role) for role in ROLES))
+    extras = F.map_from_entries(F.collect_list(F.struct("field", ends))).alias("extras")
+    per_trip = _values_at_ends(trips).groupBy("provider", "trip_id").agg(extras)
+    plain = trips.drop("as_sent_start", "as_sent_end")
+    return plain.join(per_trip, ["provider", "trip_id"], "left")
+
+
+def extra_field_columns(entries: DataFrame) -> dict[str, dict[str, str]]:
+    """Per provider that sends any, each unknown field with the stem of its two column names.
+
+    That is the field's own name, with `extra_` in front as long as it would clash with another.
+    """
+    unknown = field_census(entries).where(~F.col("field").isin(KNOWN_FIELDS))
+    found = unknown.select("provider", "field").limit(MOST_EXTRA_FIELDS + 1).collect()
+    if len(found) > MOST_EXTRA_FIELDS:
+        raise UsageError("There are too many fields for columns; run extra_field_trips instead.")
+    stems, taken = defaultdict(dict), defaultdict(lambda: set(TRIP_COLUMNS))
+    for provider, field in sorted(found):
+        stem = field
+        while f"{stem}_end".casefold() in taken[provider]:
+            stem = f"extra_{stem}"
+        taken[provider].add(f"{stem}_end".casefold())
+        stems[provider][field] = stem
+    return dict(stems)

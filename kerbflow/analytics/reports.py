@@ -1,5 +1,6 @@
 """The standard reports on a provider's trips, and how each output is published."""
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -96,25 +97,30 @@ def route_layer(trips_with_lines: DataFrame) -> DataFrame:
     return trips_with_lines.select("provider", "trip_id", positions("line"))
 
 
-def standard_reports(
-    trips: DataFrame, weather: DataFrame, extra_columns: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """The five reports on one table of measured trips, by output name."""
+def summary_reports(trips: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
+    """The four reports that sum up a table of measured trips, by output name."""
     return {
         "report_bike_details": vehicle_summary(trips),
         "report_daily_trips": with_weather(daily_rides(trips), weather),
         "report_neighborhood_trips": origin_destination(trips, "neghbor"),
         "report_ward_trips": origin_destination(trips, "ward"),
-        "report_trip_lines_straight": straight_lines(published(trips, extra_columns)),
     }
 
 
+def standard_reports(trips: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
+    """The summaries, and as the fifth report the layer of straight lines."""
+    lines = straight_lines(published(trips))
+    return {**summary_reports(trips, weather), "report_trip_lines_straight": lines}
+
+
 @dataclass(frozen=True)
 class Publication:
-    """Outputs that `publish` has written."""
+    """Outputs that `publish` has written, with each one's records per provider and its time."""
 
     folder: OutputFolder
     sources: dict[str, DataFrame]
+    records: dict[str, dict[str, int]]
+    seconds: dict[str, float]
 
     def read(self, name: str) -> DataFrame:
         """The rows that an output's files hold."""
@@ -124,12 +130,15 @@ class Publication:
 
 def publish(folder: OutputFolder, outputs: dict[str, DataFrame]) -> Publication:
     """Write the named outputs side by side, each in its own format."""
+    done = Publication(folder, outputs, {}, {})
 
     def write(name: str) -> None:
+        began = time.monotonic()
         if name in LAYER_CRS:
-            folder.write_lines(name, outputs[name], LAYER_CRS[name])
+            done.records[name] = folder.write_lines(name, outputs[name], LAYER_CRS[name])
         else:
-            folder.write_csv(name, outputs[name], TABLE_ORDER[name])
+            done.records[name] = folder.write_csv(name, outputs[name], TABLE_ORDER[name])
+        done.seconds[name] = time.monotonic() - began
 
     run_together(folder.spark, *(partial(write, name) for name in outputs))
-    return Publication(folder, outputs)
+    return done

@@ -1,19 +1,21 @@
 """Keeping stored tables right when new files and late sightings come in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import date_of, week_of
+from kerbflow.functions.clock import DAY_MS, date_of, micros_of, period_no, week_of
 from kerbflow.operators.moves import find_moves
 from kerbflow.operators.ranking import first_per_group
+from kerbflow.operators.sizing import join_side
 from kerbflow.sinks.tables import KeyedTable
 from kerbflow.sources.router_replies import ENDS
 from kerbflow.sources.sightings import VEHICLE
-from kerbflow.storage import materialize
+from kerbflow.storage import Stored, materialize, store
 
 _BY_PROVIDER_AND_DAY = ("provider", "date")
 _OBSERVATION_KEY = (*VEHICLE, "timestamp")
 _MOVE_KEY = (*VEHICLE, "timestamp_start")
+_VEHICLE_DAY = [*VEHICLE, "day"]
 
 
 def _archive_rows(observations: DataFrame, origin: str) -> DataFrame:
@@ -63,15 +65,47 @@ def create_move_table(observations: DataFrame, path: str) -> KeyedTable:
     return table
 
 
-def repair_moves(table: KeyedTable, observations: DataFrame) -> DataFrame:
-    """Make the table equal the moves of `observations`, and return what had to change.
+def _days_to_repair(observations: DataFrame, added: DataFrame) -> Stored:
+    """The days of vehicles that a repair must read; on those `affected`, moves may start anew.
 
-    Each `change` is an 'insert', 'update' or 'delete'. Only weeks with a change are rewritten.
+    An added observation can change the moves that start on its own day, and the last one of the
+    vehicle's previous day with observations. The next such day holds the end of its own last move.
     """
-    key = [*_MOVE_KEY, "week"]
-    content = F.struct("timestamp_end", *ENDS)
-    stored = table.read().select(*key, content.alias("old"))
-    fresh = _move_rows(observations).select(*key, content.alias("new"))
+    day, touched = _with_day(added, "millis").select(*_VEHICLE_DAY).distinct(), F.col("touched")
+    in_order = Window.partitionBy(*VEHICLE).orderBy("day")
+    before, after = (look(touched, default=False).over(in_order) for look in (F.lead, F.lag))
+    return store(
+        _with_day(observations, "millis")
+        .select(*_VEHICLE_DAY, F.lit(False).alias("touched"))
+        .union(day.withColumn("touched", F.lit(True)))
+        .groupBy(*_VEHICLE_DAY)
+        .agg(F.max(touched).alias("touched"))
+        .withColumns({"affected": touched | before, "follows": after})
+        .where("affected OR follows")
+    )
+
+
+def _with_day(rows: DataFrame, millis: Column | str) -> DataFrame:
+    return rows.withColumn("day", period_no(millis, DAY_MS))
+
+
+def repair_moves(table: KeyedTable, observations: DataFrame, added: DataFrame) -> DataFrame:
+    """Make the table equal the moves of `observations`, of which it lacks only those `added`.
+
+    Each returned `change` is an 'insert', 'update' or 'delete'. Moves are found again only around
+    the added observations, and only weeks with a change are rewritten.
+    """
+    key, content = [*_MOVE_KEY, "week"], F.struct("timestamp_end", *ENDS)
+    scope = _days_to_repair(observations, added)
+    days = join_side(scope.rows, scope.count)
+    nearby = _with_day(observations, "millis").join(days, _VEHICLE_DAY, "left_semi")
+
+    def affected(moves: DataFrame, name: str) -> DataFrame:
+        dated = _with_day(moves, micros_of("timestamp_start") / 1000)
+        within = dated.join(days.where("affected"), _VEHICLE_DAY, "left_semi")
+        return within.select(*key, content.alias(name))
+
+    stored, fresh = affected(table.read(), "old"), affected(_move_rows(nearby), "new")
     old, new = F.col("old"), F.col("new")
     changes = materialize(stored.join(fresh, key, "full").where(~old.eqNullSafe(new)))
     table.upsert(changes.select(*key, "new.*", new.isNull().alias("deleted")))

@@ -15,7 +15,8 @@ from kerbflow.storage import exists
 
 _SWITCHES = {
     "detect_charging": "label trips over which the battery rose as charges",
-    "drop_numeric_ids": "leave out vehicles whose id is a number",
+    "all_fields": "keep every feed field that the job doesn't know",
+    "rescan": "list the raw folder before a sync, after its files were changed by other means",
     "fill_unrouted": "use the straight line where routing failed",
     "on_roads": "route on the road graph instead of using the router's stored replies",
 }
@@ -42,6 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("-t", "--test", action="store_true", help=f"read {TEST_FILES:,} files at most")
     run.add_argument("--profile", choices=PROFILES, default="car", help="how trips are routed")
     run.add_argument("--extra-field", action="append", default=[], help="a feed field to keep")
+    run.add_argument(
+        "--drop-numeric-ids",
+        action="append",
+        default=[],
+        metavar="PROVIDER",
+        help="leave out this provider's vehicles whose id is a number",
+    )
     for name, meaning in _SWITCHES.items():
         run.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
     return parser
@@ -60,6 +68,7 @@ def _run(arguments: argparse.Namespace) -> None:
     else:
         options = JobOptions(
             extra_fields=tuple(arguments.extra_field),
+            drop_numeric_ids=tuple(arguments.drop_numeric_ids),
             **{name: getattr(arguments, name) for name in ("sync", "test", "profile", *_SWITCHES)},
         )
         warehouse = Warehouse(spark, arguments.data)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.analytics import feed_contents, feed_health, upkeep
 from kerbflow.functions.clock import date_of
 from kerbflow.plans.warehouse import Warehouse
-from kerbflow.session import session_settings
-from kerbflow.sinks.tables import read_table, replace_partitions
+from kerbflow.sinks.tables import read_table, replace_table
 from kerbflow.sources.provider_files import ProviderFiles
 from kerbflow.sources.raw_files import RawFolder
 from kerbflow.sources.sightings import VEHICLE, is_on_time, type_sightings
@@ -31,12 +30,11 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     warehouse, work_dir = Warehouse(spark, data_dir), work_dir or scratch_folder(spark, "ingest")
     files, raw = ProviderFiles(warehouse.table("providers")), RawFolder(spark, f"{work_dir}/raw")
-    files.sync(warehouse.table("feed_files"), raw)
-    with session_settings(spark, raw.reading_settings()):
-        snapshots = materialize(files.from_folder(raw).drop("as_sent"))
-    replace_partitions(rejected_files(snapshots), f"{work_dir}/rejects", ["provider"])
+    held = files.sync(warehouse.table("feed_files"), raw).held
+    snapshots = materialize(files.from_folder(raw, held).drop("as_sent"))
+    replace_table(rejected_files(snapshots), f"{work_dir}/rejects", ["provider"])
     entries = snapshot_entries(snapshots).select(*ENTRY_COLUMNS, date_of("millis").alias("date"))
-    replace_partitions(entries, f"{work_dir}/entries", ["provider", "date"])
+    replace_table(entries, f"{work_dir}/entries", ["provider", "date"])
     return read_table(spark, f"{work_dir}/entries", entries.schema).select(*ENTRY_COLUMNS)
 
 
@@ -66,7 +64,7 @@ def late_trip_repair(spark: SparkSession, data_dir: str, table_dir: str | None =
     observations = Warehouse(spark, data_dir).observations()
     table_dir = table_dir or scratch_folder(spark, "moves")
     table = upkeep.create_move_table(observations.where(is_on_time()), table_dir)
-    return upkeep.repair_moves(table, observations)
+    return upkeep.repair_moves(table, observations, observations.where(~is_on_time()))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

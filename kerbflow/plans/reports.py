@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.analytics import reports
+from kerbflow.analytics import open_data, reports
 from kerbflow.operators.trips import TRIP_COLUMNS, published
 from kerbflow.plans.warehouse import Warehouse
-from kerbflow.sinks.outputs import OutputFolder
+from kerbflow.sinks.outputs import OutputFolder, write_table
 from kerbflow.storage import materialize, scratch_folder, store
 
 # The number of trips that one record of each report stands for.
@@ -105,6 +105,20 @@ def report_trip_lines_straight(
     )
 
 
+def publish_open_trips(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    least_vehicles: int = open_data.LEAST_VEHICLES,
+) -> DataFrame:
+    """Ridership as open data, coarsened until every released group has enough vehicles."""
+    trips = Warehouse(spark, data_dir).measured_trips(numbered=False)
+    groups = store(open_data.anonymous_groups(trips, least_vehicles))
+    root = output_dir or scratch_folder(spark, "outputs")
+    write_table(groups.rows, groups.count, root, "open_trips", ["level", *open_data.GROUP])
+    return groups.rows
+
+
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All five reports from one set of trips; returns their record and trip counts."""
     warehouse = Warehouse(spark, data_dir)

@@ -1,15 +1,18 @@
 """The steps from sightings to clean trips, each as a job of its own."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.analytics.audit import StageAudit
+from kerbflow.analytics.audit import StageLog
+from kerbflow.analytics.spot_changes import trip_ends
 from kerbflow.functions.geodesic import with_geodesic
-from kerbflow.operators.moves import flag_movements, from_endpoints, to_endpoints
-from kerbflow.operators.trips import attach_lines, attach_routes, classify, measure, within_fence
+from kerbflow.operators.moves import find_moves, flag_movements, from_endpoints, to_endpoints
+from kerbflow.operators.trips import attach_lines, attach_routes, classify, fenced, measure
 from kerbflow.plans.warehouse import Warehouse
 from kerbflow.sources.router_replies import ENDS
-from kerbflow.sources.sightings import VEHICLE, drop_numeric_ids
+from kerbflow.sources.sightings import VEHICLE, drop_numeric_ids, is_observation, type_sightings
 
 TRIP_KEY = ("provider", "trip_id")
 _TIMES = ("timestamp_start", "timestamp_end")
@@ -58,6 +61,13 @@ def trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_ends_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick-ups and drop-offs with their zones, found from positions alone instead of from ids."""
+    warehouse = Warehouse(spark, data_dir)
+    ends = trip_ends(type_sightings(warehouse.table("sightings")))
+    return warehouse.zones("neghbor", "ward").tag(ends)
+
+
 def pivot_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per move from its zoned endpoints, naming the two sightings that it rests on."""
     zones = Warehouse(spark, data_dir).zones("neghbor", "ward")
@@ -95,15 +105,33 @@ def fill_unrouted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's rows going into and out of every stage from sightings to routed lines."""
-    warehouse = Warehouse(spark, data_dir)
-    audit = StageAudit(warehouse.table("sightings"))
-    audit.record("observations", warehouse.observations())
-    moves, zones = warehouse.moves_and_zones("neghbor", "ward")
-    endpoints = audit.record("endpoints", to_endpoints(moves, TRIP_KEY, ["lat", "lon"]))
-    audit.record("zones", zones.tag(endpoints))
-    audit.record("moves", moves)
-    trips = audit.record("fence", within_fence(moves, zones))
-    audit.record("routes", measure(attach_routes(classify(trips), warehouse.responses())))
-    audit.record("lines", attach_lines(trips, warehouse.responses()))
-    return audit.table()
+    """Each provider's rows going into and out of every stage from sightings to routed lines.
+
+    The rows are counted while the stages do their work. A move carries both its endpoints, so the
+    stages from there to the fence are one pass.
+    """
+    warehouse, began = Warehouse(spark, data_dir), time.monotonic()
+    sightings, observations = warehouse.table("sightings"), warehouse.observations()
+    by_provider = type_sightings(sightings).groupBy("provider")
+    intake = by_provider.agg(F.count("*"), F.count_if(is_observation())).collect()
+    log = StageLog([row.provider for row in intake])
+    seconds = time.monotonic() - began
+    log.record("sightings", [row[1] for row in intake], len(sightings.columns), seconds)
+    log.record("observations", [row[2] for row in intake], len(observations.columns), seconds)
+
+    zones = warehouse.zones("inside", "neghbor", "ward")
+    moves = find_moves(observations, ["battery"])
+    endpoints = to_endpoints(moves, VEHICLE, ["timestamp", "lat", "lon", "battery"])
+    tagged = zones.tag_ends(moves)
+    stages = {
+        "endpoints": (2, len(endpoints.columns)),
+        "zones": (2, len(zones.tag(endpoints).columns)),
+        "moves": (1, len(tagged.columns)),
+        "fence": (F.expr("inside_start AND inside_end"), len(fenced(tagged, zones).columns)),
+    }
+    trips = classify(fenced(log.run(tagged, stages), zones))
+    routed = measure(attach_routes(trips, warehouse.responses()))
+    routed = log.run(routed, {"routes": (1, len(routed.columns))})
+    lines = attach_lines(routed, warehouse.responses())
+    log.run(lines.select("provider"), {"lines": (1, len(lines.columns))})
+    return log.table(spark).select("provider", "stage_no", "stage", "rows_in", "rows_out")

@@ -5,20 +5,24 @@ itself: CSV parts have a header and follow each other in name order, and every G
 FeatureCollection.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from kerbflow import storage
-from kerbflow.functions.evaluation import evaluated_once
+from kerbflow.functions.evaluation import evaluated_once, tally
+from kerbflow.functions.text import quoted
+from kerbflow.session import session_settings
 from kerbflow.sinks.tables import partition_replacer
 
-# A FeatureCollection is a single document, so the features in one are bounded.
+# A FeatureCollection is a single document, so it ends after this many features or bytes.
 FEATURES_PER_FILE = 10_000
+BYTES_PER_FILE = 8 * 2**20
 WEB_MERCATOR = "urn:ogc:def:crs:EPSG::3857"
 
 _CSV_DIALECT = {
@@ -28,7 +32,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ONE_DOCUMENT_PER_FILE = {"maxRecordsPerFile": 1, "ignoreNullFields": False}
+_ADDRESS = ("provider", "output")
 
 
 def _times_as_text(rows: DataFrame) -> DataFrame:
@@ -36,33 +40,54 @@ def _times_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("string") for name in times})
 
 
-def _collection_head(crs: str | None) -> list[Column]:
-    head = [F.lit("FeatureCollection").alias("type")]
+def _collection(features: Column, crs: str | None) -> Column:
+    """The text of a FeatureCollection around the text of its features."""
+    head = {"type": "FeatureCollection"}
     if crs:
-        named = F.struct(F.lit(crs).alias("name")).alias("properties")
-        head.append(F.struct(F.lit("name").alias("type"), named).alias("crs"))
-    return head
+        head["crs"] = {"type": "name", "properties": {"name": crs}}
+    opening = json.dumps(head).removesuffix("}") + ', "features": ['
+    return F.concat(F.lit(opening), features, F.lit("]}")).alias("text")
 
 
 def _feature_collections(
-    lines: DataFrame, keys: Sequence[str], file_no: Column, crs: str | None
+    lines: DataFrame, keys: Sequence[str], place: Column, crs: str | None
 ) -> DataFrame:
-    geometry = F.struct(F.lit("LineString").alias("type"), "coordinates")
+    """The `text` of each file and its number of `features`, which are ordered by `place`.
+
+    A stretch of places shares a file, and a new one begins whenever its bytes are used up.
+    """
     feature = F.struct(
         F.lit("Feature").alias("type"),
-        F.struct(*lines.drop("coordinates").columns).alias("properties"),
-        geometry.alias("geometry"),
+        F.struct(*map(quoted, lines.drop("coordinates").columns)).alias("properties"),
+        F.struct(F.lit("LineString").alias("type"), "coordinates").alias("geometry"),
     )
+    text, size = F.to_json(feature, {"ignoreNullFields": "false"}), F.octet_length("text")
+    stretch = Window.partitionBy(*keys, "stretch").orderBy("place")
+    before = F.sum(size).over(stretch.rowsBetween(Window.unboundedPreceding, 0)) - size
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
     return (
         _times_as_text(lines)
-        .withColumn("_file_no", file_no)
-        .repartition(*keys, "_file_no")
-        .groupBy(*keys, "_file_no")
-        .agg(F.sort_array(F.collect_list(feature)).alias("features"))
-        .select(*keys, *_collection_head(crs), "features")
+        .select(*keys, place.alias("place"), text.alias("text"))
+        .withColumn("stretch", F.floor(F.col("place") / FEATURES_PER_FILE))
+        .withColumn("file_no", F.floor(before / BYTES_PER_FILE))
+        .groupBy(*keys, "stretch", "file_no")
+        .agg(_collection(F.array_join(in_order, ","), crs), F.count("*").alias("features"))
+        .drop("stretch", "file_no")
     )
 
 
+def _write_collections(files: DataFrame, root: str, *partition_by: str) -> None:
+    # Gathered by sorting, one file is in memory at a time. A hash table would hold over a hundred.
+    by_sorting = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+    with session_settings(files.sparkSession, by_sorting):
+        writer = partition_replacer(files.select(*partition_by, "text"), *partition_by)
+        writer.option("maxRecordsPerFile", 1).text(root)
+
+
+def _header_row(owners: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return owners.select("*", *(F.lit(name).alias(name) for name in columns))
+
+
 def positions(line: Column | str) -> Column:
     """GeoJSON `coordinates` for an array of (`lon`, `lat`) vertices."""
     return F.transform(line, lambda vertex: F.array(vertex["lon"], vertex["lat"])).alias(
@@ -75,18 +100,21 @@ def write_line_layer(lines: DataFrame, count: int, root: str, name: str) -> None
 
     `coordinates` is the geometry, and every other column a property.
     """
-    file_no = F.pmod(F.xxhash64(*lines.columns), F.lit(count // FEATURES_PER_FILE + 1))
-    if count:
-        collections = _feature_collections(lines, [], file_no, None)
-    else:
-        collections = _empty_collections(lines.sparkSession.range(1, numPartitions=1).drop("id"))
-    writer = partition_replacer(_addressed(collections, name), "output")
-    writer.options(**_ONE_DOCUMENT_PER_FILE).json(root)
+    places = (count // FEATURES_PER_FILE + 1) * FEATURES_PER_FILE
+    place = F.pmod(F.xxhash64(*lines.columns), F.lit(places))
+    files = _feature_collections(lines, [], place, None)
+    if not count:
+        files = lines.sparkSession.range(1, numPartitions=1).select(_collection(F.lit(""), None))
+    _write_collections(_addressed(files, name), root, "output")
 
 
-def _empty_collections(owners: DataFrame, crs: str | None = None) -> DataFrame:
-    nothing = F.array().cast("array<string>").alias("features")
-    return owners.select("*", *_collection_head(crs), nothing)
+def write_table(rows: DataFrame, count: int, root: str, name: str, order: Sequence[str]) -> None:
+    """Write `count` rows that belong to no single provider as CSV to `ROOT/output=NAME/`."""
+    records = _addressed(_times_as_text(rows), name).orderBy("output", *order)
+    if not count:
+        one_row = rows.sparkSession.range(1, numPartitions=1).drop("id")
+        records = _header_row(_addressed(one_row, name), rows.columns)
+    partition_replacer(records, "output").csv(root, header=count > 0, **_CSV_DIALECT)
 
 
 @dataclass(frozen=True)
@@ -101,37 +129,38 @@ class OutputFolder:
     root: str
     providers: Sequence[str] | None = None
 
-    def write_csv(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """Write each provider's rows in the given order."""
+    def write_csv(self, name: str, rows: DataFrame, order: Sequence[str]) -> dict[str, int]:
+        """Write each provider's rows in the given order, and count those of the named providers."""
         meter = Observation()
         ordered = _addressed(_times_as_text(rows), name).orderBy("provider", "output", *order)
-        writer = _provider_writer(_noting_providers(ordered, meter))
+        writer = partition_replacer(self._metered(ordered, meter, F.lit(1)), *_ADDRESS)
         writer.csv(self.root, header=True, **_CSV_DIALECT)
         if (others := self._without_rows(name, meter)) is not None:
-            header = others.withColumns({c: F.lit(c) for c in rows.drop("provider").columns})
-            _provider_writer(header).csv(self.root, **_CSV_DIALECT)
+            header = _header_row(others, rows.drop("provider").columns)
+            partition_replacer(header, *_ADDRESS).csv(self.root, **_CSV_DIALECT)
+        return dict(zip(self.providers or (), meter.get["records"], strict=True))
 
-    def write_lines(self, name: str, lines: DataFrame, crs: str | None = None) -> None:
-        """Write one LineString per trip, from `coordinates`; the other columns are properties."""
+    def write_lines(self, name: str, lines: DataFrame, crs: str | None = None) -> dict[str, int]:
+        """Like `write_csv` for a LineString per trip, with all but `coordinates` as properties."""
         meter = Observation()
-        file_no = F.floor(F.col("trip_id") / FEATURES_PER_FILE)
-        collections = _addressed(_feature_collections(lines, ["provider"], file_no, crs), name)
-        writer = _provider_writer(_noting_providers(collections, meter))
-        writer.options(**_ONE_DOCUMENT_PER_FILE).json(self.root)
+        files = _addressed(_feature_collections(lines, ["provider"], F.col("trip_id"), crs), name)
+        _write_collections(self._metered(files, meter, F.col("features")), self.root, *_ADDRESS)
         if (others := self._without_rows(name, meter)) is not None:
-            _provider_writer(_empty_collections(others, crs)).json(self.root)
+            empty = others.select("*", _collection(F.lit(""), crs))
+            _write_collections(empty, self.root, *_ADDRESS)
+        return dict(zip(self.providers or (), meter.get["records"], strict=True))
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """Read back the rows given to `write_csv`, which had this schema."""
         # With a null marker that no text equals, an empty text stays apart from a missing one.
         options = {**_CSV_DIALECT, "header": True, "multiLine": True, "nullValue": "\0"}
-        return self._read(name, "csv", schema.toDDL(), options).select(*schema.names)
+        return self._read(name, "csv", schema.toDDL(), options).select(*map(quoted, schema.names))
 
     def read_lines(self, name: str, schema: StructType) -> DataFrame:
         """Read back the rows given to `write_lines`, which had this schema."""
         properties = StructType([field for field in schema if field.name != "coordinates"])
         collection = f"""provider string, features array<struct<
-            properties: {properties.simpleString()},
+            properties: struct<{properties.toNullable().toDDL()}>,
             geometry: struct<coordinates: array<array<double>>>>>"""
         features = self._read(name, "json", collection, {}).select(F.inline("features"))
         return features.select("properties.*", "geometry.coordinates")
@@ -146,6 +175,10 @@ class OutputFolder:
             return rows
         return rows.where(F.col("provider").isin(*self.providers))
 
+    def _metered(self, rows: DataFrame, meter: Observation, records: Column) -> DataFrame:
+        totals = tally(self.providers or (), records).alias("records")
+        return rows.observe(meter, F.collect_set("provider").alias("providers"), totals)
+
     def _pattern(self, name: str) -> str:
         return f"{self.root}/provider=*/output={name}"
 
@@ -168,14 +201,6 @@ def _addressed(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn("output", evaluated_once(F.lit(name)))
 
 
-def _provider_writer(rows: DataFrame) -> DataFrameWriter:
-    return partition_replacer(rows, "provider", "output")
-
-
-def _noting_providers(rows: DataFrame, meter: Observation) -> DataFrame:
-    return rows.observe(meter, F.collect_set("provider").alias("providers"))
-
-
 def _provider_of(output_path: str) -> str:
     name = unquote(output_path.split("/")[-2].removeprefix("provider="))
     return "" if name == "__HIVE_DEFAULT_PARTITION__" else name

@@ -162,7 +162,8 @@ def _feed_files(chance: random.Random, tracks: dict) -> list[dict]:
     files = {}
     for provider in VEHICLES:
         folder = f"{FOLDERS[provider]}/{FOLDERS[provider].rpartition('-')[2]}"
-        names = [f"poll_{n}" for n in range(9)] + ["_hidden", "with space+%41", "é", "copy"]
+        names = [f"poll_{n}" for n in range(7)] + ["poll_7T10:00:00", "poll_8 [100%]{a,b}*?#"]
+        names += ["_hidden", "with space+%41", "é", "copy"]
         for poll, name in enumerate(names):
             seconds = 1_682_200_000 + 900 * min(poll, 11)
             spots = [place(chance.randint(0, 9), chance.randint(0, 8)) for _ in range(4)]

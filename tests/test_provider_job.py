@@ -1,6 +1,7 @@
 """The main job, from raw files to published outputs, and its command line."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -53,6 +54,8 @@ def run(spark, odd_dir, tmp_path):
     ("options", "complaint"),
     [
         (["-p", "nobody", "--sync"], "Unknown provider 'nobody'"),
+        (["--sync", "--drop-numeric-ids", "nobody"], "Unknown provider 'nobody'"),
+        (["--sync", "--all-fields", "--extra-field", "range"], "Either name some extra fields"),
         (["-p", "brisko"], "no raw folder"),
         (["--sync", "--raw", ""], "--sync needs --raw"),
         (["--sync", "--extra-field", "lat"], "'lat' is read already"),
@@ -83,19 +86,37 @@ def test_each_provider_gets_all_outputs_and_a_rerun_touches_no_other(run, tmp_pa
 
 def test_options_reach_the_outputs(run, tmp_path):
     extras = ["--extra-field", "uris.web", "--extra-field", "range"]
-    run("--sync", "--detect-charging", "--drop-numeric-ids", "--on-roads", *extras)
+    run("--sync", "--detect-charging", "--drop-numeric-ids", "plimsy", "--on-roads", *extras)
     brisko, dovvle, zuvello = (
         contents(tmp_path / "out" / f"provider={name}") for name in ("brisko", "dovvle", "zuvello")
     )
     header, first = dovvle["clean_trips"].splitlines()[:2]
     assert header.endswith("uris_web_end,uris_web_start,range_end,range_start") and ",u" in first
     assert ",charge," in brisko["clean_trips"]
-    assert len(zuvello["clean_trips"].splitlines()) == 1
+    assert len(zuvello["clean_trips"].splitlines()) > 1
     line = json.loads(brisko["clean_bike_routes"])["features"][0]["geometry"]["coordinates"]
     corners = {odd_city.place(x + 0.25, y + 0.125) for x in range(8) for y in range(7)}
     assert {(lat, lon) for lon, lat in line} <= corners
 
 
+def test_numeric_ids_go_only_for_the_named_provider(spark, odd_dir, tmp_path, caplog):
+    caplog.set_level("INFO", "kerbflow")
+    options = provider_job.JobOptions(drop_numeric_ids=("zuvello",))
+    done = provider_job.run_providers(Warehouse(spark, odd_dir), None, str(tmp_path), None, options)
+    trips = stated("provider_run", odd_dir).to_pylist()
+    expected = [(t["provider"], t["trip_id"]) for t in trips if t["provider"] != "zuvello"]
+    assert rows_of(done.read("clean_trips"), "provider", "trip_id") == sorted(expected)
+    assert f"clean_trips: {len(expected)} rows of " in caplog.text
+
+
+def test_a_trial_copies_only_the_files_that_it_reads(spark, odd_dir, tmp_path):
+    warehouse = Warehouse(spark, odd_dir)
+    files, store = ProviderFiles(warehouse.table("providers")), warehouse.table("feed_files")
+    files.sync(store, RawFolder(spark, str(tmp_path)), limit=4)
+    copied = sorted((str(path.relative_to(tmp_path)),) for path in tmp_path.glob("met-*/*/*"))
+    assert copied == rows_of(files.from_store(store, limit=4), "file_path") and len(copied) == 16
+
+
 def test_any_job_can_be_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "route_details: Road distance" in capsys.readouterr().out
@@ -125,12 +146,18 @@ def test_files_beyond_the_limit_are_never_opened(spark, odd_dir, tmp_path):
 def test_a_sync_copies_what_is_missing_and_nothing_outside_its_folders(spark, tmp_path):
     paths = ["f/a.json", "f/deep/b.tmp", "g/c.json", "f/../../escaped", "f//d", "f"]
     store = frame(spark, [(path, "é") for path in paths], "file_path string, body string")
-    raw = RawFolder(spark, f"file:{tmp_path}/raw")
-    assert rows_of(raw.sync(store, ["f"])) == [("f/a.json",), ("f/deep/b.tmp",)]
+    files = ProviderFiles(frame(spark, [("p", "f")], "provider string, folder string"))
+    raw = RawFolder(spark, os.path.relpath(tmp_path / "raw"))
+    assert raw.root == f"file:{tmp_path}/raw"
+    first = files.sync(store, raw)
+    assert rows_of(first.copied, "file_path") == [("f/a.json",), ("f/deep/b.tmp",)]
+    assert rows_of(first.skipped, "file_path") == [("f/../../escaped",), ("f//d",)]
     (tmp_path / "raw/f/a.json").unlink()
-    assert rows_of(raw.sync(store, ["f"])) == [("f/a.json",)]
-    assert raw.sync(store, ["f"]).isEmpty()
-    assert [path.read_text() for path in tmp_path.rglob("*") if path.is_file()] == ["é", "é"]
+    assert rows_of(files.sync(store, raw, rescan=True).copied, "file_path") == [("f/a.json",)]
+    last = files.sync(store, raw)
+    assert last.copied.isEmpty() and rows_of(last.held) == rows_of(first.held)
+    held = [path for path in tmp_path.rglob("*") if "_manifest" not in path.parts]
+    assert [path.read_text() for path in held if path.is_file()] == ["é", "é"]
 
 
 def test_ingesting_twice_adds_nothing_and_lists_the_bad_files(spark, odd_dir, tmp_path):

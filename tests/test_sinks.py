@@ -12,7 +12,14 @@ from kerbflow.analytics import upkeep
 from kerbflow.plans.warehouse import Warehouse
 from kerbflow.session import session_settings
 from kerbflow.sinks import tables
-from kerbflow.sinks.outputs import FEATURES_PER_FILE, WEB_MERCATOR, OutputFolder, write_line_layer
+from kerbflow.sinks.outputs import (
+    BYTES_PER_FILE,
+    FEATURES_PER_FILE,
+    WEB_MERCATOR,
+    OutputFolder,
+    write_line_layer,
+    write_table,
+)
 from kerbflow.sources.sightings import is_on_time
 from tests.support import assert_same_rows, frame, rows_of, stated
 
@@ -104,6 +111,29 @@ def test_line_layers_are_bounded_feature_collections(spark, tmp_path):
         assert len(json.loads(part.read_text())["features"]) == count
 
 
+def test_long_lines_are_spread_over_files_of_bounded_size(spark, tmp_path):
+    line = "transform(sequence(1, 900), n -> array(id + n / 7, n / 3)) AS coordinates"
+    lines = spark.range(700).selectExpr("'a' AS provider", "id AS trip_id", line)
+    assert OutputFolder(spark, str(tmp_path), ["a"]).write_lines("lines", lines) == {"a": 700}
+    assert len(parts(tmp_path)) == 3
+    assert max(part.stat().st_size for part in parts(tmp_path)) < BYTES_PER_FILE + 40_000
+    features = [f for part in parts(tmp_path) for f in json.loads(part.read_text())["features"]]
+    assert sorted(feature["properties"]["trip_id"] for feature in features) == list(range(700))
+
+
+def test_a_shared_table_is_replaced_even_by_a_bare_header(spark, tmp_path):
+    for count in (2, 0):
+        write_table(spark.range(count), count, str(tmp_path), "numbers", ["id"])
+        assert [csv_rows(part) for part in parts(tmp_path)] == [[["id"], ["0"], ["1"]][: count + 1]]
+
+
+def test_a_replaced_table_loses_the_partitions_that_have_no_rows_left(spark, tmp_path):
+    rows = frame(spark, [(1, "a"), (2, "b, c")], "n int, part string")
+    for kept in (rows, rows.where("n = 1")):
+        tables.replace_table(kept, str(tmp_path), ["part"])
+        assert rows_of(tables.read_table(spark, str(tmp_path), rows.schema)) == rows_of(kept)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     rows = frame(
@@ -153,8 +183,9 @@ def test_files_merge_in_any_order_and_leave_other_days_alone(spark, odd_dir, tmp
 def test_a_repaired_table_equals_a_full_rerun_and_needs_no_second_repair(spark, odd_dir, tmp_path):
     observations = Warehouse(spark, odd_dir).observations()
     moves = upkeep.create_move_table(observations.where(is_on_time()), str(tmp_path))
-    kinds = upkeep.repair_moves(moves, observations).select("change").distinct()
+    late = observations.where(~is_on_time())
+    kinds = upkeep.repair_moves(moves, observations, late).select("change").distinct()
     assert rows_of(kinds) == [("delete",), ("insert",), ("update",)]
     repaired = moves.read().drop("week").toArrow()
     assert_same_rows(repaired, stated("infer_trips", odd_dir).select(repaired.column_names))
-    assert upkeep.repair_moves(moves, observations).isEmpty()
+    assert upkeep.repair_moves(moves, observations, late).isEmpty()

@@ -38,6 +38,7 @@ def test_a_sync_reports_each_file_once(spark, tmp_path, monkeypatch):
     # As for a large store, the tasks that read the files also write them.
     monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
     files = spark.range(0, 50, 1, 2).selectExpr("'f/' || id AS file_path", "string(id) AS body")
-    copied = RawFolder(spark, str(tmp_path)).sync(failing_once(files), ["f"])
+    raw = RawFolder(spark, str(tmp_path))
+    copied = raw.sync(failing_once(files), raw.held(["f"])).copied
     assert rows_of(copied) == rows_of(files, "file_path")
     assert all(path.read_text() == path.name for path in (tmp_path / "f").iterdir())
