@@ -188,7 +188,7 @@ def _examples(sample: DataFrame, vocabulary: _Vocabulary, max_entries: int) -> l
     table = (rows.where(F.col("lot") < int(excess[0])) if len(excess) else rows).toArrow()
     examples = [
         (columns.values.to_numpy(), values.values.to_numpy(), toxic.as_py())
-        for columns, values, toxic in zip(*table.select(["columns", "values", "label"]), strict=True)
+        for _, toxic, columns, values in zip(*table.columns, strict=True)
     ]
     return [examples[row] for row in np.argsort(table["lot"].to_numpy())]
 

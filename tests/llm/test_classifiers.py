@@ -22,7 +22,7 @@ def test_languages_are_told_apart_and_strangers_rejected(spark):
         (n, prose(chance, chance.randint(5, 200), TONGUES[n % 3][1]), TONGUES[n % 3][0])
         for n in range(300)
     ]
-    untidy = [rows[0], (900, "12 34", "cc"), (901, None, "dd"), (902, "ka", None), (None, "a", "ee")]
+    untidy = [rows[0], (900, "12", "cc"), (901, None, "dd"), (902, "ka", None), (None, "a", "ee")]
     known = documents(spark, rows[:200] + untidy).withColumn("lang", F.col("source"))
     model = fit_language_model(known, rows_per_language=100)
     assert set(model.languages) == {"aa", "bb"} and model.languages.count("bb") > 1
@@ -41,7 +41,8 @@ def test_languages_are_told_apart_and_strangers_rejected(spark):
 def test_without_examples_no_language_is_known(spark):
     nothing = documents(spark, []).withColumn("lang", F.col("source"))
     model = fit_language_model(nothing)
-    assert rows_of(model.predict(documents(spark, [(None, "a")]))) == [(None, "und", 0, True, "und")]
+    found = model.predict(documents(spark, [(None, "a")]))
+    assert rows_of(found) == [(None, "und", 0, True, "und")]
     assert model.predict(nothing).count() == 0
 
 

@@ -46,7 +46,8 @@ def graded(spark):
 def test_counts_match_their_definitions(spark):
     chance = random.Random(2)
     eight = "a b c d e f g h "
-    texts = [*ODD_TEXTS, eight, eight, eight * 2, "a " * 9, "<a>\n<a>\n \n \n<a>\r\n#|", "b " * 10**5]
+    texts = [*ODD_TEXTS, eight, eight, eight * 2, "a " * 9, "<a>\n<a>\n \n \n<a>\r\n#|"]
+    texts += ["b " * 10**5]
     texts += [prose(chance, n, ["a", "b\n"]) for n in range(1, 200, 7)]
     # Exactly 30% repeated words, one word fewer besides, and 20 and 19 words.
     refrain = prose(chance, 15)
@@ -116,5 +117,5 @@ def test_held_out_documents_are_classified_well(spark, city_dir):
     truth = queries.read_table(spark, city_dir, "labels")
     scored = queries.quality_scores(spark, city_dir).where("held_out").join(truth, "doc_id")
     assert np.mean([a == b for a, b in rows_of(scored, "predicted", "quality")]) >= 0.97
-    judged = queries.quality_verdicts(spark, city_dir).where("NOT base_failed").join(truth, "doc_id")
+    judged = queries.quality_verdicts(spark, city_dir).join(truth, "doc_id").where("!base_failed")
     assert np.mean([a == b for a, b in rows_of(judged, "kept", "quality")]) >= 0.99

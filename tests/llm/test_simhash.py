@@ -29,8 +29,9 @@ def grouped(rows: list[tuple]) -> list[tuple]:
     values = {value for _, value in prints}
     links = [(a, b) for a in values for b in values if (a ^ b).bit_count() <= 2]
     groups = {value: reachable(value, links) for value in values}
+    named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
     return ordered(
-        (doc_id, signed(own), min(n for n, value in prints if value in groups[own] and n is not None))
+        (doc_id, signed(own), min(n for n, value in named if value in groups[own]))
         for doc_id, own in prints
     )
 
@@ -63,9 +64,9 @@ def test_one_row_of_each_group_stays(spark, rows):
     ("distance", "segments", "bucket_limit"), [(2, 2, None), (2, 2, 3), (5, 3, None), (0, 2, None)]
 )
 def test_every_close_pair_is_found(spark, distance, segments, bucket_limit):
-    chance = random.Random(2)
+    chance, bits = random.Random(2), [0, 1, 9, 21, 31, 32, 33, 42, 62, 63]
     values = {
-        centre ^ sum(1 << bit for bit in chance.sample([0, 1, 9, 21, 31, 32, 33, 42, 62, 63], flips))
+        centre ^ sum(1 << bit for bit in chance.sample(bits, flips))
         for centre in (0, 2**64 - 1, chance.getrandbits(64))
         for flips in [0, 1, 2, 3, 4] * 12
     }
