@@ -27,7 +27,8 @@ def reshared(sizes: dict, weights: dict, budget: float) -> dict:
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(1)
-    names = chance.choices(["big", "Z", "a10", "a2", "é", "🙂", "\uffff", None], [9, *[1] * 7], k=300)
+    sources = ["big", "Z", "a10", "a2", "é", "🙂", "\uffff", None]
+    names = chance.choices(sources, [9, *[1] * 7], k=300)
     texts = [*ODD_TEXTS, prose(chance, 3000)]
     texts += [prose(chance, chance.randint(1, 90)) for _ in range(300 - len(texts))]
     rows = list(zip(range(300), texts, names, strict=True))
