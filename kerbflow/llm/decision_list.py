@@ -21,6 +21,8 @@ from kerbflow.llm.statistics import (
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+# Rejecting a good document is as costly as keeping this many bad ones, which later rules may catch.
+_GOOD_WEIGHT = 10
 
 
 def base_failure(statistics: Column) -> Column:
@@ -114,12 +116,13 @@ def _grow(matrix: np.ndarray, bad: np.ndarray) -> Rule:
 
 
 def _best_condition(matrix: np.ndarray, bad: np.ndarray) -> Condition | None:
-    best, best_gain = None, 0.0
+    best, best_gain, weights = None, 0.0, np.where(bad, 1, _GOOD_WEIGHT)
+    all_bad, total = bad.sum(), weights.sum()
     for feature, values in zip(FEATURES, matrix.T, strict=True):
-        thresholds, (hits, rows) = cuts(values, (bad, np.ones(len(bad))))
-        sides = ((True, bad.sum() - hits, len(bad) - rows), (False, hits, rows))
+        thresholds, (hits, rows) = cuts(values, (bad, weights))
+        sides = ((True, all_bad - hits, total - rows), (False, hits, rows))
         for above, caught, covered in sides:
-            gains = caught * np.log(np.maximum(caught, 1) / covered / bad.mean())
+            gains = caught * np.log(np.maximum(caught, 1) / covered * total / all_bad)
             if gains.max(initial=0) > best_gain + 1e-9:
                 best = Condition(feature, above, float(thresholds[gains.argmax()]))
                 best_gain = gains.max()
@@ -130,8 +133,7 @@ def _prune(rule: Rule, matrix: np.ndarray, bad: np.ndarray) -> Rule:
     """The shortest beginning of a rule that is most accurate on rows it wasn't grown on."""
 
     def worth(candidate: Rule) -> int:
-        covered = candidate.covers(matrix)
-        return 2 * int(bad[covered].sum()) - int(covered.sum())
+        return np.where(bad, 1, -_GOOD_WEIGHT)[candidate.covers(matrix)].sum()
 
     beginnings = [Rule(rule.conditions[: last + 1]) for last in range(len(rule.conditions))]
     return max(beginnings, key=worth, default=rule)

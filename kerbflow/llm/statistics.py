@@ -21,7 +21,8 @@ REPEAT_WINDOW = 8
 _BYTE_CLASSES = {
     "word_chars": bytes(set(range(256)) - set(range(128, 192)) - set(string.whitespace.encode())),
     "n_symbols": b"#*$%&|<>",
-    "n_punctuation": string.punctuation.encode(),
+    "n_marks": bytes(set(string.punctuation.encode()) - set(b".,")),
+    "n_stops": b".,",
     "n_capitals": string.ascii_uppercase.encode(),
     "n_digits": string.digits.encode(),
 }
@@ -31,16 +32,18 @@ COUNTS = (
     "n_lines",
     "n_dup_lines",
     "n_repeat_words",
-    "n_distinct_words",
+    "n_doubled_words",
     "n_top_word",
 )
-# Each feature is one count divided by another, or taken as it is.
+# Each feature is one count divided by another, or taken as it is. None of the shares drifts with the
+# length of a text, so a rule learned on short documents also holds for long ones.
 FEATURES = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
-    "punctuation_per_word": ("n_punctuation", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "doubled_word_share": ("n_doubled_words", "n_words"),
+    "marks_per_word": ("n_marks", "n_words"),
+    "stops_per_word": ("n_stops", "n_words"),
     "top_word_share": ("n_top_word", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "digit_share": ("n_digits", "word_chars"),
@@ -55,7 +58,8 @@ def text_statistics(text: Column | str) -> Column:
 
     `word_chars` counts the code points in words, `n_lines` the lines that have a word, and
     `n_dup_lines` those of them that equal an earlier line. `n_repeat_words` counts the words in
-    eight-word windows that occur twice or more, and `n_top_word` the uses of the commonest word.
+    eight-word windows that occur twice or more, `n_doubled_words` those that equal the word before,
+    and `n_top_word` the uses of the commonest. `n_marks` is all punctuation but the `n_stops`.
     """
     kind = "struct<" + ", ".join(f"{name}: bigint" for name in COUNTS) + ">"
     return text_column(text, _measure, kind)
@@ -94,7 +98,7 @@ def _word_counts(words: Spans) -> dict[str, np.ndarray]:
     return {
         "n_words": totals,
         "n_repeat_words": np.bincount(owner[_in_repeated_windows(codes)], minlength=len(totals)),
-        "n_distinct_words": np.bincount(ordered[starts] >> 32, minlength=len(totals)),
+        "n_doubled_words": np.bincount(owner[1:][codes[1:] == codes[:-1]], minlength=len(totals)),
         "n_top_word": top,
     }
 
