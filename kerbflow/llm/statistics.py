@@ -35,7 +35,7 @@ COUNTS = (
     "n_doubled_words",
     "n_top_word",
 )
-# Each feature is one count divided by another, or taken as it is. None of the shares drifts with the
+# Each feature is one count divided by another, or taken as it is. The shares hardly drift with the
 # length of a text, so a rule learned on short documents also holds for long ones.
 FEATURES = {
     "symbols_per_word": ("n_symbols", "n_words"),

@@ -6,7 +6,7 @@ remain go to every task, so scoring a corpus is a single scan.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,7 +23,11 @@ HASH_BITS = 40
 # Each feature's kind, and the distances of its words from the first: single words, pairs, triples,
 # and pairs with one or two words skipped between them, which count as the same kind.
 _PATTERNS = ((1, ()), (3, (1,)), (5, (1, 2)), (7, (2,)), (7, (3,)))
+# A longer word also counts by its first bytes, which its inflected forms share.
+_STEM_BYTES = 5
 _FILTER_BITS = 20
+# A feature's leaning is judged as if it had so many more uses, spread evenly over all documents.
+_EVEN_USES = 4
 # The bias is a feature of this value, so that it moves faster than the weights do.
 _BIAS_VALUE = 5.0
 
@@ -44,6 +48,8 @@ def _feature_keys(texts: Texts) -> Iterator[np.ndarray]:
             combined = scramble(combined * np.uint64(kind) + hashes[distance : distance + count])
         keys = owner[:count] | (combined >> 64 - HASH_BITS).view(np.int64)
         yield keys[owner[:count] == owner[len(owner) - count :]]
+    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
+    yield (owner | (stems.hashes() >> 64 - HASH_BITS).view(np.int64))[stems.ends < words.ends]
 
 
 @dataclass(frozen=True)
@@ -129,7 +135,7 @@ def fit_toxicity_model(
     l1: float = 4.0,
     learning_rate: float = 0.7,
     epochs: int = 3,
-    toxic_cost: float = 2.0,
+    toxic_cost: float = 3.0,
 ) -> ToxicityModel:
     """Learn the 0 or 1 column `label` from a sample of labelled texts, drawn by id hash.
 
@@ -154,7 +160,7 @@ def fit_toxicity_model(
     sample.release()
 
     width = len(vocabulary.hashes)
-    scales = _log_count_ratios(examples, width)
+    scales = _leanings(examples, width)
     learner = FtrlProximal(np.append(np.full(width, l1), 0), alpha=learning_rate)
     for columns, values, toxic in examples * epochs:
         scaled = np.append(values * scales[columns], _BIAS_VALUE)
@@ -193,15 +199,15 @@ def _examples(sample: DataFrame, vocabulary: _Vocabulary, max_entries: int) -> l
     return [examples[row] for row in np.argsort(table["lot"].to_numpy())]
 
 
-def _log_count_ratios(examples: list[tuple], width: int) -> np.ndarray:
-    """How far each feature leans to either class, drawn towards even by four imagined uses.
+def _leanings(examples: list[tuple], width: int) -> np.ndarray:
+    """How surely each feature leans to toxic texts: its log-count ratio, less one standard error.
 
-    Scaling features by it, as Wang and Manning do in "Baselines and bigrams" (2012), lets a few
-    labelled documents single out the telling words among thousands of common ones.
+    Scaling features by such a ratio, as Wang and Manning do in "Baselines and bigrams" (2012), lets
+    a few labelled documents single out the telling words among thousands of common ones.
     """
-    holders = np.zeros((2, width))
+    holders, documents = np.zeros((2, width)), np.ones((2, 1))
     for columns, _, toxic in examples:
         holders[toxic, columns] += 1
-    shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
-    clean, toxic = np.log(holders / shares + 4)
-    return np.abs(toxic - clean)
+        documents[toxic] += 1
+    clean, toxic = np.log(holders * documents.sum() / documents + _EVEN_USES)
+    return np.maximum(toxic - clean - np.sqrt((1 / (holders + 1)).sum(axis=0)), 0)
