@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from kerbflow.llm.arrays import runs
@@ -43,28 +44,24 @@ def by_bucket(
     """Let `produce` turn rows into addressed records, and `consume` each bucket's into a result.
 
     A row per record would cost several times its size. So the records that a batch has for a bucket
-    travel in one binary value. Plain numbers are written there byte column by byte column, which
-    lets the shuffle compress their unused bytes away.
+    travel in one binary value. They are compressed there byte column by byte column, since the same
+    byte of each record tends to be alike, or unused.
     """
-    byte_order = "C" if any(layout[name].shape for name in layout.names) else "F"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
         for records, buckets in produce(batches):
             slots = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
             cells = records.take(slots & 0xFFFFFFFF).view(np.uint8).reshape(-1, layout.itemsize)
             starts, counts = runs(slots >> 32)
             spans = zip(starts.tolist(), (starts + counts).tolist(), strict=True)
-            packed = pa.array([cells[a:b].tobytes(byte_order) for a, b in spans], pa.binary())
+            packed = pa.array([compress(cells[a:b].T.tobytes()) for a, b in spans], pa.binary())
             yield pa.record_batch({"bucket": slots[starts] >> 32, "records": packed})
 
     def unpack(bucket: pa.Table) -> pa.Table:
-        cells = np.concatenate(
-            [
-                np.frombuffer(packed, np.uint8).reshape(-1, layout.itemsize, order=byte_order)
-                for packed in bucket["records"].to_pylist()
-            ]
-        )
-        return consume(np.ascontiguousarray(cells).view(layout).ravel())
+        values = map(zstandard.ZstdDecompressor().decompress, bucket["records"].to_pylist())
+        cells = [np.frombuffer(value, np.uint8).reshape(layout.itemsize, -1).T for value in values]
+        return consume(np.ascontiguousarray(np.concatenate(cells)).view(layout).ravel())
 
     packed_rows = rows.mapInArrow(pack, "bucket bigint, records binary")
     return packed_rows.groupBy("bucket").applyInArrow(unpack, schema)
