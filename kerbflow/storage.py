@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 
 from kerbflow.session import session_settings
 
-# Once a table is written, nothing reads the shuffles behind it again, so Spark may drop them.
-_SCRATCH_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SCRATCH_SETTINGS = {
+    # Once a table is written, nothing reads the shuffles behind it again, so Spark may drop them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for a Python task is held several times over on its way there.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Scratch folders that this process has made. Nothing else is ever removed.
 _own_folders: set[str] = set()
 _scope: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
