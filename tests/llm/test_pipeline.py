@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,6 +44,30 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert packed == mixed and sequence_lengths(results[-1], 2048)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", [None, 50, 50]),
+        ("line_dedup", [None, *range(8), 50]),
+        ("near_dedup", [None, 0, *range(3, 8), 50]),
+        ("mix_sources", None),
+        ("pack_sequences", [None, *range(8), 50, 50]),
+    ],
+)
+def test_each_stage_copes_with_odd_rows(spark, tmp_path, name, expected):
+    repeated, nameless = (prose(random.Random(seed), 30) for seed in (2, 3))
+    rows = [*enumerate(ODD_TEXTS), (50, repeated), (50, repeated), (None, nameless)]
+    labels(spark, [(None, 1), (50, None)], "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("bigint"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    firsts = result.where("piece = 0") if name == "pack_sequences" else result
+    ids = [doc_id for (doc_id,) in rows_of(firsts, "doc_id")]
+    if name == "mix_sources":
+        assert set(ids) == {None, *range(3, 8), 50}
+    else:
+        assert ids == expected
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     labels(spark, [], "quality").write.parquet(str(tmp_path / "labels.parquet"))
