@@ -50,11 +50,11 @@ def _collection(features: Column, crs: str | None) -> Column:
 
 
 def _feature_collections(
-    lines: DataFrame, keys: Sequence[str], place: Column, crs: str | None
+    lines: DataFrame, keys: Sequence[str], stretch: Column, place: Column, crs: str | None
 ) -> DataFrame:
     """The `text` of each file and its number of `features`, which are ordered by `place`.
 
-    A stretch of places shares a file, and a new one begins whenever its bytes are used up.
+    The lines of a stretch share a file, and a new one begins whenever its bytes are used up.
     """
     feature = F.struct(
         F.lit("Feature").alias("type"),
@@ -62,13 +62,12 @@ def _feature_collections(
         F.struct(F.lit("LineString").alias("type"), "coordinates").alias("geometry"),
     )
     text, size = F.to_json(feature, {"ignoreNullFields": "false"}), F.octet_length("text")
-    stretch = Window.partitionBy(*keys, "stretch").orderBy("place")
-    before = F.sum(size).over(stretch.rowsBetween(Window.unboundedPreceding, 0)) - size
+    by_place = Window.partitionBy(*keys, "stretch").orderBy("place")
+    before = F.sum(size).over(by_place.rowsBetween(Window.unboundedPreceding, 0)) - size
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
     return (
         _times_as_text(lines)
-        .select(*keys, place.alias("place"), text.alias("text"))
-        .withColumn("stretch", F.floor(F.col("place") / FEATURES_PER_FILE))
+        .select(*keys, stretch.alias("stretch"), place.alias("place"), text.alias("text"))
         .withColumn("file_no", F.floor(before / BYTES_PER_FILE))
         .groupBy(*keys, "stretch", "file_no")
         .agg(_collection(F.array_join(in_order, ","), crs), F.count("*").alias("features"))
@@ -100,9 +99,9 @@ def write_line_layer(lines: DataFrame, count: int, root: str, name: str) -> None
 
     `coordinates` is the geometry, and every other column a property.
     """
-    places = (count // FEATURES_PER_FILE + 1) * FEATURES_PER_FILE
-    place = F.pmod(F.xxhash64(*lines.columns), F.lit(places))
-    files = _feature_collections(lines, [], place, None)
+    stretch = F.pmod(F.xxhash64(*lines.columns), F.lit(count // FEATURES_PER_FILE + 1))
+    properties = F.struct(*lines.drop("coordinates").columns)
+    files = _feature_collections(lines, [], stretch, properties, None)
     if not count:
         files = lines.sparkSession.range(1, numPartitions=1).select(_collection(F.lit(""), None))
     _write_collections(_addressed(files, name), root, "output")
@@ -142,8 +141,9 @@ class OutputFolder:
 
     def write_lines(self, name: str, lines: DataFrame, crs: str | None = None) -> dict[str, int]:
         """Like `write_csv` for a LineString per trip, with all but `coordinates` as properties."""
-        meter = Observation()
-        files = _addressed(_feature_collections(lines, ["provider"], F.col("trip_id"), crs), name)
+        meter, trip = Observation(), F.col("trip_id")
+        stretch = F.floor(trip / FEATURES_PER_FILE)
+        files = _addressed(_feature_collections(lines, ["provider"], stretch, trip, crs), name)
         _write_collections(self._metered(files, meter, F.col("features")), self.root, *_ADDRESS)
         if (others := self._without_rows(name, meter)) is not None:
             empty = others.select("*", _collection(F.lit(""), crs))
