@@ -64,7 +64,7 @@ class CellGraph:
         return cls(cells, materialize(located.join(cells.toDF("dst", "next_cell"), "dst")))
 
     def reversed(self) -> "CellGraph":
-        """The same graph with every edge turned round."""
+        """The same graph with every edge in the other direction."""
         swapped = ("dst AS src", "src AS dst", "next_cell AS cell", "cell AS next_cell")
         edges = self.edges.selectExpr("profile", *swapped, "time_ms", "length_m")
         return CellGraph(self.nodes, edges)
