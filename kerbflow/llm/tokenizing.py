@@ -13,7 +13,7 @@ from kerbflow.llm.arrays import binary_array, list_array, list_parts, offsets_of
 from kerbflow.llm.text import Texts, in_parts
 
 ID_TYPE = np.dtype("<u4")
-# A task remembers the ids of about this many bytes of words, and then starts afresh.
+# An encoder remembers the ids of about this many bytes of words, and then starts afresh.
 _REMEMBERED_BYTES = 2**25
 _PART_BYTES = 2**22
 _WORDS_PER_CALL = 256
@@ -53,8 +53,7 @@ class _Encoder:
         decoded = [word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False)]
         calls = range(0, len(decoded), _WORDS_PER_CALL)
         encoded = [self._encode_words(decoded[at : at + _WORDS_PER_CALL]) for at in calls]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._words, self._ids = map(pa.concat_arrays, ([self._words, new], [self._ids, *encoded]))
         return places
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -79,13 +78,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     read here and travels with the job, so executors don't need it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A Python worker keeps its copy of a broadcast from task to task, and with it the encoder.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
         for batch in batches:
-            encoder = encoder or _Encoder(definition)
             for rows, texts in in_parts(batch["text"], _PART_BYTES):
-                ids, offsets = encoder.encode(texts)
+                ids, offsets = shared.value["encoder"].encode(texts)
                 ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 counts = -(-sizes // max_tokens)
                 owner, piece = owners(counts), ranges(0, counts)
