@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import list_array, list_parts, offsets_of, owners, runs
+from kerbflow.llm.tables import draw_order, may_be_drawn
 from kerbflow.llm.text import LINE_FEED, Texts, text_column
 from kerbflow.operators.ranking import first_per_group, top_per_group
 from kerbflow.operators.sizing import join_side
-from kerbflow.storage import store
+from kerbflow.storage import materialize, store
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -138,11 +139,14 @@ def fit_language_model(
     """
     pair = ["lang", "doc_id"]
     known = docs.select(*pair, "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = store(top_per_group(known.select(*pair), ["lang"], order, rows_per_language))
-    if chosen.rows.where("rank = 1").count() * clusters > MAX_CENTROIDS:
+    ids = materialize(known.select(*pair).distinct())
+    totals = store(ids.groupBy("lang").count())
+    if totals.count * clusters > MAX_CENTROIDS:
         raise ValueError(f"A model holds at most {MAX_CENTROIDS} centroids; use fewer clusters.")
-    sample = known.join(join_side(chosen.rows, chosen.count), pair, "left_semi")
+    counted = ids.join(join_side(totals.rows, totals.count), "lang")
+    thinned = counted.where(may_be_drawn(rows_per_language, F.col("count")))
+    chosen = top_per_group(thinned, ["lang"], draw_order(), rows_per_language)
+    sample = known.join(join_side(chosen, totals.count * rows_per_language), pair, "left_semi")
     grams = text_column("text", _ngram_lists, "struct<features: array<int>, counts: array<int>>")
     examples = store(
         first_per_group(sample, pair, [F.xxhash64("text")])
@@ -151,8 +155,8 @@ def fit_language_model(
     )
     lettered = examples.rows.where(F.size("features") > 0)
     spread = lettered.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    counted, holders = spread.toArrow(), np.zeros(2**FEATURE_BITS)
-    holders[counted["feature"].to_numpy()] = counted["count"].to_numpy()
+    uses, holders = spread.toArrow(), np.zeros(2**FEATURE_BITS)
+    holders[uses["feature"].to_numpy()] = uses["count"].to_numpy()
     idf = (1 + np.log((1 + examples.count) / (1 + holders))).astype(np.float32)
 
     def cluster(language: pa.Table) -> pa.Table:

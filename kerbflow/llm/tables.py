@@ -77,6 +77,16 @@ def totals_before(
     return sliced.join(shifts, [*within, "_slice"]).withColumns(totals).drop("_slice")
 
 
+def draw_order() -> list[Column]:
+    """The order in which documents are drawn into samples: by a hash of their id, from 0 to 1."""
+    return [F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53, F.col("doc_id")]
+
+
+def may_be_drawn(wanted: int, available: Column | int) -> Column:
+    """Thins rows to about twice a sample, which keeps its final sort small at any scale."""
+    return draw_order()[0] * available < 2 * wanted + 100
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The `doc_id`, `text` and 0 or 1 `label` of at most `max_rows` documents, drawn by id hash.
 
@@ -89,9 +99,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    # Thinning to twice the sample first keeps the final sort small, however many labels there are.
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
-    thinned = known.rows.where(lot * known.count < 2 * max_rows + 100)
-    chosen = thinned.orderBy(lot, "doc_id").limit(max_rows)
+    chosen = known.rows.where(may_be_drawn(max_rows, known.count)).orderBy(*draw_order())
+    chosen = chosen.limit(max_rows)
     texts = docs.select("doc_id", "text").join(join_side(chosen, max_rows), "doc_id")
     return first_per_group(texts, ["doc_id"], [F.xxhash64("text")])
