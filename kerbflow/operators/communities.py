@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.components import both_ways, connected_components, relabel
-from kerbflow.storage import materialize, store
+from kerbflow.storage import keeps_only_result, materialize, store
 
 # Nodes stop moving once a pass adds less modularity than this.
 LEAST_GAIN = 0.001
@@ -85,6 +85,7 @@ def _move_nodes(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:
     return best.rows.select("node", "degree", "label")
 
 
+@keeps_only_result
 def _merge_communities(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Merge, all at once, the pairs that gain most from each other, until no pair gains."""
     merges = members
@@ -93,7 +94,7 @@ def _merge_communities(ties: DataFrame, members: DataFrame, total: float) -> Dat
         ties = materialize(between.agg(F.sum("weight").alias("weight")))
         pairs = store(_best_pairs(ties, total))
         if not pairs.count:
-            return materialize(members)
+            return members
         members, merges = relabel(members, "label", pairs.rows), pairs.rows
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.storage import materialize, store
+from kerbflow.storage import keeps_only_result, materialize, store
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -24,6 +24,7 @@ def contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     return relabel(relabel(links, "a", labels), "b", labels).where("a != b")
 
 
+@keeps_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """A `label` for each linked `node`: some node of its component, the same for all of them.
 
@@ -41,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop()
     while merges:
         labels = relabel(merges.pop(), "label", labels)
-    return materialize(labels)
+    return labels
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -70,6 +71,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+@keeps_only_result
 def _least_connected(links: DataFrame) -> DataFrame:
     """Per `node`, the least node `upstream` and `downstream` of it, itself included, by hash."""
     steps = links.selectExpr("stack(2, true, a, b, false, b, a) AS (forward, via, node)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.sizing import join_side
-from kerbflow.storage import materialize, store
+from kerbflow.storage import keeps_only_result, materialize, store
 
 # The walk is followed until its shares are off by less than this in total.
 TOLERANCE = 1e-12
@@ -14,6 +14,7 @@ TOLERANCE = 1e-12
 _STEPS_PER_TABLE = 8
 
 
+@keeps_only_result
 def steady_state(links: DataFrame, follow: float, tolerance: float = TOLERANCE) -> DataFrame:
     """The `departures` and long-run `share` of each `node` in each `walk`.
 

@@ -7,11 +7,11 @@ true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, wraps
 from typing import Any
 
 from pyspark import SparkContext
@@ -151,11 +151,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_reopen(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def store(rows: DataFrame, **figures: Column) -> Stored:
-    """Like `materialize`, and count the rows and take aggregate `figures` in the same pass."""
+def _store_in(folder: str, rows: DataFrame, figures: dict[str, Column]) -> Stored:
     meter = Observation()
     measures = [figure.alias(name) for name, figure in figures.items()]
-    folder = scratch_folder(rows.sparkSession, "table")
     written = _write_and_reopen(rows.observe(meter, F.count("*").alias("_rows"), *measures), folder)
     measured = dict(meter.get)
     return Stored(written, measured.pop("_rows"), measured, folder)
+
+
+def store(rows: DataFrame, **figures: Column) -> Stored:
+    """Like `materialize`, and count the rows and take aggregate `figures` in the same pass."""
+    return _store_in(scratch_folder(rows.sparkSession, "table"), rows, figures)
+
+
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> Stored:
+    """Store what `steps` returns, and remove every scratch table that it made on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _store_in(folder, steps(), {})
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator, whose first argument is a DataFrame, through `store_outcome`."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        return store_outcome(rows.sparkSession, lambda: operator(rows, *arguments, **options)).rows
+
+    return run

@@ -7,10 +7,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from kerbflow import storage
 from kerbflow.plans.sql import statement
 
 TABLES = (
@@ -96,3 +98,22 @@ def observed(spark: SparkSession, *rows: tuple) -> DataFrame:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on `rows`, the one that ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after handing over all of them."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    # Inside a struct, column names may hold dots.
+    packed = rows.selectExpr("struct(*) AS row")
+    return packed.mapInArrow(pass_on, packed.schema).select("row.*")
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The folders that lie in this run's scratch space right now."""
+    run_folder = storage.scratch_folder(spark, "unused").rpartition("/")[0]
+    return set(storage.matching_paths(spark, f"{run_folder}/*"))

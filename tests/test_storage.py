@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow import storage
+from kerbflow.operators.components import connected_components
 from kerbflow.session import run_together
+from tests.support import rows_of, scratch_tables
 
 
 def session_with(spark, checkpoint_dir, context=None):
@@ -43,3 +45,23 @@ def test_a_scope_releases_what_was_made_in_it_by_any_thread(spark):
     with storage.scratch_scope(spark):
         (inside,) = run_together(spark, lambda: storage.store(spark.range(1)))
     assert storage.exists(spark, outside.folder) and not storage.exists(spark, inside.folder)
+
+
+def test_an_operator_of_many_passes_leaves_only_its_result(spark):
+    before = scratch_tables(spark)
+    labels = connected_components(spark.range(30).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(scratch_tables(spark) - before) == 1
+    assert labels.count() == 31 and len(set(rows_of(labels, "label"))) == 1
+
+
+def test_steps_that_fail_leave_no_tables_and_spare_their_input(spark):
+    given = storage.materialize(spark.range(3))
+    before = scratch_tables(spark)
+
+    def steps():
+        storage.materialize(given)
+        raise ValueError("stopped")
+
+    with pytest.raises(ValueError, match="stopped"):
+        storage.store_outcome(spark, steps)
+    assert scratch_tables(spark) == before and given.count() == 3

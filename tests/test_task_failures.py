@@ -1,25 +1,12 @@
 """Tasks that die half-way and are run again lose nothing and repeat nothing."""
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators import sizing
 from kerbflow.operators.ranking import number_rows
 from kerbflow.sources.raw_files import RawFolder
 from kerbflow.storage import store
-from tests.support import rows_of
-
-
-def failing_once(rows: DataFrame) -> DataFrame:
-    """The same rows, from tasks whose first attempt fails after handing over all of them."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("lost")
-
-    return rows.mapInArrow(pass_on, rows.schema)
+from tests.support import failing_once, rows_of
 
 
 def test_a_stored_table_counts_each_row_once(spark):
