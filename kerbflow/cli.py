@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from kerbflow.errors import UsageError
-from kerbflow.plans.catalog import JOBS
+from kerbflow.plans.catalog import JOBS, Job
 from kerbflow.plans.provider_job import TEST_FILES, JobOptions, run_providers
 from kerbflow.plans.warehouse import Warehouse
 from kerbflow.session import build_session
@@ -22,7 +22,7 @@ _SWITCHES = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="the folder of input tables")
     shared.add_argument("--out", required=True, help="the folder for the results")
@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the ready-made jobs")
 
     job = commands.add_parser("job", parents=[shared], help="write a job's result to OUT/NAME")
-    job.add_argument("name", choices=JOBS, metavar="NAME")
+    job.add_argument("name", choices=jobs, metavar="NAME")
 
     run = commands.add_parser("run", parents=[shared], help="turn snapshots into trips and reports")
     run.add_argument("--raw", help="the folder of snapshot files; default: read the store itself")
@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _run(arguments: argparse.Namespace, jobs: Mapping[str, Job]) -> None:
     if arguments.command == "run" and arguments.sync and not arguments.raw:
         raise UsageError("--sync needs --raw, the folder to copy the files to.")
     settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
@@ -64,7 +64,7 @@ def _run(arguments: argparse.Namespace) -> None:
         target = f"{arguments.out}/{arguments.name}"
         if exists(spark, target):
             raise UsageError(f"{target} exists already.")
-        JOBS[arguments.name](spark, arguments.data).write.parquet(target)
+        jobs[arguments.name](spark, arguments.data).write.parquet(target)
     else:
         options = JobOptions(
             extra_fields=tuple(arguments.extra_field),
@@ -75,17 +75,17 @@ def _run(arguments: argparse.Namespace) -> None:
         run_providers(warehouse, arguments.raw, arguments.out, arguments.provider, options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Carry out one command. `jobs` are the ready-made jobs on offer, by name."""
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerbflow").setLevel(logging.INFO)
     try:
-        _run(arguments)
+        _run(arguments, jobs)
     except UsageError as error:
         parser.error(str(error))

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,22 @@ from kerbflow.plans import (
     trips,
 )
 
-_MODULES = (
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of some modules that take a session and a folder of tables."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(
     provider_job,
     feeds,
     trips,
@@ -34,12 +50,3 @@ _MODULES = (
     models,
     streams,
 )
-
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
