@@ -23,8 +23,8 @@ HASH_BITS = 40
 # Each feature's kind, and the distances of its words from the first: single words, pairs, triples,
 # and pairs with one or two words skipped between them, which count as the same kind.
 _PATTERNS = ((1, ()), (3, (1,)), (5, (1, 2)), (7, (2,)), (7, (3,)))
-# A longer word also counts by its first bytes, which its inflected forms share.
-_STEM_BYTES = 5
+# A word also counts by its beginnings of these lengths, so that its inflected forms share features.
+_STEM_BYTES = (3, 4, 5, 6)
 _FILTER_BITS = 20
 # A feature's leaning is judged as if it had so many more uses, spread evenly over all documents.
 _EVEN_USES = 4
@@ -48,8 +48,9 @@ def _feature_keys(texts: Texts) -> Iterator[np.ndarray]:
             combined = scramble(combined * np.uint64(kind) + hashes[distance : distance + count])
         keys = owner[:count] | (combined >> 64 - HASH_BITS).view(np.int64)
         yield keys[owner[:count] == owner[len(owner) - count :]]
-    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
-    yield (owner | (stems.hashes() >> 64 - HASH_BITS).view(np.int64))[stems.ends < words.ends]
+    for length in _STEM_BYTES:
+        stems = replace(words, ends=np.minimum(words.ends, words.starts + length))
+        yield (owner | (stems.hashes() >> 64 - HASH_BITS).view(np.int64))[stems.ends < words.ends]
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Language identification and toxicity, scored on documents that they didn't learn from."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -82,6 +83,21 @@ def test_toxic_words_phrases_and_gapped_phrases_are_learned(spark):
     assert all(0 <= score < 0.5 for _, score in odd[1:]) and odd[0][1] > odd[1][1]
 
 
+def test_unseen_forms_of_a_short_toxic_stem_are_caught(spark):
+    chance = random.Random(3)
+
+    def text(toxic: bool) -> str:
+        # A made-up insult of three letters, with an ending that hardly ever comes twice.
+        endings = ["".join(chance.choices(string.ascii_lowercase, k=4)) for _ in range(3)]
+        return " ".join(f"{prose(chance, 20)} {'grb' * toxic}{ending}" for ending in endings)
+
+    rows = [(n, text(n % 4 == 0)) for n in range(300)]
+    marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(200)], "toxic")
+    model = fit_toxicity_model(documents(spark, rows), marks)
+    scores = rows_of(model.score(documents(spark, rows[200:])))
+    assert all((score >= 0.7) == (n % 4 == 0) for n, score in scores)
+
+
 def test_without_labels_toxicity_is_undecided(spark):
     model = fit_toxicity_model(documents(spark, []), labels(spark, [], "toxic"))
     assert rows_of(model.score(documents(spark, [(1, "a b c")]))) == [(1, 0.5)]
