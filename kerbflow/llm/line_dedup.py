@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm.prefix_filter import WIDE_FROM, Jaccard, count_tokens, screen_lines
 from kerbflow.llm.tables import keyed, sift
 from kerbflow.operators.lookup import look_up
-from kerbflow.storage import materialize
+from kerbflow.storage import keeps_only_result, materialize
 
 _LINE = ["key", "line"]
 _PAIR = [*_LINE, "like_key", "like_line"]
@@ -37,12 +37,7 @@ def remove_similar_lines(
     """
     rows = keyed(docs)
     texts = rows.select("key", "copy", "row.text")
-    later = _later_matches(texts, Jaccard.at_least(threshold), count_bits, list_limit)
-    removals = materialize(
-        later.groupBy("key", F.shiftright("line", 32).alias("copy")).agg(
-            F.sort_array(F.collect_set((F.col("line") % 2**32).cast("int"))).alias("removed_lines")
-        )
-    )
+    removals = _removals(texts, Jaccard.at_least(threshold), count_bits, list_limit)
     touched, untouched = sift(rows, removals.select("key", "copy"))
     marked = touched.join(removals.hint("shuffle_hash"), ["key", "copy"], "left")
     marked = marked.unionByName(untouched, True).withColumn("lines", F.split("row.text", "\n"))
@@ -57,6 +52,15 @@ def remove_similar_lines(
     )
 
 
+@keeps_only_result
+def _removals(texts: DataFrame, jaccard: Jaccard, count_bits: int, list_limit: int) -> DataFrame:
+    """The `key`, `copy` and `removed_lines` of each row that loses any."""
+    later = _later_matches(texts, jaccard, count_bits, list_limit)
+    return later.groupBy("key", F.shiftright("line", 32).alias("copy")).agg(
+        F.sort_array(F.collect_set((F.col("line") % 2**32).cast("int"))).alias("removed_lines")
+    )
+
+
 def _later_matches(
     texts: DataFrame, jaccard: Jaccard, count_bits: int, list_limit: int
 ) -> DataFrame:
