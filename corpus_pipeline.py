@@ -4,15 +4,18 @@ Each stage takes the documents that the one before it kept. All but the last giv
 of their input, whatever extra ones it has. An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.cli import main
 from kerbflow.llm import queries
 from kerbflow.llm.decision_list import fit_decision_list
 from kerbflow.llm.line_dedup import remove_similar_lines
 from kerbflow.llm.packing import pack_documents
 from kerbflow.llm.simhash import drop_near_duplicates
-from kerbflow.storage import store
+from kerbflow.storage import store_outcome
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +71,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage and read again."""
+    """Apply the stages to `documents`. Each result is written to shared storage and read again.
+
+    A stage's input and working tables are removed once its result is written.
+    """
     docs, previous = queries.read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir))
+        written = store_outcome(spark, partial(stage, spark, docs, sf_dir))
         if previous:
             previous.release()
         docs, previous = written.rows, written
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"pipeline": run})

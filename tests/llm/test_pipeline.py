@@ -10,7 +10,7 @@ import corpus_pipeline
 from kerbflow.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, junk, labels, prose
 from tests.llm.test_packing import sequence_lengths
-from tests.support import rows_of
+from tests.support import rows_of, scratch_tables
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -68,7 +68,9 @@ def test_each_stage_copes_with_odd_rows(spark, tmp_path, name, expected):
         assert ids == expected
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_leaves_no_working_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     labels(spark, [], "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    before = scratch_tables(spark)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert len(scratch_tables(spark) - before) == 1
