@@ -41,9 +41,9 @@ QUALIFY rank <= 5
 """
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table of this name in a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def in_fold(folds: int, fold: int) -> Column:
