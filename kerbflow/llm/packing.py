@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.llm.arrays import offsets_of, owners
+from kerbflow.llm.tables import number_copies
 from kerbflow.llm.tokenizing import token_pieces
 from kerbflow.storage import store
 
+# Equal pieces stay together as long as they fill no more than this part of a shard.
+_CLUMP_SHARE = 1 / 256
+
 
 class _Stock:
     """The lengths that are still unpacked."""
@@ -78,9 +82,12 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) -> DataFrame:
     """Add `sequence_id` and the gapless `offset` there to pieces like those of `token_pieces`.
 
+    A piece's content chooses its shard, and the copies of a much repeated one go round all shards.
     Pieces of equal length are placed in the order of `doc_id` and `piece`, so reruns agree.
     """
-    held = store(pieces, misfits=F.count_if(~F.col("length").between(1, capacity).eqNullSafe(True)))
+    rows = pieces.drop("sequence_id", "offset")
+    fits = F.col("length").between(1, capacity).eqNullSafe(True)
+    held = store(rows.select("*", F.xxhash64("*").alias("_lot")), misfits=F.count_if(~fits))
     if held.figures["misfits"]:
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens.")
     shards = max(ceil(held.count / shard_pieces), 1)
@@ -98,10 +105,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) ->
         placed = shard.drop_columns(["_lot", "_shard"]).append_column("sequence_id", [sequences])
         return placed.append_column("offset", [offsets[slot]])
 
-    rows = held.rows.drop("sequence_id", "offset")
     schema = StructType(list(rows.schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = rows.select("*", F.xxhash64("*").alias("_lot"))
-    dealt = dealt.withColumn("_shard", F.pmod("_lot", F.lit(shards)))
+    numbered = number_copies(held.rows, F.col("_lot"), above=ceil(_CLUMP_SHARE * shard_pieces))
+    shard = (F.pmod("key", F.lit(shards)) + F.col("copy")) % shards
+    dealt = numbered.select("row.*", shard.alias("_shard"))
     return dealt.groupBy("_shard").applyInArrow(pack, schema)
 
 

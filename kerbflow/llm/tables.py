@@ -21,12 +21,17 @@ def keyed(docs: DataFrame) -> DataFrame:
     The key is `doc_id`, and a null id counts as the largest. Rows that share a key are numbered
     from 0 by the hash of their content. Inside the struct no column can clash with a working one.
     """
-    rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_KEY)).alias("key"),
-        F.struct(*map(quoted, docs.columns)).alias("row"),
-    )
+    return number_copies(docs, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_KEY)))
+
+
+def number_copies(table: DataFrame, key: Column, above: int = 1) -> DataFrame:
+    """Each `row` as a struct, with its `key` and its `copy` number among the rows of that key.
+
+    Only keys with more than `above` rows are numbered. All other rows get 0.
+    """
+    rows = table.select(key.alias("key"), F.struct(*map(quoted, table.columns)).alias("row"))
     first = F.lit(0).cast("bigint").alias("copy")
-    repeated = store(rows.groupBy("key").count().where("count > 1").select("key"))
+    repeated = store(rows.groupBy("key").count().where(F.col("count") > above).select("key"))
     if not repeated.count:
         return rows.select("key", first, "row")
     keys = join_side(repeated.rows, repeated.count)

@@ -67,6 +67,17 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, name):
         assert sequences[number].startswith(ids, 4 * offset)
 
 
+def test_a_much_repeated_row_is_spread_over_all_shards(spark):
+    # Each copy fills the gap that one other piece leaves, but only if they meet in a shard.
+    rows = [(n, 0, 7) for n in range(1000)] + [(None, 0, 3)] * 1000
+    pieces = frame(spark, rows, "doc_id bigint, piece int, length bigint")
+    packed = pack_pieces(pieces, 10, shard_pieces=500)
+    assert rows_of(packed, *pieces.columns) == ordered(rows)
+    copies = rows_of(packed.where("doc_id IS NULL"), "sequence_id")
+    assert Counter(number % 4 for (number,) in copies) == dict.fromkeys(range(4), 250)
+    assert len(sequence_lengths(packed, 10)) < 1030
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), queries.standard_tokenizer()).count() == 0
 
