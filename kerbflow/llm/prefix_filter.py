@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import GOLDEN_GAMMA, owners, ranges, run_heads, runs, scramble
 from kerbflow.llm.records import Addressed, by_bucket, gathered, make_records
@@ -24,10 +25,10 @@ from kerbflow.llm.text import Texts, batch_parts
 WIDE_FROM = 64
 _POSTINGS_PER_BATCH = 2**19
 _POSTINGS_PER_BUCKET = 2**17
-_CELLS_PER_BUCKET = 2**16
+_WORDS_PER_BATCH = 2**22
+_CELLS_PER_STRETCH = 2**16
 _LEVELS_PER_DOUBLING = 5
 
-_COUNT = np.dtype([("cell", "<u4"), ("count", "<i8")])
 # `line` is a row's copy number above the line's number. A `size` of 0 marks a known repeat.
 _POSTING = np.dtype(
     [
@@ -78,7 +79,10 @@ class Jaccard:
 
 @dataclass(frozen=True)
 class Rarity:
-    """The corpus's token counts, in a fixed number of hash cells and on a logarithmic scale."""
+    """The corpus's token counts, in a fixed number of hash cells and on a logarithmic scale.
+
+    A cell holds the count of its commonest token, so rare ones stay rare however many share it.
+    """
 
     levels: np.ndarray
     total: int
@@ -96,27 +100,35 @@ def count_tokens(texts: DataFrame, cell_bits: int) -> Rarity:
     """Count every word of the column `text`. The result takes `2 ** cell_bits` bytes."""
     cells = 2**cell_bits
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
-        counts = np.zeros(cells, np.int64)
-        for _, part in batch_parts(batches):
-            tokens = part.lowered().words().hashes() >> 32
-            np.add.at(counts, tokens.view(np.int64) & cells - 1, 1)
-        used = np.flatnonzero(counts)
-        records = make_records(_COUNT, len(used), cell=used, count=counts[used])
-        yield records, used // _CELLS_PER_BUCKET
-
-    def add_up(records: np.ndarray) -> pa.Table:
-        first = int(records["cell"].min())
-        counts = np.bincount(records["cell"] - first, records["count"])
-        levels = np.ceil(_LEVELS_PER_DOUBLING * np.log2(1 + counts)).clip(max=255).astype(np.uint8)
-        return pa.table({"first": [first], "total": [counts.sum()], "levels": [levels.tobytes()]})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = (part.lowered().words().hashes() for _, part in batch_parts(batches))
+        for tokens in gathered((np.uint32(some >> 32) for some in hashes), _WORDS_PER_BATCH):
+            distinct, uses = np.unique(tokens, return_counts=True)
+            yield pa.record_batch({"token": distinct.astype(np.int64), "uses": uses})
 
-    schema = "first bigint, total double, levels binary"
-    stretches = by_bucket(texts.select("text"), count, _COUNT, add_up, schema).collect()
+    def as_levels(stretch: pa.Table) -> pa.Table:
+        cell, most, uses = (stretch[name].to_numpy() for name in ("cell", "most", "uses"))
+        first = cell.min()
+        counts = np.bincount(cell - first, most)
+        levels = np.ceil(_LEVELS_PER_DOUBLING * np.log2(1 + counts)).clip(max=255).astype(np.uint8)
+        return pa.table({"first": [first], "total": [uses.sum()], "levels": [levels.tobytes()]})
+
+    stretches = (
+        texts.select("text")
+        .mapInArrow(count, "token bigint, uses bigint")
+        .groupBy("token")
+        .agg(F.sum("uses").alias("uses"))
+        .groupBy((F.col("token") % cells).alias("cell"))
+        .agg(F.max("uses").alias("most"), F.sum("uses").alias("uses"))
+        .withColumn("stretch", F.expr(f"cell div {_CELLS_PER_STRETCH}"))
+        .groupBy("stretch")
+        .applyInArrow(as_levels, "first bigint, total bigint, levels binary")
+        .collect()
+    )
     levels = np.zeros(cells, np.uint8)
     for first, _, packed in stretches:
         levels[first : first + len(packed)] = np.frombuffer(packed, np.uint8)
-    return Rarity(levels, int(sum(stretch.total for stretch in stretches)))
+    return Rarity(levels, sum(stretch.total for stretch in stretches))
 
 
 def screen_lines(texts: DataFrame, rarity: Rarity, jaccard: Jaccard, list_limit: int) -> DataFrame:

@@ -3,10 +3,12 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from kerbflow.llm import queries
 from kerbflow.llm.line_dedup import remove_similar_lines
+from kerbflow.llm.prefix_filter import count_tokens
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, ordered, prose, words_of
 from tests.support import rows_of
 
@@ -56,6 +58,13 @@ def test_large_families_of_lines_are_settled(spark):
     assert rows_of(found) == [([], 1), ([0, 2], 19_999)]
 
 
+def test_rare_tokens_stay_rare_in_a_full_table_of_counts(spark):
+    docs = documents(spark, [(n, f"The word{n}") for n in range(5_000)])
+    rarity = count_tokens(docs, cell_bits=4)
+    *rare, common = sorted(rarity.salts(np.arange(16), list_limit=100))
+    assert rarity.total == 10_000 and set(rare) == {1} and common >= 50
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_similar_lines(documents(spark, [])).count() == 0
 
