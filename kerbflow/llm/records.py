@@ -7,7 +7,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from kerbflow.llm.arrays import runs
+from kerbflow.llm.arrays import binary_array, offsets_of, runs
+
+_FEWEST_COMPRESSED = 8
 
 # Records as a structured array, and the bucket of each.
 Addressed = tuple[np.ndarray, np.ndarray]
@@ -45,7 +47,8 @@ def by_bucket(
 
     A row per record would cost several times its size. So the records that a batch has for a bucket
     travel in one binary value. They are compressed there byte column by byte column, since the same
-    byte of each record tends to be alike, or unused.
+    byte of each record tends to be alike, or unused. A large corpus has so many buckets that most
+    values hold just a few records. Those gain nothing from a call each, and travel as they are.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,14 +57,21 @@ def by_bucket(
             slots = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
             cells = records.take(slots & 0xFFFFFFFF).view(np.uint8).reshape(-1, layout.itemsize)
             starts, counts = runs(slots >> 32)
-            spans = zip(starts.tolist(), (starts + counts).tolist(), strict=True)
-            packed = pa.array([compress(cells[a:b].T.tobytes()) for a, b in spans], pa.binary())
-            yield pa.record_batch({"bucket": slots[starts] >> 32, "records": packed})
+            many, names = counts >= _FEWEST_COMPRESSED, slots[starts] >> 32
+            spans = zip(starts[many].tolist(), (starts + counts)[many].tolist(), strict=True)
+            large = pa.array([compress(cells[a:b].T.tobytes()) for a, b in spans], pa.binary())
+            loose = cells[np.repeat(~many, counts)].ravel()
+            small = binary_array(loose, layout.itemsize * offsets_of(counts[~many]))
+            for some, values in ((many, large), (~many, small)):
+                yield pa.record_batch({"bucket": names[some], "many": many[some], "value": values})
 
     def unpack(bucket: pa.Table) -> pa.Table:
-        values = map(zstandard.ZstdDecompressor().decompress, bucket["records"].to_pylist())
+        many = bucket["many"].to_numpy()
+        large, small = (bucket["value"].filter(some).to_numpy() for some in (many, ~many))
+        values = map(zstandard.ZstdDecompressor().decompress, large)
         cells = [np.frombuffer(value, np.uint8).reshape(layout.itemsize, -1).T for value in values]
+        cells.append(np.frombuffer(b"".join(small), np.uint8).reshape(-1, layout.itemsize))
         return consume(np.ascontiguousarray(np.concatenate(cells)).view(layout).ravel())
 
-    packed_rows = rows.mapInArrow(pack, "bucket bigint, records binary")
+    packed_rows = rows.mapInArrow(pack, "bucket bigint, many boolean, value binary")
     return packed_rows.groupBy("bucket").applyInArrow(unpack, schema)
