@@ -8,19 +8,22 @@ from the most significant slice downward.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import list_parts, owners, ranges
+from kerbflow.llm.arrays import list_parts, owners, ranges, runs
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.storage import materialize, store
 
 # The bitmaps of the queries that are added together take about this much memory.
 _WORKING_BYTES = 2**22
+# A tile has at most this many blocks, and as many batches of queries.
+_WIDEST_TILE = 16
+_TILES_PER_CORE = 8
 _INDEX_SCHEMA = "block int, ids binary, lows binary, depth int, slices binary"
 
 
@@ -158,37 +161,56 @@ class BitSlicedIndex:
     blocks: DataFrame
     block_count: int
 
-    def top_k(self, queries: DataFrame, k: int, queries_per_task: int = 1024) -> DataFrame:
+    def top_k(
+        self, queries: DataFrame, k: int, batch_queries: int = 1024, min_tiles: int | None = None
+    ) -> DataFrame:
         """`query_id`, `rank` from 1, `vec_id` and `score` of each quantised query's best rows.
 
         Every row but those with the query's own id is a candidate, and ties go to the smaller id.
         With fewer than `k` candidates all are given. Vectors of unequal length are compared as if
         filled with zeros. Repeated rows are candidates each, while a repeated query counts once.
+
+        The work is cut into square tiles of blocks and batches of queries. Wider tiles need fewer
+        copies of both, so they grow as long as `min_tiles` remain, by default a few for each core.
         """
         asked = store(queries.select("vec_id", "vector").distinct())
-        batches = max(ceil(asked.count / queries_per_task), 1)
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(self.block_count - 1)))
-        every_batch = F.explode(F.sequence(F.lit(0), F.lit(batches - 1)))
-        own_batch = F.pmod(F.xxhash64("vec_id"), F.lit(batches)).cast("int")
+        batches = max(ceil(asked.count / batch_queries), 1)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        side = isqrt(self.block_count * batches // (min_tiles or _TILES_PER_CORE * cores))
+        side = min(max(side, 1), _WIDEST_TILE)
+        across, down = ceil(self.block_count / side), ceil(batches / side)
+
+        def every(count: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
         def search(blocks: pa.Table, batch: pa.Table) -> pa.Table:
+            query_ids, weights = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
             nothing = pa.array([], pa.int64())
-            found = [pa.table({"query_id": nothing, "vec_id": nothing, "score": nothing})]
+            best = pa.table({"query_id": nothing, "vec_id": nothing, "score": nothing})
             for block in map(_read_block, blocks.to_pylist()):
-                found += block.search(batch["vec_id"].to_numpy(), _matrix(batch["vector"]), k)
-            return pa.concat_tables(found).combine_chunks()
-
-        asking = asked.rows.withColumns({"batch": own_batch, "block": every_block})
-        best_of_blocks = (
-            self.blocks.withColumn("batch", every_batch)
-            .groupBy("block", "batch")
-            .cogroup(asking.groupBy("block", "batch"))
+                best = _best_rows(pa.concat_tables([best, *block.search(query_ids, weights, k)]), k)
+            return best.combine_chunks()
+
+        own_row = F.pmod(F.xxhash64("vec_id"), F.lit(down)).cast("int")
+        asking = asked.rows.withColumns({"y": own_row, "x": every(across)})
+        best_of_tiles = (
+            self.blocks.withColumns({"x": F.col("block") % across, "y": every(down)})
+            .groupBy("x", "y")
+            .cogroup(asking.groupBy("x", "y"))
             .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
         )
-        best = top_per_group(best_of_blocks, ["query_id"], [F.desc("score"), "vec_id"], k)
+        best = top_per_group(best_of_tiles, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _best_rows(found: pa.Table, k: int) -> pa.Table:
+    """The `k` highest scores of each query, with ties to the smaller id."""
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    ranked = found.combine_chunks().sort_by(order)
+    starts, sizes = runs(ranked["query_id"].to_numpy())
+    return ranked.take(ranges(starts, sizes.clip(max=k)))
+
+
 def build_index(vectors: DataFrame, block_rows: int = 8192) -> BitSlicedIndex:
     """Index every row of `quantised` vectors, in blocks of about `block_rows`."""
     rows = store(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("place")))

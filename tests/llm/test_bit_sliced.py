@@ -26,8 +26,10 @@ def best_rows(rows: list[tuple], k: int) -> list[tuple]:
     return sorted(found)
 
 
-@pytest.mark.parametrize(("k", "block_rows"), [(5, 70), (400, 1000)])
-def test_the_best_rows_match_brute_force(spark, k, block_rows):
+@pytest.mark.parametrize(
+    ("k", "block_rows", "min_tiles"), [(5, 70, None), (5, 30, 4), (400, 1000, None)]
+)
+def test_the_best_rows_match_brute_force(spark, k, block_rows, min_tiles):
     chance = random.Random(1)
     values = [[chance.gauss(0, 0.3) for _ in range(9)] for _ in range(150)]
     values += [values[0]] * 80 + [[0.0] * 9, [], [-0.5], [1e6, -3e6, 2.0], [0.1] * 12]
@@ -35,7 +37,7 @@ def test_the_best_rows_match_brute_force(spark, k, block_rows):
     rows = [*enumerate(values, -20), (3, values[23])]
     unusable = [None, [0.1, None], [math.nan], [math.inf], [-math.inf], [1e30]]
     table = vectors(spark, [*rows, *enumerate(unusable, 1000), (None, [1.0])])
-    found = build_index(table, block_rows).top_k(table, k, queries_per_task=100)
+    found = build_index(table, block_rows).top_k(table, k, batch_queries=100, min_tiles=min_tiles)
     assert rows_of(found) == best_rows(rows, k)
 
 
