@@ -6,8 +6,9 @@ true size.
 """
 
 import tempfile
+import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -67,6 +68,17 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
+def date_in_order(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Set the modification times of files to now, each one later than the one before."""
+    for path in paths:
+        file_system, location = _hadoop_path(spark, path)
+        time.sleep(0.001)
+        millis = time.time_ns() // 10**6
+        file_system.setTimes(location, millis, -1)
+        if file_system.getFileStatus(location).getModificationTime() != millis:
+            raise OSError(f"Could not set the modification time of {path}.")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern."""
     file_system, location = _hadoop_path(spark, pattern)
