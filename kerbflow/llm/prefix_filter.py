@@ -151,7 +151,7 @@ def screen_lines(texts: DataFrame, rarity: Rarity, jaccard: Jaccard, list_limit:
             yield records, scramble(np.where(records["size"] > 0, lists, rows)) % buckets
 
     match = partial(_match, rarity=rarity, jaccard=jaccard, list_limit=list_limit)
-    return by_bucket(texts, send, _POSTING, match, _SCREENED)
+    return by_bucket(texts, send, _POSTING, buckets, match, _SCREENED)
 
 
 def _postings(rows: pa.RecordBatch, texts: Texts, rarity: Rarity, jaccard: Jaccard) -> np.ndarray:

@@ -1,18 +1,35 @@
-"""Group very many tiny records by bucket, with one Spark row per batch and bucket."""
+"""Group very many tiny records by bucket, at a cost per record that doesn't grow with the buckets.
 
+A Spark row per record would cost several times its size. So the records that a batch has for one
+destination travel in one binary value, compressed byte column by byte column. That pays only while
+a batch has few destinations. The shuffle therefore knows just a bounded number of lanes, and each
+lane's task sorts its records into ever smaller groups of buckets, spilling where it must.
+"""
+
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from kerbflow.llm.arrays import binary_array, offsets_of, runs
+from kerbflow.llm.arrays import runs
 
-_FEWEST_COMPRESSED = 8
+# A batch is split this many ways at once, or in a shuffle twice per core if that is more.
+FAN_OUT = 256
+_BUCKETS_IN_MEMORY = 8
+_BYTES_PER_BATCH = 2**25
+_PACKED = "group bigint, value binary"
 
 # Records as a structured array, and the bucket of each.
 Addressed = tuple[np.ndarray, np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
 
 def make_records(layout: np.dtype, rows: int, **fields: np.ndarray | int) -> np.ndarray:
@@ -38,40 +55,83 @@ def gathered(pieces: Iterable[np.ndarray], count: int) -> Iterator[np.ndarray]:
 
 def by_bucket(
     rows: DataFrame,
-    produce: Callable[[Iterator[pa.RecordBatch]], Iterator[Addressed]],
+    produce: Callable[[Batches], Iterator[Addressed]],
     layout: np.dtype,
+    buckets: int,
     consume: Callable[[np.ndarray], pa.Table],
     schema: str,
+    combine: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
-    """Let `produce` turn rows into addressed records, and `consume` each bucket's into a result.
+    """Let `produce` turn rows into records for some `buckets`, and `consume` each into a result.
 
-    A row per record would cost several times its size. So the records that a batch has for a bucket
-    travel in one binary value. They are compressed there byte column by byte column, since the same
-    byte of each record tends to be alike, or unused. A large corpus has so many buckets that most
-    values hold just a few records. Those gain nothing from a call each, and travel as they are.
+    Where records can be merged, `combine` does so whenever a bucket outgrows a batch.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    groups, columns = min(buckets, max(FAN_OUT, 2 * cores)), StructType.fromDDL(schema).names
+
+    def send(batches: Batches, groups: int) -> Batches:
+        return (pack(records, numbers, groups) for records, numbers in produce(batches))
+
+    def split(batches: Batches, groups: int, finer: int) -> Batches:
+        for chunks in _unpack(batches, layout, groups):
+            yield from (pack(records, numbers, finer) for records, numbers in chunks)
+
+    def receive(batches: Batches, groups: int) -> Batches:
+        for chunks in _unpack(batches, layout, groups):
+            for records in _each_bucket(chunks, combine):
+                yield from consume(records).select(columns).to_batches()
+
+    packed = rows.mapInArrow(partial(send, groups=groups), _PACKED).repartition("group")
+    while (ways := min(ceil(buckets / groups / _BUCKETS_IN_MEMORY), FAN_OUT)) > 1:
+        step = partial(split, groups=groups, finer=groups * ways)
+        packed = packed.sortWithinPartitions("group").mapInArrow(step, _PACKED)
+        groups *= ways
+    return packed.sortWithinPartitions("group").mapInArrow(partial(receive, groups=groups), schema)
+
+
+def _sorted_by(records: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    """The order by number, the records in it, and each number with its slice of them."""
+    slots = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
+    order, (starts, counts) = slots & 0xFFFFFFFF, runs(slots >> 32)
+    spans = map(slice, starts.tolist(), (starts + counts).tolist())
+    return order, records.take(order), list(zip((slots[starts] >> 32).tolist(), spans, strict=True))
+
+
+def pack(records: np.ndarray, buckets: np.ndarray, groups: int) -> pa.RecordBatch:
+    """One `value` per `group` of buckets. Each record notes which bucket of its group it is for."""
+    within, group = np.divmod(buckets.astype(np.int64), groups)
+    order, records, spans = _sorted_by(records, group)
+    fields = (records, within[order].astype("<u4"))
+    cells = np.hstack([field.view(np.uint8).reshape(-1, field.itemsize) for field in fields])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    names = pa.array([name for name, _ in spans], pa.int64())
+    values = pa.array([compress(cells[span].T.tobytes()) for _, span in spans], pa.binary())
+    return pa.record_batch({"group": names, "value": values})
+
+
+def _unpack(batches: Batches, layout: np.dtype, groups: int) -> Iterator[Iterator[Addressed]]:
+    """For each group of sorted values, its records and their buckets, a batch at a time."""
+    noted, expand = np.dtype([("record", layout), ("within", "<u4")]), zstandard.ZstdDecompressor()
+
+    def chunks(group: int, values: Iterable[tuple[int, bytes]]) -> Iterator[Addressed]:
+        columns = (np.frombuffer(expand.decompress(value), np.uint8) for _, value in values)
+        pieces = (column.reshape(noted.itemsize, -1).T for column in columns)
+        for cells in gathered(pieces, _BYTES_PER_BATCH // noted.itemsize):
+            both = np.ascontiguousarray(cells).view(noted).ravel()
+            yield both["record"], both["within"].astype(np.int64) * groups + group
+
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    return (chunks(group, values) for group, values in groupby(rows, itemgetter(0)))
+
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for records, buckets in produce(batches):
-            slots = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
-            cells = records.take(slots & 0xFFFFFFFF).view(np.uint8).reshape(-1, layout.itemsize)
-            starts, counts = runs(slots >> 32)
-            many, names = counts >= _FEWEST_COMPRESSED, slots[starts] >> 32
-            spans = zip(starts[many].tolist(), (starts + counts)[many].tolist(), strict=True)
-            large = pa.array([compress(cells[a:b].T.tobytes()) for a, b in spans], pa.binary())
-            loose = cells[np.repeat(~many, counts)].ravel()
-            small = binary_array(loose, layout.itemsize * offsets_of(counts[~many]))
-            for some, values in ((many, large), (~many, small)):
-                yield pa.record_batch({"bucket": names[some], "many": many[some], "value": values})
-
-    def unpack(bucket: pa.Table) -> pa.Table:
-        many = bucket["many"].to_numpy()
-        large, small = (bucket["value"].filter(some).to_numpy() for some in (many, ~many))
-        values = map(zstandard.ZstdDecompressor().decompress, large)
-        cells = [np.frombuffer(value, np.uint8).reshape(layout.itemsize, -1).T for value in values]
-        cells.append(np.frombuffer(b"".join(small), np.uint8).reshape(-1, layout.itemsize))
-        return consume(np.ascontiguousarray(np.concatenate(cells)).view(layout).ravel())
-
-    packed_rows = rows.mapInArrow(pack, "bucket bigint, many boolean, value binary")
-    return packed_rows.groupBy("bucket").applyInArrow(unpack, schema)
+def _each_bucket(
+    chunks: Iterator[Addressed], combine: Callable[[np.ndarray], np.ndarray] | None
+) -> Iterator[np.ndarray]:
+    held = defaultdict(list)
+    for chunk in chunks:
+        _, records, spans = _sorted_by(*chunk)
+        for bucket, span in spans:
+            held[bucket].append(records[span])
+            if combine and len(held[bucket]) > 1:
+                held[bucket] = [combine(np.concatenate(held[bucket]))]
+    return map(np.concatenate, held.values())

@@ -121,6 +121,7 @@ def remove_repeated_passages(
         texts,
         partial(_send_anchors, windows=windows, buckets=buckets),
         _ANCHOR,
+        buckets,
         partial(_shared_anchors, crowd=crowd),
         "key bigint, copy bigint, mark bigint, crowd bigint",
     )
@@ -133,6 +134,7 @@ def remove_repeated_passages(
         texts.join(marked.rows.drop("crowds").hint("shuffle_hash"), document),
         partial(_send_fragments, windows=windows, buckets=buckets, crowded=crowded),
         windows.fragment,
+        buckets,
         partial(_repeated_windows, windows=windows),
         "key bigint, copy bigint, mark bigint",
     )

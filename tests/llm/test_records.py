@@ -1,27 +1,59 @@
-"""Records reach their buckets unchanged, however thinly a batch is spread."""
+"""Records reach their buckets unchanged, at the same cost however many buckets there are."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbflow.llm.records import by_bucket, make_records
-from tests.support import rows_of
+from kerbflow.llm.records import FAN_OUT, by_bucket, make_records, pack
+from tests.support import physical_plan, rows_of
 
 
-@pytest.mark.parametrize("buckets", [2, 40, 500])
-def test_records_arrive_whole(spark, buckets):
-    layout = np.dtype([("number", "<i8"), ("digit", "u1")])
+@pytest.mark.parametrize("buckets", [2, 40, 500, 5_000, 3_000_000])
+def test_records_arrive_whole_after_one_shuffle(spark, buckets):
+    layout, step = np.dtype([("number", "<i8"), ("digit", "u1")]), max(buckets // 500, 1)
 
     def send(batches):
         for batch in batches:
             numbers = batch["id"].to_numpy()
             for some in (numbers[:0], numbers):
-                yield make_records(layout, len(some), number=some, digit=some % 10), some % buckets
+                records = make_records(layout, len(some), number=some, digit=some % 10)
+                yield records, some * step % buckets
 
     def receive(records):
         columns = {name: records[name].astype(np.int64) for name in layout.names}
-        return pa.table({**columns, "least": np.full(len(records), records["number"].min())})
+        return pa.table({"least": np.full(len(records), records["number"].min()), **columns})
 
     schema = "number bigint, digit bigint, least bigint"
-    found = by_bucket(spark.range(600, numPartitions=2), send, layout, receive, schema)
-    assert rows_of(found) == [(n, n % 10, n % buckets) for n in range(600)]
+    found = by_bucket(spark.range(600, numPartitions=2), send, layout, buckets, receive, schema)
+    assert physical_plan(found).count("Exchange") == 1
+    assert rows_of(found) == [(n, n % 10, n % min(buckets, 500)) for n in range(600)]
+
+
+def test_a_crowded_bucket_is_combined_while_it_is_read(spark):
+    layout = np.dtype([("count", "<i8"), ("padding", "u1", (1000,))])
+
+    def send(batches):
+        for batch in batches:
+            yield make_records(layout, len(batch), count=1), np.zeros(len(batch), np.int64)
+
+    def combine(records):
+        return make_records(layout, 1, count=records["count"].sum())
+
+    def receive(records):
+        return pa.table({"held": [len(records)], "count": [records["count"].sum()]})
+
+    rows = spark.range(100_000, numPartitions=2)
+    found = by_bucket(rows, send, layout, 1, receive, "held bigint, count bigint", combine)
+    assert rows_of(found) == [(1, 100_000)]
+
+
+def test_millions_of_buckets_cost_little_more_than_hundreds():
+    chance, count = np.random.default_rng(1), 2**19
+    layout = np.dtype([("key", "<i8"), ("start", "<u4"), ("hash", "<u8")])
+    fields = {"key": np.arange(count) // 200, "start": chance.integers(2**12, size=count)}
+    records = make_records(layout, count, hash=chance.integers(2**63, size=count), **fields)
+    few, many = (
+        pack(records, chance.integers(buckets, size=count), min(buckets, FAN_OUT))
+        for buckets in (250, 2_000_000)
+    )
+    assert many.num_rows < 1.2 * few.num_rows and many.nbytes < 1.2 * few.nbytes
