@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.llm.bit_sliced import build_index, quantised
+from kerbflow.llm.block_naming import exact_duplicate_groups
+from kerbflow.llm.collocations import mine_collocations
 from kerbflow.llm.decision_list import fit_decision_list
 from kerbflow.llm.language import fit_language_model
 from kerbflow.llm.line_dedup import remove_similar_lines
@@ -13,6 +15,7 @@ from kerbflow.llm.mixing import Mix, mix_sources
 from kerbflow.llm.packing import pack_pieces
 from kerbflow.llm.rule_ensemble import fit_rule_ensemble
 from kerbflow.llm.simhash import near_duplicate_groups
+from kerbflow.llm.spelling import group_spelling_variants, letter_runs
 from kerbflow.llm.substring_dedup import remove_repeated_passages
 from kerbflow.llm.tokenizing import token_pieces
 from kerbflow.llm.toxicity import fit_toxicity_model
@@ -22,6 +25,7 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 SEQUENCE_TOKENS = 2048
 END_ID = 0
+SHORTEST_VARIANT = 7
 
 # What `nearest_embeddings` computes, in DuckDB's SQL, for vectors of equal length.
 NEAREST_EMBEDDINGS_SQL = """
@@ -40,6 +44,56 @@ WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 5
 """
 
+# What `exact_duplicates` computes.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+# What `collocations` computes.
+COLLOCATIONS_SQL = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT *, unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')) AS piece FROM lowered)
+), uses AS (
+    SELECT lang, unnest(list_transform(range(len(words) - size + 1),
+        lambda i: array_to_string(words[i + 1:i + size], ' '))) AS phrase, size
+    FROM (SELECT *, unnest([1, 2, 3]) AS size FROM pieces)
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, size, count(*) AS f FROM uses GROUP BY ALL
+), cuts AS MATERIALIZED (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head,
+        array_to_string(words[k + 1:], ' ') AS tail
+    FROM (
+        SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k
+        FROM counts WHERE f >= 10
+    )
+), containers AS (
+    SELECT lang, part AS phrase, max(a) AS most
+    FROM (SELECT lang, a, unnest([head, tail]) AS part FROM cuts) GROUP BY ALL
+), weakest AS (
+    SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r,
+        (1000000 * a::HUGEINT * a // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = head
+    JOIN counts y ON y.lang = c.lang AND y.phrase = tail
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest
+JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY ALL) USING (lang)
+LEFT JOIN containers USING (lang, phrase)
+WHERE 100 * coalesce(most, 0) < 50 * a
+QUALIFY rank <= 2000
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table of this name in a folder."""
@@ -144,3 +198,25 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the id that stays of those with its very text, and that text's digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    groups = exact_duplicate_groups(docs.withColumn("text_sha256", digest))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two or three words, with the counts behind them."""
+    docs = read_table(spark, data_dir, "documents")
+    best = mine_collocations(docs, min_count=10, max_words=3, nested_percent=50, top=2000)
+    counts = ("count AS a", "left AS l", "right AS r", "total AS n")
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long word that occurs twice, with the far commoner spelling one edit away, if any."""
+    uses = letter_runs(read_table(spark, data_dir, "documents"), SHORTEST_VARIANT)
+    return group_spelling_variants(uses, SHORTEST_VARIANT)

@@ -110,13 +110,15 @@ class Texts:
         return Spans(self.data, starts, ends, np.searchsorted(starts, self.bounds))
 
 
-def in_parts(texts: pa.Array, part_bytes: int = PART_BYTES) -> Iterator[tuple[slice, Texts]]:
+def in_parts(
+    texts: pa.Array, part_bytes: int = PART_BYTES, part_rows: int = PART_ROWS
+) -> Iterator[tuple[slice, Texts]]:
     """Cut a column of texts between rows into parts of about equal size, each with its rows."""
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
         full = int(np.searchsorted(before, before[start] + part_bytes))
-        rows = slice(start, min(full, start + PART_ROWS, len(texts)))
+        rows = slice(start, min(full, start + part_rows, len(texts)))
         yield rows, Texts.of(texts[rows])
         start = rows.stop
 

@@ -3,6 +3,8 @@
 import random
 import re
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,3 +72,10 @@ def labels(spark: SparkSession, rows, name: str) -> DataFrame:
 def ordered(rows) -> list[tuple]:
     """Tuples in the order that `rows_of` gives."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def stated_on_documents(sql: str, data_dir: str) -> pa.Table:
+    """What a DuckDB statement gives for the table `documents` in a folder."""
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    return database.sql(sql).to_arrow_table()

@@ -6,9 +6,12 @@ import runpy
 import pytest
 
 from kerbflow.llm import queries
+from kerbflow.llm.block_naming import Naming, exact_duplicate_groups
+from kerbflow.llm.frequent_phrases import frequent_phrases
 from kerbflow.llm.line_dedup import remove_similar_lines
 from kerbflow.llm.packing import pack_documents
 from kerbflow.llm.simhash import near_duplicate_groups
+from kerbflow.llm.spelling import group_spelling_variants, letter_runs
 from kerbflow.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import documents, edited, prose
 from tests.support import failing_once, rows_of, scratch_tables
@@ -19,6 +22,9 @@ OPERATORS = {
     "passages": lambda docs: remove_repeated_passages(docs).select("doc_id", "kept"),
     "mixing": lambda docs: queries.standard_mix(docs).usage(),
     "packing": lambda docs: pack_documents(docs, queries.standard_tokenizer(), capacity=256),
+    "naming": lambda docs: exact_duplicate_groups(docs, Naming(block_bytes=256)).drop("row"),
+    "phrases": lambda docs: frequent_phrases(docs.withColumnRenamed("source", "lang"), 2, 3),
+    "spelling": lambda docs: group_spelling_variants(letter_runs(docs), 4, ratio=2),
 }
 
 
@@ -48,7 +54,7 @@ def test_jobs_are_listed_and_run_by_name(spark, docs, tmp_path, monkeypatch, cap
         runpy.run_module("kerbflow.llm", run_name="__main__")
 
     command("list")
-    assert len(capsys.readouterr().out.splitlines()) == 10
+    assert len(capsys.readouterr().out.splitlines()) == 13
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     command("job", "packing_plan", "--data", str(tmp_path), "--out", f"{tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out/packing_plan").count() == docs.count()
