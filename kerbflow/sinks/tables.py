@@ -3,6 +3,7 @@
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from kerbflow import storage
 from kerbflow.operators.ranking import first_per_group
 
 
+def partition_value(folder_name: str) -> str:
+    """The value in a folder name like `provider=a%2Fb`. Null reads as empty text."""
+    value = unquote(folder_name.partition("=")[2])
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
 def partition_replacer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces the partitions that `rows` fall in and leaves all else alone."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

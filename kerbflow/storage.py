@@ -5,11 +5,12 @@ cuts their lineage, lets later steps read only the columns they need and gives t
 true size.
 """
 
+import posixpath
 import tempfile
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache, wraps
@@ -27,8 +28,10 @@ _SCRATCH_SETTINGS = {
     # A batch for a Python task is held several times over on its way there.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-# Scratch folders that this process has made. Nothing else is ever removed.
+# Scratch folders that this process has made, and names that it has made up for folders elsewhere.
+# Nothing else is ever removed.
 _own_folders: set[str] = set()
+_own_names: set[str] = set()
 _scope: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
 
 
@@ -68,6 +71,39 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. Its name must not be taken."""
+    unfinished = f"{posixpath.dirname(path)}/{own_name('_unfinished')}"
+    file_system, location = _hadoop_path(spark, unfinished)
+    try:
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+        if exists(spark, path) or not file_system.rename(location, _hadoop_path(spark, path)[1]):
+            raise (FileExistsError if exists(spark, path) else OSError)(f"Could not create {path}.")
+    finally:
+        remove_own(spark, unfinished)
+
+
+def own_name(prefix: str) -> str:
+    """Make up a name for new files or folders, which this process may then remove again."""
+    name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+    _own_names.add(name)
+    return name
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if its name came from `own_name`, and tell whether it did."""
+    file_system, location = _hadoop_path(spark, path)
+    return location.getName() in _own_names and file_system.delete(location, True)
+
+
 def date_in_order(spark: SparkSession, paths: Iterable[str]) -> None:
     """Set the modification times of files to now, each one later than the one before."""
     for path in paths:
