@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.analytics import fleet, vehicles
+from kerbflow.analytics.duties import fewest_duties
+from kerbflow.analytics.stockouts import stockouts
+from kerbflow.operators.trips import of_type
 from kerbflow.operators.zones import zone_labels
 from kerbflow.plans.warehouse import Warehouse
 from kerbflow.sources.sightings import VEHICLE
@@ -64,3 +67,15 @@ def nearest_rival_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ride, the closest vehicle of another provider that the rider could have taken."""
     warehouse = Warehouse(spark, data_dir)
     return fleet.nearest_rivals(warehouse.trips(), warehouse.observations())
+
+
+def zone_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a neighbourhood had no rentable vehicle of a provider."""
+    warehouse = Warehouse(spark, data_dir)
+    labels = warehouse.polygons().where("layer = 'neighborhoods'").selectExpr("label AS neghbor")
+    return stockouts(warehouse.zones("neghbor").tag(warehouse.observations()), labels)
+
+
+def minimum_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's place in the duties of the fewest vehicles that could serve its day."""
+    return fewest_duties(Warehouse(spark, data_dir).trips().where(of_type("trip")))
