@@ -60,6 +60,10 @@ class StageLog:
             shapes = (sum(source.rows), source.columns, sum(rows), columns)
             logger.info(message, name, *shapes, seconds)
 
+    def rows_out(self, name: str) -> int:
+        """The rows that left a stage, over all providers."""
+        return sum(self._stages[name].rows)
+
     def run(self, rows: DataFrame, stages: Mapping[str, tuple[Column | int, int]]) -> DataFrame:
         """Compute `rows` once, and note the stages that this pass covers. They share its time.
 

@@ -1,19 +1,21 @@
 """What the feeds send beyond the fields that the jobs know."""
 
 from collections import defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.errors import UsageError
+from kerbflow.functions.evaluation import per_provider
 from kerbflow.operators.moves import ROLES, find_moves, from_endpoints, number_moves, to_endpoints
 from kerbflow.operators.trips import TRIP_COLUMNS
+from kerbflow.sinks.outputs import EXTRAS
 from kerbflow.sources.feed_fields import leaf_fields
 from kerbflow.sources.snapshots import KNOWN_FIELDS, entry_observations
 from kerbflow.storage import materialize
 
-# More unknown fields than this are refused as columns, rather than some being left out.
-MOST_EXTRA_FIELDS = 5_000
+# The order of a field's two columns in the trip file.
+COLUMN_ROLES = ("end", "start")
 
 
 def field_census(entries: DataFrame) -> DataFrame:
@@ -53,29 +55,49 @@ def _values_at_ends(moves: DataFrame) -> DataFrame:
     return from_endpoints(extras.drop("quoted"), ["provider", "trip_id", "field", "bike_id"])
 
 
-def with_extra_fields(trips: DataFrame) -> DataFrame:
-    """Replace the entries `as_sent` at both ends by `extras`, a map from unknown field to texts."""
-    ends = F.struct(*(F.col(f"value_{role}").alias(role) for role in ROLES))
-    extras = F.map_from_entries(F.collect_list(F.struct("field", ends))).alias("extras")
-    per_trip = _values_at_ends(trips).groupBy("provider", "trip_id").agg(extras)
-    plain = trips.drop("as_sent_start", "as_sent_end")
-    return plain.join(per_trip, ["provider", "trip_id"], "left")
+@dataclass(frozen=True)
+class ExtraFields:
+    """The headers of the trip files: per provider that sends unknown `fields`, their `columns`.
 
-
-def extra_field_columns(entries: DataFrame) -> dict[str, dict[str, str]]:
-    """Per provider that sends any, each unknown field with the stem of its two column names.
-
-    That is the field's own name, with `extra_` in front as long as it would clash with another.
+    A field has two columns, named after it, with `extra_` in front as long as they would clash.
     """
-    unknown = field_census(entries).where(~F.col("field").isin(KNOWN_FIELDS))
-    found = unknown.select("provider", "field").limit(MOST_EXTRA_FIELDS + 1).collect()
-    if len(found) > MOST_EXTRA_FIELDS:
-        raise UsageError("There are too many fields for columns; run extra_field_trips instead.")
-    stems, taken = defaultdict(dict), defaultdict(lambda: set(TRIP_COLUMNS))
-    for provider, field in sorted(found):
-        stem = field
-        while f"{stem}_end".casefold() in taken[provider]:
-            stem = f"extra_{stem}"
-        taken[provider].add(f"{stem}_end".casefold())
-        stems[provider][field] = stem
-    return dict(stems)
+
+    fields: dict[str, list[str]]
+    columns: dict[str, list[str]]
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "ExtraFields":
+        """All the unknown fields in some entries."""
+        unknown = field_census(entries).where(~F.col("field").isin(KNOWN_FIELDS))
+        fields, columns = defaultdict(list), defaultdict(list)
+        taken = defaultdict(lambda: set(TRIP_COLUMNS))
+        for provider, field in sorted(unknown.select("provider", "field").collect()):
+            stem = field
+            while f"{stem}_end".casefold() in taken[provider]:
+                stem = f"extra_{stem}"
+            taken[provider].add(f"{stem}_end".casefold())
+            fields[provider].append(field)
+            columns[provider] += [f"{stem}_{role}" for role in COLUMN_ROLES]
+        return cls(dict(fields), dict(columns))
+
+    def attach(self, trips: DataFrame) -> DataFrame:
+        """The standard columns of trips that have their ends `as_sent`, and the map `EXTRAS`."""
+        ends = F.array(*(f"value_{role}" for role in COLUMN_ROLES))
+        sent = F.map_from_entries(F.collect_list(F.struct("field", ends))).alias("sent")
+        trip, absent = ["provider", "trip_id"], F.lit([None, None]).cast("array<string>")
+        names = per_provider(self.fields)
+        pairs = F.transform(names, lambda name: F.coalesce(F.try_element_at("sent", name), absent))
+        extras = F.map_from_arrays(per_provider(self.columns), F.flatten(pairs)).alias(EXTRAS)
+        per_trip = _values_at_ends(trips).groupBy(*trip).agg(sent)
+        return trips.join(per_trip, trip, "left").select(*TRIP_COLUMNS, extras)
+
+    def unfold(self, trips: DataFrame) -> DataFrame:
+        """One row per trip with `EXTRAS` and `field` of its provider, with the field's values."""
+        listed = trips.withColumn(EXTRAS, F.map_values(EXTRAS)).select(
+            "*", F.posexplode(per_provider(self.fields)).alias("field_no", "field")
+        )
+        values = {
+            f"value_{role}": F.get(EXTRAS, 2 * F.col("field_no") + COLUMN_ROLES.index(role))
+            for role in ROLES
+        }
+        return listed.withColumns(values).drop(EXTRAS, "field_no")

@@ -1,12 +1,13 @@
 """The standard reports on a provider's trips, and how each output is published."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbflow.functions.clock import date_of, timestamp_of
 from kerbflow.functions.geo import mercator_x, mercator_y
@@ -24,10 +25,14 @@ TABLE_ORDER = {
     "report_daily_trips": ["date"],
     "report_neighborhood_trips": ["neghbor_start", "neghbor_end"],
     "report_ward_trips": ["ward_start", "ward_end"],
+    "trip_id_map": ["new_trip_id", "old_trip_id"],
 }
 # The GeoJSON outputs, with their coordinate system where it isn't degrees.
 LAYER_CRS = {"clean_bike_routes": None, "report_trip_lines_straight": WEB_MERCATOR}
 
+# Looks at an output's name and rows before they are written, and raises to stop the run.
+Check = Callable[[str, DataFrame], None]
+
 
 def vehicle_summary(trips: DataFrame) -> DataFrame:
     """Each ridden vehicle's rides, its charges (null if none) and its first and last ride."""
@@ -124,15 +129,22 @@ class Publication:
 
     def read(self, name: str) -> DataFrame:
         """The rows that an output's files hold."""
-        read = self.folder.read_lines if name in LAYER_CRS else self.folder.read_csv
-        return read(name, self.sources[name].schema)
+        return self.folder.read(name, self.sources[name].schema)
+
+    def contents(self) -> list[tuple[str, Sequence[str], StructType]]:
+        """Each output with its providers and its schema, as a release records them."""
+        return [(name, self.folder.providers, rows.schema) for name, rows in self.sources.items()]
 
 
-def publish(folder: OutputFolder, outputs: dict[str, DataFrame]) -> Publication:
-    """Write the named outputs side by side, each in its own format."""
+def publish(
+    folder: OutputFolder, outputs: dict[str, DataFrame], check: Check | None = None
+) -> Publication:
+    """Write the named outputs side by side, each in its own format and after its `check`."""
     done = Publication(folder, outputs, {}, {})
 
     def write(name: str) -> None:
+        if check:
+            check(name, outputs[name])
         began = time.monotonic()
         if name in LAYER_CRS:
             done.records[name] = folder.write_lines(name, outputs[name], LAYER_CRS[name])

@@ -1,33 +1,43 @@
-"""The command line: run the main job for some providers, or any ready-made job."""
+"""The command line: run the main job for some providers, take in files, or run any other job."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from kerbflow.errors import UsageError
 from kerbflow.plans.catalog import JOBS, Job
-from kerbflow.plans.provider_job import TEST_FILES, JobOptions, run_providers
+from kerbflow.plans.provider_job import TEST_FILES, JobOptions, parsed_files, run_providers
 from kerbflow.plans.warehouse import Warehouse
 from kerbflow.session import build_session
+from kerbflow.sinks.releases import Releases
+from kerbflow.sources.provider_files import ProviderFiles
+from kerbflow.sources.raw_files import RawFolder
 from kerbflow.sources.router_replies import PROFILES
 from kerbflow.storage import exists
+from kerbflow.streaming.ingest import FILES_PER_BATCH, IngestJob
 
 _SWITCHES = {
     "detect_charging": "label trips over which the battery rose as charges",
     "all_fields": "keep every feed field that the job doesn't know",
-    "rescan": "list the raw folder before a sync, after its files were changed by other means",
+    "trust_manifest": "don't list the raw folder for a sync, as nothing else ever changes it",
+    "from_scratch": "parse every file, and keep nothing for the next run",
+    "in_place": "overwrite the outputs at fixed paths instead of publishing a release",
     "fill_unrouted": "use the straight line where routing failed",
     "on_roads": "route on the road graph instead of using the router's stored replies",
 }
 
 
 def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--out", required=True, help="the folder for the results")
+    session.add_argument("--master", help="a Spark master, if spark-submit doesn't give one")
+    session.add_argument("--conf", action="append", default=[], help="a Spark setting: KEY=VALUE")
+    shared = argparse.ArgumentParser(add_help=False, parents=[session])
     shared.add_argument("--data", required=True, help="the folder of input tables")
-    shared.add_argument("--out", required=True, help="the folder for the results")
-    shared.add_argument("--master", help="a Spark master, if spark-submit doesn't give one")
-    shared.add_argument("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
 
     parser = argparse.ArgumentParser(prog="kerbflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -52,27 +62,76 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     )
     for name, meaning in _SWITCHES.items():
         run.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
+
+    ingest = commands.add_parser("ingest", parents=[shared], help="extend the table of entries")
+    ingest.add_argument("--raw", required=True, help="the folder of snapshot files")
+    ingest.add_argument("-s", "--sync", action="store_true", help="first fetch new files")
+    ingest.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+    releases = commands.add_parser("releases", parents=[session], help="show the current releases")
+    releases.add_argument(
+        "--unused",
+        type=int,
+        metavar="KEEP",
+        help="instead name the folders that can go if each provider keeps so many releases",
+    )
     return parser
 
 
+def _run_job(spark: SparkSession, arguments: argparse.Namespace, jobs: Mapping[str, Job]) -> None:
+    target = f"{arguments.out}/{arguments.name}"
+    if exists(spark, target):
+        raise UsageError(f"{target} exists already.")
+    jobs[arguments.name](spark, arguments.data).write.parquet(target)
+
+
+def _run_providers(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    options = JobOptions(
+        extra_fields=tuple(arguments.extra_field),
+        drop_numeric_ids=tuple(arguments.drop_numeric_ids),
+        **{name: getattr(arguments, name) for name in ("sync", "test", "profile", *_SWITCHES)},
+    )
+    warehouse = Warehouse(spark, arguments.data)
+    run_providers(warehouse, arguments.raw, arguments.out, arguments.provider, options)
+
+
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take in what is new, merge closed days, and print the folders that can go by other means."""
+    warehouse, raw = Warehouse(spark, arguments.data), RawFolder(spark, arguments.raw)
+    files = ProviderFiles(warehouse.table("providers"))
+    job = IngestJob(raw, files, arguments.out, arguments.files_per_batch)
+    if arguments.sync:
+        files.sync(warehouse.stored_files(), raw)
+    else:
+        job.sweep()
+    job.catch_up()
+    job.compact()
+    for folder in job.remove_unused():
+        print(folder)
+
+
+def _show_releases(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    releases = Releases(spark, arguments.out)
+    if arguments.unused is None:
+        lines = [f"{r.provider}: number {r.number}, release={r.name}" for r in releases.current()]
+    else:
+        kept = (parsed_files(spark, arguments.out, as_sent) for as_sent in (False, True))
+        lines = [*releases.unused(arguments.unused), *(f for each in kept for f in each.unused())]
+    for line in lines:
+        print(line)
+
+
 def _run(arguments: argparse.Namespace, jobs: Mapping[str, Job]) -> None:
     if arguments.command == "run" and arguments.sync and not arguments.raw:
         raise UsageError("--sync needs --raw, the folder to copy the files to.")
+    commands = {
+        "job": partial(_run_job, jobs=jobs),
+        "run": _run_providers,
+        "ingest": _ingest,
+        "releases": _show_releases,
+    }
     settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
-    spark = build_session(arguments.master, settings)
-    if arguments.command == "job":
-        target = f"{arguments.out}/{arguments.name}"
-        if exists(spark, target):
-            raise UsageError(f"{target} exists already.")
-        jobs[arguments.name](spark, arguments.data).write.parquet(target)
-    else:
-        options = JobOptions(
-            extra_fields=tuple(arguments.extra_field),
-            drop_numeric_ids=tuple(arguments.drop_numeric_ids),
-            **{name: getattr(arguments, name) for name in ("sync", "test", "profile", *_SWITCHES)},
-        )
-        warehouse = Warehouse(spark, arguments.data)
-        run_providers(warehouse, arguments.raw, arguments.out, arguments.provider, options)
+    commands[arguments.command](build_session(arguments.master, settings), arguments)
 
 
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:

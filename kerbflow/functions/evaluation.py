@@ -1,6 +1,7 @@
 """Expressions that save a job from doing its work twice."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +20,9 @@ def tally(providers: Sequence[str], amount: Column) -> Column:
     """An aggregate of each provider's total, in order. It can be observed during another job."""
     own_amounts = (F.when(F.col("provider") == name, amount.cast("bigint")) for name in providers)
     return F.array(*(F.coalesce(F.sum(own), F.lit(0)) for own in own_amounts)).cast("array<bigint>")
+
+
+def per_provider(lists: Mapping[str, Sequence[str]]) -> Column:
+    """The list of a row's provider. However long the lists are, they are a single constant."""
+    constant = F.from_json(F.lit(json.dumps(lists)), "map<string, array<string>>")
+    return F.try_element_at(constant, F.col("provider"))

@@ -21,13 +21,15 @@ ROLES = ("start", "end")
 TRIPS_PER_BLOCK = 50_000
 
 
+def _at_same_place(neighbour: str) -> Column:
+    lat, lon = (F.col(name) == F.col(f"{neighbour}_{name}") for name in ("lat", "lon"))
+    return (lat & lon).eqNullSafe(True)
+
+
 def has_moved(neighbour: str = "prev") -> Column:
     """Whether an observation and its 'prev' or 'next' neighbour form a move; never null."""
-    same_place = (F.col("lat") == F.col(f"{neighbour}_lat")) & (
-        F.col("lon") == F.col(f"{neighbour}_lon")
-    )
     other_time = F.col("millis") != F.col(f"{neighbour}_millis")
-    return other_time.eqNullSafe(True) & ~same_place.eqNullSafe(True)
+    return other_time.eqNullSafe(True) & ~_at_same_place(neighbour)
 
 
 def vehicle_histories(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -41,6 +43,21 @@ def find_moves(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return as_moves(with_last_sighting(observations, carry, keep=has_moved()), carry)
 
 
+def turning_points(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Leave out each observation that lies between two at the very same place on the same day.
+
+    What remains has the same moves as all of them, also when days are thinned one by one.
+    """
+    histories, block = vehicle_histories(observations, carry), VEHICLE_HISTORY.window("block")
+    neighbours = {
+        f"{side}_{name}": look(name).over(block)
+        for side, look in (("prev", F.lag), ("next", F.lead))
+        for name in ("lat", "lon")
+    }
+    is_turn = ~(_at_same_place("prev") & _at_same_place("next"))
+    return histories.withColumns(neighbours).where(is_turn).drop("block", *neighbours)
+
+
 def with_last_sighting(
     observations: DataFrame, carry: Sequence[str] = (), keep: Column | None = None
 ) -> DataFrame:

@@ -31,7 +31,7 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None =
     warehouse, work_dir = Warehouse(spark, data_dir), work_dir or scratch_folder(spark, "ingest")
     files, raw = ProviderFiles(warehouse.table("providers")), RawFolder(spark, f"{work_dir}/raw")
     held = files.sync(warehouse.table("feed_files"), raw).held
-    snapshots = materialize(files.from_folder(raw, held).drop("as_sent"))
+    snapshots = materialize(files.in_folder(raw, held).parse().drop("as_sent"))
     replace_table(rejected_files(snapshots), f"{work_dir}/rejects", ["provider"])
     entries = snapshot_entries(snapshots).select(*ENTRY_COLUMNS, date_of("millis").alias("date"))
     replace_table(entries, f"{work_dir}/entries", ["provider", "date"])

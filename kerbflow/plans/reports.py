@@ -12,6 +12,7 @@ from kerbflow.analytics import open_data, reports
 from kerbflow.operators.trips import TRIP_COLUMNS, published
 from kerbflow.plans.warehouse import Warehouse
 from kerbflow.sinks.outputs import OutputFolder, write_table
+from kerbflow.sinks.releases import Releases
 from kerbflow.storage import materialize, scratch_folder, store
 
 # The number of trips that one record of each report stands for.
@@ -120,17 +121,17 @@ def publish_open_trips(
 
 
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """All five reports from one set of trips; returns their record and trip counts."""
+    """All five reports from one set of trips, as one release; returns their records and trips."""
     warehouse = Warehouse(spark, data_dir)
     trips = store(
         warehouse.measured_trips("neghbor", "ward").select(*TRIP_COLUMNS, "millis_start"),
         providers=F.collect_set("provider"),
     )
-    root = output_dir or scratch_folder(spark, "outputs")
-    publication = reports.publish(
-        OutputFolder(spark, root, trips.figures["providers"]),
-        reports.standard_reports(trips.rows, warehouse.weather()),
-    )
+    releases = Releases(spark, output_dir or scratch_folder(spark, "outputs"))
+    providers = {*trips.figures["providers"], *(last.provider for last in releases.current())}
+    folder = releases.begin(sorted(providers))
+    publication = reports.publish(folder, reports.standard_reports(trips.rows, warehouse.weather()))
+    releases.commit(folder.release, publication.contents())
     owed = (
         trips.rows.select("provider")
         .distinct()

@@ -1,10 +1,13 @@
 """A folder of input tables, and the shared steps from its sightings to trips."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.analytics.roads import RoadNetwork
+from kerbflow.functions.clock import millis_at, timestamp_of
 from kerbflow.operators.moves import find_moves, number_moves
 from kerbflow.operators.sizing import on_all_cores
 from kerbflow.operators.trips import attach_lines, attach_routes, classify, measure, within_fence
@@ -33,6 +36,13 @@ class Warehouse:
             return read_weather_csv(self.spark, f"{self.data_dir}/{name}.csv")
         return self.spark.read.parquet(path)
 
+    def stored_files(self, before: datetime | None = None) -> DataFrame:
+        """The collector's store as it was at a UTC moment, or as it is."""
+        stored = self.table("feed_files")
+        if before is None:
+            return stored
+        return stored.where(F.col("stored_at") < timestamp_of(F.lit(millis_at(before))))
+
     def snapshots(self) -> DataFrame:
         """The collector's stored files, judged and unpacked."""
         return parse_snapshots(on_all_cores(self.table("feed_files")), self.table("providers"))

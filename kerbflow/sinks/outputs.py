@@ -1,29 +1,31 @@
 """Published files: CSV tables and GeoJSON line layers, in one folder per provider.
 
-An output lies in `ROOT/provider=PROVIDER/output=NAME/` as one or more part files, each complete in
-itself: CSV parts have a header and follow each other in name order, and every GeoJSON part is one
-FeatureCollection.
+An output lies in `ROOT/provider=PROVIDER/output=NAME/`, or in a release's folder between those two,
+as one or more part files. Each is complete in itself: CSV parts have a header and follow each other
+in name order, and every GeoJSON part is one FeatureCollection.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from kerbflow import storage
-from kerbflow.functions.evaluation import evaluated_once, tally
+from kerbflow.functions import csv_text
+from kerbflow.functions.evaluation import evaluated_once, per_provider, tally
 from kerbflow.functions.text import quoted
 from kerbflow.session import session_settings
-from kerbflow.sinks.tables import partition_replacer
+from kerbflow.sinks.tables import partition_replacer, partition_value
 
 # A FeatureCollection is a single document, so it ends after this many features or bytes.
 FEATURES_PER_FILE = 10_000
 BYTES_PER_FILE = 8 * 2**20
 WEB_MERCATOR = "urn:ogc:def:crs:EPSG::3857"
+# A map of texts, whose entries are published as further columns or properties, however many.
+EXTRAS = "extras"
 
 _CSV_DIALECT = {
     "escape": '"',
@@ -32,7 +34,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ADDRESS = ("provider", "output")
+# With a null marker that no text equals, an empty text stays apart from a missing one.
+_CSV_READING = {**_CSV_DIALECT, "nullValue": "\0"}
 
 
 def _times_as_text(rows: DataFrame) -> DataFrame:
@@ -40,6 +43,10 @@ def _times_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("string") for name in times})
 
 
+def _without(schema: StructType, *names: str) -> str:
+    return StructType([field for field in schema if field.name not in names]).toNullable().toDDL()
+
+
 def _collection(features: Column, crs: str | None) -> Column:
     """The text of a FeatureCollection around the text of its features."""
     head = {"type": "FeatureCollection"}
@@ -49,33 +56,38 @@ def _collection(features: Column, crs: str | None) -> Column:
     return F.concat(F.lit(opening), features, F.lit("]}")).alias("text")
 
 
-def _feature_collections(
-    lines: DataFrame, keys: Sequence[str], stretch: Column, place: Column, crs: str | None
+def _feature(lines: DataFrame) -> Column:
+    """The text of each line's Feature."""
+    own = F.struct(*map(quoted, lines.drop("coordinates", EXTRAS).columns))
+    properties = F.to_json(own, {"ignoreNullFields": "false"})
+    if EXTRAS in lines.columns:
+        further = F.overlay(F.to_json(EXTRAS), F.lit(","), 1)
+        properties = F.concat(F.regexp_replace(properties, r"\}\z", ""), further)
+    geometry = F.to_json(F.struct(F.lit("LineString").alias("type"), "coordinates"))
+    opening, middle = F.lit('{"type":"Feature","properties":'), F.lit(',"geometry":')
+    return F.concat(opening, properties, middle, geometry, F.lit("}"))
+
+
+def _bounded_files(
+    rows: DataFrame, keys: Sequence[str], stretch: Column, place: Column, text: Column, joint: str
 ) -> DataFrame:
-    """The `text` of each file and its number of `features`, which are ordered by `place`.
+    """The joined `text` of each file's rows, which are ordered by `place`, and their number.
 
-    The lines of a stretch share a file, and a new one begins whenever its bytes are used up.
+    The rows of a `stretch` share a file, and a new `file_no` begins whenever its bytes are used up.
     """
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        F.struct(*map(quoted, lines.drop("coordinates").columns)).alias("properties"),
-        F.struct(F.lit("LineString").alias("type"), "coordinates").alias("geometry"),
-    )
-    text, size = F.to_json(feature, {"ignoreNullFields": "false"}), F.octet_length("text")
-    by_place = Window.partitionBy(*keys, "stretch").orderBy("place")
+    size, by_place = F.octet_length("text"), Window.partitionBy(*keys, "stretch").orderBy("place")
     before = F.sum(size).over(by_place.rowsBetween(Window.unboundedPreceding, 0)) - size
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
     return (
-        _times_as_text(lines)
+        _times_as_text(rows)
         .select(*keys, stretch.alias("stretch"), place.alias("place"), text.alias("text"))
         .withColumn("file_no", F.floor(before / BYTES_PER_FILE))
         .groupBy(*keys, "stretch", "file_no")
-        .agg(_collection(F.array_join(in_order, ","), crs), F.count("*").alias("features"))
-        .drop("stretch", "file_no")
+        .agg(F.array_join(in_order, joint).alias("text"), F.count("*").alias("records"))
     )
 
 
-def _write_collections(files: DataFrame, root: str, *partition_by: str) -> None:
+def _write_files(files: DataFrame, root: str, *partition_by: str) -> None:
     # Gathered by sorting, one file is in memory at a time. A hash table would hold over a hundred.
     by_sorting = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
     with session_settings(files.sparkSession, by_sorting):
@@ -101,75 +113,130 @@ def write_line_layer(lines: DataFrame, count: int, root: str, name: str) -> None
     """
     stretch = F.pmod(F.xxhash64(*lines.columns), F.lit(count // FEATURES_PER_FILE + 1))
     properties = F.struct(*lines.drop("coordinates").columns)
-    files = _feature_collections(lines, [], stretch, properties, None)
+    files = _bounded_files(lines, [], stretch, properties, _feature(lines), ",")
     if not count:
-        files = lines.sparkSession.range(1, numPartitions=1).select(_collection(F.lit(""), None))
-    _write_collections(_addressed(files, name), root, "output")
+        files = lines.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("text"))
+    collections = files.select(_collection(F.col("text"), None))
+    _write_files(_addressed(collections, output=name), root, "output")
 
 
 def write_table(rows: DataFrame, count: int, root: str, name: str, order: Sequence[str]) -> None:
     """Write `count` rows that belong to no single provider as CSV to `ROOT/output=NAME/`."""
-    records = _addressed(_times_as_text(rows), name).orderBy("output", *order)
+    records = _addressed(_times_as_text(rows), output=name).orderBy("output", *order)
     if not count:
         one_row = rows.sparkSession.range(1, numPartitions=1).drop("id")
-        records = _header_row(_addressed(one_row, name), rows.columns)
+        records = _header_row(_addressed(one_row, output=name), rows.columns)
     partition_replacer(records, "output").csv(root, header=count > 0, **_CSV_DIALECT)
 
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """The outputs of some `providers` under `root`.
+    """The outputs of some `providers` under `root`, or those of one `release` there.
 
     A write replaces that output for each of them, with an empty file where there are no rows, and
     touches nobody else's. Without `providers` it speaks for all who have rows or an older copy.
+    Trips may have `EXTRAS`, whose keys are then their provider's `extra_columns`, in that order.
     """
 
     spark: SparkSession
     root: str
     providers: Sequence[str] | None = None
+    release: str | None = None
+    extra_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def write_csv(self, name: str, rows: DataFrame, order: Sequence[str]) -> dict[str, int]:
         """Write each provider's rows in the given order, and count those of the named providers."""
+        if EXTRAS in rows.columns:
+            return self._write_wide_csv(name, rows)
         meter = Observation()
-        ordered = _addressed(_times_as_text(rows), name).orderBy("provider", "output", *order)
-        writer = partition_replacer(self._metered(ordered, meter, F.lit(1)), *_ADDRESS)
+        ordered = self._addressed(_times_as_text(rows), name).orderBy(*self._address, *order)
+        writer = partition_replacer(self._metered(ordered, meter, F.lit(1)), *self._address)
         writer.csv(self.root, header=True, **_CSV_DIALECT)
         if (others := self._without_rows(name, meter)) is not None:
             header = _header_row(others, rows.drop("provider").columns)
-            partition_replacer(header, *_ADDRESS).csv(self.root, **_CSV_DIALECT)
+            partition_replacer(header, *self._address).csv(self.root, **_CSV_DIALECT)
         return dict(zip(self.providers or (), meter.get["records"], strict=True))
 
     def write_lines(self, name: str, lines: DataFrame, crs: str | None = None) -> dict[str, int]:
         """Like `write_csv` for a LineString per trip, with all but `coordinates` as properties."""
-        meter, trip = Observation(), F.col("trip_id")
-        stretch = F.floor(trip / FEATURES_PER_FILE)
-        files = _addressed(_feature_collections(lines, ["provider"], stretch, trip, crs), name)
-        _write_collections(self._metered(files, meter, F.col("features")), self.root, *_ADDRESS)
-        if (others := self._without_rows(name, meter)) is not None:
-            empty = others.select("*", _collection(F.lit(""), crs))
-            _write_collections(empty, self.root, *_ADDRESS)
-        return dict(zip(self.providers or (), meter.get["records"], strict=True))
+        files = self._trip_files(name, lines, _feature(lines), ",")
+        return self._write_texts(name, files, _collection(F.coalesce("text", F.lit("")), crs))
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """Read back the rows of either kind of output, which had this schema."""
+        return (self.read_lines if "coordinates" in schema.names else self.read_csv)(name, schema)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """Read back the rows given to `write_csv`, which had this schema."""
-        # With a null marker that no text equals, an empty text stays apart from a missing one.
-        options = {**_CSV_DIALECT, "header": True, "multiLine": True, "nullValue": "\0"}
+        if EXTRAS in schema.names:
+            return self._read_wide_csv(name, schema)
+        options = {**_CSV_READING, "header": True, "multiLine": True}
         return self._read(name, "csv", schema.toDDL(), options).select(*map(quoted, schema.names))
 
     def read_lines(self, name: str, schema: StructType) -> DataFrame:
-        """Read back the rows given to `write_lines`, which had this schema."""
-        properties = StructType([field for field in schema if field.name != "coordinates"])
+        """Read back the rows given to `write_lines`, which had this schema, without `EXTRAS`."""
         collection = f"""provider string, features array<struct<
-            properties: struct<{properties.toNullable().toDDL()}>,
+            properties: struct<{_without(schema, "coordinates", EXTRAS)}>,
             geometry: struct<coordinates: array<array<double>>>>>"""
         features = self._read(name, "json", collection, {}).select(F.inline("features"))
         return features.select("properties.*", "geometry.coordinates")
 
+    @property
+    def _address(self) -> list[str]:
+        return ["provider", "release", "output"] if self.release else ["provider", "output"]
+
+    def _addressed(self, rows: DataFrame, name: str) -> DataFrame:
+        values = {"release": self.release, "output": name}
+        return _addressed(rows, **{level: values[level] for level in self._address[1:]})
+
+    def _trip_files(self, name: str, trips: DataFrame, text: Column, joint: str) -> DataFrame:
+        stretch = F.floor(F.col("trip_id") / FEATURES_PER_FILE)
+        files = _bounded_files(trips, ["provider"], stretch, F.col("trip_id"), text, joint)
+        return self._addressed(files, name)
+
+    def _write_texts(self, name: str, files: DataFrame, content: Column) -> dict[str, int]:
+        """Write each file's `content`, made from its `text`. That is null in an empty output."""
+        meter = Observation()
+        metered = self._metered(files, meter, F.col("records"))
+        _write_files(metered.withColumn("text", content), self.root, *self._address)
+        if (others := self._without_rows(name, meter)) is not None:
+            empty = others.withColumn("text", F.lit(None).cast("string"))
+            _write_files(empty.withColumn("text", content), self.root, *self._address)
+        return dict(zip(self.providers or (), meter.get["records"], strict=True))
+
+    def _write_wide_csv(self, name: str, trips: DataFrame) -> dict[str, int]:
+        """Spark's CSV writer needs a column per cell, so these files are put together as text."""
+        own = trips.drop("provider", EXTRAS).columns
+        cells = F.transform(F.map_values(EXTRAS), csv_text.cell)
+        record = F.concat_ws(",", F.to_csv(F.struct(*own), _CSV_DIALECT), cells)
+        files = self._trip_files(name, trips, record, "\n")
+        names = per_provider({name: [*own, *more] for name, more in self.extra_columns.items()})
+        content = F.concat_ws("\n", F.array_join(F.transform(names, csv_text.cell), ","), "text")
+        return self._write_texts(name, files.orderBy(*self._address, "stretch", "file_no"), content)
+
+    def _read_wide_csv(self, name: str, schema: StructType) -> DataFrame:
+        files = self._read(name, "text", "provider string, value string", {"wholetext": True})
+        width = len(schema) - 2
+
+        def extras(record: str) -> Column:
+            return F.transform(F.slice(record, width + 1, F.size(record)), csv_text.value)
+
+        own = F.array_join(F.slice("cells", 1, width), ",")
+        return (
+            files.select("provider", csv_text.records("value").alias("records"))
+            .withColumn("header", csv_text.cells(F.get("records", 0)))
+            .withColumn("names", extras("header"))
+            .withColumn("record", F.explode(F.slice("records", 2, F.size("records"))))
+            .withColumn("cells", evaluated_once(csv_text.cells("record")))
+            .withColumn("own", F.from_csv(own, _without(schema, "provider", EXTRAS), _CSV_READING))
+            .select("provider", "own.*", F.map_from_arrays("names", extras("cells")).alias(EXTRAS))
+        )
+
     def _read(self, name: str, file_format: str, schema: str, options: dict) -> DataFrame:
         reader = self.spark.read.format(file_format).schema(schema).options(**options)
         pattern = self._pattern(name)
         if not storage.matching_paths(self.spark, pattern):
-            return reader.load([])
+            return self.spark.read.schema(schema).parquet()
         rows = reader.option("basePath", self.root).load(pattern).fillna("", "provider")
         if self.providers is None:
             return rows
@@ -180,27 +247,25 @@ class OutputFolder:
         return rows.observe(meter, F.collect_set("provider").alias("providers"), totals)
 
     def _pattern(self, name: str) -> str:
-        return f"{self.root}/provider=*/output={name}"
+        values = {"provider": "*", "release": self.release, "output": name}
+        return "/".join([self.root, *(f"{level}={values[level]}" for level in self._address)])
 
     def _without_rows(self, name: str, meter: Observation) -> DataFrame | None:
         """One addressed row for each provider that is owed this output and didn't get any."""
         owed = self.providers
         if owed is None:
             copies = storage.matching_paths(self.spark, self._pattern(name))
-            owed = [_provider_of(path) for path in copies]
+            owed = [partition_value(path.split("/")[-len(self._address)]) for path in copies]
         others = sorted(set(owed) - set(meter.get["providers"]))
         if not others:
             return None
         names = self.spark.range(1).select(F.explode(F.lit(others)).alias("provider"))
-        return _addressed(names, name)
+        return self._addressed(names, name)
 
 
-def _addressed(rows: DataFrame, name: str) -> DataFrame:
+def _addressed(rows: DataFrame, **folders: str) -> DataFrame:
     # A plain constant would be dropped from a sort. The writer would then sort by folder once more,
     # and that loses the rows' order as soon as it spills.
-    return rows.withColumn("output", evaluated_once(F.lit(name)))
-
-
-def _provider_of(output_path: str) -> str:
-    name = unquote(output_path.split("/")[-2].removeprefix("provider="))
-    return "" if name == "__HIVE_DEFAULT_PARTITION__" else name
+    for level, name in folders.items():
+        rows = rows.withColumn(level, evaluated_once(F.lit(name)))
+    return rows

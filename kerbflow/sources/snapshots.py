@@ -29,6 +29,9 @@ ENTRY_FIELDS = {
 }
 KNOWN_FIELDS = [name for names in ENTRY_FIELDS.values() for name in names]
 ENTRY_COLUMNS = ("file_path", "pos", "provider", "timestamp", *ENTRY_FIELDS)
+ENTRY_TABLE = """file_path string, pos int, provider string, timestamp timestamp_ntz,
+    bike_id string, lat double, lon double, is_reserved int, is_disabled int, vehicle_type string,
+    name string, battery string, date date"""
 
 # Fields are declared as text and typed afterwards, because feeds differ in what they quote.
 ENTRY_SCHEMA = "struct<" + ", ".join(f"{name}: string" for name in KNOWN_FIELDS) + ">"
@@ -53,8 +56,8 @@ def assign_providers(files: DataFrame, providers: DataFrame) -> DataFrame:
     ).select(*files.columns, "provider", is_snapshot.eqNullSafe(True).alias("is_snapshot"))
 
 
-def parse_snapshots(files: DataFrame, providers: DataFrame) -> DataFrame:
-    """Judge every file (`file_path`, `body`) and unpack the good ones.
+def parse_snapshots(files: DataFrame, providers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Judge every file (`file_path`, `body`), unpack the good ones, and `keep` some columns.
 
     `status` is 'ignored' for a file that is no snapshot, 'unreadable', 'no_epoch' or 'no_bikes' for
     a bad one, and else 'ok'. Only then are `millis`, `timestamp` and two arrays filled: `bikes` has
@@ -73,7 +76,7 @@ def parse_snapshots(files: DataFrame, providers: DataFrame) -> DataFrame:
     )
     unpacked = (
         documents.withColumn("envelope", evaluated_once(envelope))
-        .select("file_path", "provider", "is_snapshot", "envelope.*")
+        .select("file_path", *keep, "provider", "is_snapshot", "envelope.*")
         .withColumn("millis", epoch_millis(json_integer(F.col("epoch"))))
     )
     status = (
@@ -85,12 +88,19 @@ def parse_snapshots(files: DataFrame, providers: DataFrame) -> DataFrame:
     )
     contents = ("millis", "bikes", "as_sent")
     return (
-        unpacked.select("file_path", "provider", status.alias("status"), *contents)
+        unpacked.select("file_path", *keep, "provider", status.alias("status"), *contents)
         .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in contents})
         .withColumn("timestamp", timestamp_of("millis"))
     )
 
 
+def with_entry_counts(snapshots: DataFrame) -> DataFrame:
+    """Add each good file's number of `entries`, and of `observations`, which name a vehicle."""
+    ids = F.transform("bikes", lambda bike: F.coalesce(*(bike[n] for n in ENTRY_FIELDS["bike_id"])))
+    counts = {"entries": F.array_size("bikes"), "observations": F.array_size(F.array_compact(ids))}
+    return snapshots.withColumns(counts)
+
+
 def rejected_files(snapshots: DataFrame) -> DataFrame:
     """The snapshots that can't be used, each with its `reason`."""
     return snapshots.where(~F.col("status").isin("ok", "ignored")).select(
@@ -108,7 +118,7 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
         "file_path",
         "provider",
         "millis",
-        "timestamp",
+        timestamp_of("millis").alias("timestamp"),
         F.posexplode(F.arrays_zip(*forms)).alias("pos", "listed"),
     )
     columns = {name: F.col(f"listed.{name}") for name in forms[1:]}
@@ -123,10 +133,9 @@ def entry_observations(entries: DataFrame, extra_fields: Sequence[str] = ()) ->
 
     A nested field like `rental_uris.web` becomes the column `rental_uris_web`.
     """
+    require_unknown(extra_fields)
     observations = entries.dropna(subset="bike_id").withColumn("seq", F.struct("file_path", "pos"))
     for field in extra_fields:
-        if extra_column(field) in observations.columns:
-            raise UsageError(f"The field {field!r} is read already and can't be an extra one.")
         value = F.try_variant_get("as_sent", f"$.{field}", "string")
         observations = observations.withColumn(extra_column(field), value)
     return observations
@@ -135,3 +144,12 @@ def entry_observations(entries: DataFrame, extra_fields: Sequence[str] = ()) ->
 def extra_column(field: str) -> str:
     """The name of the column that holds an extra field."""
     return field.replace(".", "_")
+
+
+def require_unknown(extra_fields: Sequence[str]) -> None:
+    """Refuse an extra field whose column would take the place of another."""
+    taken = {*ENTRY_COLUMNS, "millis", "seq", "as_sent"}
+    for field in extra_fields:
+        if extra_column(field) in taken:
+            raise UsageError(f"The field {field!r} is read already and can't be an extra one.")
+        taken.add(extra_column(field))

@@ -194,6 +194,9 @@ def _feed_files(chance: random.Random, tracks: dict) -> list[dict]:
         '{"last_updated": 1682200000, "data": {"bikes": [{}]}}',
     ]
     files |= {f"{folder}/odd_{number}.json": body for number, body in enumerate(odd_bodies)}
+    # Names that no file can have: of 260 bytes, of 300 characters, and longer than any path.
+    for number, name in enumerate(["é" * 130, "x" * 300, "ü" * 5_000], start=1):
+        files[f"{folder}/{name}.json"] = good.replace("1682200000", f"168229{number}000")
     misplaced = [f"{folder}/a.json.tmp", f"{folder}/old/a.json", "met-brisko-bikes/scooters/a.json"]
     files |= dict.fromkeys(
         [*misplaced, f"{folder}/a.JSON", "met-trial/bikes/a.json", "a.json"], good

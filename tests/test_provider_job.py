@@ -10,6 +10,7 @@ from kerbflow import cli
 from kerbflow.plans import feeds, provider_job
 from kerbflow.plans.sql import statement
 from kerbflow.plans.warehouse import Warehouse
+from kerbflow.sinks.releases import Releases
 from kerbflow.sources.provider_files import ProviderFiles
 from kerbflow.sources.raw_files import RawFolder
 from tests import odd_city
@@ -70,7 +71,7 @@ def test_mistakes_are_refused_before_anything_is_published(
     assert not (tmp_path / "out").exists()
 
 
-def test_each_provider_gets_all_outputs_and_a_rerun_touches_no_other(run, tmp_path):
+def test_each_provider_gets_all_outputs_and_a_rerun_touches_no_other(spark, run, tmp_path):
     run("-p", "brisko", "-p", "plimsy", "-p", "quiet, co", "--sync")
     brisko, plimsy, quiet = sorted((tmp_path / "out").glob("provider=*"))
     before, others = contents(brisko), sorted(plimsy.rglob("*"))
@@ -80,7 +81,10 @@ def test_each_provider_gets_all_outputs_and_a_rerun_touches_no_other(run, tmp_pa
     assert "odd_0.json,unreadable" in before["rejected_files"]
 
     run("-p", "brisko")
-    assert contents(brisko) == before
+    (latest,) = Releases(spark, f"{tmp_path}/out").current(["brisko"])
+    after = contents(brisko / f"release={latest.name}")
+    assert all(line.endswith(",same") for line in after.pop("trip_id_map").splitlines()[1:])
+    assert after == before and latest.number == 2
     assert sorted(plimsy.rglob("*")) == others
 
 
@@ -114,7 +118,8 @@ def test_a_trial_copies_only_the_files_that_it_reads(spark, odd_dir, tmp_path):
     files, store = ProviderFiles(warehouse.table("providers")), warehouse.table("feed_files")
     files.sync(store, RawFolder(spark, str(tmp_path)), limit=4)
     copied = sorted((str(path.relative_to(tmp_path)),) for path in tmp_path.glob("met-*/*/*"))
-    assert copied == rows_of(files.from_store(store, limit=4), "file_path") and len(copied) == 16
+    assert copied == rows_of(files.in_store(store, limit=4).parse(), "file_path")
+    assert len(copied) == 16
 
 
 def test_any_job_can_be_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
@@ -130,7 +135,7 @@ def test_files_beyond_the_limit_are_never_opened(spark, odd_dir, tmp_path):
     files = ProviderFiles(warehouse.table("providers"), ["brisko", "dovvle"])
     store, raw = warehouse.table("feed_files"), RawFolder(spark, str(tmp_path))
     files.sync(store, raw)
-    snapshots = files.from_folder(raw, limit=4)
+    snapshots = files.in_folder(raw, limit=4).parse()
     expected = []
     for folder in ("met-brisko-bikes/bikes", "met-dovvle-scooters/scooters"):
         held = sorted((tmp_path / folder).glob("*.json"))
@@ -140,7 +145,7 @@ def test_files_beyond_the_limit_are_never_opened(spark, odd_dir, tmp_path):
     assert ("met-brisko-bikes/bikes/odd_0.json",) in expected
     verdicts = rows_of(snapshots, "file_path", "status")
     assert [row[:1] for row in verdicts] == expected
-    assert rows_of(files.from_store(store, limit=4), "file_path", "status") == verdicts
+    assert rows_of(files.in_store(store, limit=4).parse(), "file_path", "status") == verdicts
 
 
 def test_a_sync_copies_what_is_missing_and_nothing_outside_its_folders(spark, tmp_path):
@@ -150,14 +155,15 @@ def test_a_sync_copies_what_is_missing_and_nothing_outside_its_folders(spark, tm
     raw = RawFolder(spark, os.path.relpath(tmp_path / "raw"))
     assert raw.root == f"file:{tmp_path}/raw"
     first = files.sync(store, raw)
-    assert rows_of(first.copied, "file_path") == [("f/a.json",), ("f/deep/b.tmp",)]
-    assert rows_of(first.skipped, "file_path") == [("f/../../escaped",), ("f//d",)]
+    own = [("f/../../escaped",), ("f//d",), ("f/a.json",), ("f/deep/b.tmp",)]
+    assert rows_of(first.copied, "file_path") == own
     (tmp_path / "raw/f/a.json").unlink()
-    assert rows_of(files.sync(store, raw, rescan=True).copied, "file_path") == [("f/a.json",)]
+    assert rows_of(files.sync(store, raw).copied, "file_path") == [("f/a.json",)]
     last = files.sync(store, raw)
-    assert last.copied.isEmpty() and rows_of(last.held) == rows_of(first.held)
-    held = [path for path in tmp_path.rglob("*") if "_manifest" not in path.parts]
-    assert [path.read_text() for path in held if path.is_file()] == ["é", "é"]
+    assert last.copied.isEmpty() and rows_of(last.held, "file_path") == own
+    assert [path.name for path in tmp_path.iterdir()] == ["raw"]
+    held = [path for path in tmp_path.glob("raw/[!_]*/**/*") if path.is_file()]
+    assert [path.read_text() for path in held] == ["é", "é"]
 
 
 def test_ingesting_twice_adds_nothing_and_lists_the_bad_files(spark, odd_dir, tmp_path):

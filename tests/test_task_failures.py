@@ -26,6 +26,6 @@ def test_a_sync_reports_each_file_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
     files = spark.range(0, 50, 1, 2).selectExpr("'f/' || id AS file_path", "string(id) AS body")
     raw = RawFolder(spark, str(tmp_path))
-    copied = raw.sync(failing_once(files), raw.held(["f"])).copied
-    assert rows_of(copied) == rows_of(files, "file_path")
+    copied = raw.sync(failing_once(files), ["f"]).copied
+    assert rows_of(copied, "file_path") == rows_of(files, "file_path")
     assert all(path.read_text() == path.name for path in (tmp_path / "f").iterdir())
