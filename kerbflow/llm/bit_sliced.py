@@ -24,20 +24,26 @@ _WORKING_BYTES = 2**22
 # A tile has at most this many blocks, and as many batches of queries.
 _WIDEST_TILE = 16
 _TILES_PER_CORE = 8
+# A score of this size stands for any that 64 bits can't hold.
+_LIMIT = 2**63 - 1
 _INDEX_SCHEMA = "block int, ids binary, lows binary, depth int, slices binary"
 
 
 def quantised(vectors: DataFrame, scale: int, column: str = "embedding") -> DataFrame:
     """`vec_id` and `vector`, with each component x as floor(scale * x).
 
-    Left out are rows with a null id, null vectors, those with a null or non-finite component, and
-    those longer than 2 ** 31 after scaling, whose inner products might not fit in 64 bits.
+    Left out are rows with a null id, null vectors, and those with a null or non-finite component.
+    A component that doesn't fit in 64 bits after scaling is an error. Other columns play no part.
     """
-    scaled = F.transform(column, lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (square <= 2.0**62))
-    floors = F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    return usable.select(F.col("vec_id").cast("bigint"), floors)
+
+    def floor(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(F.concat(F.lit("A component is too large: "), x.cast("string")))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(too_large)
+
+    is_finite = F.forall(column, lambda x: F.abs(x.cast("double")) < float("inf"))
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
+    return usable.select(F.col("vec_id").cast("bigint"), F.transform(column, floor).alias("vector"))
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -87,7 +93,7 @@ class SlicedBlock:
     @classmethod
     def of(cls, ids: np.ndarray, matrix: np.ndarray) -> "SlicedBlock":
         order, lows = np.argsort(ids), matrix.min(axis=0)
-        values = (matrix[order] - lows).T
+        values = (matrix[order] - lows).view(np.uint64).T
         depth = max(int(values.max()).bit_length(), 1)
         return cls(ids[order], lows, np.stack([_bitmaps(values >> b & 1) for b in range(depth)]))
 
@@ -97,15 +103,21 @@ class SlicedBlock:
         weights[:, : queries.shape[1]] = queries[:, : len(self.lows)]
         # A negative weight adds the complement of a value instead, which is off by a constant.
         operands = np.concatenate([self.slices, ~self.slices, 0 * self.slices[:, :1]], axis=1)
-        shifts = weights @ self.lows + weights.clip(max=0).sum(axis=1) * (2 ** len(operands) - 1)
+        # The slices are exact at any size. Scores that might pass 64 bits are read off unbounded.
+        largest = np.abs(weights) @ (np.abs(self.lows) + 2.0 ** len(operands))
+        kind = np.int64 if largest.max(initial=0) < _LIMIT / 2 else object
+        wide, lows = weights.astype(kind), self.lows.astype(kind)
+        shifts = wide @ lows + np.minimum(wide, 0).sum(axis=1) * (2 ** len(operands) - 1)
         step = max(_WORKING_BYTES // operands.nbytes, 1)
         for start in range(0, len(weights), step):
             some = slice(start, start + step)
             sums = _weighted_sums(operands, weights[some])
             query, row = _top_rows(sums, _bitmaps(self.ids != query_ids[some, None]), k)
             score = shifts[some][query]
-            for bit, bitmaps in enumerate(sums[:64]):
-                score += (bitmaps[query, row >> 6].view(np.int64) >> (row & 63) & 1) << bit
+            for bit, bitmaps in enumerate(sums):
+                digits = bitmaps[query, row >> 6].view(np.int64) >> (row & 63) & 1
+                score += digits.astype(kind) << bit
+            score = score.clip(-_LIMIT, _LIMIT).astype(np.int64)
             found = {"query_id": query_ids[some][query], "vec_id": self.ids[row], "score": score}
             yield pa.table(found)
 
@@ -169,6 +181,7 @@ class BitSlicedIndex:
         Every row but those with the query's own id is a candidate, and ties go to the smaller id.
         With fewer than `k` candidates all are given. Vectors of unequal length are compared as if
         filled with zeros. Repeated rows are candidates each, while a repeated query counts once.
+        An empty index or query table gives no rows. A best score beyond 64 bits is an error.
 
         The work is cut into square tiles of blocks and batches of queries. Wider tiles need fewer
         copies of both, so they grow as long as `min_tiles` remain, by default a few for each core.
@@ -200,7 +213,9 @@ class BitSlicedIndex:
             .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
         )
         best = top_per_group(best_of_tiles, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", "rank", "vec_id", "score")
+        too_large = F.raise_error(F.lit("One of the best scores doesn't fit in 64 bits."))
+        score = F.when(F.abs("score") < _LIMIT, F.col("score")).otherwise(too_large)
+        return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _best_rows(found: pa.Table, k: int) -> pa.Table:

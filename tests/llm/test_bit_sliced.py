@@ -33,14 +33,25 @@ def test_the_best_rows_match_brute_force(spark, k, block_rows, min_tiles):
     chance = random.Random(1)
     values = [[chance.gauss(0, 0.3) for _ in range(9)] for _ in range(150)]
     values += [values[0]] * 80 + [[0.0] * 9, [], [-0.5], [1e6, -3e6, 2.0], [0.1] * 12]
+    values += [[1e7, 0.0], [1e7, 1.0], [0.0, 0.0, 0.0, 1e14]]
     chance.shuffle(values)
     rows = [*enumerate(values, -20), (3, values[23])]
-    unusable = [None, [0.1, None], [math.nan], [math.inf], [-math.inf], [1e30]]
+    unusable = [None, [0.1, None], [math.nan], [math.inf], [-math.inf]]
     table = vectors(spark, [*rows, *enumerate(unusable, 1000), (None, [1.0])])
     found = build_index(table, block_rows).top_k(table, k, batch_queries=100, min_tiles=min_tiles)
     assert rows_of(found) == best_rows(rows, k)
 
 
+def test_only_what_cannot_fit_64_bits_is_an_error(spark):
+    rows = [(0, [3e16, 0.0]), (1, [-3e16, 0.0]), (2, [0.004, 1.0])]
+    index = build_index(vectors(spark, rows))
+    assert rows_of(index.top_k(vectors(spark, rows), 1)) == best_rows(rows, 1)
+    with pytest.raises(Exception, match="doesn't fit in 64 bits"):
+        index.top_k(vectors(spark, rows), 2).collect()
+    with pytest.raises(Exception, match="too large"):
+        vectors(spark, [(0, [1e30])]).collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [0.5])]])
 def test_without_candidates_nothing_is_found(spark, rows):
     assert build_index(vectors(spark, rows)).top_k(vectors(spark, [(0, [1.0])]), 5).count() == 0
