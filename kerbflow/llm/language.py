@@ -6,24 +6,26 @@ centroid. A text that is further from its nearest centroid than that cluster's m
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import list_array, list_parts, offsets_of, owners, runs
-from kerbflow.llm.tables import draw_order, may_be_drawn
+from kerbflow.llm.tables import draw_order, keyed, may_be_drawn
 from kerbflow.llm.text import LINE_FEED, Texts, text_column
-from kerbflow.operators.ranking import first_per_group, top_per_group
+from kerbflow.operators.ranking import first_per_group, number_rows, top_per_group
 from kerbflow.operators.sizing import join_side
-from kerbflow.storage import materialize, store
+from kerbflow.storage import Stored, materialize, store
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 FEATURE_BITS = 17
-# Centroids are dense and go to every task. This many take 256 MiB.
-MAX_CENTROIDS = 512
+# Centroids are dense. This many go to every task at a time, and take 32 MiB.
+CENTROIDS_PER_SCAN = 64
 # The 32-bit golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERING_PASSES = 8
@@ -92,7 +94,7 @@ class _Vectors:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class Centroids:
     """Unit centroids, each with its language and the least cosine that it accepts."""
 
     idf: np.ndarray
@@ -111,7 +113,7 @@ class LanguageModel:
         return text_column(text, self._identify, kind)
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Every row's `doc_id` and the fields of `identify`. Other columns play no part."""
+        """Every row's `doc_id` and the fields of `identify`."""
         found = docs.select("doc_id", self.identify("text").alias("found"))
         return found.select("doc_id", "found.*")
 
@@ -128,6 +130,50 @@ class LanguageModel:
         return pa.StructArray.from_arrays(fields, ["nearest", "score", "rejected", "language"])
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A stored table of the centroids of any number of languages."""
+
+    idf: np.ndarray
+    table: Stored
+
+    @property
+    def languages(self) -> tuple[str, ...]:
+        """The language of each centroid."""
+        return tuple(sorted(row.lang for row in self.table.rows.select("lang").collect()))
+
+    def predict(self, docs: DataFrame, per_scan: int = CENTROIDS_PER_SCAN) -> DataFrame:
+        """Every row's `doc_id` and the fields of `Centroids.identify`.
+
+        The texts are scanned once for each `per_scan` centroids, and the nearest of all wins. A
+        text is read whole, at about 50 bytes of memory for each of its own. Repeated rows each get
+        their row, other columns play no part, and an empty table stays empty.
+        """
+        if self.table.count <= per_scan:
+            return self._load(self.table.rows).predict(docs)
+        everyone = self.table.rows.withColumn("model", F.lit(0))
+        numbered = number_rows(everyone, "model", ["lang", "cluster"], "place")
+        rows, scans = keyed(docs.select("doc_id", "text")), []
+        for first in range(1, self.table.count + 1, per_scan):
+            some = self._load(numbered.where(F.col("place").between(first, first + per_scan - 1)))
+            found = rows.withColumn("found", some.identify("row.text"))
+            scan_no = F.lit(len(scans)).alias("scan_no")
+            scans.append(materialize(found.select("row.doc_id", "found.*", "key", "copy", scan_no)))
+        nearest_first = [F.desc("score"), "scan_no"]
+        best = first_per_group(reduce(DataFrame.union, scans), ["key", "copy"], nearest_first)
+        return best.drop("key", "copy", "scan_no")
+
+    def _load(self, centroids: DataFrame) -> Centroids:
+        found = sorted(centroids.select("lang", "cluster", "floor", "centroid").collect())
+        dense = (zstandard.decompress(row.centroid) for row in found)
+        return Centroids(
+            self.idf,
+            np.array([np.frombuffer(centroid, np.float32) for centroid in dense]),
+            tuple(row.lang for row in found),
+            np.array([row.floor for row in found]),
+        )
+
+
 def fit_language_model(
     docs: DataFrame, rows_per_language: int = 1_000, clusters: int = 4, tolerance: float = 0.6
 ) -> LanguageModel:
@@ -141,8 +187,6 @@ def fit_language_model(
     known = docs.select(*pair, "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     ids = materialize(known.select(*pair).distinct())
     totals = store(ids.groupBy("lang").count())
-    if totals.count * clusters > MAX_CENTROIDS:
-        raise ValueError(f"A model holds at most {MAX_CENTROIDS} centroids; use fewer clusters.")
     counted = ids.join(join_side(totals.rows, totals.count), "lang")
     thinned = counted.where(may_be_drawn(rows_per_language, F.col("count")))
     chosen = top_per_group(thinned, ["lang"], draw_order(), rows_per_language)
@@ -167,19 +211,14 @@ def fit_language_model(
         return pa.table(
             {
                 "lang": language["lang"][: len(centroids)],
+                "cluster": np.arange(len(centroids)),
                 "floor": tolerance * furthest,
-                "centroid": [centroid.tobytes() for centroid in centroids],
+                "centroid": [zstandard.compress(centroid.tobytes()) for centroid in centroids],
             }
         )
 
-    schema = "lang string, floor double, centroid binary"
-    found = sorted(lettered.groupBy("lang").applyInArrow(cluster, schema).collect())
-    return LanguageModel(
-        idf,
-        np.array([np.frombuffer(row.centroid, np.float32) for row in found]),
-        tuple(row.lang for row in found),
-        np.array([row.floor for row in found]),
-    )
+    schema = "lang string, cluster bigint, floor double, centroid binary"
+    return LanguageModel(idf, store(lettered.groupBy("lang").applyInArrow(cluster, schema)))
 
 
 def _ngram_lists(texts: Texts) -> pa.Array:

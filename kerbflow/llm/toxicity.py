@@ -1,25 +1,25 @@
 """A toxicity classifier: FTRL-proximal logistic regression on hashed n-grams and skip-grams.
 
 The learner is that of McMahan and others, "Ad click prediction: a view from the trenches" (2013).
-Every weight has its own learning rate, and the L1 term leaves most at exactly zero. The few that
-remain go to every task, so scoring a corpus is a single scan.
+Every feature is hashed to one of a fixed number of coordinates, each with its own learning rate.
+The L1 term leaves nearly all weights at exactly zero. The few that remain go to every task, so
+scoring a corpus is a single scan.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import list_array, runs, scramble, sigmoid
+from kerbflow.llm.arrays import list_array, offsets_of, runs, scramble, sigmoid
 from kerbflow.llm.tables import labelled_sample
-from kerbflow.llm.text import Texts, text_column
-from kerbflow.storage import materialize, store
+from kerbflow.llm.text import Spans, Texts, text_column
+from kerbflow.storage import materialize, scratch_scope
 
-HASH_BITS = 40
+COORDINATE_BITS = 23
 # Each feature's kind, and the distances of its words from the first: single words, pairs, triples,
 # and pairs with one or two words skipped between them, which count as the same kind.
 _PATTERNS = ((1, ()), (3, (1,)), (5, (1, 2)), (7, (2,)), (7, (3,)))
@@ -28,91 +28,113 @@ _STEM_BYTES = (3, 4, 5, 6)
 _FILTER_BITS = 20
 # A feature's leaning is judged as if it had so many more uses, spread evenly over all documents.
 _EVEN_USES = 4
+# The scale of a feature that leans neither way.
+_LEAST_SCALE = 0.05
 # The bias is a feature of this value, so that it moves faster than the weights do.
 _BIAS_VALUE = 5.0
+# Where not all examples fit, so many clean ones are taken for each toxic one.
+_CLEAN_PER_TOXIC = 4
 
 
-def _feature_keys(texts: Texts) -> Iterator[np.ndarray]:
-    """Per pattern, every occurrence of a feature: its text's number, above the feature's hash.
-
-    Words here are runs of letters, digits and characters beyond ASCII, in lower case.
-    """
+def _words(texts: Texts) -> Spans:
+    """Runs of letters, digits and characters beyond ASCII, in lower case."""
     lowered = Texts.of(pa.array([text.lower() for text in texts.decoded()], pa.string()))
     inside = lowered.between("a", "z") | lowered.between("0", "9") | (lowered.data > 127)
-    words = lowered.words(inside)
-    hashes, owner = words.hashes(), words.texts() << HASH_BITS
+    return lowered.words(inside)
+
+
+def _occurrences(words: Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per pattern, the coordinate of the feature at each word, and whether there is one."""
+
+    def coordinates(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - COORDINATE_BITS).view(np.int64)
+
+    hashes, owner = words.hashes(), words.texts()
     for kind, distances in _PATTERNS:
         count = max(len(hashes) - max(distances, default=0), 0)
         combined = hashes[:count]
         for distance in distances:
             combined = scramble(combined * np.uint64(kind) + hashes[distance : distance + count])
-        keys = owner[:count] | (combined >> 64 - HASH_BITS).view(np.int64)
-        yield keys[owner[:count] == owner[len(owner) - count :]]
+        yield coordinates(combined), owner[:count] == owner[len(owner) - count :]
     for length in _STEM_BYTES:
         stems = replace(words, ends=np.minimum(words.ends, words.starts + length))
-        yield (owner | (stems.hashes() >> 64 - HASH_BITS).view(np.int64))[stems.ends < words.ends]
+        yield coordinates(stems.hashes()), stems.ends < words.ends
 
 
-@dataclass(frozen=True)
-class _Vocabulary:
-    """Sorted feature hashes, with a table that rules most other features out at one look."""
-
-    hashes: np.ndarray
-    present: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray) -> "_Vocabulary":
-        present = np.zeros(2**_FILTER_BITS, bool)
-        present[hashes & 2**_FILTER_BITS - 1] = True
-        return cls(hashes, present)
-
-    def entries(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, column and value of each known feature. Values shrink with a text's length."""
-        occurrences = list(_feature_keys(texts))
-        words = np.bincount(occurrences[0] >> HASH_BITS, minlength=len(texts))
-        likely = [keys.compress(self.present[keys & 2**_FILTER_BITS - 1]) for keys in occurrences]
-        ordered = np.sort(np.concatenate(likely))
-        starts, counts = runs(ordered)
-        text, hashes = np.divmod(ordered[starts], 2**HASH_BITS)
-        column = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
-        values = (1 + np.log(counts)) * np.sqrt(300 / (words[text] + 60))
-        known = self.hashes[column] == hashes
-        return text[known], column[known], values[known]
+def _entries(
+    passages: np.ndarray, coordinates: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage, coordinate and value of each distinct feature. Values shrink with length."""
+    ordered = np.sort(passages << COORDINATE_BITS | coordinates)
+    starts, counts = runs(ordered)
+    passage, coordinate = np.divmod(ordered[starts], 2**COORDINATE_BITS)
+    return passage, coordinate, (1 + np.log(counts)) * np.sqrt(300 / (lengths[passage] + 60))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights that aren't zero, by ascending feature hash."""
+    """The weights that aren't zero, by ascending coordinate.
 
-    hashes: np.ndarray
+    A long text would drown a toxic passage. So a text is also read in windows of each length in
+    `window_words`, which overlap by half, and is as toxic as the most toxic of them.
+    """
+
+    coordinates: np.ndarray
     weights: np.ndarray
     bias: float
+    window_words: tuple[int, ...] = (128, 512)
 
     def probability(self, text: Column | str) -> Column:
-        """The chance that a whole text is toxic. A null or empty one gets that of the bias."""
-        vocabulary = _Vocabulary.of(self.hashes)
-
-        def chances(texts: Texts) -> pa.Array:
-            owner, column, values = vocabulary.entries(texts)
-            margins = np.bincount(owner, values * self.weights[column], len(texts))
-            return pa.array(sigmoid(margins + self.bias))
-
-        return text_column(text, chances, "double")
+        """The chance that a text is toxic. A null or empty one gets that of the bias."""
+        present = np.zeros(2**_FILTER_BITS, bool)
+        present[self.coordinates % len(present)] = True
+        return text_column(text, lambda texts: self._chances(_words(texts), present), "double")
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """The `doc_id` and `score` of every row. Other columns play no part."""
+        """The `doc_id` and `score` of every row. Equal texts score alike, in repeated rows too.
+
+        A text is read whole, at about 25 bytes of memory for each of its own. Other columns play
+        no part, and an empty table stays empty.
+        """
         return docs.select("doc_id", self.probability("text").alias("score"))
 
+    def _chances(self, words: Spans, present: np.ndarray) -> pa.Array:
+        found = []
+        for coordinates, exists in _occurrences(words):
+            likely = np.flatnonzero(exists & present[coordinates & len(present) - 1])
+            weighted = likely[np.isin(coordinates[likely], self.coordinates, kind="sort")]
+            found.append([weighted, np.searchsorted(self.coordinates, coordinates[weighted])])
+        word, column = np.hstack(found)
+        text, sizes = words.texts()[word], words.counts()
+
+        def margins(passages: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            passage, weight, values = _entries(passages, column, lengths)
+            return np.bincount(passage, values * self.weights[weight], len(lengths))
+
+        worst = margins(text, sizes)
+        for length in self.window_words:
+            for shift in (0, length // 2):
+                firsts = offsets_of((sizes + shift) // length + 1)
+                window = firsts[text] + (word - words.first[text] + shift) // length
+                each = margins(window, np.full(firsts[-1], length))
+                most = np.maximum.reduceat(each, firsts[:-1])
+                worst = np.where(sizes > length, np.maximum(worst, most), worst)
+        return pa.array(sigmoid(worst + self.bias))
+
 
 class FtrlProximal:
     """An online logistic regression whose weights follow from two sums per coordinate."""
 
     def __init__(self, l1: np.ndarray, l2: float = 1.0, alpha: float = 1.0, beta: float = 1.0):
         self._l1, self._l2, self._alpha, self._beta = l1, l2, alpha, beta
-        self._pull, self._squares = np.zeros(len(l1)), np.zeros(len(l1))
+        self._pull, self._squares = np.zeros_like(l1), np.zeros_like(l1)
+
+    def weighted(self) -> np.ndarray:
+        """The coordinates whose gradients outweigh the L1 term. All other weights are zero."""
+        return np.flatnonzero(np.abs(self._pull) > self._l1)
 
     def weights(self, columns: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The current weights, which are zero until their gradients outweigh the L1 term."""
+        """The current weights."""
         pull, l1 = self._pull[columns], self._l1[columns]
         stiffness = (self._beta + np.sqrt(self._squares[columns])) / self._alpha + self._l2
         return (pull.clip(-l1, l1) - pull) / stiffness
@@ -120,7 +142,7 @@ class FtrlProximal:
     def learn(self, columns: np.ndarray, values: np.ndarray, label: int, cost: float = 1) -> None:
         """Take in one example with distinct columns."""
         weights, before = self.weights(columns), self._squares[columns]
-        gradient = cost * (sigmoid(weights @ values) - label) * values
+        gradient = cost * (sigmoid((weights * values).sum()) - label) * values
         after = before + gradient**2
         self._pull[columns] += gradient - (np.sqrt(after) - np.sqrt(before)) / self._alpha * weights
         self._squares[columns] = after
@@ -131,8 +153,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 12_000,
-    max_features: int = 2**17,
-    max_entries: int = 6_000_000,
+    max_entries: int = 9_000_000,
     l1: float = 4.0,
     learning_rate: float = 0.7,
     epochs: int = 3,
@@ -140,75 +161,81 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn the 0 or 1 column `label` from a sample of labelled texts, drawn by id hash.
 
-    The sample ends at `max_rows` documents, or sooner once they have `max_entries` features between
-    them. The `max_features` candidates are those in the most toxic documents, and in two at least.
+    The sample has `max_rows` documents, or fewer if they have over `max_entries` features between
+    them; the rarer toxic ones are then the last to go. Every feature of a sampled text is used.
     Missing a toxic document costs `toxic_cost` times a false alarm. Null ids and labels are
     ignored, and a repeated id counts once. With no labelled row every score is 0.5.
     """
-    sample = store(labelled_sample(docs, labels, label, max_rows))
-    distinct = text_column("text", _distinct_features, "array<bigint>")
-    candidates = (
-        sample.rows.where("label = 1")
-        .select(F.explode_outer(distinct).alias("feature"))
-        .groupBy("feature")
-        .agg(F.count("feature").alias("holders"))
-        .where("holders > 1")
-        .orderBy(F.desc("holders"), "feature")
-        .limit(max_features)
-    )
-    vocabulary = _Vocabulary.of(np.sort(candidates.toArrow()["feature"].to_numpy()))
-    examples = _examples(sample.rows, vocabulary, max_entries)
-    sample.release()
-
-    width = len(vocabulary.hashes)
-    scales = _leanings(examples, width)
-    learner = FtrlProximal(np.append(np.full(width, l1), 0), alpha=learning_rate)
+    with scratch_scope(docs.sparkSession):
+        sample = materialize(labelled_sample(docs, labels, label, max_rows))
+        examples, stands_for = _examples(sample, max_entries)
+    scales, costs = _scales(examples), stands_for * [1, toxic_cost]
+    bias = len(scales)
+    penalties = np.full(bias + 1, l1, np.float32)
+    penalties[bias] = 0
+    learner = FtrlProximal(penalties, alpha=learning_rate)
     for columns, values, toxic in examples * epochs:
         scaled = np.append(values * scales[columns], _BIAS_VALUE)
-        learner.learn(np.append(columns, width), scaled, toxic, toxic_cost if toxic else 1)
-    weights = learner.weights() * np.append(scales, _BIAS_VALUE)
-    used = np.flatnonzero(weights[:width])
-    return ToxicityModel(vocabulary.hashes[used], weights[used], float(weights[width]))
-
-
-def _distinct_features(texts: Texts) -> pa.Array:
-    ordered = np.sort(np.concatenate(list(_feature_keys(texts))))
-    text, hashes = np.divmod(ordered[runs(ordered)[0]], 2**HASH_BITS)
-    return list_array(hashes, np.bincount(text, minlength=len(texts)))
-
-
-def _sparse_rows(texts: Texts, vocabulary: _Vocabulary) -> pa.Array:
-    text, columns, values = vocabulary.entries(texts)
+        learner.learn(np.append(columns, bias), scaled, toxic, costs[toxic])
+        if toxic:
+            # An empty text is clean. Else the mere lack of clean words could pass for toxic.
+            learner.learn(np.array([bias]), np.array([_BIAS_VALUE]), 0)
+    used = np.setdiff1d(learner.weighted(), [bias])
+    offset = float(learner.weights(np.array([bias]))[0]) * _BIAS_VALUE
+    return ToxicityModel(used, learner.weights(used) * scales[used].astype(float), offset)
+
+
+def _sparse_rows(texts: Texts) -> pa.Array:
+    words = _words(texts)
+    owner = words.texts()
+    found = [[owner[: len(at)][exists], at[exists]] for at, exists in _occurrences(words)]
+    text, columns, values = _entries(*np.hstack(found), words.counts())
     sizes = np.bincount(text, minlength=len(texts))
     lists = [list_array(part, sizes) for part in (np.int32(columns), np.float32(values))]
     return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
 
-def _examples(sample: DataFrame, vocabulary: _Vocabulary, max_entries: int) -> list[tuple]:
-    """The columns, values and label of as many examples as fit, in the order of their id hashes."""
-    kind = "struct<columns: array<int>, values: array<float>>"
-    sparse = text_column("text", partial(_sparse_rows, vocabulary=vocabulary), kind).alias("row")
-    lot = F.xxhash64("doc_id").alias("lot")
-    rows = materialize(sample.select(lot, "label", sparse).select("lot", "label", "row.*"))
-    sizes = rows.select("lot", F.size("columns").alias("size")).toArrow().sort_by("lot")
-    excess = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_entries]
-    table = (rows.where(F.col("lot") < int(excess[0])) if len(excess) else rows).toArrow()
+def _examples(sample: DataFrame, max_entries: int) -> tuple[list[tuple], np.ndarray]:
+    """The columns, values and label of as many examples as fit, in the order of their id hashes.
+
+    With them comes, per label, how many of the sample's rows an example stands for.
+    """
+    size = text_column("text", lambda t: _sparse_rows(t).field(0).value_lengths(), "int")
+    rows = sample.withColumn("lot", F.xxhash64("doc_id"))
+    listed = rows.select("lot", "label", size).toArrow().sort_by("lot")
+    lots, toxic, sizes = (column.to_numpy() for column in listed.columns)
+    turn = np.argsort(np.where(toxic, _CLEAN_PER_TOXIC * toxic.cumsum(), (1 - toxic).cumsum()))
+    taken = turn[np.cumsum(sizes[turn]) <= max_entries]
+    stands_for = np.bincount(toxic, minlength=2) / np.bincount(toxic[taken], minlength=2).clip(1)
+
+    sparse = text_column("text", _sparse_rows, "struct<columns: array<int>, values: array<float>>")
+    is_taken = F.lit(False)
+    for label in set(toxic[taken].tolist()):
+        last = int(lots[taken][toxic[taken] == label].max())
+        is_taken |= (F.col("label") == label) & (F.col("lot") <= last)
+    chosen = rows.where(is_taken).select("lot", "label", sparse.alias("row"))
+    table = chosen.select("lot", "label", "row.*").toArrow()
     examples = [
-        (columns.values.to_numpy(), values.values.to_numpy(), toxic.as_py())
-        for _, toxic, columns, values in zip(*table.columns, strict=True)
+        (columns.values.to_numpy(), values.values.to_numpy(), label.as_py())
+        for _, label, columns, values in zip(*table.columns, strict=True)
     ]
-    return [examples[row] for row in np.argsort(table["lot"].to_numpy())]
+    return [examples[row] for row in np.argsort(table["lot"].to_numpy())], stands_for
 
 
-def _leanings(examples: list[tuple], width: int) -> np.ndarray:
-    """How surely each feature leans to toxic texts: its log-count ratio, less one standard error.
+def _scales(examples: list[tuple]) -> np.ndarray:
+    """How surely each coordinate leans to either label: its log-count ratio, less a standard error.
 
     Scaling features by such a ratio, as Wang and Manning do in "Baselines and bigrams" (2012), lets
     a few labelled documents single out the telling words among thousands of common ones.
     """
-    holders, documents = np.zeros((2, width)), np.ones((2, 1))
+    holders, documents = np.zeros((2, 2**COORDINATE_BITS), np.float32), np.ones((2, 1), np.float32)
     for columns, _, toxic in examples:
         holders[toxic, columns] += 1
         documents[toxic] += 1
-    clean, toxic = np.log(holders * documents.sum() / documents + _EVEN_USES)
-    return np.maximum(toxic - clean - np.sqrt((1 / (holders + 1)).sum(axis=0)), 0)
+
+    def of_stretch(counts: np.ndarray) -> np.ndarray:
+        clean, toxic = np.log(counts * documents.sum() / documents + _EVEN_USES)
+        doubt = np.sqrt((1 / (counts + 1)).sum(axis=0))
+        return np.maximum((np.abs(toxic - clean) - doubt) * (counts.max(axis=0) > 1), _LEAST_SCALE)
+
+    return np.concatenate([of_stretch(stretch) for stretch in np.hsplit(holders, 256)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm import queries
 from kerbflow.llm.language import fit_language_model
 from kerbflow.llm.toxicity import FtrlProximal, fit_toxicity_model
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, labels, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, labels, ordered, prose
 from tests.support import rows_of
 
 # Made-up languages. The second is written in two scripts, which one centroid would fit badly.
@@ -39,6 +39,17 @@ def test_languages_are_told_apart_and_strangers_rejected(spark):
     assert all(0 <= row[2] <= 1 for row in odd) and odd[-1][3] == "und"
 
 
+def test_hundreds_of_languages_are_told_apart_and_ties_go_to_the_first(spark):
+    chance = random.Random(4)
+    alphabets = [[chr(0x4E00 + 5 * n + letter) for letter in range(5)] for n in range(200)]
+    rows = [(n, prose(chance, 30, alphabets[n % 200]), f"{n % 200:03d}") for n in range(800)]
+    twin = [(1000 + n, text, "twin") for n, text, lang in rows[:600] if lang == "007"]
+    known = documents(spark, rows[:600] + twin).withColumn("lang", F.col("source"))
+    asked = [*rows[600:], rows[607], (None, None, "und")]
+    found = fit_language_model(known).predict(documents(spark, asked), per_scan=250)
+    assert rows_of(found, "doc_id", "nearest") == ordered((n, lang) for n, _, lang in asked)
+
+
 def test_without_examples_no_language_is_known(spark):
     nothing = documents(spark, []).withColumn("lang", F.col("source"))
     model = fit_language_model(nothing)
@@ -98,6 +109,23 @@ def test_unseen_forms_of_a_short_toxic_stem_are_caught(spark):
     assert all((score >= 0.7) == (n % 4 == 0) for n, score in scores)
 
 
+def test_toxic_passages_stay_flagged_in_long_texts_and_clean_words_count(spark):
+    chance = random.Random(5)
+
+    def text(kind: int) -> str:
+        # A made-up insult, which is harmless beside a made-up word for quoting.
+        marks = ["grobnak", "grobnak quoth", "quoth", ""][kind].split()
+        return " ".join(f"{prose(chance, 15)} {mark}" for mark in marks * 3 or [""])
+
+    rows = [(n, text(n % 4)) for n in range(600)]
+    marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(600)], "toxic")
+    model, clean = fit_toxicity_model(documents(spark, rows), marks), prose(chance, 19_000)
+    hidden = [f"{clean[: -7 * n - 1]} {text(0)} {clean[: 900 * n]}" for n in range(10)]
+    texts = [*hidden, f"{clean} " * 90 + text(0), clean, text(1)]
+    scores = rows_of(model.score(documents(spark, enumerate(texts))))
+    assert len(texts[10]) > 10**7 and [s >= 0.7 for _, s in scores] == [*[True] * 11, False, False]
+
+
 def test_without_labels_toxicity_is_undecided(spark):
     model = fit_toxicity_model(documents(spark, []), labels(spark, [], "toxic"))
     assert rows_of(model.score(documents(spark, [(1, "a b c")]))) == [(1, 0.5)]
@@ -109,4 +137,4 @@ def test_held_out_toxic_documents_are_caught(spark, data_root):
     scored = queries.toxicity_scores(spark, folder).where("held_out")
     pairs = rows_of(scored.join(queries.read_table(spark, folder, "labels"), "doc_id"))
     predicted, toxic = (np.array([row[column] for row in pairs]) == 1 for column in (3, 5))
-    assert toxic[predicted].mean() >= 0.95 and predicted[toxic].mean() >= 0.8
+    assert toxic[predicted].mean() >= 0.95 and predicted[toxic].mean() >= 0.9
