@@ -9,15 +9,17 @@ Each line is first verified against its likeliest candidate. Only those that thi
 are joined with all their candidates.
 """
 
+import secrets
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.evaluation import evaluated_once
 from kerbflow.llm.prefix_filter import WIDE_FROM, Jaccard, count_tokens, screen_lines
 from kerbflow.llm.tables import keyed, sift
 from kerbflow.operators.lookup import look_up
-from kerbflow.storage import keeps_only_result, materialize
+from kerbflow.storage import keeps_only_result, materialize, store
 
 _LINE = ["key", "line"]
 _PAIR = [*_LINE, "like_key", "like_line"]
@@ -33,7 +35,8 @@ def remove_similar_lines(
     into lists of about `list_limit`. Both only affect the speed.
 
     Lines without words always stay. A null text stays null and has no lines. Rows that share an id
-    follow each other, so a repeated row loses its lines to the first. Null ids come last.
+    follow each other, so a repeated row loses its lines to the first. Null ids come last. Texts
+    and lines may have any length, and an empty table stays empty.
     """
     rows = keyed(docs)
     texts = rows.select("key", "copy", "row.text")
@@ -64,39 +67,61 @@ def _removals(texts: DataFrame, jaccard: Jaccard, count_bits: int, list_limit: i
 def _later_matches(
     texts: DataFrame, jaccard: Jaccard, count_bits: int, list_limit: int
 ) -> DataFrame:
-    """The `key` and `line` of each line with an earlier match, perhaps more than once."""
-    rarity = count_tokens(texts, count_bits)
-    screened = materialize(screen_lines(texts, rarity, jaccard, list_limit))
-    postings = screened.where(~F.col("repeat"))
-    token_sets = materialize(_token_sets(texts, postings.select(*_LINE)))
-    guesses = postings.where("like_key IS NOT NULL").select(*_PAIR).distinct()
-    confirmed = materialize(_verified(guesses, token_sets, jaccard))
+    """The `key` and `line` of each line with an earlier match, perhaps more than once.
+
+    Words are hashed with a seed that no text can have been made to fit. Should a line still prove
+    to be no repeat of the one whose hashes it has, the lines are screened again with another.
+    """
+    while True:
+        rarity = count_tokens(texts, count_bits, secrets.randbits(63))
+        screened = materialize(screen_lines(texts, rarity, jaccard, list_limit))
+        postings, repeats = screened.where(~F.col("repeat")), screened.where(F.col("repeat"))
+        wanted = screened.select(*_LINE).union(repeats.select("like_key", "like_line"))
+        contents = materialize(_contents(texts, wanted))
+        guesses = screened.where("like_key IS NOT NULL").select(*_PAIR, "repeat").distinct()
+        mistaken = F.count_if(F.col("repeat") & ~F.col("same"))
+        compared = store(_compared(guesses, contents, jaccard), mistaken=mistaken)
+        if not compared.figures["mistaken"]:
+            break
+    confirmed = compared.rows.where("similar").select(*_LINE)
     hopeful = postings.where("like_key IS NOT NULL OR salts > 1")
     undecided = hopeful.join(confirmed, _LINE, "left_anti")
     candidates = materialize(_all_candidates(undecided, postings, jaccard))
-    rest = _verified(candidates, token_sets, jaccard)
-    return screened.where(F.col("repeat")).select(*_LINE).union(confirmed).union(rest)
+    unrepeated = sift(contents, postings.select(*_LINE))[0]
+    rest = _compared(candidates, unrepeated, jaccard).where("similar")
+    return confirmed.union(rest.select(*_LINE))
 
 
-def _token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct `tokens` of the wanted lines, and of a few others, joined by spaces."""
+def _contents(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `content` of the wanted lines, and of a few others."""
     lines = texts.select(
         "key", "copy", F.posexplode(F.split("text", "\n")).alias("number", "content")
     ).select("key", (F.shiftleft("copy", 32) + F.col("number")).alias("line"), "content")
-    lowered = F.translate("content", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_remove(F.split(lowered, r"[\x20\x09-\x0D]+"), "")
-    tokens = F.array_join(F.array_distinct(words), " ")
-    return sift(lines, wanted)[0].select(*_LINE, tokens.alias("tokens"))
-
-
-def _verified(pairs: DataFrame, token_sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The later line of each pair whose words really are similar."""
-    earlier_sets = token_sets.toDF("like_key", "like_line", "like_tokens")
-    both = look_up(pairs, earlier_sets, ["like_key", "like_line"], _LINE).join(token_sets, _LINE)
-    ours, theirs = F.split("tokens", " "), F.split("like_tokens", " ")
-    size, other_size = F.size(ours).cast("bigint"), F.size(theirs).cast("bigint")
-    differing = size + other_size - 2 * F.size(F.array_intersect(ours, theirs))
-    return both.where(jaccard.allows(differing, size, other_size)).select(*_LINE)
+    return sift(lines, wanted)[0]
+
+
+def _tokens(content: str) -> Column:
+    lowered = F.translate(content, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_distinct(F.array_remove(F.split(lowered, r"[\x20\x09-\x0D]+"), ""))
+
+
+def _compared(pairs: DataFrame, contents: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Add whether the words of each pair's lines really are the `same`, and `similar`."""
+    earlier = contents.toDF("like_key", "like_line", "like_content")
+    both = look_up(pairs, earlier, ["like_key", "like_line"], _LINE).join(contents, _LINE)
+    sets = F.struct(_tokens("content").alias("ours"), _tokens("like_content").alias("theirs"))
+    size, other_size = (F.size(f"sets.{side}").cast("bigint") for side in ("ours", "theirs"))
+    differing = size + other_size - 2 * F.size(F.array_intersect("sets.ours", "sets.theirs"))
+    is_copy = F.isnull("sets")
+    return (
+        both.withColumn("sets", evaluated_once(F.when(F.expr("content != like_content"), sets)))
+        .withColumn("differing", differing)
+        .select(
+            *pairs.columns,
+            (is_copy | (F.col("differing") == 0)).alias("same"),
+            (is_copy | jaccard.allows(F.col("differing"), size, other_size)).alias("similar"),
+        )
+    )
 
 
 def _all_candidates(probes: DataFrame, postings: DataFrame, jaccard: Jaccard) -> DataFrame:

@@ -29,7 +29,8 @@ _WORDS_PER_BATCH = 2**22
 _CELLS_PER_STRETCH = 2**16
 _LEVELS_PER_DOUBLING = 5
 
-# `line` is a row's copy number above the line's number. A `size` of 0 marks a known repeat.
+# `line` is a row's copy number above the line's number. A `size` of 0 marks a likely repeat, which
+# has the key and line of its original as `digest` and `parity`.
 _POSTING = np.dtype(
     [
         ("key", "<i8"),
@@ -86,6 +87,7 @@ class Rarity:
 
     levels: np.ndarray
     total: int
+    seed: int
 
     def level(self, tokens: np.ndarray) -> np.ndarray:
         return self.levels[tokens & len(self.levels) - 1]
@@ -96,12 +98,12 @@ class Rarity:
         return np.ceil(counts / list_limit).clip(max=2**31).astype(np.uint64)[self.level(tokens)]
 
 
-def count_tokens(texts: DataFrame, cell_bits: int) -> Rarity:
+def count_tokens(texts: DataFrame, cell_bits: int, seed: int = 0) -> Rarity:
     """Count every word of the column `text`. The result takes `2 ** cell_bits` bytes."""
     cells = 2**cell_bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = (part.lowered().words().hashes() for _, part in batch_parts(batches))
+        hashes = (part.lowered().words().hashes(seed) for _, part in batch_parts(batches))
         for tokens in gathered((np.uint32(some >> 32) for some in hashes), _WORDS_PER_BATCH):
             distinct, uses = np.unique(tokens, return_counts=True)
             yield pa.record_batch({"token": distinct.astype(np.int64), "uses": uses})
@@ -128,14 +130,14 @@ def count_tokens(texts: DataFrame, cell_bits: int) -> Rarity:
     levels = np.zeros(cells, np.uint8)
     for first, _, packed in stretches:
         levels[first : first + len(packed)] = np.frombuffer(packed, np.uint8)
-    return Rarity(levels, sum(stretch.total for stretch in stretches))
+    return Rarity(levels, sum(stretch.total for stretch in stretches), seed)
 
 
 def screen_lines(texts: DataFrame, rarity: Rarity, jaccard: Jaccard, list_limit: int) -> DataFrame:
     """The postings that the filters leave, from rows of `key`, `copy` and `text`.
 
-    A line with the same tokens as an earlier one is only reported as a `repeat`. Any other posting
-    stays if it may match one in its list, and names the earlier line that it is most `like`. All
+    A line with the same hashes as an earlier one is only reported as a `repeat`. Any other posting
+    stays if it may match one in its list. Both name the earlier line that they are most `like`. All
     postings of a token with several `salts` stay, since they haven't met those of its other lists.
     """
     postings = int(jaccard.prefix(np.int64(rarity.total))) + rarity.total // 16
@@ -157,7 +159,7 @@ def screen_lines(texts: DataFrame, rarity: Rarity, jaccard: Jaccard, list_limit:
 def _postings(rows: pa.RecordBatch, texts: Texts, rarity: Rarity, jaccard: Jaccard) -> np.ndarray:
     """One record for each token in the prefix of each line that has words."""
     words, lines = texts.lowered().words(), texts.lines()
-    hashes = words.hashes()
+    hashes = words.hashes(rarity.seed)
     line = owners(np.diff(np.searchsorted(words.starts, lines.starts), append=len(hashes)))
     tokens = (hashes >> 32).view(np.int64)
     ranks = rarity.level(tokens).astype(np.int64) << 32 | tokens
@@ -195,10 +197,12 @@ def _merge_repeats(postings: np.ndarray) -> np.ndarray:
     rivals = postings.take(shared)
     identity = [rivals[name] for name in ("digest", "position", "token", "size", "parity")]
     ranked = np.lexsort([rivals["line"], rivals["key"], *identity])
-    later = shared[ranked[~run_heads(*(column[ranked] for column in identity))]]
+    heads, places = run_heads(*(column[ranked] for column in identity)), shared[ranked]
+    later, first = places[~heads], places[heads][np.cumsum(heads) - 1][~heads]
     keep = np.ones(len(postings), bool)
     keep[later] = postings["position"][later] == 0
     marks = {name: postings[name][later] for name in ("key", "line")}
+    marks |= {"digest": postings["key"][first], "parity": postings["line"][first]}
     postings[later] = make_records(_POSTING, len(later), **marks)
     return postings.compress(keep)
 
@@ -234,7 +238,8 @@ def _match(postings: np.ndarray, rarity: Rarity, jaccard: Jaccard, list_limit: i
         "like_key": pa.array(postings["key"][like], mask=like < 0),
         "like_line": pa.array(postings["line"][like], mask=like < 0),
     }
-    marks = {name: repeats[name].copy() for name in ("key", "line")}
+    fields = {"key": "key", "line": "line", "like_key": "digest", "like_line": "parity"}
+    marks = {name: repeats[field].astype(np.int64) for name, field in fields.items()}
     tables = [pa.table(columns), pa.table({**marks, "repeat": np.ones(len(repeats), bool)})]
     return pa.concat_tables(tables, promote_options="default")
 

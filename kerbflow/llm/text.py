@@ -51,8 +51,8 @@ class Spans:
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         return binary_array(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each span's bytes."""
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of each span's bytes. Whoever knows the `seed` can make two collide."""
         chunks, lengths = eight_bytes(self.data), self.ends - self.starts
         hashes = chunks[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes += lengths.view(np.uint64) * GOLDEN_GAMMA
@@ -60,8 +60,8 @@ class Spans:
         more = (lengths[long] - 1) >> 3
         span, depth = np.repeat(long, more), 8 * ranges(1, more)
         tails = chunks[self.starts[span] + depth] & _LOW_BYTES[np.minimum(lengths[span] - depth, 8)]
-        np.add.at(hashes, span, scramble(tails + depth.view(np.uint64) * GOLDEN_GAMMA))
-        return scramble(hashes)
+        np.add.at(hashes, span, scramble(tails + depth.view(np.uint64) * (GOLDEN_GAMMA ^ seed)))
+        return scramble(hashes ^ seed)
 
 
 @dataclass(frozen=True)

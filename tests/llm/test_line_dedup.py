@@ -2,13 +2,16 @@
 
 import random
 from fractions import Fraction
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from kerbflow.llm import queries
+from kerbflow.llm import line_dedup, queries
 from kerbflow.llm.line_dedup import remove_similar_lines
 from kerbflow.llm.prefix_filter import count_tokens
+from kerbflow.llm.text import Texts
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, ordered, prose, words_of
 from tests.support import rows_of
 
@@ -51,6 +54,16 @@ def test_removed_lines_match_brute_force(spark, threshold, count_bits, list_limi
     assert rows_of(found, *columns) == cleaned(rows, threshold)
 
 
+def test_lines_with_equal_hashes_but_other_words_both_stay(spark, monkeypatch):
+    # These two words are made up to collide under the seed 0.
+    first, second = "abcdefghjntxbqdv", ".%zgx:@$vhhegxpd"
+    assert len(set(Texts.of(pa.array([first, second])).words().hashes(0))) == 1
+    seeds = [12_345, 0]
+    monkeypatch.setattr(line_dedup, "secrets", SimpleNamespace(randbits=lambda _: seeds.pop()))
+    found = remove_similar_lines(documents(spark, enumerate([first, second, second.upper()])))
+    assert rows_of(found, "doc_id", "removed_lines") == [(0, []), (1, []), (2, [0])] and not seeds
+
+
 def test_large_families_of_lines_are_settled(spark):
     alike, unlike = prose(random.Random(2), 30), "posted by member {} on the front page"
     docs = documents(spark, [(n, f"{alike} {n}\n{unlike.format(n)}\nmenu") for n in range(20_000)])
