@@ -34,20 +34,30 @@ class Mix:
     _sizes: DataFrame
     _rows: DataFrame
 
-    def _usage(self) -> DataFrame:
-        taken = self.pieces.groupBy("key", "copy").agg(F.sum("length").alias("taken"))
-        return self._sizes.join(taken, ["key", "copy"], "left").fillna({"taken": 0})
-
     def usage(self) -> DataFrame:
-        """Per input row: its `size`, its source's size and `target`, and the words `taken`."""
-        return self._usage().select("doc_id", "size", "source_size", "target", "taken", "source")
+        """Per input row: its `size`, its source's size and `target`, and the words `taken`.
+
+        `first_slot` and `last_slot` say when training meets it, and are null if it never does.
+        """
+        taken = self.pieces.groupBy("key", "copy").agg(
+            F.sum("length").alias("taken"),
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
+        )
+        usage = self._sizes.join(taken, ["key", "copy"], "left").fillna({"taken": 0})
+        figures = ("size", "source_size", "target", "taken")
+        return usage.select("doc_id", *figures, "source", "first_slot", "last_slot")
 
     def documents(self) -> DataFrame:
-        """The input rows, whole and once per use. A use cut short counts if it takes half."""
-        uses = F.round(F.try_divide("taken", "size")).cast("int").alias("uses")
-        used = self._usage().select("key", "copy", uses).where("uses > 0")
-        repeated = self._rows.join(used.hint("shuffle_hash"), ["key", "copy"])
-        return repeated.select("row", F.explode(F.sequence(F.lit(1), "uses"))).select("row.*")
+        """The input rows, whole and once per use, in the order in which the schedule begins them.
+
+        A use that is cut short counts if it takes half.
+        """
+        begins = F.min(F.struct("slot", "offset")).alias("begins")
+        counts = (2 * F.sum("length") >= F.max("size")).alias("counts")
+        uses = self.pieces.groupBy("key", "copy", "epoch").agg(begins, counts).where("counts")
+        repeated = self._rows.join(materialize(uses).hint("shuffle_hash"), ["key", "copy"])
+        return repeated.orderBy("begins.slot", "begins.offset").select("row.*")
 
 
 def mix_sources(
@@ -65,7 +75,8 @@ def mix_sources(
     all of its source have been. The same rows and seed give the same mix.
 
     Null is a source like any other, and one missing from a mapping weighs 0. A null or empty text
-    has size 0 and is never taken. Repeated rows and null ids are documents of their own.
+    has size 0 and is never taken. Repeated rows and null ids are documents of their own. A text of
+    any length just fills more blocks. Other columns are kept, and an empty table stays empty.
     """
     if not weights or min(weights.values() if isinstance(weights, Mapping) else weights) < 0:
         raise ValueError("Give at least one weight, and none below zero.")
@@ -83,8 +94,8 @@ def mix_sources(
     by_name = join_side(sources.rows.withColumnRenamed("source", "name"), sources.count)
     sized = sizes.join(by_name, F.col("source").eqNullSafe(F.col("name")))
     pieces = _blocks(sized, block_words, seed).join(_schedule(sources), ["source_rank", "block"])
-    columns = ("slot", "offset", "doc_id", "source", "epoch", "start", "length", "key", "copy")
-    return Mix(pieces.select(*columns), sized, rows)
+    columns = ("slot", "offset", "doc_id", "source", "epoch", "start", "length", "size")
+    return Mix(pieces.select(*columns, "key", "copy"), sized, rows)
 
 
 def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:

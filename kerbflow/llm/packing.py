@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.llm.arrays import offsets_of, owners
-from kerbflow.llm.tables import number_copies
+from kerbflow.llm.tables import number_copies, totals_before
 from kerbflow.llm.tokenizing import token_pieces
+from kerbflow.operators.sizing import join_side
 from kerbflow.storage import store
 
 # Equal pieces stay together as long as they fill no more than this part of a shard.
@@ -93,23 +94,30 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) ->
     shards = max(ceil(held.count / shard_pieces), 1)
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
-        lengths = shard["length"].to_numpy()
-        bins = list(best_two_fit(lengths, capacity))
-        slots, counts = np.concatenate(bins), np.array([len(content) for content in bins])
-        before = offsets_of(slots)
-        offsets = before[:-1] - np.repeat(before[offsets_of(counts)[:-1]], counts)
-        order = [(name, "ascending") for name in ("length", "doc_id", "piece", "_lot")]
-        slot = np.empty(len(slots), np.int64)
-        slot[pc.sort_indices(shard, order).to_numpy()] = np.argsort(slots, kind="stable")
-        sequences = owners(counts)[slot] * shards + key[0].as_py()
-        placed = shard.drop_columns(["_lot", "_shard"]).append_column("sequence_id", [sequences])
-        return placed.append_column("offset", [offsets[slot]])
-
-    schema = StructType(list(rows.schema)).add("sequence_id", "long").add("offset", "long")
+        placed, sequences = _place(shard, capacity, ["doc_id", "piece", "_lot"])
+        numbered = placed.append_column("sequence_id", [sequences * shards + key[0].as_py()])
+        return numbered.drop_columns(["_lot", "_shard"])
+
     numbered = number_copies(held.rows, F.col("_lot"), above=ceil(_CLUMP_SHARE * shard_pieces))
     shard = (F.pmod("key", F.lit(shards)) + F.col("copy")) % shards
     dealt = numbered.select("row.*", shard.alias("_shard"))
-    return dealt.groupBy("_shard").applyInArrow(pack, schema)
+    return dealt.groupBy("_shard").applyInArrow(pack, _packed(rows.schema))
+
+
+def _packed(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("sequence_id", "long").add("offset", "long")
+
+
+def _place(shard: pa.Table, capacity: int, ties: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """A shard's pieces with their `offset`, and the number of each one's bin."""
+    bins = list(best_two_fit(shard["length"].to_numpy(), capacity))
+    slots, counts = np.concatenate(bins), np.array([len(content) for content in bins])
+    before = offsets_of(slots)
+    offsets = before[:-1] - np.repeat(before[offsets_of(counts)[:-1]], counts)
+    order = [(name, "ascending") for name in ("length", *ties)]
+    slot = np.empty(len(slots), np.int64)
+    slot[pc.sort_indices(shard, order).to_numpy()] = np.argsort(slots, kind="stable")
+    return shard.append_column("offset", [offsets[slot]]), owners(counts)[slot]
 
 
 def pack_documents(
@@ -118,11 +126,46 @@ def pack_documents(
     """Tokenize documents and pack them: one row per piece, with its ids, sequence and offset.
 
     Only documents longer than `capacity` are cut. A null or empty text takes one token. Repeated
-    rows and null ids are packed like any others, and other columns play no part.
+    rows and null ids are packed like any others, other columns play no part, and an empty table
+    gives no pieces.
     """
     return pack_pieces(token_pieces(docs, tokenizer_file, capacity, end_id), capacity)
 
 
+def pack_in_file_order(
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    shard_pieces: int = 16_384,
+) -> DataFrame:
+    """Like `pack_documents` for a stored table whose order matters, such as a mix of sources.
+
+    That is the order of its files' names and of the rows in them. Each shard is a stretch of it,
+    and a sequence is numbered after its earliest piece, so ascending ids follow the table.
+    """
+    split = {"file": F.input_file_name(), "block": F.input_file_block_start()}
+    located = docs.select("doc_id", "text").withColumns(split)
+    pieces = token_pieces(located, tokenizer_file, capacity, end_id, keep=list(split))
+    held = store(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    splits = held.rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("serial").alias("low"))
+    shifts = store(totals_before(splits, list(split), before=F.col("size")))
+    size = ceil(held.count / max(ceil(held.count / shard_pieces), 1)) or 1
+    placed = held.rows.join(join_side(shifts.rows, shifts.count), list(split)).selectExpr(
+        *pieces.drop(*split).columns, "before + serial - low AS place"
+    )
+
+    def pack(shard: pa.Table) -> pa.Table:
+        packed, bins = _place(shard, capacity, ["place"])
+        earliest = np.full(bins.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(earliest, bins, shard["place"].to_numpy())
+        numbered = packed.append_column("sequence_id", [earliest[bins]])
+        return numbered.drop_columns(["place", "shard"])
+
+    shards = placed.withColumn("shard", F.expr(f"place div {size:d}")).groupBy("shard")
+    return shards.applyInArrow(pack, _packed(pieces.drop(*split).schema))
+
+
 def training_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id`, with its `ids` joined and the `doc_ids` and `offsets` in it."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")

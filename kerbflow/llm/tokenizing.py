@@ -1,12 +1,14 @@
 """Turn documents into token ids and cut them into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from kerbflow.llm.arrays import binary_array, list_array, list_parts, offsets_of, owners, ranges
@@ -69,8 +71,10 @@ class _Encoder:
         return ids, offsets_of(lengths)[words.first]
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
-    """Encode each whole text, add `end_id`, and cut after every `max_tokens` ids.
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Encode each whole text, add `end_id`, cut after every `max_tokens` ids, and `keep` columns.
 
     Gives `doc_id`, `piece` from 0, its `start` among the document's ids, its `length`, and its
     `ids` as little-endian unsigned 32-bit numbers. A null or empty text is one piece with just the
@@ -98,8 +102,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
                         "start": piece * max_tokens,
                         "length": length,
                         "ids": binary_array(ids, ID_TYPE.itemsize * offsets_of(length)),
+                        **{name: batch[name][rows].take(owner) for name in keep},
                     }
                 )
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, schema)
+    pieces = StructType.fromDDL("doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", *keep)
+    return texts.mapInArrow(cut, StructType([*pieces, *(docs.schema[name] for name in keep)]))

@@ -1,10 +1,15 @@
 """Targets, blocks and the schedule of a mix of sources."""
 
 import random
+import struct
 from collections import Counter, defaultdict
+from functools import reduce
+from math import ceil
 
 import pytest
+import xxhash
 
+from kerbflow.llm import queries
 from kerbflow.llm.mixing import mix_sources
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose, words_of
 from tests.support import rows_of
@@ -83,5 +88,42 @@ def test_named_weights_repeat_whole_documents_and_leave_the_rest_out(spark):
     assert Counter((source, n) for (source, _), n in uses.items()) == {("a", 2): 10, (None, 1): 5}
 
 
+def scheduled_uses(rows: list[tuple], targets: dict, block: int) -> list[tuple]:
+    """The first slot and offset, the last slot, the id and the words taken of every use."""
+    quotas = {source: int(target + 0.5) for source, target in targets.items()}
+    names = sorted(quotas, key=lambda name: (name is None, name))
+    owners = [name for name in names for _ in range(ceil(quotas[name] / block))]
+    bits, slots = (len(owners) - 1).bit_length(), defaultdict(list)
+    for slot in range(2**bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < len(owners):
+            slots[owners[point]].append(slot)
+
+    def lot(doc_id: int, epoch: int) -> int:
+        fields = [struct.pack("<q", doc_id), bytes(8), struct.pack("<i", epoch), bytes(4)]
+        return reduce(lambda seed, field: xxhash.xxh64_intdigest(field, seed), fields, 42) ^ 2**63
+
+    uses, laid = [], Counter()
+    for *_, (doc_id, text, source) in sorted((e, lot(r[0], e), r) for r in rows for e in (0, 1)):
+        begins, own = laid[source], slots[source]
+        if taken := min(len(words_of(text)), quotas[source] - begins):
+            last = own[(begins + taken - 1) // block]
+            uses.append((own[begins // block], begins % block, last, doc_id, taken))
+            laid[source] += taken
+    return sorted(uses)
+
+
+def test_the_job_and_the_mixed_documents_follow_the_schedule(spark, city_dir):
+    docs = queries.read_table(spark, city_dir, "documents")
+    usage = {row.doc_id: row for row in queries.source_mix(spark, city_dir).collect()}
+    targets = {row.source: row.target for row in usage.values()}
+    uses = scheduled_uses(rows_of(docs, "doc_id", "text", "source"), targets, 1024)
+    for doc_id, row in usage.items():
+        own = [use for use in uses if use[3] == doc_id]
+        slots = (own[0][0], own[-1][2]) if own else (None, None)
+        assert (row.taken, row.first_slot, row.last_slot) == (sum(use[4] for use in own), *slots)
+    mixed = [row.doc_id for row in queries.standard_mix(docs).documents().collect()]
+    assert mixed == [doc_id for *_, doc_id, taken in uses if 2 * taken >= usage[doc_id].size]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(documents(spark, []), (1,)).usage().count() == 0

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 from math import ceil
 
 import numpy as np
@@ -11,7 +12,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from kerbflow.llm import queries
-from kerbflow.llm.packing import best_two_fit, pack_documents, pack_pieces, training_sequences
+from kerbflow.llm.packing import (
+    best_two_fit,
+    pack_documents,
+    pack_in_file_order,
+    pack_pieces,
+    training_sequences,
+)
 from kerbflow.llm.tokenizing import token_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose
 from tests.support import frame, rows_of
@@ -44,12 +51,29 @@ def test_two_pieces_replace_the_smallest_where_they_fit_better():
     assert list(best_two_fit(np.array([6, 3, 2]), 10)) == [[6, 3], [2]]
 
 
+def plainly_packed(lengths: list[int], capacity: int) -> list[list[int]]:
+    stock, bins = sorted(lengths, reverse=True), []
+    while stock:
+        content = []
+        for length in list(stock):
+            if sum(content) + length <= capacity:
+                content.append(stock.pop(stock.index(length)))
+        gap = capacity - sum(content[:-1])
+        if pairs := [pair for pair in combinations(stock, 2) if content[-1] < sum(pair) <= gap]:
+            stock = sorted([*stock, content.pop()], reverse=True)
+            for length in max(pairs, key=lambda pair: (sum(pair), pair[1])):
+                content.append(stock.pop(stock.index(length)))
+        bins.append(content)
+    return bins
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_every_length_is_packed_once(seed):
     chance = np.random.default_rng(seed)
     lengths = chance.integers(1, 31, chance.integers(1, 80))
     bins = list(best_two_fit(lengths, 30))
     assert sorted(np.concatenate(bins)) == sorted(lengths) and max(map(sum, bins)) <= 30
+    assert bins == plainly_packed(lengths.tolist(), 30)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -78,6 +102,19 @@ def test_a_much_repeated_row_is_spread_over_all_shards(spark):
     assert len(sequence_lengths(packed, 10)) < 1030
 
 
+def test_sequences_can_follow_the_order_of_a_stored_table(spark, tmp_path):
+    chance, path = random.Random(2), queries.standard_tokenizer()
+    # Later files are larger, and Spark reads the largest first.
+    rows = [(n, prose(chance, chance.randint(1, 2 + n // 30))) for n in range(900)]
+    ranged = documents(spark, rows).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    ranged.write.parquet(f"{tmp_path}/mix")
+    packed = pack_in_file_order(spark.read.parquet(f"{tmp_path}/mix"), path, 64, shard_pieces=100)
+    pieces = pieces_of(rows, path, 64)
+    assert rows_of(packed, *PIECE, "ids") == pieces and sequence_lengths(packed, 64)
+    numbers = [number for *_, number in rows_of(packed, "doc_id", "piece", "sequence_id")]
+    assert all(at - 100 < number == numbers.index(number) for at, number in enumerate(numbers))
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), queries.standard_tokenizer()).count() == 0
 
