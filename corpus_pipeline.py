@@ -13,7 +13,7 @@ from kerbflow.cli import main
 from kerbflow.llm import queries
 from kerbflow.llm.decision_list import fit_decision_list
 from kerbflow.llm.line_dedup import remove_similar_lines
-from kerbflow.llm.packing import pack_documents
+from kerbflow.llm.packing import pack_in_file_order
 from kerbflow.llm.simhash import drop_near_duplicates
 from kerbflow.storage import store_outcome
 
@@ -47,14 +47,20 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once per use in the standard mix. Texts without words are never used."""
+    """Give each document once per use in the standard mix, in the order of its schedule.
+
+    Texts without words are never used.
+    """
     return queries.standard_mix(docs).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each input row, with its token ids and its place in a sequence."""
+    """One row per piece of each input row, with its token ids and its place in a sequence.
+
+    Ascending sequence ids follow the order of the input, and so that of the mix.
+    """
     tokenizer_file = queries.standard_tokenizer()
-    packed = pack_documents(docs, tokenizer_file, queries.SEQUENCE_TOKENS, queries.END_ID)
+    packed = pack_in_file_order(docs, tokenizer_file, queries.SEQUENCE_TOKENS, queries.END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select(
         "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
