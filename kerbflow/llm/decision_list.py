@@ -50,7 +50,8 @@ class DecisionList:
         """Per row: `doc_id`, its counts, `base_failed`, `kept` and the rule it was `rejected_by`.
 
         A null or empty text has no words, so it fails. Repeated rows and null ids are judged like
-        any other, and other columns play no part.
+        any other, other columns play no part, and an empty table stays empty. A text is measured
+        whole, at about 17 bytes of memory for each of its own.
         """
         counts = F.col("counts")
         return docs.select("doc_id", text_statistics("text").alias("counts")).select(

@@ -43,7 +43,11 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """The `doc_id` and `score` of every row. A null text is scored as an empty one."""
+        """The `doc_id` and `score` of every row. A null text is scored as an empty one.
+
+        Equal texts score alike, in repeated rows too, and an empty table stays empty. A text is
+        measured whole, at about 17 bytes of memory for each of its own.
+        """
         measured = docs.select("doc_id", text_statistics("text").alias("counts"))
         return measured.select("doc_id", self.probability(F.col("counts")).alias("score"))
 

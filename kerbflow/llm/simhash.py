@@ -159,7 +159,9 @@ def near_duplicate_groups(
 
     Copies are merged before the search, so a group of any size costs one fingerprint. Null and
     empty texts link like any others, by the fingerprint 0. Repeated rows each get their row. A row
-    with a null id links too, and a group of only such rows has a null `component_id`.
+    with a null id links too, and a group of only such rows has a null `component_id`. Other columns
+    play no part, and an empty table stays empty. A text is hashed whole, at about 30 bytes of
+    memory for each of its own.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = materialize(docs.select("doc_id", fingerprint))

@@ -107,7 +107,8 @@ def remove_repeated_passages(
     the windows of an anchor with more than `crowd` fragments are spread over all buckets.
 
     A null text is empty. Rows that share an id don't cut each other, and null ids count as the
-    largest. Other columns play no part.
+    largest. Other columns play no part, and an empty table stays empty. A text of any length is
+    searched whole, at some tens of bytes of memory for each of its own.
     """
     if min_length < 8:
         raise ValueError("Passages must be at least 8 bytes long.")
