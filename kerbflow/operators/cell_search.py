@@ -1,5 +1,7 @@
 """Many searches at once through one cell of a road graph, as array operations inside a task."""
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -147,3 +149,34 @@ def search_cell(requests: pa.Table, edges: pa.Table, with_legs: bool) -> pa.Tabl
             "fresh": cells[node] != own_cell,
         }
     )
+
+
+def _depth_first(roots: Iterable[int], edges: Iterable[tuple]) -> Iterator[tuple[int, int]]:
+    """Each node once all that it leads to is done, with the root from which it was reached."""
+    onward, seen = defaultdict(list), set()
+    for source, target in edges:
+        onward[source].append(target)
+    for root in (root for root in roots if root not in seen):
+        seen.add(root)
+        path = [root]
+        while path:
+            if not onward[path[-1]]:
+                yield path.pop(), root
+            elif (target := onward[path[-1]].pop()) not in seen:
+                seen.add(target)
+                path.append(target)
+
+
+def cell_districts(edges: pa.Table) -> pa.Table:
+    """Each `node` of one profile and cell that has an edge out, with its `district`.
+
+    A district is a largest set of nodes that reach each other without leaving the cell, found by
+    Kosaraju's two searches. It is named after one of them.
+    """
+    edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
+    src, dst = (edges[name].to_pylist() for name in ("src", "dst"))
+    finished = [node for node, _ in _depth_first(src, zip(src, dst, strict=True))]
+    leaders = dict(_depth_first(reversed(finished), zip(dst, src, strict=True)))
+    nodes = sorted(set(src))
+    profile = pa.repeat(edges["profile"][0], len(nodes))
+    return pa.table({"profile": profile, "node": nodes, "district": [leaders[n] for n in nodes]})

@@ -7,15 +7,18 @@ The graph is cut into cells of nearby nodes. In each pass, tasks carry the searc
 that they have just entered, so there are about as many passes as a path crosses cells. Only labels
 at goals and cell borders leave a task, only improved ones travel on, and a finished search is set
 aside. A cell is sent only to the tasks that have searches in it.
+
+A goal that can't be reached would make its search cover the whole graph. Such goals are ruled out
+first on an outline of the graph, in which one step leads right across a cell.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kerbflow.operators.cell_search import LABEL_SCHEMA, search_cell
+from kerbflow.operators.cell_search import LABEL_SCHEMA, cell_districts, search_cell
 from kerbflow.operators.ranking import first_per_group, number_rows
 from kerbflow.storage import materialize, store
 
@@ -44,6 +47,7 @@ class CellGraph:
 
     nodes: DataFrame
     edges: DataFrame
+    cell_nodes: int = CELL_NODES
 
     @classmethod
     def of(cls, nodes: DataFrame, edges: DataFrame, cell_nodes: int = CELL_NODES) -> "CellGraph":
@@ -55,19 +59,58 @@ class CellGraph:
             axis: F.pmod(F.floor(F.col(name) / 360 * 2**_COORDINATE_BITS), 2**_COORDINATE_BITS)
             for axis, name in (("_x", "lon"), ("_y", "lat"))
         }
-        placed = nodes.withColumns(grid).select(
-            F.lit(0).alias("map"), F.col("node_id").alias("node"), _along_z_curve().alias("z")
-        )
-        numbered = number_rows(placed, "map", ["z", "node"], "place")
+        placed = nodes.withColumns(grid).select(F.col("node_id").alias("node"), _along_z_curve())
+        return cls._cut(placed.toDF("node", "z"), edges, cell_nodes)
+
+    @classmethod
+    def _cut(cls, nodes: DataFrame, edges: DataFrame, cell_nodes: int) -> "CellGraph":
+        numbered = number_rows(nodes.withColumn("map", F.lit(0)), "map", ["z", "node"], "place")
         cells = materialize(numbered.selectExpr("node", f"(place - 1) div {cell_nodes:d} AS cell"))
         located = edges.join(cells.toDF("src", "cell"), "src")
-        return cls(cells, materialize(located.join(cells.toDF("dst", "next_cell"), "dst")))
+        located = materialize(located.join(cells.toDF("dst", "next_cell"), "dst"))
+        return cls(cells, located, cell_nodes)
 
     def reversed(self) -> "CellGraph":
         """The same graph with every edge in the other direction."""
         swapped = ("dst AS src", "src AS dst", "next_cell AS cell", "cell AS next_cell")
         edges = self.edges.selectExpr("profile", *swapped, "time_ms", "length_m")
-        return CellGraph(self.nodes, edges)
+        return CellGraph(self.nodes, edges, self.cell_nodes)
+
+    @cached_property
+    def outline(self) -> "Outline":
+        """The graph's districts and the ways between them, found once for all its searches."""
+        by_cell = self.edges.select(*_CELL, "src", "dst").repartition(_tasks(self.edges), *_CELL)
+        schema = "profile string, node bigint, district bigint"
+        districts = materialize(by_cell.groupBy(*_CELL).applyInArrow(cell_districts, schema))
+        ends = _by_district(_by_district(self.edges, districts, "src"), districts, "dst")
+        ways = materialize(ends.where("src != dst").select("profile", "src", "dst").distinct())
+        used = ways.selectExpr("explode(array(src, dst)) AS node")
+        nodes = self.nodes.join(used, "node", "left_semi").toDF("node", "z")
+        steps = ways.selectExpr("*", "1L AS time_ms", "0D AS length_m")
+        return Outline(districts, CellGraph._cut(nodes, steps, self.cell_nodes))
+
+
+@dataclass(frozen=True)
+class Outline:
+    """Each profile's nodes with their `district`, and a `graph` with the districts as its nodes.
+
+    One node reaches another just if its district does. A cell of streets is mostly one district,
+    so a cell of the outline spans thousands of them.
+    """
+
+    districts: DataFrame
+    graph: CellGraph
+
+
+def _by_district(rows: DataFrame, districts: DataFrame, column: str) -> DataFrame:
+    """Replace a column's nodes by their districts. A node with no edge out is one by itself."""
+    named = rows.join(districts.withColumnRenamed("node", column), ["profile", column], "left")
+    return named.withColumn(column, F.coalesce("district", column)).select(*rows.columns)
+
+
+def _tasks(rows: DataFrame) -> int:
+    """A task's work on a cell is far more than its bytes suggest, so Spark must merge none."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def best_paths(
@@ -135,13 +178,11 @@ def _cross_cells(
     )
     streets = graph.edges.join(lanes, _CELL)
     streets = streets.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-    # A task's work is far more than its bytes suggest, so Spark must not merge small ones.
-    tasks = int(goals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def by_lane(rows: DataFrame) -> GroupedData:
         # Both sides descend from `lanes`. Renaming gives them columns that Spark can tell apart.
         own = rows.toDF(*rows.columns).drop("lanes")
-        return own.repartition(tasks, *_CELL, "lane").groupBy(*_CELL, "lane")
+        return own.repartition(_tasks(own), *_CELL, "lane").groupBy(*_CELL, "lane")
 
     return by_lane(requests).cogroup(by_lane(streets)).applyInArrow(
         lambda asked, edges: search_cell(asked, edges, with_legs), LABEL_SCHEMA
@@ -161,26 +202,18 @@ def _worth_following(labels: DataFrame, goals: DataFrame) -> DataFrame:
 
 
 def _reachable_goals(graph: CellGraph, origins: DataFrame, goals: DataFrame) -> DataFrame:
-    """Drop goals that can't be reached, for which a search would otherwise cover the whole graph.
-
-    One scout per profile does that instead, from the origin with the most goals. Whatever it can't
-    reach is also out of reach of every origin that it can.
-    """
-    demand = origins.join(goals.groupBy(*_SEARCH).count(), _SEARCH)
-    hubs = first_per_group(demand, ["profile"], [F.desc("count"), "node"]).drop("count")
-    hubs, places = (
-        materialize(rows.withColumn("search", F.lit(0).cast("bigint")).distinct())
-        for rows in (hubs, origins.unionByName(goals))
-    )
-    reached = _search(graph, hubs, places, with_legs=False, scout=False).select("profile", "node")
-    reached = materialize(reached.withColumn("reached", F.lit(True)))
-    remote = origins.join(reached, ["profile", "node"], "left_anti").select(*_SEARCH).distinct()
-    return materialize(
-        goals.join(reached, ["profile", "node"], "left")
-        .join(remote.withColumn("remote", F.lit(True)), _SEARCH, "left")
-        .where("reached OR remote")
-        .select(*goals.columns)
+    """The goals that an origin of their search reaches, by searches in the outline."""
+    outline = graph.outline
+    starts = materialize(_by_district(origins[_VISIT], outline.districts, "node").distinct())
+    ends = goals.withColumn("goal", F.col("node"))
+    ends = materialize(_by_district(ends, outline.districts, "node"))
+    sources, targets = (
+        materialize(side[_VISIT].distinct().join(outline.graph.nodes, "node"))
+        for side in (starts, ends)
     )
+    reached = _search(outline.graph, sources, targets, with_legs=False, scout=False)
+    connected = ends.join(reached[_VISIT].union(starts), _VISIT, "left_semi")
+    return materialize(connected.withColumn("node", F.col("goal")).select(*goals.columns))
 
 
 def _join_legs(found: DataFrame, labels: DataFrame) -> DataFrame:
