@@ -33,7 +33,7 @@ BLANKS = b" \t"
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 _IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + BLANKS))
 # Phrases are added up within so much text before anything is shuffled.
-_PART_BYTES = 2**23
+_PART_BYTES = 2**22
 _BITS_PER_CANDIDATE = 12
 _TALLY = np.dtype([("hash", "<u4"), ("shard", "u1"), ("count", "<u8")])
 
