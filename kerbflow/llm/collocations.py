@@ -1,16 +1,18 @@
 """Collocations: frequent phrases whose parts seldom occur apart."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.frequent_phrases import Sharding, frequent_phrases
 from kerbflow.operators.lookup import look_up
 from kerbflow.operators.ranking import top_per_group
+from kerbflow.operators.sizing import join_side
 from kerbflow.session import session_settings
-from kerbflow.storage import keeps_only_result, materialize
+from kerbflow.storage import keeps_only_result, materialize, store
 
 # The score of a phrase whose parts never occur apart.
 FULL_SCORE = 1_000_000
+_BANDS_PER_E_FOLD = 32
 _PHRASE = ["lang", "phrase"]
 
 
@@ -35,8 +37,17 @@ def mine_collocations(
     # Up to this rank, Spark cuts a language down before it brings the language together.
     early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}
     with session_settings(docs.sparkSession, early_cut):
-        best = top_per_group(scored, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], top)
-        return materialize(best)
+        best_first = [F.desc("score"), F.desc("count"), "phrase"]
+        return materialize(top_per_group(_contenders(scored, top), ["lang"], best_first, top))
+
+
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """Leave out the phrases that `top` others outscore, as a histogram of the scores shows."""
+    banded = materialize(scored.withColumn("band", F.floor(_BANDS_PER_E_FOLD * F.log1p("score"))))
+    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("count")
+    bands = banded.groupBy("lang", "band").count().withColumn("above", above)
+    needed = store(bands.where(F.col("above") < top).select("lang", "band"))
+    return banded.join(join_side(needed.rows, needed.count), ["lang", "band"], "semi").drop("band")
 
 
 def score_phrases(counts: DataFrame, nested_percent: int = 50) -> DataFrame:
