@@ -80,3 +80,9 @@ def row_codes(matrix: np.ndarray) -> np.ndarray:
 def sigmoid(margin: np.ndarray | float) -> np.ndarray:
     """The chance that goes with some log-odds, without overflow."""
     return np.exp(-np.logaddexp(0, -margin))
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. A worker would else keep it through all later tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from kerbflow.llm.arrays import offsets_of, owners
 from kerbflow.llm.tables import number_copies, totals_before
-from kerbflow.llm.tokenizing import token_pieces
+from kerbflow.llm.tokenizing import PART_BYTES, token_pieces
 from kerbflow.operators.sizing import join_side
 from kerbflow.storage import store
 
@@ -146,7 +146,7 @@ def pack_in_file_order(
     """
     split = {"file": F.input_file_name(), "block": F.input_file_block_start()}
     located = docs.select("doc_id", "text").withColumns(split)
-    pieces = token_pieces(located, tokenizer_file, capacity, end_id, keep=list(split))
+    pieces = token_pieces(located, tokenizer_file, capacity, end_id, list(split), PART_BYTES // 2)
     held = store(pieces.withColumn("serial", F.monotonically_increasing_id()))
     splits = held.rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("serial").alias("low"))
     shifts = store(totals_before(splits, list(split), before=F.col("size")))

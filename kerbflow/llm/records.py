@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from kerbflow.llm.arrays import runs
+from kerbflow.llm.arrays import give_back_memory, runs
 
 # A batch is split this many ways at once, or in a shuffle twice per core if that is more.
 FAN_OUT = 256
@@ -70,7 +70,8 @@ def by_bucket(
     groups, columns = min(buckets, max(FAN_OUT, 2 * cores)), StructType.fromDDL(schema).names
 
     def send(batches: Batches, groups: int) -> Batches:
-        return (pack(records, numbers, groups) for records, numbers in produce(batches))
+        yield from (pack(records, numbers, groups) for records, numbers in produce(batches))
+        give_back_memory()
 
     def split(batches: Batches, groups: int, finer: int) -> Batches:
         for chunks in _unpack(batches, layout, groups):
@@ -80,6 +81,7 @@ def by_bucket(
         for chunks in _unpack(batches, layout, groups):
             for records in _each_bucket(chunks, combine):
                 yield from consume(records).select(columns).to_batches()
+        give_back_memory()
 
     packed = rows.mapInArrow(partial(send, groups=groups), _PACKED).repartition("group")
     while (ways := min(ceil(buckets / groups / _BUCKETS_IN_MEMORY), FAN_OUT)) > 1:

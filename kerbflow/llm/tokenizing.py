@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from kerbflow.llm.arrays import binary_array, list_array, list_parts, offsets_of, owners, ranges
+from kerbflow.llm.arrays import (
+    binary_array,
+    give_back_memory,
+    list_array,
+    list_parts,
+    offsets_of,
+    owners,
+    ranges,
+)
 from kerbflow.llm.text import Texts, in_parts
 
 ID_TYPE = np.dtype("<u4")
 # An encoder remembers the ids of about this many bytes of words, and then starts afresh.
 _REMEMBERED_BYTES = 2**25
-_PART_BYTES = 2**22
+# So much text is encoded at a time. Half as much takes less memory, and a fifth more time.
+PART_BYTES = 2**22
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's  one,\ttwo\r\n\nthree\x0b4\x0c5 . "
 
@@ -72,7 +81,12 @@ class _Encoder:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, keep: Sequence[str] = ()
+    docs: DataFrame,
+    tokenizer_file: str,
+    max_tokens: int,
+    end_id: int,
+    keep: Sequence[str] = (),
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Encode each whole text, add `end_id`, cut after every `max_tokens` ids, and `keep` columns.
 
@@ -89,7 +103,8 @@ def token_pieces(
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         for batch in batches:
-            for rows, texts in in_parts(batch["text"], _PART_BYTES):
+            for rows, texts in in_parts(batch["text"], part_bytes):
+                give_back_memory()
                 ids, offsets = shared.value["encoder"].encode(texts)
                 ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 counts = -(-sizes // max_tokens)
