@@ -184,9 +184,9 @@ def _streets_taken(chosen: DataFrame, network: RoadNetwork) -> DataFrame:
     # A hop's first street is the last one of the hop before, unless the match begins or jumps here.
     opening = F.when(~F.col("prev_end").eqNullSafe(start), F.array(start))
     onward = F.when(~F.col("stays"), F.array_append(streets_of("path"), end))
+    hops = with_neighbours(_in_blocks(chosen), Timeline(tuple(_RIDE), "millis_end"), ["end"])
     return (
-        with_neighbours(_in_blocks(chosen), Timeline(tuple(_RIDE), "millis_end"), ["end"])
-        .join(network.between(chosen, with_nodes=True), NODE_PAIR, "left")
+        look_up(hops, network.between(chosen, with_nodes=True), NODE_PAIR, _HOP, "left")
         .withColumn("streets", F.flatten(F.array_compact(F.array(opening, onward))))
         .select(*_HOP, "offset_m", F.posexplode("streets").alias("in_hop", "street"))
     )

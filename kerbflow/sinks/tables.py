@@ -1,11 +1,10 @@
 """Partitioned Parquet tables that are replaced or updated one partition at a time."""
 
-import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,12 +34,15 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Like `replace_partitions`, and leave the table's other partitions without rows."""
-    files = "/".join([path, *(f"{name}=*" for name in partition_by), "part-*"])
-    before = set(storage.matching_paths(rows.sparkSession, files))
-    replace_partitions(rows, path, partition_by)
-    survivors = before and before.intersection(storage.matching_paths(rows.sparkSession, files))
-    for partition in {posixpath.dirname(file) for file in survivors}:
-        rows.drop(*partition_by).limit(0).write.parquet(partition, "overwrite")
+    folders = "/".join([path, *(f"{name}=*" for name in partition_by)])
+    before, meter = storage.matching_paths(rows.sparkSession, folders), Observation()
+    values = F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in partition_by))
+    spread, hit = rows.hint("rebalance", *partition_by), F.collect_set(values).alias("hit")
+    partition_replacer(spread.observe(meter, hit), *partition_by).parquet(path)
+    written = set(map(tuple, meter.get["hit"]))
+    for folder in before:
+        if tuple(map(partition_value, folder.split("/")[-len(partition_by) :])) not in written:
+            rows.drop(*partition_by).limit(0).write.parquet(folder, "overwrite")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
