@@ -21,7 +21,7 @@ from kerbflow.streaming.feeds import Feed
 from kerbflow.streaming.jobs import StreamJob
 
 
-def _watermarked(sightings: Feed) -> DataFrame:
+def _watermarked(sightings: DataFrame) -> DataFrame:
     """The on-time observations with a watermark on `event_time` that never overtakes one.
 
     The end of the feed moves the watermark past all valid times, which closes every window but the
@@ -30,7 +30,7 @@ def _watermarked(sightings: Feed) -> DataFrame:
     closed = F.col("closed")
     event_millis = F.when(closed, LAST_MILLIS + 365 * DAY_MS).otherwise(F.col("millis"))
     return (
-        type_sightings(sightings.stream())
+        type_sightings(sightings)
         .where(closed | (F.col("bike_id").isNotNull() & is_on_time()))
         .withColumn("event_time", F.timestamp_millis(event_millis))
         .withWatermark("event_time", f"{ALLOWED_DELAY_MS + SECOND_MS} milliseconds")
@@ -48,7 +48,7 @@ class FleetStateJob(StreamJob):
         super().__init__(sightings.spark, folder)
         charge = F.when(F.col("battery_pct").isNotNull(), F.struct("millis", "seq", "battery_pct"))
         self._states = (
-            to_observations(sightings.stream())
+            to_observations(self.follow(sightings))
             .where("located")
             .groupBy(*VEHICLE)
             .agg(
@@ -85,7 +85,7 @@ class ZoneSupplyJob(StreamJob):
     def writer(self) -> DataStreamWriter:
         # A vehicle's set of instants is bounded by the polls in an hour, however many rows it has.
         supply = (
-            self._neighbourhoods.tag(_watermarked(self._sightings))
+            self._neighbourhoods.tag(_watermarked(self.follow(self._sightings)))
             .where("closed OR (available AND neghbor IS NOT NULL)")
             .groupBy(F.window("event_time", "1 hour"), *VEHICLE, "neghbor")
             .agg(F.size(F.collect_set("millis")).alias("polls"))
@@ -111,7 +111,7 @@ class DeploymentsJob(StreamJob):
     def writer(self) -> DataStreamWriter:
         spell = F.session_window("event_time", f"{self._longest_gap_ms} milliseconds")
         spells = (
-            _watermarked(self._sightings)
+            _watermarked(self.follow(self._sightings))
             .groupBy(*VEHICLE, spell)
             .agg(
                 timestamp_of(F.min("millis")).alias("first_seen"),
