@@ -31,8 +31,8 @@ def remove_similar_lines(
     """Per row: `doc_id`, `n_lines`, the numbers of its `removed_lines` from 0, and the new `row`.
 
     `row` is a struct of the document's own columns, with those lines taken out of `text`. Tokens
-    are ranked by their counts in `2 ** count_bits` hash cells, and one token's postings are cut
-    into lists of about `list_limit`. Both only affect the speed.
+    are ranked by their counts in `2 ** count_bits` hash cells. Those with over `list_limit` uses
+    are posted in pairs, and longer lists are cut to about that length. Both only affect the speed.
 
     Lines without words always stay. A null text stays null and has no lines. Rows that share an id
     follow each other, so a repeated row loses its lines to the first. Null ids come last. Texts

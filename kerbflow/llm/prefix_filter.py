@@ -5,9 +5,14 @@ With tokens in one order, rarest first, two similar sets must share a token earl
 is posted only under its first few tokens, and is compared there only with lines of a fitting size
 that have enough tokens left. A parity signature then rules out nearly all chance meetings. None of
 these filters can lose a match.
+
+In a large corpus, even a line's rarest tokens are common. Such tokens are posted in pairs, as in
+Wang and others, "Local similarity search for unstructured text" (2016). They are dealt into m
+classes, so two of the first m + 1 tokens that similar sets share are of one class, and those lie
+within m places beyond the prefix. Longer lines have more classes, which keeps their pairs few.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -28,19 +33,23 @@ _POSTINGS_PER_BUCKET = 2**17
 _WORDS_PER_BATCH = 2**22
 _CELLS_PER_STRETCH = 2**16
 _LEVELS_PER_DOUBLING = 5
+_SAMPLES_PER_LIST = 64
+# A word's token has 32 bits. That of a pair of words has this bit set, and none above it.
+_PAIRED = 2**62
 
 # `line` is a row's copy number above the line's number. A `size` of 0 marks a likely repeat, which
-# has the key and line of its original as `digest` and `parity`.
+# has the key and line of its original as `digest` and `parity`. One posting of a line is `first`.
 _POSTING = np.dtype(
     [
         ("key", "<i8"),
         ("line", "<i8"),
-        ("token", "<u4"),
+        ("token", "<u8"),
         ("size", "<u4"),
         ("position", "<u4"),
         ("digest", "<u8"),
         ("parity", "<u8"),
         ("half_parity", "<u8"),
+        ("first", "?"),
     ]
 )
 _SCREENED = (
@@ -69,6 +78,11 @@ class Jaccard:
         """How many of a set's first tokens must include one that a similar set has."""
         return size * (self.whole - self.part) // self.whole + 1
 
+    def classes(self, size: np.ndarray) -> np.ndarray:
+        """A power of two that grows with the prefix, and is 1 or less than any overlap allowed."""
+        most = np.minimum(self.prefix(size) // 2, size - self.prefix(size)).clip(min=1)
+        return 1 << np.log2(most).astype(np.int64)
+
     def reach(self, size: np.ndarray, position: np.ndarray) -> np.ndarray:
         """The largest similar set whose first common token can lie at this position."""
         return (size - position) * (self.part + self.whole) // self.part - size
@@ -80,7 +94,7 @@ class Jaccard:
 
 @dataclass(frozen=True)
 class Rarity:
-    """The corpus's token counts, in a fixed number of hash cells and on a logarithmic scale.
+    """Counts of tokens, in a fixed number of hash cells and on a logarithmic scale.
 
     A cell holds the count of its commonest token, so rare ones stay rare however many share it.
     """
@@ -100,13 +114,39 @@ class Rarity:
 
 def count_tokens(texts: DataFrame, cell_bits: int, seed: int = 0) -> Rarity:
     """Count every word of the column `text`. The result takes `2 ** cell_bits` bytes."""
-    cells = 2**cell_bits
+
+    def words(_: pa.RecordBatch, part: Texts) -> np.ndarray:
+        return np.uint32(part.lowered().words().hashes(seed) >> 32)
+
+    return Rarity(*_tally(texts.select("text"), words, 2**cell_bits, weight=1), seed)
+
+
+def measure_lists(texts: DataFrame, rarity: Rarity, jaccard: Jaccard, list_limit: int) -> Rarity:
+    """About how many distinct lines are posted under each pair, and under each common word.
+
+    A sample of the lines is enough, since it only decides over how many tasks a list is spread.
+    """
+    stride = max(list_limit // _SAMPLES_PER_LIST, 1)
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("text"))
+    sample = lines.where(F.xxhash64("text") % stride == 0).distinct()
+
+    def unbounded(rows: pa.RecordBatch, part: Texts) -> np.ndarray:
+        tokens = post_lines(rows, part, rarity, jaccard, list_limit)["token"]
+        return tokens[(tokens >= _PAIRED) | (rarity.salts(tokens, list_limit) > 1)]
+
+    sample = sample.selectExpr("0L AS key", "0L AS copy", "text")
+    return Rarity(*_tally(sample, unbounded, len(rarity.levels), stride), rarity.seed)
+
+
+def _tally(
+    texts: DataFrame, find: Callable[[pa.RecordBatch, Texts], np.ndarray], cells: int, weight: int
+) -> tuple[np.ndarray, int]:
+    """The levels and the total of the tokens that `find` gives, each use counting `weight`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = (part.lowered().words().hashes(seed) for _, part in batch_parts(batches))
-        for tokens in gathered((np.uint32(some >> 32) for some in hashes), _WORDS_PER_BATCH):
+        for tokens in gathered((find(*part) for part in batch_parts(batches)), _WORDS_PER_BATCH):
             distinct, uses = np.unique(tokens, return_counts=True)
-            yield pa.record_batch({"token": distinct.astype(np.int64), "uses": uses})
+            yield pa.record_batch({"token": distinct.astype(np.int64), "uses": uses * weight})
 
     def as_levels(stretch: pa.Table) -> pa.Table:
         cell, most, uses = (stretch[name].to_numpy() for name in ("cell", "most", "uses"))
@@ -116,8 +156,7 @@ def count_tokens(texts: DataFrame, cell_bits: int, seed: int = 0) -> Rarity:
         return pa.table({"first": [first], "total": [uses.sum()], "levels": [levels.tobytes()]})
 
     stretches = (
-        texts.select("text")
-        .mapInArrow(count, "token bigint, uses bigint")
+        texts.mapInArrow(count, "token bigint, uses bigint")
         .groupBy("token")
         .agg(F.sum("uses").alias("uses"))
         .groupBy((F.col("token") % cells).alias("cell"))
@@ -130,7 +169,7 @@ def count_tokens(texts: DataFrame, cell_bits: int, seed: int = 0) -> Rarity:
     levels = np.zeros(cells, np.uint8)
     for first, _, packed in stretches:
         levels[first : first + len(packed)] = np.frombuffer(packed, np.uint8)
-    return Rarity(levels, sum(stretch.total for stretch in stretches), seed)
+    return levels, sum(stretch.total for stretch in stretches)
 
 
 def screen_lines(texts: DataFrame, rarity: Rarity, jaccard: Jaccard, list_limit: int) -> DataFrame:
@@ -140,24 +179,27 @@ def screen_lines(texts: DataFrame, rarity: Rarity, jaccard: Jaccard, list_limit:
     stays if it may match one in its list. Both name the earlier line that they are most `like`. All
     postings of a token with several `salts` stay, since they haven't met those of its other lists.
     """
-    postings = int(jaccard.prefix(np.int64(rarity.total))) + rarity.total // 16
+    lengths = measure_lists(texts, rarity, jaccard, list_limit)
+    postings = int(jaccard.prefix(np.int64(rarity.total))) + rarity.total // 16 + lengths.total
     buckets = postings // _POSTINGS_PER_BUCKET + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
-        found = (_postings(*part, rarity, jaccard) for part in batch_parts(batches))
+        found = (post_lines(*part, rarity, jaccard, list_limit) for part in batch_parts(batches))
         for records in map(_merge_repeats, gathered(found, _POSTINGS_PER_BATCH)):
             # Records compress better with like sizes together.
             records = records.take(np.argsort(records["size"].astype(np.uint16), kind="stable"))
-            lists = _list_names(records, rarity.salts(records["token"], list_limit))
+            lists = _list_names(records, lengths.salts(records["token"], list_limit))
             rows = records["key"].astype(np.uint64) * GOLDEN_GAMMA + records["line"].view(np.uint64)
             yield records, scramble(np.where(records["size"] > 0, lists, rows)) % buckets
 
-    match = partial(_match, rarity=rarity, jaccard=jaccard, list_limit=list_limit)
+    match = partial(_match, lengths=lengths, jaccard=jaccard, list_limit=list_limit)
     return by_bucket(texts, send, _POSTING, buckets, match, _SCREENED)
 
 
-def _postings(rows: pa.RecordBatch, texts: Texts, rarity: Rarity, jaccard: Jaccard) -> np.ndarray:
-    """One record for each token in the prefix of each line that has words."""
+def post_lines(
+    rows: pa.RecordBatch, texts: Texts, rarity: Rarity, jaccard: Jaccard, list_limit: int
+) -> np.ndarray:
+    """The postings of each line that has words. Words of over `list_limit` uses are paired."""
     words, lines = texts.lowered().words(), texts.lines()
     hashes = words.hashes(rarity.seed)
     line = owners(np.diff(np.searchsorted(words.starts, lines.starts), append=len(hashes)))
@@ -181,42 +223,81 @@ def _postings(rows: pa.RecordBatch, texts: Texts, rarity: Rarity, jaccard: Jacca
         parity=np.bitwise_xor.reduceat(bits, starts),
         half_parity=np.bitwise_xor.reduceat(bits * (hashes >> 6 & 1), starts) * (sizes > WIDE_FROM),
     )
-    prefixes = jaccard.prefix(sizes)
-    postings = per_line.take(owners(prefixes))
-    postings["position"] = ranges(0, prefixes)
-    postings["token"] = hashes[ranges(starts, prefixes)] >> 32
+    finest = jaccard.classes(sizes * jaccard.whole // jaccard.part)
+    heads = np.minimum(jaccard.prefix(sizes) + finest, sizes)
+    tokens = hashes[ranges(starts, heads)] >> 32
+    common = rarity.salts(tokens, list_limit) > 1
+    owner, tokens, positions = _list_keys(tokens, common, heads, sizes, finest, jaccard)
+    postings, first = per_line.take(owner), np.full(len(sizes), len(owner))
+    np.minimum.at(first, owner, np.arange(len(owner)))
+    postings["token"], postings["position"], postings["first"][first] = tokens, positions, True
     return postings
 
 
+def _list_keys(
+    tokens: np.ndarray,
+    common: np.ndarray,
+    heads: np.ndarray,
+    sizes: np.ndarray,
+    finest: np.ndarray,
+    jaccard: Jaccard,
+) -> Iterator[np.ndarray]:
+    """Each posting's line, token and position, from the first `heads` tokens of each line.
+
+    If the first token that two similar lines share is rare, they meet under it. Otherwise they meet
+    under a pair, by the classes of the longer line, which has at most `finest` of them. No more
+    shared tokens than that precede the pair's end, so its position counts that much earlier. Lines
+    so short that one shared token is enough are also posted under each single one.
+    """
+    line, position, prefixes = owners(heads), ranges(0, heads), jaccard.prefix(sizes)
+    single = (position < prefixes[line]) & (~common | (prefixes == sizes)[line])
+    rare = np.bincount(line[~common], minlength=len(sizes))
+
+    paired = np.flatnonzero(common & (rare < prefixes)[line])
+    classes = tokens[paired].view(np.int64) % jaccard.classes(sizes)[line[paired]]
+    groups = line[paired] << 32 | classes
+    order = np.argsort(groups, kind="stable")
+    paired, before = paired[order], ranges(0, runs(groups[order])[1])
+    ends, starts = paired.repeat(before), paired[ranges(np.arange(len(paired)) - before, before)]
+    pairs = (
+        line[ends],
+        scramble(tokens[starts] << 32 | tokens[ends]) % _PAIRED + _PAIRED,
+        np.maximum(position[ends] - finest[line[ends]], rare[line[ends]]),
+    )
+    singles = (line[single], tokens[single], position[single])
+    return map(np.concatenate, zip(singles, pairs, strict=True))
+
+
 def _merge_repeats(postings: np.ndarray) -> np.ndarray:
     """Of lines with the same tokens, keep the first's postings and one bare mark for each other."""
-    names = postings["digest"] + postings["position"] * GOLDEN_GAMMA
+    names = postings["digest"] + postings["token"] * GOLDEN_GAMMA
     order = np.argsort(names)
     starts, sizes = runs(names[order])
     shared = order[ranges(starts[sizes > 1], sizes[sizes > 1])]
     rivals = postings.take(shared)
-    identity = [rivals[name] for name in ("digest", "position", "token", "size", "parity")]
+    fields = ("digest", "position", "token", "size", "parity", "first")
+    identity = [rivals[name] for name in fields]
     ranked = np.lexsort([rivals["line"], rivals["key"], *identity])
     heads, places = run_heads(*(column[ranked] for column in identity)), shared[ranked]
     later, first = places[~heads], places[heads][np.cumsum(heads) - 1][~heads]
     keep = np.ones(len(postings), bool)
-    keep[later] = postings["position"][later] == 0
+    keep[later] = postings["first"][later]
     marks = {name: postings[name][later] for name in ("key", "line")}
     marks |= {"digest": postings["key"][first], "parity": postings["line"][first]}
-    postings[later] = make_records(_POSTING, len(later), **marks)
+    postings[later] = make_records(_POSTING, len(later), first=True, **marks)
     return postings.compress(keep)
 
 
 def _list_names(postings: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    return postings["token"].astype(np.uint64) << 32 | postings["digest"] % salts
+    return postings["token"] * GOLDEN_GAMMA + postings["digest"] % salts
 
 
-def _match(postings: np.ndarray, rarity: Rarity, jaccard: Jaccard, list_limit: int) -> pa.Table:
+def _match(postings: np.ndarray, lengths: Rarity, jaccard: Jaccard, list_limit: int) -> pa.Table:
     """Screen all lists of one bucket."""
     postings = _merge_repeats(postings)
     repeats = postings.compress(postings["size"] == 0)
     postings = postings.compress(postings["size"] > 0)
-    salts = rarity.salts(postings["token"], list_limit)
+    salts = lengths.salts(postings["token"], list_limit)
     lists = np.unique(_list_names(postings, salts), return_inverse=True)[1] << 32
     order = np.argsort(lists | postings["size"])
     postings, salts, lists = postings.take(order), salts[order], lists[order]
@@ -255,6 +336,8 @@ def _compare(
     key, line, parity, half = (
         postings[name].copy() for name in ("key", "line", "parity", "half_parity")
     )
+    in_order, turn = np.lexsort((line, key)), np.empty(len(size), np.int64)
+    turn[in_order] = np.cumsum(run_heads(key[in_order], line[in_order]))
     nothing = np.iinfo(np.int64).max
     paired, best = np.zeros(len(size), bool), np.full(len(size), nothing)
     active, step = np.arange(len(size)), 1
@@ -267,7 +350,8 @@ def _compare(
         close = jaccard.allows(differing, size[a], size[b])
         a, b = a[close], b[close]
         paired[a] = paired[b] = True
-        a_first = (key[a] < key[b]) | (key[a] == key[b]) & (line[a] < line[b])
-        earlier, later = np.where(a_first, a, b), np.where(a_first, b, a)
-        np.minimum.at(best, later, differing[close] << 32 | earlier)
+        lead = turn[b] - turn[a]
+        earlier, later = np.where(lead > 0, a, b), np.where(lead > 0, b, a)
+        # Two words of a line may share a token, and the line must not then match itself.
+        np.minimum.at(best, later, np.where(lead, differing[close] << 32 | earlier, nothing))
     return paired, np.where(best == nothing, -1, best & 0xFFFFFFFF)

@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from kerbflow.llm import line_dedup, queries
 from kerbflow.llm.line_dedup import remove_similar_lines
-from kerbflow.llm.prefix_filter import count_tokens
+from kerbflow.llm.prefix_filter import Jaccard, Rarity, count_tokens, post_lines, screen_lines
 from kerbflow.llm.text import Texts
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, ordered, prose, words_of
 from tests.support import rows_of
@@ -33,7 +34,8 @@ def cleaned(rows: list[tuple], threshold: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("threshold", "count_bits", "list_limit"), [("0.8", 16, 4096), ("0.8", 4, 200), ("0.5", 16, 16)]
+    ("threshold", "count_bits", "list_limit"),
+    [("0.8", 16, 4096), ("0.8", 4, 200), ("0.5", 16, 16), ("0.8", 16, 8)],
 )
 def test_removed_lines_match_brute_force(spark, threshold, count_bits, list_limit):
     chance = random.Random(1)
@@ -64,6 +66,49 @@ def test_lines_with_equal_hashes_but_other_words_both_stay(spark, monkeypatch):
     assert rows_of(found, "doc_id", "removed_lines") == [(0, []), (1, []), (2, [0])] and not seeds
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.34, 0.5, 0.8, 0.9, 1])
+@pytest.mark.parametrize("rare_cells", [0, 1, 4])
+def test_similar_lines_always_meet_in_a_list_and_within_reach(threshold, rare_cells):
+    chance, jaccard = random.Random(3), Jaccard.at_least(threshold)
+    rarity = Rarity(np.uint8([0] * rare_cells + [200] * (16 - rare_cells)), 0, 5)
+    for size in (1, 2, 3, 5, 10, 16, 20, 37, 44, 80):
+        words = [f"w{size}x{n}" for n in range(size)]
+        least = max(int(size * threshold), 1)
+        sets = [set(chance.sample(words, chance.randint(least, size))) for _ in range(60)]
+        rows = pa.record_batch({"key": range(60), "copy": [0] * 60})
+        texts = Texts.of(pa.array(map(" ".join, sets)))
+        postings = post_lines(rows, texts, rarity, jaccard, list_limit=100)
+        assert sorted(postings["key"][postings["first"]]) == list(range(60))
+        reach = jaccard.reach(postings["size"].astype(np.int64), postings["position"])
+        own = [np.flatnonzero(postings["key"] == line) for line in range(60)]
+        for a, b in combinations(range(60), 2):
+            if jaccard.allows(len(sets[a] ^ sets[b]), len(sets[a]), len(sets[b])):
+                usable = (own[x][reach[own[x]] >= len(sets[y])] for x, y in ((a, b), (b, a)))
+                assert len(np.intersect1d(*(postings["token"][places] for places in usable)))
+
+
+def test_unrelated_lines_of_common_words_do_not_pass_the_screen(spark):
+    chance, words = random.Random(5), [f"w{n}" for n in range(400)]
+    lines = [" ".join(chance.sample(words, 20)) for _ in range(10_000)]
+    docs = documents(spark, enumerate([*lines, lines[0] + " w400"]))
+    texts = docs.selectExpr("bigint(doc_id) AS key", "0L AS copy", "text")
+    rarity = count_tokens(texts, cell_bits=16)
+    assert min(rarity.salts(Texts.of(pa.array(words)).words().hashes(0) >> 32, 400)) > 1
+    screened = screen_lines(texts, rarity, Jaccard.at_least(0.8), list_limit=400)
+    assert set(rows_of(screened, "key", "like_key")) == {(0, None), (10_000, 0)}
+
+
+def test_a_line_whose_words_share_a_token_does_not_match_itself(spark, monkeypatch):
+    words = [f"w{n}" for n in range(400_000)]
+    tokens = Texts.of(pa.array(words)).words().hashes(0) >> 32
+    order = np.argsort(tokens)
+    clash = np.flatnonzero(np.diff(tokens[order]) == 0)[0]
+    line = " ".join(words[n] for n in order[clash : clash + 2])
+    monkeypatch.setattr(line_dedup, "secrets", SimpleNamespace(randbits=lambda _: 0))
+    found = remove_similar_lines(documents(spark, [(0, line)]), threshold=0.5)
+    assert rows_of(found, "removed_lines") == [([],)]
+
+
 def test_large_families_of_lines_are_settled(spark):
     alike, unlike = prose(random.Random(2), 30), "posted by member {} on the front page"
     docs = documents(spark, [(n, f"{alike} {n}\n{unlike.format(n)}\nmenu") for n in range(20_000)])
