@@ -7,7 +7,7 @@ same anchor form a fragment. The work has three steps:
 1. Anchors alone are shuffled, to rule out the fragments whose anchor is in one document only.
 2. The other fragments go to buckets by anchor. Each bucket sorts their suffixes, which puts equal
    windows side by side, and reports those that a smaller id has too.
-3. The reported spans are cut from their documents.
+3. The reported spans are cut from their documents. The other documents pass without a shuffle.
 
 Hashes only decide where bytes meet. Every match is made on the bytes themselves.
 """
@@ -37,7 +37,7 @@ from kerbflow.llm.arrays import (
 )
 from kerbflow.llm.records import Addressed, by_bucket, gathered, make_records
 from kerbflow.llm.suffix_sort import sort_suffixes
-from kerbflow.llm.tables import keyed
+from kerbflow.llm.tables import keyed, sift
 from kerbflow.llm.text import Spans, Texts, batch_parts, eight_bytes
 from kerbflow.storage import store
 
@@ -145,7 +145,9 @@ def remove_repeated_passages(
     id_type = rows.schema["doc_id"].dataType.simpleString()
     spans = "array<struct<start: bigint, end: bigint>>"
     schema = f"doc_id {id_type}, n_bytes bigint, spans {spans}, kept binary"
-    with_cuts = rows.join(cuts.rows.hint("shuffle_hash"), document, "left").drop(*document)
+    touched, untouched = sift(rows, cuts.rows.select(*document))
+    with_cuts = touched.join(cuts.rows.hint("shuffle_hash"), document, "left")
+    with_cuts = with_cuts.unionByName(untouched, allowMissingColumns=True).drop(*document)
     return with_cuts.mapInArrow(partial(_cut, length=min_length), schema)
 
 
