@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from kerbflow.llm.arrays import GOLDEN_GAMMA, owners, ranges, run_heads, runs, scramble
 from kerbflow.llm.records import Addressed, by_bucket, gathered, make_records
 from kerbflow.llm.text import Texts, batch_parts
+from kerbflow.operators.sizing import input_bytes
 
 # Lines with more tokens than this have a signature of two words instead of one.
 WIDE_FROM = 64
 _POSTINGS_PER_BATCH = 2**19
 _POSTINGS_PER_BUCKET = 2**17
 _WORDS_PER_BATCH = 2**22
-_CELLS_PER_STRETCH = 2**16
+_INPUT_BYTES_PER_STRETCH = 2**22
+_MOST_STRETCHES = 2**16
 _LEVELS_PER_DOUBLING = 5
 _SAMPLES_PER_LIST = 64
 # A word's token has 32 bits. That of a pair of words has this bit set, and none above it.
@@ -52,6 +54,7 @@ _POSTING = np.dtype(
         ("first", "?"),
     ]
 )
+_USES = np.dtype([("token", "<i8"), ("uses", "<i8")])
 _SCREENED = (
     "key bigint, line bigint, repeat boolean, token bigint, salt bigint, salts bigint, size bigint,"
     " reach bigint, parity bigint, half_parity bigint, like_key bigint, like_line bigint"
@@ -141,31 +144,34 @@ def measure_lists(texts: DataFrame, rarity: Rarity, jaccard: Jaccard, list_limit
 def _tally(
     texts: DataFrame, find: Callable[[pa.RecordBatch, Texts], np.ndarray], cells: int, weight: int
 ) -> tuple[np.ndarray, int]:
-    """The levels and the total of the tokens that `find` gives, each use counting `weight`."""
+    """The levels and the total of the tokens that `find` gives, each use counting `weight`.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Tokens are added up in one bucket per stretch of cells.
+    """
+    width = cells // min(input_bytes(texts) // _INPUT_BYTES_PER_STRETCH + 1, _MOST_STRETCHES) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
         for tokens in gathered((find(*part) for part in batch_parts(batches)), _WORDS_PER_BATCH):
             distinct, uses = np.unique(tokens, return_counts=True)
-            yield pa.record_batch({"token": distinct.astype(np.int64), "uses": uses * weight})
-
-    def as_levels(stretch: pa.Table) -> pa.Table:
-        cell, most, uses = (stretch[name].to_numpy() for name in ("cell", "most", "uses"))
-        first = cell.min()
-        counts = np.bincount(cell - first, most)
-        levels = np.ceil(_LEVELS_PER_DOUBLING * np.log2(1 + counts)).clip(max=255).astype(np.uint8)
-        return pa.table({"first": [first], "total": [uses.sum()], "levels": [levels.tobytes()]})
-
-    stretches = (
-        texts.mapInArrow(count, "token bigint, uses bigint")
-        .groupBy("token")
-        .agg(F.sum("uses").alias("uses"))
-        .groupBy((F.col("token") % cells).alias("cell"))
-        .agg(F.max("uses").alias("most"), F.sum("uses").alias("uses"))
-        .withColumn("stretch", F.expr(f"cell div {_CELLS_PER_STRETCH}"))
-        .groupBy("stretch")
-        .applyInArrow(as_levels, "first bigint, total bigint, levels binary")
-        .collect()
-    )
+            counted = make_records(_USES, len(uses), token=distinct, uses=uses * weight)
+            yield counted, counted["token"] % cells // width
+
+    def add_up(counted: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(counted["token"], return_inverse=True)
+        uses = np.bincount(places, counted["uses"])
+        return make_records(_USES, len(uses), token=distinct, uses=uses)
+
+    def as_levels(counted: np.ndarray) -> pa.Table:
+        counted, most = add_up(counted), np.zeros(width, np.int64)
+        cell, uses = counted["token"] % cells, counted["uses"].copy()
+        first = cell[0] // width * width
+        np.maximum.at(most, cell - first, uses)
+        levels = np.ceil(_LEVELS_PER_DOUBLING * np.log2(1 + most[: cells - first])).clip(max=255)
+        packed = levels.astype(np.uint8).tobytes()
+        return pa.table({"first": [first], "total": [uses.sum()], "levels": [packed]})
+
+    schema, buckets = "first bigint, total bigint, levels binary", cells // width + 1
+    stretches = by_bucket(texts, count, _USES, buckets, as_levels, schema, add_up).collect()
     levels = np.zeros(cells, np.uint8)
     for first, _, packed in stretches:
         levels[first : first + len(packed)] = np.frombuffer(packed, np.uint8)
