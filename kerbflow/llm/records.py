@@ -107,7 +107,7 @@ def pack(records: np.ndarray, buckets: np.ndarray, groups: int) -> pa.RecordBatc
     cells = np.hstack([field.view(np.uint8).reshape(-1, field.itemsize) for field in fields])
     compress = zstandard.ZstdCompressor(level=1).compress
     names = pa.array([name for name, _ in spans], pa.int64())
-    values = pa.array([compress(cells[span].T.tobytes()) for _, span in spans], pa.binary())
+    values = pa.array([compress(cells[span].T.ravel()) for _, span in spans], pa.binary())
     return pa.record_batch({"group": names, "value": values})
 
 
