@@ -1,13 +1,15 @@
 """Routing on a road graph, in place of an outside router."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import DAY_MS, date_of, hour_of_day, period_no
 from kerbflow.operators.components import relabel, strong_components
+from kerbflow.operators.landmarks import BEARINGS, rim_nodes
 from kerbflow.operators.lookup import look_up
 from kerbflow.operators.moves import from_endpoints, to_endpoints
 from kerbflow.operators.nearest import nearest_site
@@ -39,6 +41,8 @@ class RoadNetwork:
 
     An edge is usable if both its nodes exist, its time is positive, and its length is finite and
     not negative. A profile's nodes are those at either end of its usable edges.
+
+    `landmarks` is a stored result of `landmark_times`. It narrows searches and changes no route.
     """
 
     def __init__(
@@ -48,9 +52,10 @@ class RoadNetwork:
         profiles: Sequence[str] = PROFILES,
         max_snap_m: float = MAX_SNAP_M,
         cell_nodes: int = CELL_NODES,
+        landmarks: DataFrame | None = None,
     ) -> None:
         self.nodes, self.profiles = nodes, list(profiles)
-        self._max_snap_m, self._cell_nodes = max_snap_m, cell_nodes
+        self._max_snap_m, self._cell_nodes, self._landmarks = max_snap_m, cell_nodes, landmarks
         usable = edges.where(F.col("profile").isin(self.profiles)).where(
             "time_ms > 0 AND length_m >= 0 AND length_m < double('inf')"
         )
@@ -61,7 +66,8 @@ class RoadNetwork:
     @cached_property
     def graph(self) -> CellGraph:
         """The streets cut into cells for routing, which is done when first needed."""
-        return CellGraph.of(self.nodes, self.edges.rows, self._cell_nodes)
+        cells = CellGraph.of(self.nodes, self.edges.rows, self._cell_nodes)
+        return replace(cells, landmark_times=self._landmarks)
 
     def corners(self) -> DataFrame:
         """Each `profile` with the `node_id`, `lat` and `lon` of its nodes."""
@@ -155,6 +161,25 @@ class RoadNetwork:
             "time_ms",
         )
 
+    def landmark_times(self) -> DataFrame:
+        """Per `profile`, `node_id` and `landmark`, the times `from_ms` and `to_ms` that landmark.
+
+        A time is null where no path exists. Each landmark takes a search of the whole graph in
+        both directions, so this is worth storing and using until the map changes much.
+        """
+        corners, search = materialize(self.corners()), F.xxhash64("landmark").alias("search")
+        everywhere = corners.withColumn("landmark", F.explode(F.lit(list(BEARINGS))))
+        origins, goals = (
+            side.select("profile", search, F.col("node_id").alias("node"), "landmark")
+            for side in (rim_nodes(corners), everywhere)
+        )
+        graphs = (replace(self.graph, landmark_times=None), self.graph.reversed())
+        searches = (partial(best_paths, graph, origins, goals) for graph in graphs)
+        found, visit = run_together(corners.sparkSession, *searches), ["profile", "search", "node"]
+        for name, times in zip(("from_ms", "to_ms"), found, strict=True):
+            goals = goals.join(times.select(*visit, F.col("time_ms").alias(name)), visit, "left")
+        return goals.selectExpr("profile", "node AS node_id", "landmark", "from_ms", "to_ms")
+
     def components(self) -> DataFrame:
         """Per profile, every node's group of nodes that can all reach each other."""
         every_node = materialize(

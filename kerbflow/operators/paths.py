@@ -9,7 +9,8 @@ at goals and cell borders leave a task, only improved ones travel on, and a fini
 aside. A cell is sent only to the tasks that have searches in it.
 
 A goal that can't be reached would make its search cover the whole graph. Such goals are ruled out
-first on an outline of the graph, in which one step leads right across a cell.
+first on an outline of the graph, in which one step leads right across a cell. A graph that comes
+with the times to and from its landmarks also keeps each search to the cells towards its goals.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbflow.operators.cell_search import LABEL_SCHEMA, cell_districts, search_cell
+from kerbflow.operators.landmarks import Course, sound_heights
 from kerbflow.operators.ranking import first_per_group, number_rows
 from kerbflow.storage import materialize, store
 
@@ -48,6 +50,7 @@ class CellGraph:
     nodes: DataFrame
     edges: DataFrame
     cell_nodes: int = CELL_NODES
+    landmark_times: DataFrame | None = None
 
     @classmethod
     def of(cls, nodes: DataFrame, edges: DataFrame, cell_nodes: int = CELL_NODES) -> "CellGraph":
@@ -71,11 +74,18 @@ class CellGraph:
         return cls(cells, located, cell_nodes)
 
     def reversed(self) -> "CellGraph":
-        """The same graph with every edge in the other direction."""
+        """The same graph with every edge in the other direction, and without landmarks."""
         swapped = ("dst AS src", "src AS dst", "next_cell AS cell", "cell AS next_cell")
         edges = self.edges.selectExpr("profile", *swapped, "time_ms", "length_m")
         return CellGraph(self.nodes, edges, self.cell_nodes)
 
+    @cached_property
+    def heights(self) -> DataFrame | None:
+        """What the landmark times, if any, are still good for, checked once for all searches."""
+        if self.landmark_times is None:
+            return None
+        return sound_heights(self.landmark_times, self.edges)
+
     @cached_property
     def outline(self) -> "Outline":
         """The graph's districts and the ways between them, found once for all its searches."""
@@ -140,18 +150,25 @@ def _search(
     """The final labels of all goals, and `with_legs` also those of the borders on the way."""
     seeds = origins.selectExpr("*", "0L AS time_ms", "0D AS length_m", "array(node) AS leg")
     labels = store(_best(_cross_cells(graph, seeds, goals, with_legs)), fresh=F.count_if("fresh"))
+    finished, course = [], None
     if scout and labels.figures["fresh"]:
         goals = _reachable_goals(graph, origins, goals)
-    finished = []
+        if graph.heights is not None:
+            course = Course.between(graph.heights, origins, goals)
     while labels.figures["fresh"]:
-        frontier = store(_worth_following(labels.rows, goals))
+        hopeful = _worth_following(labels.rows, goals)
+        frontier = store(course.judge(hopeful, labels.rows) if course else hopeful)
         open_searches = frontier.rows.select(*_SEARCH).distinct()
         done = labels.rows.join(open_searches, _SEARCH, "left_anti")
         finished.append(materialize(done if with_legs else done.join(goals, _VISIT, "left_semi")))
         known = labels.rows.join(open_searches, _SEARCH, "left_semi")
-        offers = _cross_cells(graph, frontier.rows, goals, with_legs)
-        offers = offers.join(origins, _VISIT, "left_anti")
-        merged = _best(known.withColumn("fresh", F.lit(False)).unionByName(offers))
+        seeds, known = frontier.rows, known.withColumn("fresh", F.lit(False))
+        if course:
+            waiting = course.waiting(frontier.rows)
+            seeds = seeds.join(waiting, _VISIT, "left_anti")
+            known = known.join(waiting, _VISIT, "left_anti").unionByName(waiting)
+        offers = _cross_cells(graph, seeds, goals, with_legs).join(origins, _VISIT, "left_anti")
+        merged = _best(known.unionByName(offers))
         spent = (labels, frontier)
         labels = store(merged, fresh=F.count_if("fresh"))
         for table in spent:

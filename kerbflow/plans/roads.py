@@ -47,6 +47,11 @@ def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).roads(*PROFILES).components()
 
 
+def road_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node's times from and to eight landmarks. Kept with the tables, they steer routing."""
+    return Warehouse(spark, data_dir).roads(*PROFILES).landmark_times()
+
+
 def road_edge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rides each street of the bike network would carry, for lane planning."""
     warehouse = Warehouse(spark, data_dir)

@@ -72,8 +72,11 @@ class Warehouse:
         return self.table("route_responses")
 
     def roads(self, *profiles: str) -> RoadNetwork:
-        """The usable streets of the given travel profiles."""
-        return RoadNetwork(self.table("road_nodes"), self.table("road_edges"), profiles)
+        """The usable streets of the given travel profiles, with their landmarks if those exist."""
+        nodes, edges = self.table("road_nodes"), self.table("road_edges")
+        prepared = exists(self.spark, f"{self.data_dir}/road_landmarks.parquet")
+        landmarks = self.table("road_landmarks") if prepared else None
+        return RoadNetwork(nodes, edges, profiles, landmarks=landmarks)
 
     def moves(self, *carry: str, numbered: bool = True) -> DataFrame:
         """All moves in the archive, computed once. Numbering costs a sort, so it is optional."""
