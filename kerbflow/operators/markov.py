@@ -10,8 +10,10 @@ from kerbflow.storage import keeps_only_result, materialize, store
 
 # The walk is followed until its shares are off by less than this in total.
 TOLERANCE = 1e-12
-# This many steps make one query, after which the visits are written and their growth is checked.
+# This many steps make one query, after which the visits are written and their change is checked.
 _STEPS_PER_TABLE = 8
+# The roots of the third Chebyshev polynomial, on a scale from 0 to 1.
+_ROOTS = [(1 + math.cos(math.pi * (2 * k + 1) / 6)) / 2 for k in range(3)]
 
 
 @keeps_only_result
@@ -25,6 +27,9 @@ def steady_state(links: DataFrame, follow: float, tolerance: float = TOLERANCE)
     A node's share is proportional to the visits it gets before the next restart, if one walker sets
     out from every node. Those are added up step by step, each step one aggregation by node, so a
     large walk is spread over all tasks.
+
+    Between tables, the last change is carried on by a share that cancels the slowly fading errors
+    (Chebyshev acceleration). Walks that this doesn't settle end with plain steps, which must.
     """
     place, links = ["walk", "node"], materialize(links)
     nodes = materialize(
@@ -40,21 +45,26 @@ def steady_state(links: DataFrame, follow: float, tolerance: float = TOLERANCE)
     # A link without a chance stands for the walker that sets out from a node.
     steps = store(moves.unionByName(nodes.selectExpr(*place, "node AS b"), True))
     arriving = F.coalesce(F.col("visits") * F.col("chance"), F.lit(1.0))
-    visits = store(nodes.select(*place, F.lit(1.0).alias("visits")), total=F.sum("visits"))
-    for _ in range(0, math.ceil(math.log(tolerance * (1 - follow), follow)), _STEPS_PER_TABLE):
-        earlier, walked = visits, visits.rows
+    change = F.max(F.abs("gain") / F.greatest("visits", F.lit(1.0)))
+    # A table's steps leave at most this share of any error, so their change bounds what is left.
+    left = follow**_STEPS_PER_TABLE
+    tables = math.ceil(math.log(tolerance * (1 - follow) / 4, left))
+    visits = store(nodes.withColumns({"visits": F.lit(1.0), "gain": F.lit(0.0)}))
+    for table in range(2 * tables):
+        # A larger share could let the error of a walk that goes in circles grow.
+        fading = min(left * _ROOTS[table % len(_ROOTS)], (1 - left) / 2) if table < tables else 0
+        earlier, ahead = visits, F.col("visits") + F.col("gain") * fading / (1 - fading)
+        walked = start = visits.rows.withColumn("visits", ahead)
         for _ in range(_STEPS_PER_TABLE):
             stepped = walked.join(join_side(steps.rows, steps.count), place)
             by_target = stepped.groupBy("walk", F.col("b").alias("node"))
             walked = by_target.agg(F.sum(arriving).alias("visits"))
-        visits = store(walked, total=F.sum("visits"))
+        before = start.select(*place, "departures", F.col("visits").alias("before"))
+        gained = walked.join(before, place).withColumn("gain", F.col("visits") - F.col("before"))
+        visits = store(gained.drop("before"), change=change)
         earlier.release()
-        growth = (visits.figures["total"] or 0) - (earlier.figures["total"] or 0)
-        if growth <= tolerance * visits.count * (1 - follow**_STEPS_PER_TABLE):
+        if 2 * (visits.figures["change"] or 0) * left <= tolerance * (1 - left):
             break
     totals = visits.rows.groupBy("walk").agg(F.sum("visits").alias("total"))
-    return (
-        nodes.join(visits.rows, place)
-        .join(totals, "walk")
-        .selectExpr(*place, "departures", "visits / total AS share")
-    )
+    shares = visits.rows.join(totals, "walk")
+    return shares.selectExpr(*place, "departures", "visits / total AS share")

@@ -125,6 +125,14 @@ def test_a_walk_with_a_loop_and_a_dead_end(spark):
     )
 
 
+def test_a_walk_that_goes_in_circles_settles_too(spark):
+    weights = Counter([*pairwise([0, 1, 2, 3, 1]), (0, 4), (4, 4)])
+    rows = [("w", *link, weight) for link, weight in weights.items()]
+    links = frame(spark, rows, "walk string, a bigint, b bigint, weight bigint")
+    found = dict(rows_of(steady_state(links, 0.85, 1e-4), "node", "share"))
+    assert found == pytest.approx(long_run_shares(weights, 0.85), abs=1e-4)
+
+
 def test_fleet_steady_state_matches_the_transition_matrix(spark, city_dir):
     rides = [t for t in stated("typed_trips", city_dir).to_pylist() if t["type"] == "trip"]
     expected = []
