@@ -92,3 +92,20 @@ def test_any_event_can_be_extracted_as_a_layer(spark, odd_dir, tmp_path):
         chosen, "provider", "trip_id"
     )
     assert {feature["relation"] for feature in features} == {"through"}
+
+
+def test_segments_beyond_the_box_get_the_nearest_cells_even_if_upright(spark):
+    segments = list(product([-6, -0.5, 1, 6], repeat=4))
+
+    def cell(start: float, end: float, step: int) -> int:
+        along = Fraction(start) + Fraction(step, 840) * Fraction(end - start)
+        return min(max(math.floor(along), -2), 2)
+
+    expected = {
+        (x1, y1, x2, y2, cell(x1, x2, step), cell(y1, y2, step))
+        for x1, y1, x2, y2 in segments
+        for step in range(841)
+    }
+    rows = frame(spark, segments, "x1 double, y1 double, x2 double, y2 double")
+    ends = (F.col("x1"), F.col("y1")), (F.col("x2"), F.col("y2"))
+    assert rows_of(with_cells_crossed(rows, *ends, Box(-2, -2, 2, 2))) == sorted(expected)
