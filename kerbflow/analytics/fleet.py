@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.analytics.feed_health import poll_sizes
 from kerbflow.analytics.reports import daily_rides
 from kerbflow.functions.clock import MINUTE_MS, date_of, period_no, timestamp_of, week_of
-from kerbflow.operators.nearest import near_any, nearest_site
+from kerbflow.operators.nearest import nearest_site
 from kerbflow.operators.trips import of_type
 from kerbflow.operators.zones import ZoneIndex
 from kerbflow.sources.sightings import VEHICLE
@@ -106,7 +106,7 @@ def nearest_rivals(
     """For each ride, the closest rentable vehicle of another provider seen just before it began.
 
     Time is cut into slots as long as a ride looks back, so a ride sees the end of one slot and the
-    start of the next. Of all sightings at one spot, only a slot's first and last can then matter.
+    start of the next. It is looked up once in each of their polls that it could have used.
     """
     departure = ["millis_start", "provider", "lat", "lon"]
     rides = materialize(
@@ -116,10 +116,6 @@ def nearest_rivals(
     )
     start = F.col("millis_start")
     slot = period_no(start, max_age_ms)
-    first_and_last = [
-        F.min_by(F.struct("sighting_id", "millis"), F.struct(sign * F.col("millis"), "sighting_id"))
-        for sign in (1, -1)
-    ]
     starts = rides.select(*departure).distinct()
     starts = starts.withColumn("slot", F.explode(F.array(slot - 1, slot)))
     rentable = observations.where("located AND available").select(
@@ -127,24 +123,18 @@ def nearest_rivals(
         F.col("lon").alias("site_lon"),
         F.col("provider").alias("rival"),
         period_no("millis", max_age_ms).alias("slot"),
-        "sighting_id",
+        F.col("sighting_id").alias("site_id"),
         "millis",
     )
-    on_offer = (
-        near_any(rentable, starts, max_metres, on=["slot"])
-        .groupBy("site_lat", "site_lon", "rival", "slot")
-        .agg(F.array_distinct(F.array(*first_and_last)).alias("seen"))
-        .select("*", F.inline("seen").alias("site_id", "millis"))
-        .drop("seen")
-    )
     in_time = F.col("millis").between(start - max_age_ms, start)
     rivals = nearest_site(
         starts,
-        on_offer,
+        rentable,
         departure,
         max_metres,
         on=["slot"],
         eligible=in_time & (F.col("rival") != F.col("provider")),
+        momentary=True,
     )
     return rides.join(materialize(rivals), departure, "left").selectExpr(
         "provider", "trip_id", "metres AS rival_m", "site_id AS rival_sighting_id"

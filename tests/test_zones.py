@@ -130,3 +130,29 @@ def test_points_around_a_depot_meet_few_of_its_sites(spark, monkeypatch):
     expected = [(p[0], min(sites, key=lambda s: haversine(*p[1:], *s[1:]))[0]) for p in points]
     assert rows_of(found, "point", "site_id") == expected
     assert pairs[0] < 0.03 * len(sites) * len(points)
+
+
+def test_a_momentary_search_pairs_points_with_little_more_than_their_nearest_sites(spark):
+    chance = random.Random(6)
+
+    def scatter(count: int, spread: float) -> list[tuple]:
+        around = [(44 + chance.gauss(0, spread), chance.gauss(0, spread)) for _ in range(count)]
+        on_line = [(lat, lon % 360 - 180) for lat, lon in around]
+        polar = [(90 - abs(chance.gauss(0, spread)), chance.uniform(-180, 180)) for _ in around]
+        return [(*at, chance.randrange(3), chance.choice("ab")) for at in around + on_line + polar]
+
+    sites = [(number, *site) for number, site in enumerate(scatter(600, 0.0005) * 2)]
+    points = [(number, *point) for number, point in enumerate(scatter(50, 0.004))]
+    expected = []
+    for number, lat, lon, poll, owner in points:
+        usable = (site for site in sites if site[3] == poll and site[4] != owner)
+        metres, site_id = min((haversine(lat, lon, *site[1:3]), site[0]) for site in usable)
+        if metres <= 500:
+            expected.append((number, site_id, pytest.approx(metres)))
+    asking = frame(spark, points, "point int, lat double, lon double, poll int, owner string")
+    site_schema = "site_id int, site_lat double, site_lon double, poll bigint, rival string"
+    offered, is_rival = frame(spark, sites, site_schema), F.col("rival") != F.col("owner")
+    found = nearest_site(asking, offered, ["point"], 500, ["poll"], is_rival, momentary=True)
+    assert 0 < len(expected) < len(points)
+    assert rows_of(found, "point", "site_id", "metres") == expected
+    assert nearest.near_any(offered, asking, 500, ["poll"], is_rival).count() < 4 * len(points)
