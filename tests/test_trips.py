@@ -10,6 +10,7 @@ from kerbflow.operators.lookup import look_up
 from kerbflow.operators.moves import find_moves, from_endpoints, number_moves, to_endpoints
 from kerbflow.operators.trips import attach_routes, classify, measure
 from kerbflow.plans.trips import stage_counts
+from kerbflow.plans.warehouse import Warehouse
 from kerbflow.session import session_settings
 from kerbflow.storage import materialize
 from tests.support import frame, observed, physical_plan, rows_of
@@ -178,3 +179,9 @@ def test_the_audit_logs_every_stage(spark, odd_dir, caplog):
         stage_counts(spark, odd_dir)
     stages = [message.partition(":")[0] for message in caplog.messages if "columns" in message]
     assert stages == ["observations", "endpoints", "zones", "moves", "fence", "routes", "lines"]
+
+
+def test_parsed_routes_are_never_broadcast(spark, odd_dir):
+    warehouse = Warehouse(spark, odd_dir)
+    routed = attach_routes(warehouse.moves(numbered=False), warehouse.responses())
+    assert routed.collect() and "Broadcast" not in physical_plan(routed)
