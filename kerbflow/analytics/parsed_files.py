@@ -61,7 +61,8 @@ class ParsedFiles:
 
         Files may have come, changed or gone since the last refresh, and that one may have stopped.
         """
-        wanted = materialize(files.rows.select(*FILE_VERSION))
+        # Paths compress so well that Spark would broadcast lists of a great many files.
+        wanted = materialize(files.rows.select(*FILE_VERSION)).hint("merge")
         with scratch_scope(self._spark):
             unseen = store(wanted.join(self.snapshots.read(), FILE_VERSION, "anti"))
             if unseen.count:
