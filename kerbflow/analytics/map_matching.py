@@ -32,6 +32,7 @@ _FIX = ("millis", "lat", "lon")
 _RIDE = [*VEHICLE, "ride_millis"]
 _HOP = [*_RIDE, "hop_no", "millis_end"]
 _HOPS_PER_BLOCK = 4096
+_STEPS_PER_TASK = 400_000
 
 
 def _in_blocks(hops: DataFrame) -> DataFrame:
@@ -88,8 +89,7 @@ def match_rides(
     """
     hops = materialize(hops)
     fixes = to_endpoints(hops, [*_HOP, "hop_m"], ["lat", "lon"])
-    spots = materialize(_nearby_spots(fixes, network, 3 * position_error_m))
-    steps = _possible_steps(spots, network)
+    steps = _possible_steps(_nearby_spots(fixes, network, 3 * position_error_m), network)
     first_misfit = F.when(F.col("hop_no") == 0, F.col("start.offset_m"))
     misfit = F.pow(F.zeroifnull(first_misfit), 2) + F.pow("end.offset_m", 2)
     cost = misfit / (2 * position_error_m**2) + F.abs(F.col("road_m") - F.col("hop_m")) / detour_m
@@ -158,9 +158,32 @@ def _nearby_spots(fixes: DataFrame, network: RoadNetwork, radius_m: float) -> Da
 
 
 def _possible_steps(spots: DataFrame, network: RoadNetwork) -> DataFrame:
-    """Every way from a hop's start spots to its end spots, with its length `road_m`."""
-    steps = (
-        spots.withColumn("start", F.explode("start"))
+    """Every way from a hop's start spots to its end spots, with its length `road_m`.
+
+    A hop has hundreds of steps, but its streets share a few nodes. So only pairs of those are
+    looked up, and the steps are made in the task that goes on to choose among their ride's.
+    """
+    nodes = ("array_distinct(start.dst) AS origins", "array_distinct(end.src) AS destinations")
+    hops = store(
+        spots.selectExpr("*", *nodes, "monotonically_increasing_id() AS hop_id"),
+        steps=F.sum(F.size("start").cast("bigint") * F.size("end")),
+    )
+    pairs = hops.rows.selectExpr("*", "posexplode(origins) AS (i, origin)")
+    pairs = pairs.selectExpr("*", "posexplode(destinations) AS (j, destination)")
+    pairs = pairs.selectExpr("hop_id", *NODE_PAIR, "i * size(destinations) + j AS pair_no")
+    between = network.between(pairs).select(*NODE_PAIR, "length_m")
+    cores = spots.sparkSession.sparkContext.defaultParallelism
+    tasks = max((hops.figures["steps"] or 0) // _STEPS_PER_TASK + 1, cores)
+    in_order = F.sort_array(F.collect_list(F.struct("pair_no", "length_m")))
+    lengths = look_up(pairs, between, NODE_PAIR, ["hop_id"], "left").groupBy("hop_id")
+    lengths = lengths.agg(in_order["length_m"].alias("lengths"))
+    between_m = """lengths[(array_position(origins, origin) - 1) * size(destinations)
+        + array_position(destinations, destination) - 1]"""
+    road_m = f"IF(stays, 0, start.length_m + {between_m}) - start.from_src_m + end.from_src_m"
+    return (
+        hops.rows.join(lengths.hint("merge"), "hop_id")
+        .repartition(tasks, *_RIDE)
+        .withColumn("start", F.explode("start"))
         .withColumn("end", F.explode("end"))
         .selectExpr(
             "*",
@@ -169,11 +192,6 @@ def _possible_steps(spots: DataFrame, network: RoadNetwork) -> DataFrame:
             "start.src = end.src AND start.dst = end.dst"
             " AND start.from_src_m <= end.from_src_m AS stays",
         )
-    )
-    between = network.between(steps).withColumnRenamed("length_m", "between_m")
-    road_m = "IF(stays, 0, start.length_m + between_m) - start.from_src_m + end.from_src_m"
-    return (
-        look_up(steps, between, NODE_PAIR, _HOP, "left")
         .withColumn("road_m", F.expr(road_m))
         .where(F.col("road_m").isNotNull())
     )

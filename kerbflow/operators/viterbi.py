@@ -15,7 +15,7 @@ from kerbflow.storage import store
 JUMP_COST = 1_000
 BLOCK_STAGES = 128
 
-_STEP = ("stage", "source", "target", "cost", "_step")
+_STEP = ("stage", "source", "target", "cost")
 _CHAIN = pa.struct(
     {"source": "int64", "target": "int64", "cost": "float64", "picks": pa.list_(pa.int64())}
 )
@@ -30,27 +30,31 @@ def cheapest_chains(
     A step leads from the state `source` to `target`, and stages count from 0. Each block of stages
     finds its best chain from every state to every other. Those chains are the steps of a shorter
     model, which is solved in the same way, so no task ever holds more than a block.
+
+    A chain carries the steps that it picks, so all others are neither stored nor looked at again.
+    Steps that come partitioned by `model` aren't shuffled either.
     """
-    table = store(steps.withColumn("_step", F.monotonically_increasing_id()), last=F.max("stage"))
+    step = F.struct(*_STEP, *steps.drop(*model, *_STEP).columns)
     solve = F.arrow_udf(_block_chains, _CHAINS)
-    chains = (
-        table.rows.groupBy(*model, F.expr(f"stage div {block_stages:d}").alias("stage"))
-        .agg(F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps"))
-        .select(*model, "stage", F.inline_outer(solve("stage", *(f"steps.{n}" for n in _STEP))))
+    chains = store(
+        steps.groupBy(*model, F.expr(f"stage div {block_stages:d}").alias("stage"))
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .select("*", F.inline_outer(solve("stage", *(f"steps.{name}" for name in _STEP))))
+        .selectExpr(*model, *_STEP, "transform(picks, place -> steps[place]) AS picks"),
+        last=F.max("stage"),
     )
-    if (table.figures["last"] or 0) < block_stages:
-        best = first_per_group(chains, model, ["cost", "target"])
+    if chains.figures["last"]:
+        best = cheapest_chains(chains.rows, model, block_stages)
     else:
-        best = cheapest_chains(chains, model, block_stages)
-    picks = best.select(F.explode("picks").alias("_step"))
-    return table.rows.join(picks, "_step", "left_semi").drop("_step")
+        best = first_per_group(chains.rows, model, ["cost", "target"])
+    return best.select(*model, F.inline("picks")).select(*steps.columns)
 
 
 def _block_chains(numbers: pa.Array, *fields: pa.Array) -> pa.Array:
     blocks = zip(*(field.to_numpy(zero_copy_only=False) for field in fields), strict=True)
     found = []
     for number, block in zip(numbers.to_pylist(), blocks, strict=True):
-        steps = list(zip(*(values.tolist() for values in block), strict=True))
+        steps = list(zip(*(values.tolist() for values in block), range(len(block[0])), strict=True))
         # Nothing comes before the first block, so there any state is as good a start as another.
         starts = sorted({step[1] for step in steps if step[0] == steps[0][0]}) if number else [None]
         found.append([chain for start in starts for chain in _viterbi(steps, start)])
