@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.functions.clock import DAY_MS, HOUR_MS, LAST_MILLIS, SECOND_MS, timestamp_of
+from kerbflow.operators.sizing import INPUT_BYTES_PER_TASK
 from kerbflow.operators.zones import ZoneIndex
 from kerbflow.sinks.tables import KeyedTable
 from kerbflow.sources.sightings import (
@@ -106,7 +107,9 @@ class DeploymentsJob(StreamJob):
 
     def settings(self) -> dict[str, str]:
         before_shuffle = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-        return {**super().settings(), before_shuffle: "true"}
+        # To merge spells before the shuffle, a task sorts all that it reads.
+        share = {"spark.sql.files.maxPartitionBytes": str(INPUT_BYTES_PER_TASK)}
+        return {**super().settings(), **share, before_shuffle: "true"}
 
     def writer(self) -> DataStreamWriter:
         spell = F.session_window("event_time", f"{self._longest_gap_ms} milliseconds")
