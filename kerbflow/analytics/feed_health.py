@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import HOUR_MS, MINUTE_MS, date_of, period_no, timestamp_of
 from kerbflow.functions.text import is_numeric_id
 from kerbflow.operators.moves import to_endpoints
+from kerbflow.operators.sizing import task_count
 from kerbflow.operators.timelines import (
     Timeline,
     split_crowded_days,
@@ -58,14 +59,18 @@ def daily_quality(typed_sightings: DataFrame) -> DataFrame:
     """Per provider and UTC day: missing ids, bad positions, repeats, conflicts and late rows."""
     located, named = F.col("located"), F.col("bike_id").isNotNull()
     lat, lon = F.when(located, F.col("lat")), F.when(located, F.col("lon"))
+    # Nearly every row is an instant of its own, so grouping before the shuffle would only make each
+    # reading task hold its whole share of the files.
     instants = (
         typed_sightings.where(F.col("millis").isNotNull())
+        .select(*VEHICLE, "millis", "lat", "lon", "located", is_late().alias("is_late"))
+        .repartition(task_count(typed_sightings), *VEHICLE, "millis")
         .groupBy(*VEHICLE, "millis")
         .agg(
             F.count("*").alias("rows"),
             F.count_if(~located).alias("unlocated"),
             ((F.min(lat) < F.max(lat)) | (F.min(lon) < F.max(lon))).alias("conflict"),
-            F.count_if(is_late()).alias("late"),
+            F.count_if("is_late").alias("late"),
         )
     )
     among_observations = {

@@ -79,3 +79,8 @@ def test_results_stay_the_same_when_most_keys_count_as_crowded(spark, odd_dir, m
     monkeypatch.setattr(moves, "TRIPS_PER_BLOCK", 3)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 1)
     assert_same_rows(JOBS[name](spark, odd_dir).toArrow(), stated(name, odd_dir))
+
+
+def test_feed_quality_holds_no_groups_in_the_tasks_that_read(plans_of):
+    *later, reading = plans_of("feed_quality_daily").split("Exchange")
+    assert "Aggregate" in later[-1] and "FileScan" in reading and "Aggregate" not in reading
