@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.journal import Journal
+from kerbflow.operators import sizing
+from kerbflow.sources import raw_files
 from kerbflow.sources.arrivals import ARRIVAL, ArrivalLog, ArrivalReader, Offset
 from kerbflow.sources.raw_disk import RawDisk
 from kerbflow.sources.raw_files import RawFolder
@@ -138,3 +140,19 @@ def test_a_journal_finds_its_end_and_refuses_a_second_writer(spark, tmp_path):
     with pytest.raises(FileExistsError):
         journal.add(19, {})
     assert journal.entry(19) == {"n": 19} and not list(tmp_path.glob("journal/_*"))
+
+
+def test_new_files_in_one_part_of_a_large_store_are_copied_by_many_tasks(
+    spark, tmp_path, monkeypatch
+):
+    tasks, on_disk = [], raw_files.on_disk
+
+    def note_tasks(root, rows, *others):
+        tasks.append(rows.rdd.getNumPartitions())
+        return on_disk(root, rows, *others)
+
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(raw_files, "on_disk", note_tasks)
+    store = offer(spark, {f"f/{n}": "body" for n in range(500)}).coalesce(1)
+    assert RawFolder(spark, f"{tmp_path}/raw").sync(store, ["f"]).copied.count() == 500
+    assert tasks == [spark.sparkContext.defaultParallelism]
