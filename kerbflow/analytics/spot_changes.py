@@ -43,7 +43,8 @@ def trip_ends(
         *comparison, "NOT gone AS gone", "0 AS site_id", "lat AS site_lat", "lon AS site_lon"
     )
     spot = [*comparison, "lat", "lon"]
-    drift = nearest_site(changes, counterparts, spot, drift_m, on=[*comparison, "gone"])
+    side = [*comparison, "gone"]
+    drift = nearest_site(changes, counterparts, spot, drift_m, on=side, momentary=True)
     return changes.join(drift, spot, "left_anti").select(
         "provider",
         timestamp_of("millis").alias("timestamp"),
