@@ -14,6 +14,8 @@ from kerbflow.storage import keeps_only_result, materialize, store
 FULL_SCORE = 1_000_000
 _BANDS_PER_E_FOLD = 32
 _PHRASE = ["lang", "phrase"]
+# The words on each side of a cut, counted from the start or, if negative, from the end.
+_PART_WORDS = {"left": "cut", "right": "cut - words"}
 
 
 @keeps_only_result
@@ -58,15 +60,12 @@ def score_phrases(counts: DataFrame, nested_percent: int = 50) -> DataFrame:
     `score`, and of equal ones the first. `total` is the number of words in its `lang`. A phrase is
     left out if it lies in a longer one that has at least `nested_percent` of its uses.
     """
-    phrases = counts.where("words > 1")
-    kept = phrases.join(_commonest_containers(phrases), _PHRASE, "left").where(
-        F.isnull("container") | (100 * _exact("container") < nested_percent * _exact("count"))
-    )
-    cuts = kept.withColumn("cut", F.expr("explode(sequence(1, words - 1))"))
-    for side, words in (("left", "cut"), ("right", "cut - words")):
+    cuts = counts.where("words > 1").withColumn("cut", F.expr("explode(sequence(1, words - 1))"))
+    for side in _PART_WORDS:
         parts = counts.select("lang", F.col("phrase").alias("part"), F.col("count").alias(side))
-        cuts = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})"))
+        cuts = cuts.withColumn("part", _part(side))
         cuts = materialize(look_up(cuts, parts, ["lang", "part"], ["phrase"]).drop("part"))
+    cuts = cuts.join(_nested_phrases(cuts, nested_percent).hint("merge"), _PHRASE, "anti")
     together, apart = _exact("count") * _exact("count"), _exact("left") * _exact("right")
     score = F.call_function("div", FULL_SCORE * together, apart).alias("score")
     weakest = F.min(F.struct(score, "cut", "left", "right")).alias("weakest")
@@ -79,13 +78,20 @@ def _exact(name: str) -> Column:
     return F.col(name).cast("decimal(19, 0)")
 
 
-def _commonest_containers(phrases: DataFrame) -> DataFrame:
-    """For each phrase inside a longer one, the highest count of such a `container`."""
-    return (
-        phrases.where("words > 2")
-        .withColumn("size", F.expr("explode(sequence(2, words - 1))"))
-        .withColumn("start", F.expr("explode(sequence(1, words - size + 1))"))
-        .withColumn("phrase", F.array_join(F.slice(F.split("phrase", " "), "start", "size"), " "))
-        .groupBy(*_PHRASE)
-        .agg(F.max("count").alias("container"))
+def _part(side: str) -> Column:
+    return F.expr(f"substring_index(phrase, ' ', {_PART_WORDS[side]})")
+
+
+def _nested_phrases(cuts: DataFrame, nested_percent: int) -> DataFrame:
+    """The phrases that lie in a longer one with at least `nested_percent` of their uses.
+
+    A phrase is at least as frequent as any that holds it, so the commonest of those is just one
+    word longer. Its cuts already have both counts, and no phrase needs to list all that it holds.
+    """
+    left, right = (
+        cuts.where(f"abs({words}) > 1")
+        .where(100 * _exact("count") >= nested_percent * _exact(side))
+        .select("lang", _part(side).alias("phrase"))
+        for side, words in _PART_WORDS.items()
     )
+    return left.union(right)

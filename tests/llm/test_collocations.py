@@ -9,12 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kerbflow.llm import collocations, queries
 from kerbflow.llm import frequent_phrases as mining
-from kerbflow.llm import queries
 from kerbflow.llm.collocations import mine_collocations, score_phrases
 from kerbflow.llm.frequent_phrases import Sharding, frequent_phrases, local_supports
+from kerbflow.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, stated_on_documents
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 SCORED = ("lang", "rank", "phrase", "count", "left", "right", "total", "score")
 
@@ -121,3 +122,18 @@ def test_an_empty_table_has_no_collocations(spark):
 def test_the_job_matches_its_sql(spark, city_dir):
     expected = stated_on_documents(queries.COLLOCATIONS_SQL, city_dir)
     assert_same_rows(queries.collocations(spark, city_dir).toArrow(), expected)
+
+
+def test_nested_phrases_are_dropped_without_listing_every_inner_phrase(spark, monkeypatch):
+    words, plans = "a b c d e f".split(), []
+    table = [("aa", " ".join(words[i:j]), j - i, 10) for j in range(7) for i in range(j)]
+    table.append(("aa", "", 0, 60))
+
+    def note_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(collocations, "materialize", note_plan)
+    scored = score_phrases(frame(spark, table, "lang string, phrase string, words int, count long"))
+    assert "".join([*plans, physical_plan(scored)]).count("Generate explode") == 1
+    assert rows_of(scored, "phrase") == [("a b c d e f",)]
